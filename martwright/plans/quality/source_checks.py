@@ -1,0 +1,122 @@
+"""Reports on what in the sources would break a warehouse load, to run before one."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.errors import EmptyExtractError
+from martwright.operators.constraints import broken_keys, dangling_keys
+from martwright.plans.warehouse.calendar import day_span
+from martwright.plans.warehouse.master_data import MasterData
+from martwright.plans.warehouse.orders import Orders
+from martwright.sources.snapshots import SNAPSHOT_DATE
+from martwright.sources.tables import read_table
+
+# What the warehouse declares for each source column: a value, or a greatest length in characters.
+REQUIRED = None
+COLUMN_RULES = {
+    "order_headers": {"order_date": REQUIRED},
+    "order_lines": {"quantity": REQUIRED, "unit_price": REQUIRED, "tax_rate": REQUIRED},
+    "partner_snapshots": {
+        "partner_name": 100,
+        "phone_number": 20,
+        "fax_number": 20,
+        "website_url": 256,
+    },
+    "stock_item_snapshots": {"stock_item_name": 100, "brand": 50, "item_size": 20},
+    "people_snapshots": {
+        "full_name": 50,
+        "preferred_name": 50,
+        "logon_name": 50,
+        "phone_number": 20,
+        "fax_number": 20,
+        "email_address": 256,
+    },
+}
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The natural keys that are null or repeated within a snapshot of the master data."""
+    master = MasterData(spark, source_dir)
+    partners = master.partners.filter("partner_kind IN ('customer', 'supplier')")
+    keys = [
+        partners.select(SNAPSHOT_DATE, "partner_kind", "partner_name"),
+        master.items.selectExpr(SNAPSHOT_DATE, "'product'", "stock_item_name"),
+        master.salespeople.selectExpr(
+            SNAPSHOT_DATE, "stack(2, 'salesperson', full_name, 'logon', logon_name)"
+        ),
+    ]
+    stacked = reduce(DataFrame.union, keys).toDF(SNAPSHOT_DATE, "key_name", "key_value")
+    return broken_keys(stacked, "key_value", within=["key_name", SNAPSHOT_DATE]).selectExpr(
+        "key_name",
+        SNAPSHOT_DATE,
+        "key_value",
+        "IF(key_value IS NULL, 'null', 'duplicate') AS violation",
+        "row_count",
+    )
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids in orders, lines and current master data that refer to nothing."""
+    master, orders = MasterData.latest(spark, source_dir), Orders.read(spark, source_dir)
+    cities = master.lookups.filter("lookup_kind = 'city'")
+    links = {
+        "line_order": (orders.lines, "order_id", orders.headers, "order_id"),
+        "line_item": (orders.lines, "stock_item_id", master.items, "stock_item_id"),
+        "order_customer": (orders.headers, "customer_id", master.customers, "partner_id"),
+        "order_person": (orders.headers, "salesperson_person_id", master.people, "person_id"),
+        "item_supplier": (master.items, "supplier_id", master.suppliers, "partner_id"),
+        "customer_city": (master.customers, "delivery_city_id", cities, "lookup_id"),
+    }
+    missing = (
+        dangling_keys(
+            rows.selectExpr(f"{column} AS missing_id"),
+            parent.selectExpr(f"{key} AS missing_id"),
+            ["missing_id"],
+        ).selectExpr(f"'{name}' AS reference_name", "*")
+        for name, (rows, column, parent, key) in links.items()
+    )
+    return reduce(DataFrame.union, missing)
+
+
+def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many source values break each required column and text length. Each table is read once."""
+
+    def outcome(column: str, limit: int | None) -> Column:
+        is_required = limit is REQUIRED
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit("not_null" if is_required else "max_length").alias("rule_name"),
+            F.lit(limit).cast("int").alias("max_length"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(F.isnull(column) if is_required else F.length(column) > limit).alias(
+                "violations"
+            ),
+        )
+
+    outcomes = (
+        read_table(spark, source_dir, table)
+        .agg(F.array(*(outcome(*rule) for rule in rules.items())).alias("outcomes"))
+        .select(F.lit(table).alias("table_name"), F.inline("outcomes"))
+        for table, rules in COLUMN_RULES.items()
+    )
+    return reduce(DataFrame.union, outcomes)
+
+
+def empty_extract_guard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The size of each day's order extract, and the error that an empty one would raise."""
+    orders = Orders.read(spark, source_dir)
+    sizes = (
+        orders.headers.join(orders.lines.groupBy("order_id").count(), "order_id", "left")
+        .groupBy("order_date")
+        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("size"))
+    )
+    days = day_span(orders.headers.select("order_date")).toDF("order_date")
+    is_empty = F.isnull("size")
+    return days.join(sizes, "order_date", "left").select(
+        "order_date",
+        F.coalesce("size", F.lit(0)).alias("staged_rows"),
+        F.when(is_empty, EmptyExtractError.code).alias("error_code"),
+        F.when(is_empty, EmptyExtractError.message).alias("error_message"),
+    )
