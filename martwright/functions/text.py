@@ -4,6 +4,7 @@ The text looked for is always taken literally: quotes, ``%`` and ``_`` are ordin
 """
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +20,6 @@ def equals_ignoring_case(column: str, *choices: str) -> Column:
     return F.col(column).rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, choices))})\z")
 
 
-def ending_among(column: str, *endings: str) -> Column:
-    """Which of the lower-case ``endings`` the value ends with, untrimmed; null if none."""
-    letters = "".join(sorted(set("".join(endings))))
-    tail = F.translate(F.right(column, F.lit(max(map(len, endings)))), letters.upper(), letters)
-    return F.regexp_substr(tail, F.lit(rf"(?:{'|'.join(map(re.escape, endings))})\z"))
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

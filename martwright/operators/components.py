@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import join_lookup, join_lookups
 from martwright.sources.scratch import Scratch, materialize
 
+# Under one hash a star of any size closes in two steps; changing it keeps chains shrinking fast.
+STEPS_PER_HASH = 4
+
 
 def linked_groups(rows: DataFrame, member: str, shared: str) -> DataFrame:
     """Each ``member`` with the lowest member of its group, ``group_key``, and its ``group_size``.
@@ -33,14 +36,15 @@ def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each step every node moves to the neighbour, or itself, that hashes lowest,
-    and links within one place vanish. The graph shrinks by a constant factor per step whatever its
-    shape, so even a long chain takes a logarithmic number of steps, and finished components cost
-    nothing further. Every step is written to ``scratch``, which cuts the lineage.
+    and links within one place vanish. Each new hash shrinks the graph by a constant factor
+    whatever its shape, so even a long chain takes a logarithmic number of steps, and finished
+    components cost nothing further. Every step is written to ``scratch``, which cuts the lineage.
     """
     moves: list[DataFrame] = []
     links = scratch.materialize(links)
     while not (moves and links.isEmpty()):
-        moves.append(scratch.materialize(_lowest_neighbours(links, seed=len(moves))))
+        seed = len(moves) // STEPS_PER_HASH
+        moves.append(scratch.materialize(_lowest_neighbours(links, seed)))
         links = scratch.materialize(_contract(links, moves[-1]))
 
     labels = moves.pop()

@@ -4,7 +4,7 @@ Each ``*_violations`` function returns rows of ``rule``, ``detail`` and ``row_co
 data is sound. `enforce` runs any number of them as one query.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,21 +22,17 @@ def broken_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFr
     return counted.filter(F.isnull(key) | (F.col("row_count") > 1))
 
 
-def dangling_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys in ``rows`` that ``known`` lacks, with the ``row_count`` of each.
+def dangling_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that ``parent`` lacks, with the ``row_count`` of each.
 
-    Counting comes before the join, so a key meets it once however many rows hold it.
+    Counting comes before the join, so a key is shuffled once however many rows hold it.
     """
-    used = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return used.join(known, list(keys), "left_anti")
+    used = rows.filter(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
+    return used.join(parent, key, "left_anti")
 
 
 def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
-    return broken_keys(rows, key).select(
-        F.lit("primary_key").alias("rule"),
-        F.format_string(f"{key}=%s", key).alias("detail"),
-        "row_count",
-    )
+    return _as_violations(broken_keys(rows, key), "primary_key", key)
 
 
 def required_column_violations(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -51,16 +47,8 @@ def required_column_violations(rows: DataFrame, schema: StructType) -> DataFrame
     )
 
 
-def foreign_key_violations(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys missing from their parent tables, given by key column; ``rows`` are read once."""
-
-    def stacked(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return table.unpivot([], list(keys), "key_name", "key_value")
-
-    known = reduce(DataFrame.union, (stacked(table, [key]) for key, table in parents.items()))
-    return dangling_keys(stacked(rows, list(parents)), known, ["key_name", "key_value"]).selectExpr(
-        "'foreign_key' AS rule", "concat(key_name, '=', key_value) AS detail", "row_count"
-    )
+def foreign_key_violations(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    return _as_violations(dangling_keys(rows, parent, key), "foreign_key", key)
 
 
 def enforce(*violations: DataFrame) -> None:
@@ -81,3 +69,8 @@ def require_rows(rows: DataFrame, extract: str) -> None:
     """Raise `EmptyExtractError` if there are no rows."""
     if rows.isEmpty():
         raise EmptyExtractError(extract)
+
+
+def _as_violations(keys: DataFrame, rule: str, key: str) -> DataFrame:
+    detail = F.format_string(f"{key}=%s", key)
+    return keys.select(F.lit(rule).alias("rule"), detail.alias("detail"), "row_count")

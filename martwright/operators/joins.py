@@ -10,6 +10,8 @@ HOT_SHARE = 0.001
 # Keys are counted on this fraction of the rows, and must be seen this often to be worth splitting.
 PROFILE_FRACTION = 0.01
 MIN_SIGHTINGS = 100
+# Measuring a lookup may read this much, as a share of the rows whose shuffle it could save.
+MEASURING_BUDGET = 0.1
 
 _SALT = "_salt"
 
@@ -42,7 +44,7 @@ def join_lookups(
     joined = rows
     for lookup, on in lookups:
         keys = [on] if isinstance(on, str) else list(on)
-        if fits_broadcast(lookup):
+        if fits_broadcast(lookup, rows):
             joined = joined.join(F.broadcast(lookup), keys, how)
         elif hot := hot_keys(rows, keys):
             joined = _join_salted(joined, lookup, keys, how, _is_among(keys, hot), row_id)
@@ -51,15 +53,20 @@ def join_lookups(
     return joined
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all that ``lookup`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``lookup`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    A lookup has no more rows than the tables it is made from, so their sum bounds it. Spark itself
-    multiplies the sizes of joined tables, and would shuffle the large side before finding out.
+    Spark multiplies the sizes of joined tables, and would shuffle ``rows`` before finding out that
+    a derived lookup is small. But a lookup has no more rows than the tables it is made from, so it
+    fits if they do. If they do not, yet are slight next to ``rows``, the lookup is measured.
     """
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+    if limit < 0:
+        return False
+    sources = _source_bytes(lookup)
+    if sources <= limit:
+        return True
+    return sources <= _source_bytes(rows) * MEASURING_BUDGET and _measured_bytes(lookup) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
@@ -77,6 +84,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     return [tuple(key) for key, count in sightings if key and count >= total * HOT_SHARE]
 
 
+def _source_bytes(frame: DataFrame) -> int:
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+
+
+def _measured_bytes(frame: DataFrame) -> int:
+    """Eight bytes a column plus the row as text, which is about what Spark needs to hold it."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(frame.columns) + 1)
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _is_among(keys: Sequence[str], hot: Sequence[tuple]) -> Column:
     """True for the hot keys, and for other mixes of their parts, which does no harm."""
     condition = F.lit(True)

@@ -20,6 +20,7 @@ from martwright.plans.epidemic.vaccinations import (
     latest_vaccination_coverage,
     rolling_vaccinations,
     rolling_vaccinations_temp,
+    unpaired_vaccinations,
     vaccination_milestones,
     vaccination_view,
 )
@@ -43,6 +44,7 @@ __all__ = [
     "vaccination_view",
     "latest_vaccination_coverage",
     "vaccination_milestones",
+    "unpaired_vaccinations",
     "epidemic_sheet_export",
     "epidemic_sheet_import",
 ]

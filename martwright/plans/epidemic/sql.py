@@ -153,6 +153,14 @@ WHERE population > 0 AND 100 * rolling_people_vaccinated >= milestone * populati
 QUALIFY row_number() OVER (PARTITION BY location_name, milestone ORDER BY report_date) = 1
 """
 
+UNPAIRED_VACCINATIONS = f"""
+SELECT location_name, count(DISTINCT [report_date]) AS report_dates,
+       min(report_date) AS first_report, max(report_date) AS last_report,
+       sum({count_of("new_vaccinations")})::BIGINT AS doses
+FROM epidemic_vaccinations ANTI JOIN {COUNTRIES} USING (location_name, report_date)
+WHERE new_vaccinations IS NOT NULL GROUP BY location_name
+"""
+
 ANALYSES = {
     "browse_deaths": BROWSE_DEATHS,
     "case_series": CASE_SERIES,

@@ -153,6 +153,17 @@ def vaccination_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unpaired_vaccinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """By location, the doses that no running total holds, for want of a country's case report."""
+    unpaired = f"""{_TOTALS}
+        SELECT location_name, count(*) AS report_dates, min(report_date) AS first_report,
+               max(report_date) AS last_report, sum(reported) AS doses
+        FROM dose_moments LEFT ANTI JOIN case_moments USING (location_name, report_date)
+        GROUP BY location_name
+    """
+    return _query(spark, source_dir, unpaired)
+
+
 def _query(spark: SparkSession, source_dir: str, text: str, location: str | None = None) -> DataFrame:
     def sheet(name: str) -> DataFrame:
         rows = read_table(spark, source_dir, name)

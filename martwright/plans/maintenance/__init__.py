@@ -1,5 +1,6 @@
-"""Upkeep of stored tables outside the star schema."""
+"""Upkeep of stored tables."""
 
+from martwright.plans.maintenance.housekeeping import compact_table, published_rows, unused_folders
 from martwright.plans.maintenance.table_changes import (
     assign_surrogate_keys,
     insert_select,
@@ -14,4 +15,7 @@ __all__ = [
     "update_from_join",
     "publish_snapshot",
     "assign_surrogate_keys",
+    "published_rows",
+    "compact_table",
+    "unused_folders",
 ]

@@ -2,6 +2,7 @@
 
 from martwright.plans.patients.outreach import (
     care_gap_call_list,
+    outreach_coverage,
     patient_cohort,
     patient_demographics,
     patient_latest_phone,
@@ -16,6 +17,7 @@ __all__ = [
     "patient_demographics",
     "patient_latest_phone",
     "care_gap_call_list",
+    "outreach_coverage",
     "phone_cleaning",
     "patients_linked_by_phone",
     "quality_scorecard",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import percent
 from martwright.functions.phones import format_phone
 from martwright.operators.joins import join_lookup
 from martwright.plans.patients.phones import newest_phones
@@ -83,6 +84,27 @@ def care_gap_call_list(
     return join_lookup(gaps, numbers, "mrn", "inner", row_id="prot_code")
 
 
+def outreach_coverage(
+    spark: SparkSession,
+    source_dir: str,
+    organization: int = DEFAULT_ORGANIZATION,
+    key_prefix: str = DEFAULT_KEY_PREFIX,
+) -> DataFrame:
+    """By practice, how many cohort patients can be called, and why the others cannot."""
+    is_indexed, has_number = F.col("is_indexed"), F.isnotnull("phone_number")
+    return (
+        _contacts(spark, source_dir, organization, key_prefix)
+        .groupBy("client_name")
+        .agg(
+            F.count("*").alias("patients"),
+            F.count_if(has_number).alias("reachable"),
+            F.count_if(~is_indexed).alias("not_indexed"),
+            F.count_if(is_indexed & ~has_number).alias("no_usable_phone"),
+        )
+        .withColumn("reachable_percentage", percent("reachable", "patients"))
+    )
+
+
 def _profiles(spark: SparkSession, source_dir: str, organization: int, prefix: str) -> DataFrame:
     return cohort_profiles(read_table(spark, source_dir, "patient_records"), organization, prefix)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import ending_among
+from martwright.functions.text import ascii_lower
 from martwright.operators.joins import join_lookup
 from martwright.plans.patients.records import home_details
 from martwright.sources.tables import read_table
@@ -19,25 +19,33 @@ STATUS_ENDINGS = {
 
 
 def classified(recommendations: DataFrame) -> DataFrame:
-    """The findings that have a status, with its ``ending`` in place of their text.
+    """The findings with a ``status`` from `STATUS_ENDINGS`, or null, in place of their text.
 
-    Only the ending is read, so "not current" counts as met.
+    Only the ending counts, in any case and untrimmed, so "not current" is met.
     """
-    ending = ending_among("recommendation", *STATUS_ENDINGS.values())
-    findings = recommendations.withColumn("ending", ending).drop("recommendation")
-    return findings.filter("ending IS NOT NULL")
+    longest = F.lit(max(map(len, STATUS_ENDINGS.values())))
+    matches = (F.when(F.col("tail").endswith(end), name) for name, end in STATUS_ENDINGS.items())
+    return (
+        recommendations.withColumn("tail", ascii_lower(F.right("recommendation", longest)))
+        .withColumn("status", F.coalesce(*matches))
+        .drop("recommendation", "tail")
+    )
 
 
 def scorecard(findings: DataFrame, *keys: Column | str) -> DataFrame:
-    """The counts of `classified` findings for each key, and the ``performance_rate``.
+    """For each key that has findings with a status: their counts, and the ``performance_rate``.
 
     The rate is met as a percentage of the included findings less the exceptions, to one decimal
     place. Exclusions are not subtracted.
     """
-    counts = (F.count_if(F.col("ending") == end).alias(name) for name, end in STATUS_ENDINGS.items())
     eligible = F.col("denominator") - F.col("exceptions")
     rate = F.try_divide(F.col("met").cast("decimal(20,0)") * 100, eligible).cast("decimal(20,1)")
-    return findings.groupBy(*keys).agg(*counts).withColumn("performance_rate", rate)
+    return (
+        findings.groupBy(*keys)
+        .agg(*(F.count_if(F.col("status") == name).alias(name) for name in STATUS_ENDINGS))
+        .filter(F.greatest(*STATUS_ENDINGS) > 0)
+        .withColumn("performance_rate", rate)
+    )
 
 
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,6 +81,17 @@ SELECT master_key AS mrn, prot_code, {FORMATTED} AS phone_number
 FROM cohort JOIN gaps USING (master_key) LEFT JOIN reachable USING (master_key)
 """
 
+OUTREACH_COVERAGE = f"""
+SELECT client_name, count(*) AS patients, count(phone_number) AS reachable,
+       count(*) - count(master_key) AS not_indexed,
+       patients - reachable - not_indexed AS no_usable_phone,
+       reachable / patients * 100 AS reachable_percentage
+FROM ({PATIENT_OUTREACH_LIST})
+LEFT JOIN (SELECT DISTINCT master_key FROM patient_records WHERE indexed_on IS NOT NULL)
+     ON master_key = mrn
+GROUP BY client_name
+"""
+
 PHONE_CLEANING = f"""{PATIENTS}
 SELECT master_key, phone, phone_type, cleaned, verdict,
        if(verdict = 'usable', {FORMATTED}, NULL) AS formatted

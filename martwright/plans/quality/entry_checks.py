@@ -1,0 +1,66 @@
+"""Reports on how the sources were typed in: faults that load without error but mislead."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from martwright.functions.money import MONEY_SUM, exact_amount
+from martwright.functions.numbers import percent
+from martwright.operators.scd import ChangeRule
+from martwright.plans.warehouse.master_data import MasterData
+from martwright.sources.tables import read_table
+
+
+def check_lookalike_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current names that differ only in case or trailing spaces.
+
+    The warehouse keeps such spellings as separate members, whereas a case-insensitive database
+    takes them for one, so this is where totals will differ after moving from one.
+    """
+    master = MasterData.read(spark, source_dir).latest()
+    names = [
+        master.customers.selectExpr("'customer' AS key_name", "partner_name AS name"),
+        master.suppliers.selectExpr("'supplier'", "partner_name"),
+        master.items.selectExpr("'product'", "stock_item_name"),
+        master.salespeople.selectExpr("'salesperson'", "full_name"),
+    ]
+    folded = ChangeRule(ignore_case=True).canonical(F.col("name"))
+    return (
+        reduce(DataFrame.union, names)
+        .groupBy("key_name", folded.alias("folded_name"))
+        .agg(F.count_distinct("name").alias("spellings"), F.count("*").alias("row_count"))
+        .filter("spellings > 1")
+    )
+
+
+def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of one order that are equal in all but their id, and the sales that the repeats add."""
+    return (
+        read_table(spark, source_dir, "order_lines")
+        .filter("order_id IS NOT NULL AND stock_item_id IS NOT NULL")
+        .groupBy("order_id", "stock_item_id", "quantity", "unit_price", "tax_rate")
+        .agg(F.min("order_line_id").alias("first_line_id"), (F.count("*") - 1).alias("repeats"))
+        .filter("repeats > 0")
+        .withColumn("repeated_amount", (exact_amount() * F.col("repeats")).cast(MONEY_SUM))
+    )
+
+
+def order_entry_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after their date orders are entered, to choose how far back to reload.
+
+    ``entered_percentage`` is the share of all orders that are in by that many days.
+    """
+    lags = (
+        read_table(spark, source_dir, "order_headers")
+        .filter("order_date IS NOT NULL AND entered_at IS NOT NULL")
+        .groupBy(F.datediff(F.col("entered_at").cast("date"), "order_date").alias("days_late"))
+        .agg(F.count("*").alias("order_count"))
+    )
+    # One row per number of days is left, so a single window over all of them stays small.
+    in_order = Window.orderBy("days_late")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    orders = F.sum("order_count")
+    return lags.withColumn(
+        "entered_percentage", percent(orders.over(in_order), orders.over(everything))
+    )

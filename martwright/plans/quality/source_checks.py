@@ -38,7 +38,7 @@ COLUMN_RULES = {
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The natural keys that are null or repeated within a snapshot of the master data."""
-    master = MasterData(spark, source_dir)
+    master = MasterData.read(spark, source_dir)
     partners = master.partners.filter("partner_kind IN ('customer', 'supplier')")
     keys = [
         partners.select(SNAPSHOT_DATE, "partner_kind", "partner_name"),
@@ -59,7 +59,7 @@ def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids in orders, lines and current master data that refer to nothing."""
-    master, orders = MasterData.latest(spark, source_dir), Orders.read(spark, source_dir)
+    master, orders = MasterData.read(spark, source_dir).latest(), Orders.read(spark, source_dir)
     cities = master.lookups.filter("lookup_kind = 'city'")
     links = {
         "line_order": (orders.lines, "order_id", orders.headers, "order_id"),
@@ -73,7 +73,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         dangling_keys(
             rows.selectExpr(f"{column} AS missing_id"),
             parent.selectExpr(f"{key} AS missing_id"),
-            ["missing_id"],
+            "missing_id",
         ).selectExpr(f"'{name}' AS reference_name", "*")
         for name, (rows, column, parent, key) in links.items()
     )

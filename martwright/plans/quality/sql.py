@@ -69,3 +69,30 @@ SELECT order_date, count(order_id) AS staged_rows, if(staged_rows = 0, 50001, NU
 FROM {ORDER_DAYS} LEFT JOIN order_headers USING (order_date) LEFT JOIN order_lines USING (order_id)
 GROUP BY order_date
 """
+
+CHECK_LOOKALIKE_NAMES = f"""{CURRENT}
+SELECT key_name, lower(rtrim(name, ' ')) AS folded_name, count(DISTINCT name) AS spellings,
+       count(*) AS row_count
+FROM (
+    SELECT 'customer', customer_name FROM customer_rows
+    UNION ALL SELECT 'supplier', supplier_name FROM supplier_rows
+    UNION ALL SELECT 'product', product_name FROM product_rows
+    UNION ALL SELECT 'salesperson', full_name FROM salesperson_rows
+) AS names (key_name, name)
+GROUP BY ALL HAVING spellings > 1
+"""
+
+DUPLICATE_ORDER_LINES = """
+SELECT order_id, stock_item_id, quantity, unit_price, tax_rate, min(order_line_id) AS first_line_id,
+       count(*) - 1 AS repeats,
+       (repeats * quantity * unit_price::DECIMAL(28, 2))::DECIMAL(28, 2) AS repeated_amount
+FROM order_lines WHERE order_id IS NOT NULL AND stock_item_id IS NOT NULL
+GROUP BY order_id, stock_item_id, quantity, unit_price, tax_rate HAVING count(*) > 1
+"""
+
+ORDER_ENTRY_LAG = """
+SELECT DISTINCT days_late, count(*) OVER (PARTITION BY days_late) AS order_count,
+       100 * cume_dist() OVER (ORDER BY days_late) AS entered_percentage
+FROM (SELECT (entered_at::DATE - order_date)::INTEGER AS days_late FROM order_headers)
+WHERE days_late IS NOT NULL
+"""

@@ -22,7 +22,7 @@ def order_values(lines: DataFrame) -> DataFrame:
 
 def customer_latest_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each current customer's most recent order and its value, to spot those who stopped buying."""
-    every_day, orders = MasterData(spark, source_dir), Orders.read(spark, source_dir)
+    every_day, orders = MasterData.read(spark, source_dir), Orders.read(spark, source_dir)
     today = latest_day(every_day.partners)
     latest = (
         orders.headers.filter("order_date IS NOT NULL")
@@ -48,8 +48,8 @@ def customer_latest_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unsold_products(spark: SparkSession, source_dir: str, quiet_days: int = 30) -> DataFrame:
     """Current stock items with no sale in the last days up to their snapshot, and their supplier."""
-    master = MasterData.latest(spark, source_dir)
-    today = latest_day(MasterData(spark, source_dir).items) or date.today()
+    master = MasterData.read(spark, source_dir).latest()
+    today = latest_day(MasterData.read(spark, source_dir).items) or date.today()
     last_sales = (
         Orders.read(spark, source_dir)
         .lines_with("order_date")
@@ -71,7 +71,7 @@ def unsold_products(spark: SparkSession, source_dir: str, quiet_days: int = 30)
 
 def sales_as_was_and_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by the brand a product had when its order was loaded, and the brand it has now."""
-    items = MasterData(spark, source_dir).items
+    items = MasterData.read(spark, source_dir).items
     days = snapshot_days(items)
     name, item_on_day = "stock_item_name", ["stock_item_id", SNAPSHOT_DATE]
 

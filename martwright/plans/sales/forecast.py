@@ -129,7 +129,7 @@ def product_demand_forecast(
     ordinary_week = market.expected_week() or 1
     week_sizes = [market.expected_week(n + 1, closed_days) / ordinary_week for n in range(weeks)]
     return (
-        MasterData.latest(spark, source_dir)
+        MasterData.read(spark, source_dir).latest()
         .items.join(expected, "stock_item_id", "left")
         .select("*", F.posexplode(array_literal(week_sizes, "double")).alias("week", "size"))
         .select(

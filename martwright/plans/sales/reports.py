@@ -18,7 +18,7 @@ from martwright.sources.scratch import materialize
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales and buying customers for each customer category."""
-    master = MasterData.latest(spark, source_dir)
+    master = MasterData.read(spark, source_dir).latest()
     categories = CUSTOMERS.members(master).select("customer_name", "customer_category_name")
     sums = [_quantity(), _money("total_before_tax"), _money("total_after_tax")]
     # A customer has one row per month here, which both counts customers and bounds the join's keys.

@@ -100,7 +100,7 @@ FROM items LEFT JOIN suppliers ON partner_id = supplier_id LEFT JOIN sales USING
 WHERE last_sold_on IS NULL OR last_sold_on < items.snapshot_date - 29
 """
 
-FREQUENT_ITEMS = """
+APPROX_FREQUENT_ITEMS = """
 SELECT stock_item_id, count(*) AS approx_lines, (sum(count(*)) OVER ())::BIGINT AS total_lines
 FROM order_lines WHERE stock_item_id IS NOT NULL
 GROUP BY stock_item_id QUALIFY 100 * approx_lines >= total_lines

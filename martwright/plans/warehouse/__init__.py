@@ -1,5 +1,6 @@
 """The order warehouse: a star schema loaded from operational snapshots and orders."""
 
+from martwright.plans.warehouse.audit import warehouse_audit
 from martwright.plans.warehouse.calendar import dim_date_load
 from martwright.plans.warehouse.dimensions import (
     cities_load,
@@ -47,6 +48,7 @@ __all__ = [
     "warehouse_refresh",
     "warehouse_load_day",
     "warehouse_rebuild",
+    "warehouse_audit",
     "warehouse_daily_run",
     "warehouse_restart",
     "dim_date_load",

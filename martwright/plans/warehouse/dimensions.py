@@ -44,7 +44,7 @@ def load_dimension(
 ) -> DataFrame:
     """Bring the feed's dimension up to date, and return its stored rows."""
     table = DimensionTable(spark, output_folder(spark, warehouse_dir), feed.dimension)
-    load_snapshots(table, feed, MasterData(spark, source_dir))
+    load_snapshots(table, feed, MasterData.read(spark, source_dir))
     return table.read()
 
 
@@ -58,12 +58,13 @@ def transform_dimension(
     """
     folder = output_folder(spark, warehouse_dir)
     table = DimensionTable(spark, folder, feed.dimension)
-    days = feed.load_days(MasterData(spark, source_dir))
+    every_day = MasterData.read(spark, source_dir)
+    days = feed.load_days(every_day)
     if days and table.last_load_date() is None:
-        table.load(feed.members(MasterData.on(spark, source_dir, days[0])), days[0])
+        table.load(feed.members(every_day.on(days[0])), days[0])
 
     latest = max(days, default=date.today())
-    members = feed.members(MasterData.on(spark, source_dir, latest))
+    members = feed.members(every_day.on(latest))
     with Scratch(spark) as scratch:
         preload = table.preload(members, latest, scratch)
         if not feed.dimension.keeps_history:

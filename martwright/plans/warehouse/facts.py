@@ -21,8 +21,8 @@ from martwright.sources.snapshots import latest_day
 def current_lookups(warehouse: Warehouse, source_dir: str, orders: Orders) -> OrderLookups:
     """Load the latest master data and the orders' calendar, and return lookups with their keys."""
     spark = warehouse.spark
-    master = MasterData.latest(spark, source_dir)
-    load_date = latest_day(MasterData(spark, source_dir).partners) or date.today()
+    master = MasterData.read(spark, source_dir).latest()
+    load_date = latest_day(MasterData.read(spark, source_dir).partners) or date.today()
     days = day_span(orders.headers.select("order_date"))
     return OrderLookups.of(master).with_keys(warehouse.load_dimensions(master, days, load_date))
 
@@ -108,7 +108,7 @@ def orders_rejected(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every line, and every order without lines, that gives no fact, with the reason."""
-    lookups = OrderLookups.of(MasterData.latest(spark, source_dir))
+    lookups = OrderLookups.latest(spark, source_dir)
     rejects = Orders.read(spark, source_dir).judged(lookups).filter("reason IS NOT NULL")
     path = f"{output_folder(spark, warehouse_dir)}/orders_quarantine"
     return store(rejects.select("order_id", "order_line_id", "reason"), path)
@@ -119,7 +119,7 @@ def orders_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = Orders.read(spark, source_dir)
     is_fact = F.isnull("reason")
     per_order = (
-        orders.judged_lines(OrderLookups.of(MasterData.latest(spark, source_dir)))
+        orders.judged_lines(OrderLookups.latest(spark, source_dir))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),

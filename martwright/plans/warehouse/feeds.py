@@ -6,7 +6,6 @@ from datetime import date
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators.ordering import first_per_key, lowest
 from martwright.operators.scd import ChangeRule, Dimension
@@ -42,8 +41,7 @@ class Feed:
 
     def stage(self, every_day: MasterData, days: Sequence[date], scratch: Scratch) -> DataFrame:
         """The members of several days, extracted in one pass and stored a partition to a day."""
-        wanted = self.members(every_day).filter(F.col(SNAPSHOT_DATE).isin(list(days)))
-        return scratch.materialize(wanted, partition_by=SNAPSHOT_DATE)
+        return scratch.materialize(self.members(every_day.during(days)), SNAPSHOT_DATE)
 
 
 CITIES = Feed(

@@ -25,17 +25,17 @@ ITEM_ATTRIBUTES = ("stock_item_name", "colour_id", "brand", "item_size", "suppli
 
 def products_history_null_blind(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product history in which a value turning null, or ceasing to be, starts no version."""
-    return _replay(PRODUCTS.under(ChangeRule(ignore_nulls=True)), MasterData(spark, source_dir))
+    return _replay(PRODUCTS.under(ChangeRule(ignore_nulls=True)), MasterData.read(spark, source_dir))
 
 
 def products_history_caseless(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product history in which changes of case or trailing spaces are no changes."""
-    return _replay(PRODUCTS.under(ChangeRule(ignore_case=True)), MasterData(spark, source_dir))
+    return _replay(PRODUCTS.under(ChangeRule(ignore_case=True)), MasterData.read(spark, source_dir))
 
 
 def products_as_of(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """The product versions in force on a day, or by default at the end of each loaded month."""
-    every_day = MasterData(spark, source_dir)
+    every_day = MasterData.read(spark, source_dir)
     days = PRODUCTS.load_days(every_day)
     versions = replay_versions(PRODUCTS.dimension, PRODUCTS.members(every_day), days)
     in_force = F.filter(
@@ -56,7 +56,7 @@ def products_same_day_reload(
     """
     table = DimensionTable(spark, f"{output_folder(spark, warehouse_dir)}/monthly", PRODUCTS.dimension)
     table.reset()
-    every_day = MasterData(spark, source_dir)
+    every_day = MasterData.read(spark, source_dir)
     days = PRODUCTS.load_days(every_day)
     with Scratch(spark) as scratch:
         staged = PRODUCTS.stage(every_day, days, scratch)
@@ -77,7 +77,7 @@ def product_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame
 
     ``involves_null`` marks the changes that a plain ``<>`` comparison would miss.
     """
-    items = MasterData(spark, source_dir).items
+    items = MasterData.read(spark, source_dir).items
     as_text = [F.col(name).cast("string").alias(name) for name in ITEM_ATTRIBUTES]
     state = F.struct(load_number(snapshot_days(items)).alias("load"), *as_text)
     by_item = Window.partitionBy("stock_item_id").orderBy(SNAPSHOT_DATE)
@@ -98,7 +98,7 @@ def product_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame
 
 def dimension_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per load of each history dimension: members new, returned, changed, unchanged and dropped."""
-    every_day = MasterData(spark, source_dir)
+    every_day = MasterData.read(spark, source_dir)
 
     def churn(name: str, feed: Feed) -> DataFrame:
         counts = count_movements(feed.dimension, feed.members(every_day), feed.load_days(every_day))

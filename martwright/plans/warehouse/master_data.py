@@ -1,6 +1,6 @@
 """Customers, suppliers, products and salespeople, flattened from the snapshot tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property, partial
 
@@ -29,46 +29,46 @@ class MasterData:
     and one that matches nothing gives nulls and keeps its row. Tables are read when first needed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        pick_day: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self._spark = spark
-        self._source_dir = source_dir
-        self._pick_day = pick_day
-        self.day_columns = [] if pick_day else [SNAPSHOT_DATE]
+    def __init__(self, table_named: Callable[[str], DataFrame], every_day: bool = True):
+        self._table_named = table_named
+        self.day_columns = [SNAPSHOT_DATE] if every_day else []
 
     @classmethod
-    def latest(cls, spark: SparkSession, source_dir: str) -> "MasterData":
+    def read(cls, spark: SparkSession, source_dir: str, **given: DataFrame) -> "MasterData":
+        """Every day of the tables in ``source_dir``, except any that are ``given`` by name."""
+        return cls(lambda name: given[name] if name in given else read_table(spark, source_dir, name))
+
+    def during(self, days: Sequence[date]) -> "MasterData":
+        """Only these days, each still under its own date."""
+        is_wanted = F.col(SNAPSHOT_DATE).isin(list(days))
+        return MasterData(lambda name: self._table_named(name).filter(is_wanted))
+
+    def latest(self) -> "MasterData":
         """Each table as of its own latest snapshot."""
-        return cls(spark, source_dir, latest_snapshot)
+        return self._one_day(latest_snapshot)
 
-    @classmethod
-    def earliest(cls, spark: SparkSession, source_dir: str) -> "MasterData":
+    def earliest(self) -> "MasterData":
         """Each table as of its own earliest snapshot."""
-        return cls(spark, source_dir, earliest_snapshot)
+        return self._one_day(earliest_snapshot)
 
-    @classmethod
-    def on(cls, spark: SparkSession, source_dir: str, day: date) -> "MasterData":
-        return cls(spark, source_dir, partial(snapshot_on, day=day))
+    def on(self, day: date) -> "MasterData":
+        return self._one_day(partial(snapshot_on, day=day))
 
     @cached_property
     def lookups(self) -> DataFrame:
-        return self._read("lookup_snapshots")
+        return self._table_named("lookup_snapshots")
 
     @cached_property
     def partners(self) -> DataFrame:
-        return self._read("partner_snapshots")
+        return self._table_named("partner_snapshots")
 
     @cached_property
     def items(self) -> DataFrame:
-        return self._read("stock_item_snapshots")
+        return self._table_named("stock_item_snapshots")
 
     @cached_property
     def people(self) -> DataFrame:
-        return self._read("people_snapshots")
+        return self._table_named("people_snapshots")
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -148,9 +148,8 @@ class MasterData:
         joins = [(lookup, [*self.day_columns, key]) for key, lookup in lookups.items()]
         return join_lookups(rows, joins, row_id=row_id)
 
-    def _read(self, name: str) -> DataFrame:
-        snapshots = read_table(self._spark, self._source_dir, name)
-        return self._pick_day(snapshots) if self._pick_day else snapshots
+    def _one_day(self, pick: Callable[[DataFrame], DataFrame]) -> "MasterData":
+        return MasterData(lambda name: pick(self._table_named(name)), every_day=False)
 
     def _lookup(self, kind: str, id_as: str, name_as: str, *more: str) -> DataFrame:
         return self.lookups.filter(F.col("lookup_kind") == kind).selectExpr(

@@ -6,6 +6,7 @@ lines, by far the largest table, then meet just two joins, and carry only the co
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,25 +26,24 @@ from martwright.plans.warehouse.feeds import (
 )
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.sources.scratch import Scratch
+from martwright.sources.snapshots import snapshot_on
 from martwright.sources.tables import read_table
 
 CITY = CITIES.dimension.natural_key
 FACT_NAMES = ("customer_name", *CITY, "product_name", "supplier_name", "salesperson_name")
 MEASURES = ("quantity", "unit_price", "tax_rate", "total_before_tax", "total_after_tax")
 
-# What a line needs in order to be a fact. A line is rejected for the first of these that is null.
-REQUIREMENTS = (
-    ("no_order", "has_order"),
-    ("no_date", "order_date"),
-    ("customer", "has_customer"),
-    ("city", "has_city"),
-    ("product", "has_product"),
-    ("supplier", "has_supplier"),
-    ("salesperson", "has_salesperson"),
-    ("measure", "quantity"),
-    ("measure", "unit_price"),
-    ("measure", "tax_rate"),
-)
+# What a line needs in order to be a fact. It is rejected for the first of these that is not true.
+REQUIREMENTS = {
+    "no_order": "has_order",
+    "no_date": "order_date IS NOT NULL",
+    "customer": "has_customer",
+    "city": "has_city",
+    "product": "has_product",
+    "supplier": "has_supplier",
+    "salesperson": "has_salesperson",
+    "measure": "quantity IS NOT NULL AND unit_price IS NOT NULL AND tax_rate IS NOT NULL",
+}
 NO_LINES = "no_lines"
 # The date key of rejects that have no date.
 UNDATED = 0
@@ -53,7 +53,7 @@ UNDATED = 0
 class OrderLookups:
     """What each ``customer_id``, ``stock_item_id`` and ``salesperson_person_id`` stands for.
 
-    The ``has_*`` columns are true or null. They let a line be judged without carrying any names.
+    The ``has_*`` flags let a line be judged without carrying any names through the joins.
     """
 
     customers: DataFrame
@@ -62,9 +62,17 @@ class OrderLookups:
 
     @classmethod
     def of(cls, master: MasterData) -> "OrderLookups":
-        """Names from one day's master data."""
+        """The names in the master data."""
         return cls(_customer_names(master), _item_names(master), _salesperson_names(master))
 
+    @classmethod
+    def latest(cls, spark: SparkSession, source_dir: str) -> "OrderLookups":
+        return cls.of(MasterData.read(spark, source_dir).latest())
+
+    def on(self, day: date) -> "OrderLookups":
+        """One day of lookups that were made for several."""
+        return OrderLookups(*(snapshot_on(rows, day) for rows in vars(self).values()))
+
     def with_keys(self, star: Mapping[str, DataFrame]) -> "OrderLookups":
         """Add the five surrogate keys from the dimensions' current rows, matched by name."""
 
@@ -84,9 +92,9 @@ class OrderLookups:
             join_lookups(self.people, by_person, row_id="salesperson_person_id"),
         )
 
-    def materialized(self, scratch: Scratch) -> "OrderLookups":
+    def materialized(self, scratch: Scratch, partition_by: str | None = None) -> "OrderLookups":
         """The same lookups computed once, for a job that uses them many times."""
-        steps = (partial(scratch.materialize, rows) for rows in vars(self).values())
+        steps = (partial(scratch.materialize, rows, partition_by) for rows in vars(self).values())
         return OrderLookups(*run_together(self.items.sparkSession, steps))
 
 
@@ -132,13 +140,14 @@ class Orders:
 
     def facts(self, lookups: OrderLookups) -> DataFrame:
         """The lines that meet all `REQUIREMENTS`, with their ``date_key`` and totals."""
-        complete = " AND ".join(f"{column} IS NOT NULL" for _, column in REQUIREMENTS)
+        complete = " AND ".join(REQUIREMENTS.values())
         derived = {"date_key": date_key("order_date"), **line_totals()}
         return self.described_lines(lookups).filter(complete).withColumns(derived)
 
     def judged_lines(self, lookups: OrderLookups) -> DataFrame:
         """Every line with the ``reason`` it is rejected for; if that is null, it is as in `facts`."""
-        reason = F.coalesce(*(F.when(F.isnull(column), why) for why, column in REQUIREMENTS))
+        failures = (f"WHEN ({test}) IS NOT TRUE THEN '{why}'" for why, test in REQUIREMENTS.items())
+        reason = F.expr(f"CASE {' '.join(failures)} END")
         totals = {name: F.when(F.isnull("reason"), total) for name, total in line_totals().items()}
         judged = self.described_lines(lookups).withColumn("reason", reason)
         return judged.withColumns({"date_key": _date_key_or_undated(), **totals})
@@ -165,37 +174,40 @@ def within_order_ids(rows: DataFrame) -> Column:
 
 def current_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts of all dates under the names of the latest master data."""
-    lookups = OrderLookups.of(MasterData.latest(spark, source_dir))
-    return Orders.read(spark, source_dir).facts(lookups)
+    return Orders.read(spark, source_dir).facts(OrderLookups.latest(spark, source_dir))
 
 
 def _date_key_or_undated() -> Column:
     return F.coalesce(date_key("order_date"), F.lit(UNDATED))
 
 
-def _marker(name: str, *columns: str) -> str:
-    return f"IF({' AND '.join(f'{c} IS NOT NULL' for c in columns)}, true, NULL) AS {name}"
+def _flag(name: str, *columns: str) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns) + f" AS {name}"
 
 
 def _customer_names(master: MasterData) -> DataFrame:
     places = master.places.withColumnRenamed("city_id", "delivery_city_id")
     return master.follow(master.customers, "partner_id", delivery_city_id=places).selectExpr(
+        *master.day_columns,
         "partner_id AS customer_id",
         "partner_name AS customer_name",
         *CITY,
-        _marker("has_customer", "partner_name"),
-        _marker("has_city", *CITY),
+        _flag("has_customer", "partner_name"),
+        _flag("has_city", *CITY),
     )
 
 
 def _item_names(master: MasterData) -> DataFrame:
-    suppliers = master.suppliers.selectExpr("partner_id AS supplier_id", "partner_name")
+    suppliers = master.suppliers.selectExpr(
+        *master.day_columns, "partner_id AS supplier_id", "partner_name"
+    )
     return master.follow(master.items, "stock_item_id", supplier_id=suppliers).selectExpr(
+        *master.day_columns,
         "stock_item_id",
         "stock_item_name AS product_name",
         "partner_name AS supplier_name",
-        _marker("has_product", "stock_item_name"),
-        _marker("has_supplier", "partner_name"),
+        _flag("has_product", "stock_item_name"),
+        _flag("has_supplier", "partner_name"),
     )
 
 
@@ -203,13 +215,14 @@ def _salesperson_names(master: MasterData) -> DataFrame:
     """An order is credited by logon, so a logon that several salespeople share credits nobody."""
     sole_holders = (
         SALESPEOPLE.members(master)
-        .groupBy("logon_name")
+        .groupBy(*master.day_columns, "logon_name")
         .agg(F.min("full_name").alias("salesperson_name"), F.count("*").alias("holders"))
         .filter("holders = 1")
     )
     return master.follow(master.people, "person_id", logon_name=sole_holders).selectExpr(
+        *master.day_columns,
         "person_id AS salesperson_person_id",
         "logon_name",
         "salesperson_name",
-        _marker("has_salesperson", "salesperson_name"),
+        _flag("has_salesperson", "salesperson_name"),
     )

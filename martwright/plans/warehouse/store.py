@@ -19,7 +19,7 @@ from martwright.plans.warehouse.feeds import FEEDS, Feed
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.orders import OrderLookups, Orders
 from martwright.sources.published import Candidate, PublishedTable
-from martwright.sources.scratch import Scratch, output_folder
+from martwright.sources.scratch import cached, output_folder
 
 FACT_SCHEMA = """
     customer_key bigint NOT NULL, city_key bigint NOT NULL, product_key bigint NOT NULL,
@@ -77,9 +77,9 @@ class Warehouse:
             table.reset()
 
     def audit_facts(self, rows: DataFrame, star: Star) -> None:
-        enforce(
-            required_column_violations(rows, self.facts.schema), foreign_key_violations(rows, star)
-        )
+        """Raise `AuditError` if a fact has a null, or a key that its dimension lacks."""
+        orphans = (foreign_key_violations(rows, parent, key) for key, parent in star.items())
+        enforce(required_column_violations(rows, self.facts.schema), *orphans)
 
     def prepare_dimensions(
         self, members: Mapping[Feed, DataFrame], days: DataFrame, load_date: date
@@ -108,8 +108,7 @@ class Warehouse:
         """
         star = {key: candidate.read() for key, candidate in dimensions.items()}
         columns = dict.fromkeys([*self.facts.schema.names, *self.rejects.schema.names])
-        with Scratch(self.spark) as scratch:
-            judged = scratch.materialize(orders.judged(lookups.with_keys(star)).select(*columns))
+        with cached(orders.judged(lookups.with_keys(star)).select(*columns)) as judged:
             write_facts = partial(
                 self.facts.prepare_replace_partitions,
                 judged.filter("reason IS NULL"),

@@ -4,12 +4,17 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import FreshFolder
 
+# Rows that repeat compress so well that a file's size alone would not divide them among readers.
+ROWS_PER_FILE = 2_000_000
+
 _choosing_folder = threading.Lock()
 
 
@@ -39,9 +44,17 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write to a new folder. Small partitions get one file each and a large one many tasks."""
     if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
-        rows.write.parquet(path)
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several writes. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 class Scratch:

@@ -29,9 +29,8 @@ def stream_product_history(
     table = DimensionTable(spark, output_folder(spark, output_dir), PRODUCTS.dimension)
 
     def store_batch(extracts: DataFrame, _batch_id: int) -> None:
-        every_day = MasterData(spark, source_dir)
-        every_day.items = extracts
-        load_snapshots(table, PRODUCTS, every_day)
+        landed = MasterData.read(spark, source_dir, stock_item_snapshots=extracts)
+        load_snapshots(table, PRODUCTS, landed)
 
     run_stream(stream_table(spark, source_dir, "stock_item_snapshots"), store_batch, table, every)
     return table.read()

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from martwright.functions.money import MONEY_SUM, line_totals
 from martwright.operators.changes import upsert
 from martwright.parallel import run_together
-from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.orders import OrderLookups, Orders, within_order_ids
 from martwright.plans.warehouse.store import REJECT_SCHEMA
 from martwright.sources.published import PublishedTable
-from martwright.sources.scratch import Scratch, output_folder
+from martwright.sources.scratch import Scratch, cached, output_folder
 from martwright.sources.tables import read_table, stream_table
 from martwright.streaming.runner import append_once, run_stream, touched_partitions
 
@@ -49,10 +48,8 @@ def stream_fact_load(
 
     def store_batch(lookups: OrderLookups, lines: DataFrame, batch_id: int) -> None:
         orders = Orders(headers.filter(within_order_ids(lines)), lines)
-        with Scratch(spark) as batch_scratch:
-            judged = batch_scratch.materialize(
-                orders.judged_lines(lookups).select(*facts.schema.names, "order_id", "reason")
-            )
+        columns = [*facts.schema.names, "order_id", "reason"]
+        with cached(orders.judged_lines(lookups).select(columns)) as judged:
             appends = [
                 partial(append_once, facts, judged.filter("reason IS NULL"), batch_id),
                 partial(append_once, rejects, judged.filter("reason IS NOT NULL"), batch_id),
@@ -60,7 +57,7 @@ def stream_fact_load(
             run_together(spark, appends)
 
     with Scratch(spark) as scratch:
-        lookups = OrderLookups.of(MasterData.latest(spark, source_dir)).materialized(scratch)
+        lookups = OrderLookups.latest(spark, source_dir).materialized(scratch)
         lines = stream_table(spark, source_dir, "order_lines", max_files)
         run_stream(lines, partial(store_batch, lookups), facts, every)
     return facts.read()

@@ -2,16 +2,29 @@
 
 import math
 from collections.abc import Iterable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martwright.cli import JOB_PACKAGES
 from martwright.sources.schemas import SOURCE_SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def sql_statements() -> dict[str, str]:
+    """By job name, the constant of that name in the ``sql`` module beside the job."""
+    return {
+        name: statement
+        for package in JOB_PACKAGES
+        for name in package.__all__
+        if (statement := getattr(import_module(f"{package.__name__}.sql"), name.upper(), None))
+    }
+
+
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each source table."""
     database = duckdb.connect()
@@ -34,7 +47,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [sortable(value) for value in row])
 
 
-def assert_matches_sql(frame: DataFrame, query: str, source_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, query: str, source_dir: str) -> int:
+    """Fail unless the two agree, and return how many rows they have."""
     with duckdb_over(source_dir) as database:
         result = database.sql(query)
         types = [str(column_type).lower() for column_type in result.types]
@@ -46,6 +60,13 @@ def assert_matches_sql(frame: DataFrame, query: str, source_dir: str) -> None:
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)}"
+    return len(actual)
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def _same_value(got: object, wanted: object) -> bool:
