@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = "decimal(18,0)"
-
 
 def parse_count_sql(column: str) -> str:
     """`parse_count` as Spark SQL text, for use in view definitions."""

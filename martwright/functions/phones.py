@@ -1,4 +1,4 @@
-"""Cleaning, judging and formatting phone numbers as people typed them."""
+"""Cleaning, checking and formatting phone numbers as people typed them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -60,8 +60,8 @@ def update_from(
     ``matched_flag`` is given, a column of that name tells which rows were matched.
     """
     values = source.select(*keys, F.struct(*columns).alias("_new"))
-    matched = F.isnotnull("_new")
-    updates = {name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
+    new, matched = F.col("_new"), F.isnotnull("_new")
+    updates = {name: F.when(matched, new[name]).otherwise(F.col(name)) for name in columns}
     if matched_flag:
         updates[matched_flag] = matched
     joined = join_lookup(target, values, keys).select(*target.columns, "_new")

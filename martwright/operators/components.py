@@ -45,7 +45,7 @@ def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while not (moves and links.isEmpty()):
         seed = len(moves) // STEPS_PER_HASH
         moves.append(scratch.materialize(_lowest_neighbours(links, seed)))
-        links = scratch.materialize(_contract(links, moves[-1]))
+        links = scratch.materialize(_merge_links(links, moves[-1]))
 
     labels = moves.pop()
     for move in reversed(moves):
@@ -64,7 +64,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
 
-def _contract(links: DataFrame, move: DataFrame) -> DataFrame:
+def _merge_links(links: DataFrame, move: DataFrame) -> DataFrame:
     ends = [(move.toDF("node", "a"), "node"), (move.toDF("other", "b"), "other")]
     moved = join_lookups(links, ends, "inner").filter("a <> b")
     return moved.selectExpr("least(a, b) AS node", "greatest(a, b) AS other").distinct()

@@ -43,7 +43,7 @@ class DimensionTable(PublishedTable):
         self.prepare_load(members, load_date).publish()
 
     def last_load_date(self) -> date | None:
-        noted = self.version().notes.get("load_date")
+        noted = self.note("load_date")
         return date.fromisoformat(noted) if noted else None
 
     def _compare(self, members: DataFrame, load_date: date) -> DataFrame:
@@ -54,5 +54,5 @@ class DimensionTable(PublishedTable):
         return compare_members(self.dimension, self.read(), members)
 
     def _with_keys(self, rows: DataFrame, scratch: Scratch) -> Keyed:
-        last_key = self.version().notes.get("last_key", 0)
+        last_key = self.note("last_key", 0)
         return assign_keys(rows, self.dimension.key, self.dimension.natural_key, last_key, scratch)

@@ -2,19 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds this share of the rows, which allows at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.001
+# A key is hot if it has this much of a task's fair share of the rows. It is then cut into pieces
+# of a smaller share, so that it does no harm if several of them hash to the same task.
+HOT_LOAD = 1 / 4
+PIECE_LOAD = 1 / 16
 # Keys are counted on this fraction of the rows, and must be seen this often to be worth splitting.
 PROFILE_FRACTION = 0.01
 MIN_SIGHTINGS = 100
 # Measuring a lookup may read this much, as a share of the rows whose shuffle it could save.
 MEASURING_BUDGET = 0.1
 
-_SALT = "_salt"
-
 Keys = str | Sequence[str]
 
 
@@ -35,7 +35,7 @@ def join_lookups(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A lookup that passes
     `fits_broadcast` is broadcast. Any other is joined by a shuffle in which the rows of each hot
-    key, null included, are spread over all tasks, and only the lookup rows of those keys are
+    key, null included, are salted over many tasks, and only the lookup rows of those keys are
     copied. Rows are spread by ``row_id`` if they have one, and otherwise by the partition they
     come from; either way a rerun task sends each row to the same place.
     """
@@ -46,10 +46,10 @@ def join_lookups(
         keys = [on] if isinstance(on, str) else list(on)
         if fits_broadcast(lookup, rows):
             joined = joined.join(F.broadcast(lookup), keys, how)
-        elif hot := hot_keys(rows, keys):
-            joined = _join_salted(joined, lookup, keys, how, _is_among(keys, hot), row_id)
-        else:
+        elif (hot := hot_keys(rows, keys)).isEmpty():
             joined = joined.join(lookup, keys, how)
+        else:
+            joined = _join_salted(joined, lookup, keys, how, hot, row_id)
     return joined
 
 
@@ -69,19 +69,31 @@ def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
     return sources <= _source_bytes(rows) * MEASURING_BUDGET and _measured_bytes(lookup) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
-    """The keys that hold a large share of the rows. Missing one costs time, never a row."""
-    sightings = (
-        rows.select(F.struct(*keys).alias("key"))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key that would overload a task, as a struct ``_hot``, and the ``_pieces`` it needs.
+
+    There can be only ``1 / HOT_LOAD`` such keys per shuffle partition, whatever the data. They are
+    found on a sample, since missing one costs time but never a row, and then fixed as a constant
+    table, so that both sides of a join see the same ones.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total_and_commonest = (
+        rows.select(F.struct(*keys).alias("_hot"))
         .sample(fraction=PROFILE_FRACTION, seed=0)
-        .rollup("key")
+        .rollup("_hot")
         .count()
-        .filter(F.col("count") >= MIN_SIGHTINGS)
         .orderBy(F.desc("count"))
-        .take(int(1 / HOT_SHARE) + 1)
+        .limit(int(tasks / HOT_LOAD) + 1)
+        .toArrow()
+    )
+    total = max(total_and_commonest["count"].to_pylist(), default=1)
+    load = F.col("count") / total * tasks
+    return (
+        spark.createDataFrame(total_and_commonest)
+        .filter(F.isnotnull("_hot") & (F.col("count") >= MIN_SIGHTINGS) & (load >= HOT_LOAD))
+        .select("_hot", F.ceil(load / PIECE_LOAD).cast("int").alias("_pieces"))
     )
-    total = sightings[0]["count"] if sightings else 0
-    return [tuple(key) for key, count in sightings if key and count >= total * HOT_SHARE]
 
 
 def _source_bytes(frame: DataFrame) -> int:
@@ -95,27 +107,21 @@ def _measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _is_among(keys: Sequence[str], hot: Sequence[tuple]) -> Column:
-    """True for the hot keys, and for other mixes of their parts, which does no harm."""
-    condition = F.lit(True)
-    for name, values in zip(keys, zip(*hot)):
-        listed = F.col(name).isin(list(set(values) - {None}))
-        condition &= listed | F.isnull(name) if None in values else listed
-    return condition
-
-
 def _join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    is_hot: Column,
+    hot: DataFrame,
     row_id: str | None,
 ) -> DataFrame:
-    # Several salts per task even out the chance that some of them hash to the same one.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    origin = F.hash(row_id) if row_id else F.spark_partition_id()
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    def marked(side: DataFrame) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
+        return side.join(F.broadcast(hot), same_key, "left")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    one_piece = F.pmod(F.hash(row_id) if row_id else F.spark_partition_id(), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    spread = marked(rows).select(*rows.columns, one_piece.alias("_salt"))
+    copied = marked(lookup).select(*lookup.columns, every_piece.alias("_salt"))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

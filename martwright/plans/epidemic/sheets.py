@@ -10,14 +10,14 @@ from martwright.parallel import run_together
 from martwright.sources.delimited import read_sheet, write_sheet
 from martwright.sources.published import store
 from martwright.sources.schemas import SOURCE_SCHEMAS
-from martwright.sources.scratch import Scratch, output_folder
+from martwright.sources.scratch import cached, output_folder
 from martwright.sources.tables import read_table
 
 TEXT_COUNTS = ("total_deaths", "new_deaths")
 
 
 def typed_counts(sheet: DataFrame) -> DataFrame:
-    """Turn the text counts into integers. ``bad_column`` and ``bad_text`` show the first failure."""
+    """Make the text counts integers. ``bad_column`` and ``bad_text`` show the first failure."""
     failures = (
         F.when(
             F.isnotnull(name) & parse_count(name).isNull(),
@@ -25,8 +25,8 @@ def typed_counts(sheet: DataFrame) -> DataFrame:
         )
         for name in TEXT_COUNTS
     )
-    judged = sheet.withColumn("failure", F.coalesce(*failures))
-    typed = judged.withColumns({name: parse_count(name) for name in TEXT_COUNTS})
+    checked = sheet.withColumn("failure", F.coalesce(*failures))
+    typed = checked.withColumns({name: parse_count(name) for name in TEXT_COUNTS})
     return typed.select(*sheet.columns, "failure.*")
 
 
@@ -46,14 +46,11 @@ def epidemic_sheet_import(
     """
     folder = output_folder(spark, output_dir)
     sheet = read_sheet(spark, sheet_dir, SOURCE_SCHEMAS["epidemic_deaths"], line_end)
-    with Scratch(spark) as scratch:
-        rows = scratch.materialize(typed_counts(sheet))
+    with cached(typed_counts(sheet)) as rows:
         sound = rows.filter("bad_column IS NULL").select(sheet.columns)
-        typed, quarantined = run_together(
-            spark,
-            [
-                partial(store, sound, f"{folder}/deaths_typed"),
-                partial(store, rows.filter("bad_column IS NOT NULL"), f"{folder}/deaths_quarantine"),
-            ],
-        )
+        writes = [
+            partial(store, sound, f"{folder}/deaths_typed"),
+            partial(store, rows.filter("bad_column IS NOT NULL"), f"{folder}/deaths_quarantine"),
+        ]
+        typed, quarantined = run_together(spark, writes)
     return typed.unionByName(quarantined, allowMissingColumns=True)

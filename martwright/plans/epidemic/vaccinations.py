@@ -21,6 +21,7 @@ from martwright.sources.tables import read_table, table_path
 
 MILESTONES = (10, 50, 100)
 
+TYPED_TOTALS = "population_vaccinated"
 TYPED_TOTALS_SCHEMA = """
     continent string, location_name string, report_date timestamp_ntz, population decimal(18,0),
     new_vaccinations decimal(18,0), rolling_people_vaccinated decimal(18,0)
@@ -63,14 +64,14 @@ WITH case_reports AS (
 )
 """
 
-# The week in the last key gives each join its own shuffle, which is what lets adaptive execution
-# split a moment that holds very many rows.
+# The join that multiplies rows comes last. The week in the other's key gives each its own shuffle,
+# which is what lets adaptive execution split a moment that holds very many rows.
 _ROLLING_PAIRS = f"""{_TOTALS}
 SELECT continent, location_name, report_date, population, new_vaccinations,
        rolling_people_vaccinated
 FROM case_reports
-JOIN dose_reports USING (location_name, report_date)
 JOIN totals USING (location_name, week, report_date)
+JOIN dose_reports USING (location_name, report_date)
 """
 
 
@@ -85,9 +86,9 @@ def with_percentage(rolling: DataFrame) -> DataFrame:
     return sort_rows(rolling.withColumn("rolling_percentage", share), *SERIES_ORDER)
 
 
-def with_exact_percentage(rolling: DataFrame, table_name: str = "population_vaccinated") -> DataFrame:
+def with_exact_percentage(rolling: DataFrame) -> DataFrame:
     """Keep `rolling_doses` in a session table of whole numbers, and add a decimal percentage."""
-    stored = session_table(conform(rolling, StructType.fromDDL(TYPED_TOTALS_SCHEMA)), table_name)
+    stored = session_table(conform(rolling, StructType.fromDDL(TYPED_TOTALS_SCHEMA)), TYPED_TOTALS)
     # Dividing these two types gives exactly 16 places, so the quotient is rounded only once.
     hundredfold = (F.col("rolling_people_vaccinated") * 100).cast("decimal(22,0)")
     share = F.try_divide(hundredfold, "population").cast("decimal(38,16)")
@@ -164,7 +165,9 @@ def unpaired_vaccinations(spark: SparkSession, source_dir: str) -> DataFrame:
     return _query(spark, source_dir, unpaired)
 
 
-def _query(spark: SparkSession, source_dir: str, text: str, location: str | None = None) -> DataFrame:
+def _query(
+    spark: SparkSession, source_dir: str, text: str, location: str | None = None
+) -> DataFrame:
     def sheet(name: str) -> DataFrame:
         rows = read_table(spark, source_dir, name)
         return rows if location is None else in_locations(rows, location)

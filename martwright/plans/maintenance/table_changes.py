@@ -96,7 +96,7 @@ def publish_snapshot(
         if day != days[-1]:
             rows = first_per_key(rows.filter(F.isnotnull(name)), [name], lowest("stock_item_id"))
         try:
-            table.replace(rows, audit=lambda written: enforce(primary_key_violations(written, name)))
+            table.replace(rows, audit=lambda new: enforce(primary_key_violations(new, name)))
         except AuditError as failure:
             log.warning("The product list of %s was not published. %s", day, failure)
     return table.read()
@@ -124,7 +124,7 @@ def assign_surrogate_keys(
             names = snapshot_on(unseen, day).withColumns(
                 {"first_seen": F.lit(day), "customer_key": F.lit(None).cast("bigint")}
             )
-            last_key = table.version().notes.get("last_key", 0)
+            last_key = table.note("last_key", 0)
             keyed = assign_keys(names, "customer_key", ["customer_name"], last_key, scratch)
             table.prepare_append(keyed.rows).with_notes(last_key=keyed.last_key).publish()
     return table.read()

@@ -73,15 +73,15 @@ def care_gap_call_list(
 ) -> DataFrame:
     """Cohort patients due for care: included in a protocol, and not met, excluded or excepted."""
     findings = _with_prefix(read_table(spark, source_dir, "care_recommendations"), key_prefix)
-    gaps = (
-        scorecard(classified(findings), "master_key", "prot_code")
-        .filter("prot_code IS NOT NULL AND denominator > 0 AND met + exclusions + exceptions = 0")
-        .selectExpr("master_key AS mrn", "prot_code")
+    numbers = _contacts(spark, source_dir, organization, key_prefix).selectExpr(
+        "mrn AS master_key", "phone_number"
     )
-    numbers = _contacts(spark, source_dir, organization, key_prefix).select(
-        "mrn", format_phone("phone_number").alias("phone_number")
+    in_cohort = join_lookup(classified(findings), numbers, "master_key", "inner")
+    return (
+        scorecard(in_cohort, F.col("master_key").alias("mrn"), "prot_code", "phone_number")
+        .filter("prot_code IS NOT NULL AND denominator > 0 AND met + exclusions + exceptions = 0")
+        .select("mrn", "prot_code", format_phone("phone_number").alias("phone_number"))
     )
-    return join_lookup(gaps, numbers, "mrn", "inner", row_id="prot_code")
 
 
 def outreach_coverage(

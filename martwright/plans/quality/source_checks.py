@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martwright.errors import EmptyExtractError
 from martwright.operators.constraints import broken_keys, dangling_keys
-from martwright.plans.warehouse.calendar import day_span
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.orders import Orders
 from martwright.sources.snapshots import SNAPSHOT_DATE
@@ -81,7 +80,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many source values break each required column and text length. Each table is read once."""
+    """How many source values break each required column and text length, in one pass."""
 
     def outcome(column: str, limit: int | None) -> Column:
         is_required = limit is REQUIRED
@@ -112,7 +111,7 @@ def empty_extract_guard(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("order_date")
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("size"))
     )
-    days = day_span(orders.headers.select("order_date")).toDF("order_date")
+    days = orders.days().toDF("order_date")
     is_empty = F.isnull("size")
     return days.join(sizes, "order_date", "left").select(
         "order_date",

@@ -17,13 +17,14 @@ from martwright.sources.snapshots import SNAPSHOT_DATE, latest_day, snapshot_day
 def order_values(lines: DataFrame) -> DataFrame:
     """The ``order_value`` of each ``order_id`` that has a line with a quantity and a price."""
     priced = lines.filter("quantity IS NOT NULL AND unit_price IS NOT NULL")
-    return priced.groupBy("order_id").agg(F.sum(exact_amount()).cast(MONEY_SUM).alias("order_value"))
+    value = F.sum(exact_amount()).cast(MONEY_SUM)
+    return priced.groupBy("order_id").agg(value.alias("order_value"))
 
 
 def customer_latest_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each current customer's most recent order and its value, to spot those who stopped buying."""
     every_day, orders = MasterData.read(spark, source_dir), Orders.read(spark, source_dir)
-    today = latest_day(every_day.partners)
+    today = every_day.current_date()
     latest = (
         orders.headers.filter("order_date IS NOT NULL")
         .groupBy("customer_id")
@@ -47,9 +48,9 @@ def customer_latest_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unsold_products(spark: SparkSession, source_dir: str, quiet_days: int = 30) -> DataFrame:
-    """Current stock items with no sale in the last days up to their snapshot, and their supplier."""
-    master = MasterData.read(spark, source_dir).latest()
-    today = latest_day(MasterData.read(spark, source_dir).items) or date.today()
+    """Current stock items with no sale in the days up to their snapshot, and their supplier."""
+    every_day = MasterData.read(spark, source_dir)
+    master, today = every_day.latest(), latest_day(every_day.items) or date.today()
     last_sales = (
         Orders.read(spark, source_dir)
         .lines_with("order_date")

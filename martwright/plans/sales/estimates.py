@@ -44,7 +44,9 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def approx_frequent_items(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_frequent_items(
+    spark: SparkSession, source_dir: str, min_share: float = 0.01
+) -> DataFrame:
     """The stock items that fill at least a given share of all order lines.
 
     A first pass finds at most ``2 / min_share`` candidates with a sketch that misses no frequent

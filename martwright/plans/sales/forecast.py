@@ -60,9 +60,10 @@ class Market:
 
     @classmethod
     def of(cls, demand: DataFrame, held_out: timedelta = timedelta(0)) -> "Market":
-        """The market as of the last day with demand, or ``held_out`` before it."""
+        """The market as of the last past day with demand, or ``held_out`` before it."""
         lines = dict(demand.groupBy("order_date").sum("lines").collect())
-        as_of = max(lines, default=date.today()) - held_out
+        today = date.today()
+        as_of = max((day for day in lines if day <= today), default=today) - held_out
         return cls({day: count for day, count in lines.items() if day <= as_of}, as_of)
 
     def lines_between(self, after: date, through: date) -> int:
@@ -183,7 +184,7 @@ def _item_history(demand: DataFrame, market: Market, origin: date) -> DataFrame:
 
     start = min(market.lines, default=origin) - timedelta(days=1)
     items = demand.groupBy("stock_item_id").agg(
-        *(_sum_between(name, start, origin).alias(name) for name in ("lines", "units", "log_units")),
+        *(_sum_between(n, start, origin).alias(n) for n in ("lines", "units", "log_units")),
         F.max(F.when(F.col("order_date") <= origin, F.col("order_date"))).alias("last_sold_on"),
         rate(origin - RECENT, origin).alias("recent"),
         rate(start, origin).alias("long_run"),

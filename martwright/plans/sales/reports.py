@@ -57,7 +57,8 @@ def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_month(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
     """Each month's best-selling products by sales before tax."""
-    ranking = Window.partitionBy("start_of_month").orderBy(F.desc("total_before_tax"), "product_name")
+    best_first = (F.desc("total_before_tax"), "product_name")
+    ranking = Window.partitionBy("start_of_month").orderBy(*best_first)
     # Spark applies the limit on the rank within each task, before it shuffles by month.
     return (
         current_facts(spark, source_dir)
@@ -93,7 +94,8 @@ def supplier_quarterly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     # Stored because it is read twice, and the facts should be built only once.
     by_supplier = materialize(
         current_facts(spark, source_dir)
-        .withColumns({"year_number": F.year("order_date"), "quarter_number": F.quarter("order_date")})
+        .withColumn("year_number", F.year("order_date"))
+        .withColumn("quarter_number", F.quarter("order_date"))
         .groupBy("supplier_name", *quarter)
         .agg(
             F.count_distinct("product_name").alias("product_count"),

@@ -27,6 +27,7 @@ from martwright.plans.warehouse.facts import (
     orders_reconciliation,
     orders_rejected,
     orders_transform,
+    warehouse_reload_late,
 )
 from martwright.plans.warehouse.history import (
     dimension_churn,
@@ -47,6 +48,7 @@ from martwright.plans.warehouse.runs import (
 __all__ = [
     "warehouse_refresh",
     "warehouse_load_day",
+    "warehouse_reload_late",
     "warehouse_rebuild",
     "warehouse_audit",
     "warehouse_daily_run",

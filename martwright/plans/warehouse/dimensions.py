@@ -21,8 +21,8 @@ from martwright.plans.warehouse.feeds import (
     Feed,
 )
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.sources.published import store
-from martwright.sources.scratch import Scratch, output_folder
+from martwright.plans.warehouse.store import Warehouse
+from martwright.sources.scratch import Scratch
 from martwright.sources.snapshots import snapshot_on
 
 
@@ -43,7 +43,7 @@ def load_dimension(
     feed: Feed, spark: SparkSession, source_dir: str, warehouse_dir: str | None
 ) -> DataFrame:
     """Bring the feed's dimension up to date, and return its stored rows."""
-    table = DimensionTable(spark, output_folder(spark, warehouse_dir), feed.dimension)
+    table = Warehouse(spark, warehouse_dir).dimensions[feed]
     load_snapshots(table, feed, MasterData.read(spark, source_dir))
     return table.read()
 
@@ -56,8 +56,8 @@ def transform_dimension(
     A dimension that was never loaded is first given the earliest snapshot to compare with. Apart
     from that it is not touched, and no key is used up.
     """
-    folder = output_folder(spark, warehouse_dir)
-    table = DimensionTable(spark, folder, feed.dimension)
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.dimensions[feed]
     every_day = MasterData.read(spark, source_dir)
     days = feed.load_days(every_day)
     if days and table.last_load_date() is None:
@@ -67,9 +67,8 @@ def transform_dimension(
     members = feed.members(every_day.on(latest))
     with Scratch(spark) as scratch:
         preload = table.preload(members, latest, scratch)
-        if not feed.dimension.keeps_history:
-            preload = preload.withColumn("is_new", F.col(ROW_ACTION) == NEW).drop(ROW_ACTION)
-        return store(preload, f"{folder}/{feed.dimension.name}_preload")
+        flagged = preload.withColumn("is_new", F.col(ROW_ACTION) == NEW)
+        return warehouse.preloads[feed].replace(flagged)
 
 
 def cities_transform(

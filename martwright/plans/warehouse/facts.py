@@ -1,6 +1,6 @@
 """Jobs that build, store and account for the order facts, against the latest master data."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 from typing import Literal
 
@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.functions.money import MONEY_SUM, exact_amount
-from martwright.plans.warehouse.calendar import day_span
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.plans.warehouse.orders import FACT_NAMES, MEASURES, OrderLookups, Orders
+from martwright.plans.warehouse.orders import OrderLookups, Orders
 from martwright.plans.warehouse.store import Warehouse
-from martwright.sources.published import store
-from martwright.sources.scratch import Scratch, output_folder
-from martwright.sources.snapshots import latest_day
+from martwright.sources.scratch import Scratch
 
 
-def current_lookups(warehouse: Warehouse, source_dir: str, orders: Orders) -> OrderLookups:
-    """Load the latest master data and the orders' calendar, and return lookups with their keys."""
-    spark = warehouse.spark
-    master = MasterData.read(spark, source_dir).latest()
-    load_date = latest_day(MasterData.read(spark, source_dir).partners) or date.today()
-    days = day_span(orders.headers.select("order_date"))
-    return OrderLookups.of(master).with_keys(warehouse.load_dimensions(master, days, load_date))
+def load_current_dimensions(warehouse: Warehouse, source_dir: str, orders: Orders) -> OrderLookups:
+    """Load the latest master data and the orders' calendar, and return the names to look up."""
+    every_day = MasterData.read(warehouse.spark, source_dir)
+    master = every_day.latest()
+    warehouse.load_dimensions(master, orders.days(), every_day.current_date())
+    return OrderLookups.of(master)
 
 
 def load_facts(
@@ -42,31 +38,46 @@ def reload_late_days(
     """Reload whole each day that has a fact entered since then, and return those days' keys."""
     late = Orders(orders.headers.filter(_entered_since(entered_since)), orders.lines)
     days = dict(late.facts(lookups).select("order_date", "date_key").distinct().collect())
-    affected = Orders(orders.headers.filter(F.col("order_date").isin(list(days))), orders.lines)
-    load_facts(warehouse, affected.facts(lookups))
+    with Scratch(warehouse.spark) as scratch:
+        affected = orders.extract(F.col("order_date").isin(list(days)), scratch)
+        warehouse.prepare_run({}, affected, lookups, list(days.values())).publish()
     return sorted(days.values())
 
 
+def warehouse_reload_late(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, entered_since: datetime
+) -> DataFrame:
+    """Catch a warehouse up on orders entered late, and count the facts of each day reloaded.
+
+    Those days take the keys of the current versions, so the latest master data must be loaded.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    orders, lookups = Orders.read(spark, source_dir), OrderLookups.latest(spark, source_dir)
+    reloaded = warehouse.facts.read(reload_late_days(warehouse, orders, lookups, entered_since))
+    return reloaded.groupBy("date_key").agg(F.count("*").alias("fact_rows"))
+
+
 def orders_transform(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Turn all order lines into facts with current surrogate keys, in the fact preload table."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders = Orders.read(spark, source_dir)
-    facts = orders.facts(current_lookups(warehouse, source_dir, orders))
-    keys = [name for name in warehouse.facts.schema.names if name not in MEASURES]
-    return store(facts.select(*keys, *FACT_NAMES, *MEASURES), f"{warehouse.folder}/orders_preload")
+    """Turn all order lines into facts with current surrogate keys, in the fact preload table.
+
+    The dimensions are first brought up to the latest master data.
+    """
+    warehouse, orders = Warehouse(spark, warehouse_dir), Orders.read(spark, source_dir)
+    lookups = load_current_dimensions(warehouse, source_dir, orders)
+    return warehouse.fact_preload.replace(orders.facts(lookups.with_keys(warehouse.read_star())))
 
 
 def orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Try both ways of loading a day again, in a warehouse of its own, and total each stored day.
+    """Rehearse both ways of loading a day again, in a warehouse of its own, and total each day.
 
     After all facts are stored, the latest day is replaced, which changes nothing, and the earliest
     is appended, which doubles it.
     """
-    warehouse = Warehouse(spark)
-    orders = Orders.read(spark, source_dir)
-    load_facts(warehouse, orders.facts(current_lookups(warehouse, source_dir, orders)))
+    warehouse, orders = Warehouse(spark), Orders.read(spark, source_dir)
+    lookups = load_current_dimensions(warehouse, source_dir, orders)
+    load_facts(warehouse, orders.facts(lookups.with_keys(warehouse.read_star())))
 
     loaded = warehouse.facts.read()
     earliest, latest = loaded.agg(F.min("date_key"), F.max("date_key")).first()
@@ -80,15 +91,14 @@ def orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_late_reload(
     spark: SparkSession, source_dir: str, cut_off: datetime = datetime(2024, 3, 1)
 ) -> DataFrame:
-    """Store the facts known before a cut-off, then catch up by reloading only the days touched.
+    """Rehearse a catch-up: store the facts known before a cut-off, then reload the days touched.
 
     It works in a warehouse of its own, and reports each day's rows after either step.
     """
-    warehouse = Warehouse(spark)
-    orders = Orders.read(spark, source_dir)
-    lookups = current_lookups(warehouse, source_dir, orders)
+    warehouse, orders = Warehouse(spark), Orders.read(spark, source_dir)
+    lookups = load_current_dimensions(warehouse, source_dir, orders)
     known = Orders(orders.headers.filter(~_entered_since(cut_off).eqNullSafe(True)), orders.lines)
-    load_facts(warehouse, known.facts(lookups))
+    load_facts(warehouse, known.facts(lookups.with_keys(warehouse.read_star())))
     first = warehouse.facts.read().selectExpr("date_key", "false AS is_final", "NULL AS total")
     reloaded = reload_late_days(warehouse, orders, lookups, cut_off)
     final = warehouse.facts.read().selectExpr("date_key", "true", "total_before_tax")
@@ -108,10 +118,8 @@ def orders_rejected(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every line, and every order without lines, that gives no fact, with the reason."""
-    lookups = OrderLookups.latest(spark, source_dir)
-    rejects = Orders.read(spark, source_dir).judged(lookups).filter("reason IS NOT NULL")
-    path = f"{output_folder(spark, warehouse_dir)}/orders_quarantine"
-    return store(rejects.select("order_id", "order_line_id", "reason"), path)
+    outcomes = Orders.read(spark, source_dir).outcomes(OrderLookups.latest(spark, source_dir))
+    return Warehouse(spark, warehouse_dir).quarantine.replace(outcomes.filter("reason IS NOT NULL"))
 
 
 def orders_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +127,7 @@ def orders_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = Orders.read(spark, source_dir)
     is_fact = F.isnull("reason")
     per_order = (
-        orders.judged_lines(OrderLookups.latest(spark, source_dir))
+        orders.line_outcomes(OrderLookups.latest(spark, source_dir))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from martwright.errors import BackdatedLoadError
 from martwright.functions.literals import array_literal
-from martwright.operators.dimension_table import DimensionTable
 from martwright.operators.history import count_movements, load_number, replay_versions
 from martwright.operators.scd import ChangeRule
 from martwright.plans.warehouse.feeds import CUSTOMERS, PRODUCTS, SUPPLIERS, Feed
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.sources.scratch import Scratch, output_folder
+from martwright.plans.warehouse.store import Warehouse
+from martwright.sources.scratch import Scratch
 from martwright.sources.snapshots import SNAPSHOT_DATE, snapshot_days, snapshot_on
 
 log = logging.getLogger(__name__)
@@ -25,12 +25,12 @@ ITEM_ATTRIBUTES = ("stock_item_name", "colour_id", "brand", "item_size", "suppli
 
 def products_history_null_blind(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product history in which a value turning null, or ceasing to be, starts no version."""
-    return _replay(PRODUCTS.under(ChangeRule(ignore_nulls=True)), MasterData.read(spark, source_dir))
+    return _product_history(spark, source_dir, ChangeRule(ignore_nulls=True))
 
 
 def products_history_caseless(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product history in which changes of case or trailing spaces are no changes."""
-    return _replay(PRODUCTS.under(ChangeRule(ignore_case=True)), MasterData.read(spark, source_dir))
+    return _product_history(spark, source_dir, ChangeRule(ignore_case=True))
 
 
 def products_as_of(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
@@ -45,17 +45,14 @@ def products_as_of(spark: SparkSession, source_dir: str, as_of: date | None = No
     return versions.select(F.explode(in_force).alias("as_of_date"), "*")
 
 
-def products_same_day_reload(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def products_same_day_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild product history with each extract dated at its month's end, so loads share dates.
 
     A version replaced on the day it began ends before it starts. It is kept, since facts may hold
     its key, and ``version_number`` puts a member's versions in order. The job ends by confirming
     that the dimension refuses a backdated load.
     """
-    table = DimensionTable(spark, f"{output_folder(spark, warehouse_dir)}/monthly", PRODUCTS.dimension)
-    table.reset()
+    table = Warehouse(spark).dimensions[PRODUCTS]
     every_day = MasterData.read(spark, source_dir)
     days = PRODUCTS.load_days(every_day)
     with Scratch(spark) as scratch:
@@ -69,7 +66,8 @@ def products_same_day_reload(
                 log.warning("Backdated load refused: %s", refusal)
 
     by_age = Window.partitionBy("product_name").orderBy("product_key")
-    return table.read().withColumn("version_number", F.row_number().over(by_age)).drop("product_key")
+    numbered = table.read().withColumn("version_number", F.row_number().over(by_age))
+    return numbered.drop("product_key")
 
 
 def product_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,7 +106,8 @@ def dimension_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (churn(name, feed) for name, feed in feeds.items()))
 
 
-def _replay(feed: Feed, every_day: MasterData) -> DataFrame:
+def _product_history(spark: SparkSession, source_dir: str, rule: ChangeRule) -> DataFrame:
+    feed, every_day = PRODUCTS.under(rule), MasterData.read(spark, source_dir)
     return replay_versions(feed.dimension, feed.members(every_day), feed.load_days(every_day))
 
 

@@ -11,6 +11,7 @@ from martwright.operators.joins import join_lookups
 from martwright.sources.snapshots import (
     SNAPSHOT_DATE,
     earliest_snapshot,
+    latest_day,
     latest_snapshot,
     snapshot_on,
 )
@@ -36,7 +37,12 @@ class MasterData:
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str, **given: DataFrame) -> "MasterData":
         """Every day of the tables in ``source_dir``, except any that are ``given`` by name."""
-        return cls(lambda name: given[name] if name in given else read_table(spark, source_dir, name))
+        stored = partial(read_table, spark, source_dir)
+        return cls(lambda name: given[name] if name in given else stored(name))
+
+    def current_date(self) -> date:
+        """The date that the latest master data goes by: that of the partners, or else today."""
+        return latest_day(self.partners) or date.today()
 
     def during(self, days: Sequence[date]) -> "MasterData":
         """Only these days, each still under its own date."""
@@ -110,8 +116,8 @@ class MasterData:
 
     def delivery_cities(self) -> DataFrame:
         """The places that some customer takes deliveries in."""
-        used = self.customers.selectExpr(*self.day_columns, "delivery_city_id AS city_id").distinct()
-        cities = self.places.join(used, used.columns, "left_semi")
+        used = self.customers.selectExpr(*self.day_columns, "delivery_city_id AS city_id")
+        cities = self.places.join(used.distinct(), used.columns, "left_semi")
         return self._extract(cities, "city_id", *PLACE[:-1], "formal_name AS country_formal_name")
 
     def supplier_details(self) -> DataFrame:

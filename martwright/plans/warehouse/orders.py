@@ -16,6 +16,7 @@ from martwright.functions.dates import date_key
 from martwright.functions.money import line_totals
 from martwright.operators.joins import join_lookup, join_lookups
 from martwright.parallel import run_together
+from martwright.plans.warehouse.calendar import day_span
 from martwright.plans.warehouse.feeds import (
     CITIES,
     CUSTOMERS,
@@ -30,7 +31,6 @@ from martwright.sources.snapshots import snapshot_on
 from martwright.sources.tables import read_table
 
 CITY = CITIES.dimension.natural_key
-FACT_NAMES = ("customer_name", *CITY, "product_name", "supplier_name", "salesperson_name")
 MEASURES = ("quantity", "unit_price", "tax_rate", "total_before_tax", "total_after_tax")
 
 # What a line needs in order to be a fact. It is rejected for the first of these that is not true.
@@ -48,12 +48,15 @@ NO_LINES = "no_lines"
 # The date key of rejects that have no date.
 UNDATED = 0
 
+# The rows of the dimensions, each under the name of the fact column that refers to it.
+Star = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class OrderLookups:
     """What each ``customer_id``, ``stock_item_id`` and ``salesperson_person_id`` stands for.
 
-    The ``has_*`` flags let a line be judged without carrying any names through the joins.
+    The ``has_*`` flags let a line be tested without carrying any names through the joins.
     """
 
     customers: DataFrame
@@ -73,7 +76,7 @@ class OrderLookups:
         """One day of lookups that were made for several."""
         return OrderLookups(*(snapshot_on(rows, day) for rows in vars(self).values()))
 
-    def with_keys(self, star: Mapping[str, DataFrame]) -> "OrderLookups":
+    def with_keys(self, star: Star) -> "OrderLookups":
         """Add the five surrogate keys from the dimensions' current rows, matched by name."""
 
         def keys_of(feed: Feed, *names: str) -> tuple[DataFrame, tuple[str, ...]]:
@@ -119,12 +122,15 @@ class Orders:
         are broadcast if they fit, and their range of ids lets the scan skip most of the lines.
         """
         headers = scratch.materialize(self.headers.filter(wanted))
-        nearby = self.lines.filter(within_order_ids(headers))
-        lines = join_lookup(nearby, headers.select("order_id"), "order_id", "inner", "order_line_id")
-        return Orders(headers, scratch.materialize(lines))
+        nearby = Orders(headers, self.lines.filter(within_order_ids(headers)))
+        return Orders(headers, scratch.materialize(nearby.lines_with()))
+
+    def days(self) -> DataFrame:
+        """Every day from the first order date to the last."""
+        return day_span(self.headers.select("order_date"))
 
     def lines_with(self, *header_columns: str) -> DataFrame:
-        """The lines whose order has a value in all of ``header_columns``, with those values."""
+        """The lines whose order exists and has all of ``header_columns``, with those values."""
         headers = self.headers.select("order_id", *header_columns).dropna()
         return join_lookup(self.lines, headers, "order_id", "inner", row_id="order_line_id")
 
@@ -144,20 +150,20 @@ class Orders:
         derived = {"date_key": date_key("order_date"), **line_totals()}
         return self.described_lines(lookups).filter(complete).withColumns(derived)
 
-    def judged_lines(self, lookups: OrderLookups) -> DataFrame:
-        """Every line with the ``reason`` it is rejected for; if that is null, it is as in `facts`."""
+    def line_outcomes(self, lookups: OrderLookups) -> DataFrame:
+        """Every line with the ``reason`` it is rejected for; without one it is as in `facts`."""
         failures = (f"WHEN ({test}) IS NOT TRUE THEN '{why}'" for why, test in REQUIREMENTS.items())
         reason = F.expr(f"CASE {' '.join(failures)} END")
         totals = {name: F.when(F.isnull("reason"), total) for name, total in line_totals().items()}
-        judged = self.described_lines(lookups).withColumn("reason", reason)
-        return judged.withColumns({"date_key": _date_key_or_undated(), **totals})
+        lines = self.described_lines(lookups).withColumn("reason", reason)
+        return lines.withColumns({"date_key": _date_key_or_undated(), **totals})
 
-    def judged(self, lookups: OrderLookups) -> DataFrame:
-        """`judged_lines`, and one rejected row for each order without lines."""
+    def outcomes(self, lookups: OrderLookups) -> DataFrame:
+        """`line_outcomes`, and one rejected row for each order without lines."""
         lineless = self.without_lines().select(
             "order_id", _date_key_or_undated().alias("date_key"), F.lit(NO_LINES).alias("reason")
         )
-        return self.judged_lines(lookups).unionByName(lineless, allowMissingColumns=True)
+        return self.line_outcomes(lookups).unionByName(lineless, allowMissingColumns=True)
 
 
 def describe_headers(headers: DataFrame, lookups: OrderLookups) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stored star schema: a calendar, five dimensions, the facts, and the lines kept out of them."""
+"""The stored warehouse: a star schema of orders, and the work tables around it."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,24 +14,14 @@ from martwright.operators.constraints import (
 )
 from martwright.operators.dimension_table import DimensionTable
 from martwright.parallel import run_together
+from martwright.plans.warehouse import schemas
 from martwright.plans.warehouse.calendar import CalendarTable
-from martwright.plans.warehouse.feeds import FEEDS, Feed
+from martwright.plans.warehouse.feeds import FEEDS, Feed, members_of
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.plans.warehouse.orders import OrderLookups, Orders
+from martwright.plans.warehouse.orders import OrderLookups, Orders, Star
 from martwright.sources.published import Candidate, PublishedTable
 from martwright.sources.scratch import cached, output_folder
 
-FACT_SCHEMA = """
-    customer_key bigint NOT NULL, city_key bigint NOT NULL, product_key bigint NOT NULL,
-    salesperson_key bigint NOT NULL, supplier_key bigint NOT NULL, date_key int NOT NULL,
-    quantity int NOT NULL, unit_price decimal(18,2) NOT NULL, tax_rate decimal(18,3) NOT NULL,
-    total_before_tax decimal(18,2) NOT NULL, total_after_tax decimal(18,2) NOT NULL
-"""
-REJECT_SCHEMA = "order_id bigint, order_line_id bigint, reason string, date_key int"
-
-# The rows of the six dimensions, each under the name of the fact column that refers to it.
-Star = Mapping[str, DataFrame]
-
 
 @dataclass(frozen=True)
 class PreparedRun:
@@ -53,19 +43,37 @@ class PreparedRun:
 
 
 class Warehouse:
-    """The tables in ``folder``; without one, a new warehouse in the session's shared folder."""
+    """The tables in ``folder``; without one, a new warehouse in the session's shared folder.
+
+    Whole runs write the calendar, dimensions, facts and rejects. The stage, preload and quarantine
+    tables are filled by the jobs that run one step alone, so that its output can be inspected.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder = output_folder(spark, folder)
+
+        def table(name: str, schema: str, partition_by: str | None = None) -> PublishedTable:
+            return PublishedTable(spark, f"{folder}/{name}", schema, partition_by)
+
         self.calendar = CalendarTable(spark, folder)
         self.dimensions = {feed: DimensionTable(spark, folder, feed.dimension) for feed in FEEDS}
-        self.facts = PublishedTable(spark, f"{folder}/fact_orders", FACT_SCHEMA, "date_key")
-        self.rejects = PublishedTable(spark, f"{folder}/rejected_orders", REJECT_SCHEMA, "date_key")
+        self.facts = table("fact_orders", schemas.FACT_SCHEMA, "date_key")
+        self.rejects = table("rejected_orders", schemas.REJECT_SCHEMA, "date_key")
+
+        self.stages = {
+            name: table(f"{name}_stage", schema) for name, schema in schemas.STAGE_SCHEMAS.items()
+        }
+        self.preloads = {
+            feed: table(f"{feed.dimension.name}_preload", schemas.preload_schema(feed.dimension))
+            for feed in FEEDS
+        }
+        self.fact_preload = table("orders_preload", schemas.FACT_PRELOAD_SCHEMA)
+        self.quarantine = table("orders_quarantine", schemas.QUARANTINE_SCHEMA)
 
     def star_tables(self) -> list[PublishedTable]:
-        """The six dimensions and then the facts."""
-        return [self.calendar, *self.dimensions.values(), self.facts]
+        """The facts and then the six dimensions."""
+        return [self.facts, self.calendar, *self.dimensions.values()]
 
     def read_star(self) -> Star:
         dimensions = {table.dimension.key: table.read() for table in self.dimensions.values()}
@@ -73,7 +81,8 @@ class Warehouse:
 
     def reset(self) -> None:
         """Make every table exist and be empty, facts first. Keys start again from 1."""
-        for table in [*reversed(self.star_tables()), self.rejects]:
+        work_tables = [*self.stages.values(), *self.preloads.values(), self.fact_preload]
+        for table in [*self.star_tables(), self.rejects, self.quarantine, *work_tables]:
             table.reset()
 
     def audit_facts(self, rows: DataFrame, star: Star) -> None:
@@ -90,10 +99,10 @@ class Warehouse:
             steps[feed.dimension.key] = partial(table.prepare_load, members[feed], load_date)
         return dict(zip(steps, run_together(self.spark, steps.values())))
 
-    def load_dimensions(self, master: MasterData, days: DataFrame, load_date: date) -> Star:
+    def load_dimensions(self, master: MasterData, days: DataFrame, load_date: date) -> None:
         """Publish one day's master data and the calendar ``days``, if all pass their audits."""
-        candidates = self.prepare_dimensions(members_of(master), days, load_date)
-        return {key: candidate.publish().read() for key, candidate in candidates.items()}
+        for candidate in self.prepare_dimensions(members_of(master), days, load_date).values():
+            candidate.publish()
 
     def prepare_run(
         self,
@@ -102,27 +111,24 @@ class Warehouse:
         lookups: OrderLookups,
         date_keys: Sequence[int] = (),
     ) -> PreparedRun:
-        """Judge ``orders`` once, against dimensions about to be published, into facts and rejects.
+        """Sort ``orders`` into facts and rejects in one pass, write both, and audit the facts.
 
-        They replace the stored days that they fall on, and the days ``date_keys`` in any case.
+        Keys come from the ``dimensions`` about to be published or, given none, from those stored.
+        The rows replace the days that they fall on, and the days ``date_keys`` in any case.
         """
-        star = {key: candidate.read() for key, candidate in dimensions.items()}
+        star = {key: candidate.read() for key, candidate in dimensions.items()} or self.read_star()
         columns = dict.fromkeys([*self.facts.schema.names, *self.rejects.schema.names])
-        with cached(orders.judged(lookups.with_keys(star)).select(*columns)) as judged:
+        with cached(orders.outcomes(lookups.with_keys(star)).select(*columns)) as outcomes:
             write_facts = partial(
                 self.facts.prepare_replace_partitions,
-                judged.filter("reason IS NULL"),
+                outcomes.filter("reason IS NULL"),
                 partial(self.audit_facts, star=star),
                 emptied=date_keys,
             )
             write_rejects = partial(
                 self.rejects.prepare_replace_partitions,
-                judged.filter("reason IS NOT NULL"),
+                outcomes.filter("reason IS NOT NULL"),
                 emptied=date_keys,
             )
-            rejects, facts = run_together(self.spark, [write_rejects, write_facts])
+            facts, rejects = run_together(self.spark, [write_facts, write_rejects])
         return PreparedRun(list(dimensions.values()), rejects, facts)
-
-
-def members_of(master: MasterData) -> dict[Feed, DataFrame]:
-    return {feed: feed.members(master) for feed in FEEDS}

@@ -14,6 +14,7 @@ A table has one writer at a time.
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ class Version:
     folders: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def followed_by(self, folders: Sequence[str]) -> "Version":
+        return Version(self.number + 1, folders, self.notes)
+
 
 class PublishedTable:
     """A typed table in ``path``, optionally partitioned by a non-null integer or date column."""
@@ -48,8 +52,13 @@ class PublishedTable:
         self.spark = spark
         self.path = path
         self.name = _last_part(path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._declared = schema
+
+    @cached_property
+    def schema(self) -> StructType:
+        declared = self._declared
+        return StructType.fromDDL(declared) if isinstance(declared, str) else declared
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PublishedTable":
@@ -64,6 +73,14 @@ class PublishedTable:
         listing = _latest_listing(self.spark, self.path)
         return Version(**listing["version"]) if listing else Version()
 
+    def note(self, name: str, default: Any = None) -> Any:
+        """Something that was published along with the rows; see `Candidate.with_notes`."""
+        return self.version().notes.get(name, default)
+
+    def partitions(self) -> list[str]:
+        """The published values of the partition column, as sorted text."""
+        return sorted({folder.rpartition("=")[2] for folder in self.version().folders})
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows, or those of some partitions. Later loads do not alter the result."""
         folders = self.version().folders
@@ -97,7 +114,7 @@ class PublishedTable:
     def prepare_no_change(self) -> "Candidate":
         """A candidate with the same rows, to publish notes with."""
         current = self.version()
-        return Candidate(self, replace(current, number=current.number + 1))
+        return Candidate(self, current.followed_by(current.folders))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Replace the whole content, and return it as stored."""
@@ -106,6 +123,12 @@ class PublishedTable:
     def append(self, rows: DataFrame, audit: Audit | None = None) -> None:
         self.prepare_append(rows, audit).publish()
 
+    def drop_partitions(self, partitions: Iterable[object]) -> None:
+        """Publish the table without some of its partitions."""
+        current, dropped = self.version(), self._partition_names(partitions)
+        kept = [folder for folder in current.folders if _last_part(folder) not in dropped]
+        Candidate(self, current.followed_by(kept)).publish()
+
     def reset(self) -> None:
         """Create the table empty, whether or not it exists, and forget its notes."""
         Candidate(self, Version(self.version().number + 1)).publish()
@@ -138,8 +161,7 @@ class PublishedTable:
         except Exception:
             target.remove()
             raise
-        folders = [*keep(current.folders, written), *written]
-        return Candidate(self, Version(current.number + 1, folders, current.notes))
+        return Candidate(self, current.followed_by([*keep(current.folders, written), *written]))
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job stores its tables: the caller's folder, or else a new one in the shared folder."""
+    """Where a job stores its tables: the chosen folder, or a new one in the shared folder."""
     return chosen or FreshFolder(spark, shared_folder(spark), "output-").path
 
 

@@ -1,5 +1,7 @@
 """Dimensions kept from streams of master data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.changes import upsert
@@ -14,25 +16,40 @@ from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, output_folder
 from martwright.sources.snapshots import SNAPSHOT_DATE
 from martwright.sources.tables import stream_table
-from martwright.streaming.runner import run_stream
+from martwright.streaming.runner import append_once, run_stream
 
 
 def stream_product_history(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Maintain the product dimension's history from full extracts as they land, oldest first.
 
-    Absence from an extract ends a version, so an extract must never be cut in two. A batch
-    therefore always takes every file that has landed, and an extract's files must land together.
-    Each date in a batch is one load, and a date already loaded is passed over.
+    Absence from an extract ends a version, so rows wait in an inbox until their extract is whole:
+    that is when a later one begins to arrive or, in a catch-up run, when every file has been read.
+    Start a catch-up only after an extract has landed. A date already loaded is passed over.
     """
-    table = DimensionTable(spark, output_folder(spark, output_dir), PRODUCTS.dimension)
+    folder = output_folder(spark, output_dir)
+    table = DimensionTable(spark, folder, PRODUCTS.dimension)
+    items = stream_table(spark, source_dir, "stock_item_snapshots", max_files)
+    inbox = PublishedTable(spark, f"{folder}/product_inbox", items.schema, SNAPSHOT_DATE)
+
+    def load_extracts(days: Sequence[str]) -> None:
+        if days:
+            whole = MasterData.read(spark, source_dir, stock_item_snapshots=inbox.read(days))
+            load_snapshots(table, PRODUCTS, whole)
+            inbox.drop_partitions(days)
 
-    def store_batch(extracts: DataFrame, _batch_id: int) -> None:
-        landed = MasterData.read(spark, source_dir, stock_item_snapshots=extracts)
-        load_snapshots(table, PRODUCTS, landed)
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        append_once(inbox, rows, batch_id)
+        load_extracts(inbox.partitions()[:-1])
 
-    run_stream(stream_table(spark, source_dir, "stock_item_snapshots"), store_batch, table, every)
+    run_stream(items, store_batch, inbox, every)
+    if every is None:
+        load_extracts(inbox.partitions())
     return table.read()
 
 
@@ -58,8 +75,9 @@ def stream_salespeople_upsert(
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
         stored = table.read()
         matched = changed.join(stored.select(key, *name), name, "left")
+        last_key = table.note("last_key", 0)
         with Scratch(spark) as scratch:
-            keyed = assign_keys(matched, key, name, table.version().notes.get("last_key", 0), scratch)
+            keyed = assign_keys(matched, key, name, last_key, scratch)
             merged = upsert(stored, keyed.rows, [key])
             candidate = table.prepare_replace(merged, keyed_table_audit(table.schema, key))
         candidate.with_notes(last_key=keyed.last_key).publish()

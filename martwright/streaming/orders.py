@@ -9,18 +9,12 @@ from martwright.functions.money import MONEY_SUM, line_totals
 from martwright.operators.changes import upsert
 from martwright.parallel import run_together
 from martwright.plans.warehouse.orders import OrderLookups, Orders, within_order_ids
-from martwright.plans.warehouse.store import REJECT_SCHEMA
+from martwright.plans.warehouse.schemas import REJECT_SCHEMA, STREAMED_FACT_SCHEMA
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, cached, output_folder
 from martwright.sources.tables import read_table, stream_table
 from martwright.streaming.runner import append_once, run_stream, touched_partitions
 
-LINE_FACT_SCHEMA = """
-    order_line_id bigint, date_key int, customer_name string, city_name string, state_name string,
-    country_name string, product_name string, supplier_name string, salesperson_name string,
-    quantity int, unit_price decimal(18,2), tax_rate decimal(18,3),
-    total_before_tax decimal(18,2), total_after_tax decimal(18,2)
-"""
 # The sums kept for each order and for each day.
 TOTALS = {
     "line_count": "bigint",
@@ -42,17 +36,17 @@ def stream_fact_load(
     Headers and master data are those there when the job starts, and names are resolved once.
     """
     folder = output_folder(spark, output_dir)
-    facts = PublishedTable(spark, f"{folder}/line_facts", LINE_FACT_SCHEMA, "date_key")
+    facts = PublishedTable(spark, f"{folder}/line_facts", STREAMED_FACT_SCHEMA, "date_key")
     rejects = PublishedTable(spark, f"{folder}/line_rejects", REJECT_SCHEMA)
     headers = read_table(spark, source_dir, "order_headers")
 
     def store_batch(lookups: OrderLookups, lines: DataFrame, batch_id: int) -> None:
         orders = Orders(headers.filter(within_order_ids(lines)), lines)
         columns = [*facts.schema.names, "order_id", "reason"]
-        with cached(orders.judged_lines(lookups).select(columns)) as judged:
+        with cached(orders.line_outcomes(lookups).select(columns)) as outcomes:
             appends = [
-                partial(append_once, facts, judged.filter("reason IS NULL"), batch_id),
-                partial(append_once, rejects, judged.filter("reason IS NOT NULL"), batch_id),
+                partial(append_once, facts, outcomes.filter("reason IS NULL"), batch_id),
+                partial(append_once, rejects, outcomes.filter("reason IS NOT NULL"), batch_id),
             ]
             run_together(spark, appends)
 

@@ -32,7 +32,7 @@ def stream_quality_scorecard(
     max_files: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a monthly scorecard for each protocol current. Late findings count in their own month."""
+    """Keep each protocol's monthly scorecard current. Late findings count in their own month."""
     findings = classified(stream_table(spark, source_dir, "care_recommendations", max_files))
     scores = scorecard(findings, "prot_code", start_of_month("evaluated_on"))
     path = f"{output_folder(spark, output_dir)}/monthly_scorecard"

@@ -52,7 +52,7 @@ def run_stream(
 
 def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch unless the table has it. Its number is published in one step with its rows."""
-    if table.version().notes.get("batch_id", -1) < batch_id:
+    if table.note("batch_id", -1) < batch_id:
         table.prepare_append(rows).with_notes(batch_id=batch_id).publish()
 
 
@@ -80,7 +80,7 @@ def keep_current(
     bucketed = (schema or updates.schema).toNullable().add(BUCKET, "integer")
     table = PublishedTable(spark, path, bucketed, partition_by=BUCKET)
     state_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = table.version().notes.get("buckets", state_partitions)
+    buckets = table.note("buckets", state_partitions)
     bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
     merge = merge or partial(upsert, keys=keys, nulls_match=True)
 

@@ -33,11 +33,13 @@ def arrow_schema(table: str) -> pa.Schema:
 
 
 def add_file(source_dir: Path | str, table: str, rows: Rows) -> None:
-    """Add one file to a table's folder. Columns that a row leaves out are null."""
+    """Add one file to a table's folder, all at once. Columns that a row leaves out are null."""
     folder = Path(source_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), hidden)
+    hidden.rename(path)
 
 
 def write_sources(source_dir: Path, **tables: Rows) -> str:
@@ -231,8 +233,8 @@ def _awkward_people(draw, pick, skewed) -> dict[str, list[dict]]:
     times += [datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 14, 3, 15)]
     phones = [(skewed(*keys), phone(), pick(*types), pick(*times, null=0.2)) for _ in range(250)]
 
-    notes = ["due Incl", "INCL", "incl", "not current", "Current", "invalid", "a\nEXCL", "exception"]
-    notes += ["incl ", "current\n", "ıncl", "İNVALID", "pending", "", "x" * 5000 + "incl"]
+    notes = ["due Incl", "INCL", "incl", "not current", "Current", "invalid", "a\nEXCL", "pending"]
+    notes += ["exception", "incl ", "current\n", "ıncl", "İNVALID", "", "x" * 5000 + "incl"]
     days = [date(2023, 4, 30), date(2023, 5, 1), date(2024, 2, 29)]
     findings = [
         (skewed(*keys), skewed("A", "a", "B", "", "C", "D"), pick(*notes), pick(*days))

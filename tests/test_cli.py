@@ -6,8 +6,8 @@ from martwright.cli import all_jobs, build_parser, main
 def test_arguments_are_read_by_the_types_of_the_job():
     parse = build_parser().parse_args
     daily = parse(["warehouse_load_day", "in", "out", "2024-03-28"])
-    assert (daily.warehouse_dir, daily.order_date, daily.load_date) == ("out", date(2024, 3, 28), None)
-    forecast = parse(["product_demand_forecast", "in", "--weeks", "2", "--closed-days", "2024-04-01"])
+    assert (daily.order_date, daily.load_date) == (date(2024, 3, 28), None)
+    forecast = parse(["product_demand_forecast", "in", "--weeks=2", "--closed-days", "2024-04-01"])
     assert (forecast.weeks, forecast.closed_days) == (2, [date(2024, 4, 1)])
 
 

@@ -92,7 +92,7 @@ def test_matching_ignores_only_ascii_case_and_has_no_wildcards(check):
     check("text string", [ascii_lower("text")], [("ÉLAN", "Élan")])
 
 
-def test_phones_are_judged_before_they_are_cleaned(check):
+def test_letters_are_looked_for_before_a_phone_is_cleaned(check):
     cases = [
         ("(202) 555-0101", "CELL", "2025550101", "usable"),
         ("202/555*0104", "home", "2025550104", "usable"),
@@ -106,5 +106,6 @@ def test_phones_are_judged_before_they_are_cleaned(check):
         ("2025550105", "CELL ", "2025550105", "type"),
         (None, None, None, "type"),
     ]
-    check("phone string, kind string", [clean_phone("phone"), phone_verdict("phone", "kind")], cases)
+    expressions = [clean_phone("phone"), phone_verdict("phone", "kind")]
+    check("phone string, kind string", expressions, cases)
     check("phone string", [format_phone("phone")], [("2025550101", "202-555-0101"), (None, None)])

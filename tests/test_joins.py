@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import fits_broadcast, hot_keys, join_lookup
+from martwright.operators.joins import PIECE_LOAD, fits_broadcast, hot_keys, join_lookup
 from martwright.sources.scratch import materialize
 from tests.comparing import largest_share, rows_of
 
@@ -17,7 +17,7 @@ def skewed(spark):
 @pytest.mark.parametrize("row_id", ["id", None])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, row_id):
     keys = [(1, "a")] * 20 + [(None, "a")] * 9 + [(2, "b")] * 9 + [(1, "b"), (3, "a"), (4, None)]
-    rows = spark.createDataFrame([(n, *key) for n, key in enumerate(keys)], "id int, a int, b string")
+    rows = spark.createDataFrame([(n, *k) for n, k in enumerate(keys)], "id int, a int, b string")
     lookup = spark.createDataFrame(
         [(1, "a", 10), (1, "a", 11), (1, "b", 12), (None, "a", 13), (3, "a", 14)],
         "a bigint, b string, value int",
@@ -26,8 +26,14 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, row_id):
     assert rows_of(salted) == rows_of(rows.join(lookup, ["a", "b"], how))
 
 
-def test_hot_keys_include_null(skewed):
-    assert set(hot_keys(skewed, ["key"])) == {(7,), (None,)}
+def test_hot_keys_include_null_and_are_cut_to_suit_the_number_of_tasks(skewed, configure):
+    for tasks in (8, 3000):
+        configure({"spark.sql.shuffle.partitions": tasks})
+        pieces = pytest.approx(tasks / 3 / PIECE_LOAD, rel=0.2)
+        assert rows_of(hot_keys(skewed, ["key"]).select("_hot.key", "_pieces")) == [
+            (None, pieces),
+            (7, pieces),
+        ]
 
 
 @pytest.mark.parametrize("row_id", ["id", None])
@@ -44,7 +50,7 @@ def test_hot_keys_are_spread_over_the_tasks(spark, configure, skewed, row_id):
 
 
 def test_a_lookup_is_broadcast_only_if_its_size_allows(spark, configure):
-    table = materialize(spark.range(20_000).withColumn("text", F.sha2(F.col("id").cast("string"), 0)))
+    table = materialize(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS text"))
     few = table.filter("id < 10")
     few_rows, many_rows = spark.range(100), spark.range(10**9)
 

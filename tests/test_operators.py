@@ -5,7 +5,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.errors import AuditError
@@ -27,8 +26,8 @@ def test_the_newest_row_wins_with_nulls_last_and_ties_broken(spark):
 
 
 def test_a_sort_divides_tied_rows_among_tasks(spark, as_if_large):
-    mostly_tied = spark.range(0, 8000, numPartitions=16).selectExpr("IF(id % 5 = 0, id, 77) AS value")
-    in_order = sort_rows(mostly_tied, "value")
+    mostly_tied = spark.range(0, 8000, numPartitions=16).selectExpr("IF(id % 5 = 0, id, 77) AS n")
+    in_order = sort_rows(mostly_tied, "n")
     assert [tuple(row) for row in in_order.collect()] == rows_of(mostly_tied)
     assert largest_share(in_order) < 0.3
 
@@ -104,8 +103,8 @@ def test_groups_equal_a_plain_search_and_take_few_steps(spark, monkeypatch):
     holdings = chain + star + tangle + tangle[:20]
 
     steps = []
-    contract = components._contract
-    monkeypatch.setattr(components, "_contract", lambda *args: steps.append(1) or contract(*args))
+    merge = components._merge_links
+    monkeypatch.setattr(components, "_merge_links", lambda *args: steps.append(1) or merge(*args))
     rows = spark.createDataFrame(holdings, "member string, value int")
 
     assert rows_of(components.linked_groups(rows, "member", "value")) == groups_by_search(holdings)

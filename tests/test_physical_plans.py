@@ -74,14 +74,18 @@ def test_a_published_table_is_pruned_by_partition(spark, tmp_path, plan_of):
     assert "PartitionFilters: [isnotnull(day" in plan_of(stored.filter("day = 1"))
 
 
-@pytest.mark.parametrize("hot_table", ["epidemic_deaths", "epidemic_vaccinations"])
-def test_a_moment_with_most_of_the_rows_is_split(spark, tmp_path, configure, plan_of, hot_table):
+@pytest.mark.parametrize(
+    ("hot_table", "its_joins"), [("epidemic_deaths", 2), ("epidemic_vaccinations", 1)]
+)
+def test_a_moment_with_most_of_the_rows_is_split_in_every_join_it_enters(
+    spark, tmp_path, configure, plan_of, hot_table, its_joins
+):
     days = [datetime(2021, 1, 1) + timedelta(n) for n in range(40)]
     row_of = {
         "epidemic_deaths": lambda day, n: ("X", "North", "Ayr", day, float(n)),
         "epidemic_vaccinations": lambda day, n: ("Ayr", day, str(n)),
     }
-    tables = {table: records(table, *(row(day, 1) for day in days)) for table, row in row_of.items()}
+    tables = {name: records(name, *(row(day, 1) for day in days)) for name, row in row_of.items()}
     source_dir = write_sources(tmp_path, **tables)
     crowd = records(hot_table, *(row_of[hot_table](days[0], n) for n in range(2000)))
     for _ in range(8):
@@ -96,4 +100,4 @@ def test_a_moment_with_most_of_the_rows_is_split(spark, tmp_path, configure, pla
     )
     view = epidemic.vaccination_view(spark, source_dir)
     assert len(view.collect()) == 16_040
-    assert plan_of(view).count("SortMergeJoin(skew=true)") == 2
+    assert plan_of(view).count("SortMergeJoin(skew=true)") == its_joins

@@ -35,7 +35,8 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_rows(spark, awkward_dir, name):
-    rows_compared = assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    result = JOBS[name](spark, awkward_dir)
+    rows_compared = assert_matches_sql(result, STATEMENTS[name], awkward_dir)
     assert rows_compared > 0
 
 
@@ -51,5 +52,6 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", EXTRACTS)
 def test_an_empty_extract_is_an_error(spark, empty_dir, name):
-    with pytest.raises(EmptyExtractError, match="50001.*No records found. Check with source system."):
+    message = "50001.*No records found. Check with source system."
+    with pytest.raises(EmptyExtractError, match=message):
         JOBS[name](spark, empty_dir)

@@ -75,7 +75,7 @@ def test_the_forecast_sees_through_a_peak_and_notices_what_has_stopped(spark, tm
     holiday = LAST_SATURDAY + timedelta(days=9)
     source_dir = shop(tmp_path, 20, lines_per_day)
     forecast = sales.product_demand_forecast(spark, source_dir, weeks=2, closed_days=(holiday,))
-    units = {(row.stock_item_id, row.weeks_ahead): row.forecast_quantity for row in forecast.collect()}
+    units = {(r.stock_item_id, r.weeks_ahead): r.forecast_quantity for r in forecast.collect()}
 
     assert len(units) == 80
     assert units[never_sold, 1] == 0

@@ -107,7 +107,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_delimited_files_return_every_value_unchanged(spark, tmp_path):
-    pieces = ["", ",", '"', "\n", "\r", " ", "\t", "\\", "N", "\x00", "#", "﻿", " "]
+    pieces = ["", ",", '"', "\n", "\r", " ", "\t", "\\", "N", "\x00", "#", "\ufeff", "\u2028"]
     texts = [*map("".join, product(pieces, repeat=3)), "long " * 50_000, "null", None]
     moments = [datetime(1, 1, 1), datetime(2021, 3, 14, 2, 30), datetime(2021, 1, 1, 0, 0, 0, 1)]
     rows = [(text, 0.1 + 0.2, None, text) for text in texts]

@@ -1,6 +1,8 @@
 """Streams fed piece by piece, stopped between pieces, and killed in the middle of a batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 
@@ -96,24 +98,49 @@ def test_salespeople_keep_their_keys_and_older_rows_never_win(spark, tmp_path, r
     assert_matches_sql(result.drop("salesperson_key"), sql.LATEST_SALESPEOPLE, arrivals.source_dir)
 
 
-def test_product_history_takes_whole_extracts_and_ignores_redelivery(spark, tmp_path, run_and_die):
+def test_product_history_waits_for_whole_extracts_and_ignores_redelivery(
+    spark, tmp_path, run_and_die
+):
     table, day_of = "stock_item_snapshots", itemgetter("snapshot_date")
     arrivals = Arrivals(tmp_path, [table])
     arguments = (spark, arrivals.source_dir, arrivals.output_dir)
-    extracts = [list(rows) for _, rows in groupby(sorted(arrivals.parts[table], key=day_of), day_of)]
+    oldest_first = sorted(arrivals.parts[table], key=day_of)
+    extracts = [list(rows) for _, rows in groupby(oldest_first, day_of)]
 
     def land_in_two_files_each(*landing):
         for rows in landing:
             add_file(arrivals.source_dir, table, rows[::2])
             add_file(arrivals.source_dir, table, rows[1::2])
+            # Spark orders files by the time they were written.
+            time.sleep(0.05)
 
     land_in_two_files_each(*extracts[:2])
     run_and_die(streaming.stream_product_history, *arguments)
+    streaming.stream_product_history(*arguments)
     land_in_two_files_each(*extracts[1:])
-    result = streaming.stream_product_history(*arguments)
+    result = streaming.stream_product_history(*arguments, max_files=1)
     assert_matches_sql(result, sql.STREAM_PRODUCT_HISTORY, arrivals.source_dir)
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    arrivals = Arrivals(tmp_path, ["care_recommendations"])
+    arguments = (spark, arrivals.source_dir, arrivals.output_dir)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_quality_scorecard, *arguments, every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in range(3):
+                arrivals.land(part)
+                query.processAllAvailable()
+            # The call above may have been answered by a look that began before the last file came.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), sql.STREAM_QUALITY_SCORECARD, arrivals.source_dir)
+
+
 def test_a_batch_rewrites_only_the_bucket_it_touches(spark, tmp_path):
     arrivals = Arrivals(tmp_path, [])
     arguments = (spark, arrivals.source_dir, arrivals.output_dir)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from martwright.errors import AuditError, BackdatedLoadError, EmptyExtractError
 from martwright.plans import warehouse as jobs
 from martwright.plans.maintenance import published_rows
-from martwright.plans.warehouse.facts import load_facts, reload_late_days
+from martwright.plans.warehouse.facts import load_facts
 from martwright.plans.warehouse.feeds import PRODUCTS
-from martwright.plans.warehouse.orders import UNDATED, OrderLookups, Orders
+from martwright.plans.warehouse.orders import UNDATED
 from martwright.plans.warehouse.runs import finished_runs, refresh
 from martwright.plans.warehouse.store import Warehouse
 from martwright.sources.published import Candidate
@@ -23,8 +23,9 @@ PRICE, TAX = Decimal("2.00"), Decimal("10")
 
 
 def add_order(source_dir, order_id, day, entered_at=None):
-    add_file(source_dir, "order_headers", records("order_headers", (order_id, 1, 1, day, entered_at)))
-    add_file(source_dir, "order_lines", records("order_lines", (order_id, order_id, 1, 1, PRICE, TAX)))
+    header, line = (order_id, 1, 1, day, entered_at), (order_id, order_id, 1, 1, PRICE, TAX)
+    add_file(source_dir, "order_headers", records("order_headers", header))
+    add_file(source_dir, "order_lines", records("order_lines", line))
 
 
 def versions(warehouse):
@@ -51,7 +52,7 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def test_a_refresh_stores_each_line_as_a_fact_or_a_reject_or_leaves_it_waiting(source_dir, warehouse):
+def test_after_a_refresh_each_line_is_a_fact_a_reject_or_waiting(source_dir, warehouse):
     for order_id, day in [(3, MONDAY), (4, None), (5, SATURDAY)]:
         add_order(source_dir, order_id, day)
     add_file(source_dir, "order_lines", records("order_lines", (6, 1, 404), (7, 404, 1)))
@@ -143,10 +144,11 @@ def test_late_orders_reload_only_their_days(spark, source_dir, warehouse):
     jobs.warehouse_rebuild(spark, source_dir, warehouse.folder)
     friday_files = warehouse.facts.read([20240105]).inputFiles()
     add_order(source_dir, 3, TUESDAY, entered_at=datetime(2024, 2, 1))
+    add_file(source_dir, "order_lines", records("order_lines", (4, 3, 404)))
 
-    lookups = OrderLookups.latest(spark, source_dir).with_keys(warehouse.read_star())
-    orders = Orders.read(spark, source_dir)
-    assert reload_late_days(warehouse, orders, lookups, datetime(2024, 2, 1)) == [20240102]
+    reloaded = jobs.warehouse_reload_late(spark, source_dir, warehouse.folder, datetime(2024, 2, 1))
+    assert rows_of(reloaded) == [(20240102, 2)]
+    assert rows_of(warehouse.rejects.read()) == [(3, 4, "product", 20240102)]
     assert facts(warehouse) == [(20240102, 1), (20240102, 1), (20240105, 1)]
     assert warehouse.facts.read([20240105]).inputFiles() == friday_files
 
