@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a load is refused."""
+    """Run one job. The exit status is 1 if a load is refused or a stored table is missing."""
     arguments = vars(build_parser().parse_args(argv))
     job, rows_to_show, save_to = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = job(spark, **arguments)
-    except LoadError as refusal:
+    except (LoadError, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if save_to:

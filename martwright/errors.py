@@ -12,6 +12,7 @@ class LoadError(Exception):
 class EmptyExtractError(LoadError):
     """An extract holds no rows, which points at the source system rather than at a quiet day."""
 
+    # The number and text by which schedulers and operators know this failure.
     code = 50001
     message = "No records found. Check with source system."
 

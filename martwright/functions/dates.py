@@ -20,6 +20,11 @@ def date_key_of(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+def day_of_key(column: str) -> Column:
+    """The day that a `date_key` stands for."""
+    return F.expr(f"make_date({column} div 10000, {column} div 100 % 100, {column} % 100)")
+
+
 def start_of_month(day: Column | str) -> Column:
     """The first day of the month, named ``start_of_month``."""
     return F.trunc(day, "month").alias("start_of_month")

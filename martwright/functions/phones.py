@@ -10,16 +10,14 @@ USABLE = "usable"
 # The kinds of number that reach the patient in person.
 PERSONAL_TYPES = ("CELL", "HOME")
 # What is removed from a typed number, in this order: separators and extension marks, then a note.
-NOISE_PATTERNS = ("[-() /xX*]", "(?i)calls")
+NOISE_CHARACTERS = "-() /xX*"
+NOISE_WORD = "calls"
 NUMBER_LENGTH = 10
 
 
 def clean_phone(phone: str) -> Column:
     """The number without its noise. Dots, tabs and other characters stay."""
-    cleaned = F.col(phone)
-    for pattern in NOISE_PATTERNS:
-        cleaned = F.regexp_replace(cleaned, pattern, "")
-    return cleaned
+    return F.regexp_replace(F.translate(phone, NOISE_CHARACTERS, ""), f"(?i){NOISE_WORD}", "")
 
 
 def phone_verdict(phone: str, phone_type: str) -> Column:

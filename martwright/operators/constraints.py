@@ -38,9 +38,9 @@ def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
 def required_column_violations(rows: DataFrame, schema: StructType) -> DataFrame:
     """Nulls in the columns that ``schema`` declares ``NOT NULL``."""
     required = [field.name for field in schema if not field.nullable]
-    nulls = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required))
+    null_names = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in required)
     return (
-        rows.select(F.lit("not_null").alias("rule"), nulls.alias("detail"))
+        rows.selectExpr("'not_null' AS rule", f"concat_ws(', ', array({null_names})) AS detail")
         .filter("detail <> ''")
         .groupBy("rule", "detail")
         .agg(F.count("*").alias("row_count"))

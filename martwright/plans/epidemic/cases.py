@@ -13,6 +13,7 @@ from martwright.functions.text import contains_ignoring_case
 from martwright.operators.ordering import sort_rows
 from martwright.sources.tables import read_table
 
+# The text looked for in location names unless another is given.
 DEFAULT_LOCATION = "canada"
 SERIES_ORDER = ("location_name", "report_date")
 

@@ -17,7 +17,7 @@ from martwright.operators.changes import conform
 from martwright.operators.ordering import sort_rows
 from martwright.plans.epidemic.cases import DEFAULT_LOCATION, SERIES_ORDER, in_locations
 from martwright.sources.scratch import session_table
-from martwright.sources.tables import read_table, table_path
+from martwright.sources.tables import quoted, read_table, sql_name
 
 MILESTONES = (10, 50, 100)
 
@@ -113,15 +113,12 @@ def vaccination_view(
     spark: SparkSession, source_dir: str, view_name: str = "vaccination_view"
 ) -> DataFrame:
     """Name every country's running doses as a view that reflects its sources at each read."""
-
-    def files_of(table: str) -> str:
-        return f"parquet.{_quoted(table_path(source_dir, table))}"
-
     query = _ROLLING_PAIRS.format(
-        deaths=files_of("epidemic_deaths"), vaccinations=files_of("epidemic_vaccinations")
+        deaths=sql_name(source_dir, "epidemic_deaths"),
+        vaccinations=sql_name(source_dir, "epidemic_vaccinations"),
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(view_name)} AS {query}")
-    return spark.table(_quoted(view_name))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view_name)} AS {query}")
+    return spark.table(quoted(view_name))
 
 
 def latest_vaccination_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +172,3 @@ def _query(
     return spark.sql(
         text, deaths=sheet("epidemic_deaths"), vaccinations=sheet("epidemic_vaccinations")
     )
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

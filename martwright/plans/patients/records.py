@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordering import lowest
 
+# The cohort chosen unless another is given, and the status code of an active record.
 DEFAULT_ORGANIZATION = 279
 DEFAULT_KEY_PREFIX = "292"
 ACTIVE_STATUS = 1

@@ -1,7 +1,8 @@
 """Sales reports over the facts of all dates, under the names of the latest master data.
 
 Each aggregates the facts before it ranks, accumulates or divides, so a large customer, product or
-month costs a task no more than a small one.
+month costs a task no more than a small one. To build the facts once for several reports, run
+`orders_transform` and give each report its ``warehouse_dir``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,21 +11,22 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import start_of_month
 from martwright.functions.money import MONEY_SUM
 from martwright.functions.numbers import percent
+from martwright.plans.warehouse.facts import current_facts
 from martwright.plans.warehouse.feeds import CUSTOMERS
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.plans.warehouse.orders import OrderLookups, Orders, current_facts
 from martwright.sources.scratch import materialize
 
 
-def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_category_month(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Monthly sales and buying customers for each customer category."""
     master = MasterData.read(spark, source_dir).latest()
     categories = CUSTOMERS.members(master).select("customer_name", "customer_category_name")
     sums = [_quantity(), _money("total_before_tax"), _money("total_after_tax")]
     # A customer has one row per month here, which both counts customers and bounds the join's keys.
     by_customer = (
-        Orders.read(spark, source_dir)
-        .facts(OrderLookups.of(master))
+        current_facts(spark, source_dir, warehouse_dir)
         .groupBy(start_of_month("order_date"), "customer_name")
         .agg(F.count("*").alias("fact_rows"), *sums)
     )
@@ -35,7 +37,9 @@ def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_geography(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sales by delivery city, with subtotals for each state and country, and a grand total."""
     levels = ("country_name", "state_name", "city_name")
     level = (
@@ -46,7 +50,7 @@ def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     sales = _money("total_before_tax")
     return (
-        current_facts(spark, source_dir)
+        current_facts(spark, source_dir, warehouse_dir)
         .groupBy(*levels)
         .agg(F.count("*").alias("fact_rows"), sales)
         .rollup(*levels)
@@ -55,13 +59,15 @@ def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_products_by_month(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
+def top_products_by_month(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, places: int = 10
+) -> DataFrame:
     """Each month's best-selling products by sales before tax."""
     best_first = (F.desc("total_before_tax"), "product_name")
     ranking = Window.partitionBy("start_of_month").orderBy(*best_first)
     # Spark applies the limit on the rank within each task, before it shuffles by month.
     return (
-        current_facts(spark, source_dir)
+        current_facts(spark, source_dir, warehouse_dir)
         .groupBy(start_of_month("order_date"), "product_name")
         .agg(_quantity(), _money("total_before_tax"))
         .withColumn("sales_rank", F.row_number().over(ranking))
@@ -70,7 +76,9 @@ def top_products_by_month(spark: SparkSession, source_dir: str, places: int = 10
     )
 
 
-def salesperson_running_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def salesperson_running_sales(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each salesperson's daily sales, with month-to-date and all-time running totals."""
 
     def running(*within: Column) -> Column:
@@ -78,7 +86,7 @@ def salesperson_running_sales(spark: SparkSession, source_dir: str) -> DataFrame
         return F.sum("day_sales").over(days).cast(MONEY_SUM)
 
     return (
-        current_facts(spark, source_dir)
+        current_facts(spark, source_dir, warehouse_dir)
         .groupBy("salesperson_name", "order_date")
         .agg(F.sum("total_before_tax").alias("day_sales"))
         .withColumn("running_sales", running())
@@ -87,13 +95,15 @@ def salesperson_running_sales(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def supplier_quarterly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def supplier_quarterly_sales(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each supplier's quarterly sales and tax, and its share of the quarter's sales."""
     quarter = ["year_number", "quarter_number"]
     tax = F.sum("total_after_tax") - F.sum("total_before_tax")
     # Stored because it is read twice, and the facts should be built only once.
     by_supplier = materialize(
-        current_facts(spark, source_dir)
+        current_facts(spark, source_dir, warehouse_dir)
         .withColumn("year_number", F.year("order_date"))
         .withColumn("quarter_number", F.quarter("order_date"))
         .groupBy("supplier_name", *quarter)

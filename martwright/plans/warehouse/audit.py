@@ -31,7 +31,7 @@ def overlap_violations(dimension: Dimension, rows: DataFrame) -> DataFrame:
 
 def warehouse_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List a warehouse's broken keys, missing values, overlapping versions and orphan facts."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
     star, facts = warehouse.read_star(), warehouse.facts.read()
     found = {
         warehouse.calendar: [primary_key_violations(star["date_key"], "date_key")],

@@ -61,7 +61,7 @@ class CalendarTable(PublishedTable):
     def prepare_load(self, days: DataFrame) -> Candidate:
         """Upsert a column of dates, so that a day loaded again is still there once."""
         merged = upsert(self.read(), calendar_rows(days), ["date_key"])
-        return self.prepare_replace(merged.coalesce(1), keyed_table_audit(self.schema, "date_key"))
+        return self.prepare_replace(merged, keyed_table_audit(self.schema, "date_key"))
 
 
 def dim_date_load(

@@ -7,14 +7,30 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import local_time
+from martwright.functions.dates import day_of_key, local_time
 from martwright.functions.money import MONEY_SUM, exact_amount
+from martwright.parallel import run_together
+from martwright.plans.warehouse.calendar import listed_days
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.orders import OrderLookups, Orders
 from martwright.plans.warehouse.store import Warehouse
+from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch
 
 
+def current_facts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The facts of all dates under the names of the latest master data.
+
+    They are built from the sources, or read as `orders_transform` left them in ``warehouse_dir``.
+    """
+    if warehouse_dir is None:
+        return Orders.read(spark, source_dir).facts(OrderLookups.latest(spark, source_dir))
+    stored = PublishedTable.open(spark, Warehouse(spark, warehouse_dir).fact_preload.path)
+    return stored.read().withColumn("order_date", day_of_key("date_key"))
+
+
 def load_current_dimensions(warehouse: Warehouse, source_dir: str, orders: Orders) -> OrderLookups:
     """Load the latest master data and the orders' calendar, and return the names to look up."""
     every_day = MasterData.read(warehouse.spark, source_dir)
@@ -35,13 +51,23 @@ def load_facts(
 def reload_late_days(
     warehouse: Warehouse, orders: Orders, lookups: OrderLookups, entered_since: datetime
 ) -> list[int]:
-    """Reload whole each day that has a fact entered since then, and return those days' keys."""
-    late = Orders(orders.headers.filter(_entered_since(entered_since)), orders.lines)
+    """Reload whole each day that has a fact entered since then, and return those days' keys.
+
+    Days after the end of the stored calendar are not late; they are left to their own load.
+    """
+    (loaded_through,) = warehouse.calendar.read().agg(F.max("date_value")).first()
+    is_late = _entered_since(entered_since) & (F.col("order_date") <= loaded_through)
+    late = Orders(orders.headers.filter(is_late), orders.lines)
     days = dict(late.facts(lookups).select("order_date", "date_key").distinct().collect())
     with Scratch(warehouse.spark) as scratch:
-        affected = orders.extract(F.col("order_date").isin(list(days)), scratch)
-        warehouse.prepare_run({}, affected, lookups, list(days.values())).publish()
-    return sorted(days.values())
+        steps = [
+            partial(warehouse.calendar.prepare_load, listed_days(warehouse.spark, *days)),
+            partial(orders.extract, F.col("order_date").isin(list(days)), scratch),
+        ]
+        calendar, affected = run_together(warehouse.spark, steps)
+        date_keys = sorted(days.values())
+        warehouse.prepare_run({"date_key": calendar}, affected, lookups, date_keys).publish()
+    return date_keys
 
 
 def warehouse_reload_late(
@@ -51,7 +77,7 @@ def warehouse_reload_late(
 
     Those days take the keys of the current versions, so the latest master data must be loaded.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
     orders, lookups = Orders.read(spark, source_dir), OrderLookups.latest(spark, source_dir)
     reloaded = warehouse.facts.read(reload_late_days(warehouse, orders, lookups, entered_since))
     return reloaded.groupBy("date_key").agg(F.count("*").alias("fact_rows"))

@@ -178,11 +178,6 @@ def within_order_ids(rows: DataFrame) -> Column:
     return F.col("order_id").between(least, greatest)
 
 
-def current_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The facts of all dates under the names of the latest master data."""
-    return Orders.read(spark, source_dir).facts(OrderLookups.latest(spark, source_dir))
-
-
 def _date_key_or_undated() -> Column:
     return F.coalesce(date_key("order_date"), F.lit(UNDATED))
 

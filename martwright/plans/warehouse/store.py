@@ -71,13 +71,25 @@ class Warehouse:
         self.fact_preload = table("orders_preload", schemas.FACT_PRELOAD_SCHEMA)
         self.quarantine = table("orders_quarantine", schemas.QUARANTINE_SCHEMA)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """A warehouse that must exist, so that a mistyped folder is not taken for an empty one."""
+        warehouse = cls(spark, folder)
+        if not warehouse.calendar.version().number:
+            raise FileNotFoundError(f"No warehouse is published in {folder}")
+        return warehouse
+
+    def keyed_tables(self) -> dict[str, PublishedTable]:
+        """The six dimensions by the name of their key."""
+        return {"date_key": self.calendar} | {t.dimension.key: t for t in self.dimensions.values()}
+
     def star_tables(self) -> list[PublishedTable]:
         """The facts and then the six dimensions."""
-        return [self.facts, self.calendar, *self.dimensions.values()]
+        return [self.facts, *self.keyed_tables().values()]
 
-    def read_star(self) -> Star:
-        dimensions = {table.dimension.key: table.read() for table in self.dimensions.values()}
-        return {"date_key": self.calendar.read(), **dimensions}
+    def read_star(self, **pending: Candidate) -> Star:
+        """The dimensions as stored or, for those with a ``pending`` version, as they will be."""
+        return {key: pending.get(key, table).read() for key, table in self.keyed_tables().items()}
 
     def reset(self) -> None:
         """Make every table exist and be empty, facts first. Keys start again from 1."""
@@ -113,10 +125,10 @@ class Warehouse:
     ) -> PreparedRun:
         """Sort ``orders`` into facts and rejects in one pass, write both, and audit the facts.
 
-        Keys come from the ``dimensions`` about to be published or, given none, from those stored.
+        Keys come from the ``dimensions`` about to be published, and from the others as stored.
         The rows replace the days that they fall on, and the days ``date_keys`` in any case.
         """
-        star = {key: candidate.read() for key, candidate in dimensions.items()} or self.read_star()
+        star = self.read_star(**dimensions)
         columns = dict.fromkeys([*self.facts.schema.names, *self.rejects.schema.names])
         with cached(orders.outcomes(lookups.with_keys(star)).select(*columns)) as outcomes:
             write_facts = partial(

@@ -40,7 +40,10 @@ class Version:
 
 
 class PublishedTable:
-    """A typed table in ``path``, optionally partitioned by a non-null integer or date column."""
+    """A typed table in ``path``, optionally partitioned by a non-null integer or date column.
+
+    Rows are written by column name. They need all of the table's columns, and others are left out.
+    """
 
     def __init__(
         self,
@@ -148,6 +151,8 @@ class PublishedTable:
         audit: Audit | None,
         keep: Callable[[Sequence[str], Sequence[str]], Sequence[str]],
     ) -> "Candidate":
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"The rows for {self.path} lack the columns {sorted(missing)}")
         current = self.version()
         target = files.FreshFolder(self.spark, f"{self.path}/data", "load=v")
         try:
@@ -164,12 +169,13 @@ class PublishedTable:
         return Candidate(self, current.followed_by([*keep(current.folders, written), *written]))
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema.toNullable()
         if not folders:
-            nulls = self.spark.range(1).selectExpr(*(f"NULL `{n}`" for n in self.schema.names))
-            return nulls.to(self.schema.toNullable()).limit(0)
+            # Unlike createDataFrame, Spark knows this is empty, and so skips joins with it.
+            return self.spark.sql("SELECT NULL").limit(0).to(schema)
         data = f"{self.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(self.schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).to(schema)
 
     def _partition_names(self, values: Iterable[object]) -> set[str]:
         if not self.partition_by:

@@ -1,29 +1,53 @@
-"""The source tables: one Parquet file or folder ``<name>.parquet`` each, under one folder."""
+"""Finding the source tables.
+
+A ``source_dir`` is a folder with one Parquet file or folder ``<table>.parquet`` for each table.
+It may instead be ``catalog:<database>`` for tables of the same names in any catalog that Spark is
+connected to, or just ``catalog:`` for the session's current database and temporary views.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.sources import files
 from martwright.sources.schemas import SOURCE_SCHEMAS
 
-
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir}/{name}.parquet"
+CATALOG = "catalog:"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    schema = SOURCE_SCHEMAS[name]
+    if source_dir.startswith(CATALOG):
+        return spark.table(sql_name(source_dir, name)).to(StructType.fromDDL(schema))
+    return spark.read.schema(schema).parquet(_path(source_dir, name))
 
 
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
     """Follow a source table as files are added to it, ``max_files`` to a batch if given."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    schema, reader = SOURCE_SCHEMAS[name], spark.readStream
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(source_dir, name)
-    if files.is_file(spark, path):
+    if source_dir.startswith(CATALOG):
+        return reader.table(sql_name(source_dir, name)).to(StructType.fromDDL(schema))
+    if files.is_file(spark, _path(source_dir, name)):
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
-        path = table_path(source_dir, f"{{{name}}}")
-    return reader.parquet(path)
+        name = f"{{{name}}}"
+    return reader.schema(schema).parquet(_path(source_dir, name))
+
+
+def sql_name(source_dir: str, name: str) -> str:
+    """What a source table is called in Spark SQL text."""
+    if source_dir.startswith(CATALOG):
+        parts = [*source_dir.removeprefix(CATALOG).split("."), name]
+        return ".".join(quoted(part) for part in parts if part)
+    return f"parquet.{quoted(_path(source_dir, name))}"
+
+
+def quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _path(source_dir: str, name: str) -> str:
+    return f"{source_dir}/{name}.parquet"

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.operators.changes import upsert
 from martwright.operators.constraints import keyed_table_audit
@@ -16,7 +17,8 @@ from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, output_folder
 from martwright.sources.snapshots import SNAPSHOT_DATE
 from martwright.sources.tables import stream_table
-from martwright.streaming.runner import append_once, run_stream
+from martwright.streaming.runner import run_stream
+from martwright.streaming.sinks import BucketedTable, append_once
 
 
 def stream_product_history(
@@ -64,7 +66,8 @@ def stream_salespeople_upsert(
     dimension = SALESPEOPLE.dimension
     key, name = dimension.key, list(dimension.natural_key)
     path = f"{output_folder(spark, output_dir)}/current_salespeople"
-    table = PublishedTable(spark, path, f"{dimension.schema}, last_seen date NOT NULL")
+    schema = StructType.fromDDL(f"{dimension.schema}, last_seen date NOT NULL")
+    table = BucketedTable(spark, path, schema, bucket_by="full_name")
 
     people = stream_table(spark, source_dir, "people_snapshots", max_files)
     candidates = people.filter("is_salesperson AND full_name IS NOT NULL").selectExpr(
@@ -73,14 +76,14 @@ def stream_salespeople_upsert(
     winners = first_per_key(candidates, name, newest("last_seen"), lowest("person_id"))
 
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        stored = table.read()
+        stored = table.rows_sharing_buckets(changed)
         matched = changed.join(stored.select(key, *name), name, "left")
         last_key = table.note("last_key", 0)
         with Scratch(spark) as scratch:
             keyed = assign_keys(matched, key, name, last_key, scratch)
             merged = upsert(stored, keyed.rows, [key])
-            candidate = table.prepare_replace(merged, keyed_table_audit(table.schema, key))
+            candidate = table.prepare_buckets(merged, keyed_table_audit(schema, key))
         candidate.with_notes(last_key=keyed.last_key).publish()
 
     run_stream(winners.drop("person_id"), store_batch, table, every)
-    return table.read()
+    return table.all_rows()

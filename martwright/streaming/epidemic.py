@@ -9,7 +9,8 @@ from martwright.operators.changes import upsert
 from martwright.operators.ordering import first_per_key, lowest
 from martwright.sources.scratch import output_folder
 from martwright.sources.tables import stream_table
-from martwright.streaming.runner import keep_current
+from martwright.streaming.runner import run_stream
+from martwright.streaming.sinks import BucketedTable, keep_current
 
 ROLLING_DOSES_SCHEMA = "location_name string, report_day date, doses bigint, rolling_doses bigint"
 
@@ -31,15 +32,17 @@ def stream_rolling_vaccinations(
         .groupBy(keys)
         .agg(F.sum("doses").alias("doses"))
     )
+    path = f"{output_folder(spark, output_dir)}/rolling_doses"
+    table = BucketedTable(spark, path, StructType.fromDDL(ROLLING_DOSES_SCHEMA), "location_name")
+    # A bucket holds whole locations, each with at most one row per calendar day.
+    running = F.sum("doses").over(Window.partitionBy("location_name").orderBy("report_day"))
 
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        # A bucket holds whole locations, each with at most one row per calendar day.
-        in_order = Window.partitionBy("location_name").orderBy("report_day")
-        days = upsert(stored.drop("rolling_doses"), changed, keys)
-        return days.withColumn("rolling_doses", F.sum("doses").over(in_order))
+    def store_batch(changed: DataFrame, _batch_id: int) -> None:
+        days = upsert(table.rows_sharing_buckets(changed).drop("rolling_doses"), changed, keys)
+        table.prepare_buckets(days.withColumn("rolling_doses", running)).publish()
 
-    path = f"{output_folder(spark, output_dir)}/rolling_doses"
-    return keep_current(daily, path, keys, every, merge, StructType.fromDDL(ROLLING_DOSES_SCHEMA))
+    run_stream(daily, store_batch, table, every)
+    return table.all_rows()
 
 
 def stream_peak_infection(

@@ -13,7 +13,8 @@ from martwright.plans.warehouse.schemas import REJECT_SCHEMA, STREAMED_FACT_SCHE
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, cached, output_folder
 from martwright.sources.tables import read_table, stream_table
-from martwright.streaming.runner import append_once, run_stream, touched_partitions
+from martwright.streaming.runner import run_stream
+from martwright.streaming.sinks import append_once, touched_partitions
 
 # The sums kept for each order and for each day.
 TOTALS = {

@@ -8,7 +8,7 @@ from martwright.plans.patients.phones import newest_phones
 from martwright.plans.patients.scorecards import classified, scorecard
 from martwright.sources.scratch import output_folder
 from martwright.sources.tables import stream_table
-from martwright.streaming.runner import keep_current
+from martwright.streaming.sinks import keep_current
 
 
 def stream_latest_phone(

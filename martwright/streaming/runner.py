@@ -1,22 +1,16 @@
 """Running a stream into published tables, so that a stop loses nothing and doubles nothing.
 
 Spark's checkpoint remembers which files belong to which batch, and offers an unfinished batch
-again after a stop. Every sink here can therefore be given the same batch twice.
+again after a stop. Whatever stores a batch must therefore be safe to repeat.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from martwright.operators.changes import upsert
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch
 
-BUCKET = "bucket"
-
 
 def run_stream(
     rows: DataFrame,
@@ -48,46 +42,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless the table has it. Its number is published in one step with its rows."""
-    if table.note("batch_id", -1) < batch_id:
-        table.prepare_append(rows).with_notes(batch_id=batch_id).publish()
-
-
-def touched_partitions(batch: DataFrame, partition: Column | str) -> list:
-    """The days or buckets that a batch has rows in."""
-    return [value for (value,) in batch.select(partition).distinct().collect()]
-
-
-def keep_current(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    every: str | None = None,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Keep the result of a streaming aggregation by ``keys`` in a table, and return its rows.
-
-    Spark emits only the keys that a batch changed, and they replace the stored ones, unless a
-    ``merge`` of stored and changed rows into rows of ``schema`` says otherwise. The table is split
-    into buckets by the first key, and only those that a batch touches are rewritten. There are as
-    many as the stream's state has partitions, which is likewise settled by the first batch.
-    """
-    spark = updates.sparkSession
-    bucketed = (schema or updates.schema).toNullable().add(BUCKET, "integer")
-    table = PublishedTable(spark, path, bucketed, partition_by=BUCKET)
-    state_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = table.note("buckets", state_partitions)
-    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
-    merge = merge or partial(upsert, keys=keys, nulls_match=True)
-
-    def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        stored = table.read(touched_partitions(changed, bucket)).drop(BUCKET)
-        merged = merge(stored, changed).withColumn(BUCKET, bucket)
-        table.prepare_replace_partitions(merged).with_notes(buckets=buckets).publish()
-
-    run_stream(updates, store_batch, table, every)
-    return table.read().drop(BUCKET)

@@ -96,6 +96,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 SNAPSHOT_DAYS = [date(2023, 12, 29), date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 4)]
 ODD_TEXTS = ["", " ", "Élan", "élan", "ÉLAN ", " élan", "\U0001f600", "～", "x" * 300]
+# Made-up cells; those of the second line are malformed on purpose.
 COUNT_TEXTS = [
     *("1", "7", "99", "100", "-3", "+4", "007", " 12 ", "", "  ", "2147483647", "-2147483648"),
     *("2147483648", "12.0", "1,250", "n/a", "1e3", "5\n", "\t5", "٣", "-", 'a"b\r\n'),

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 from martwright.cli import all_jobs, build_parser, main
 
@@ -11,9 +12,10 @@ def test_arguments_are_read_by_the_types_of_the_job():
     assert (forecast.weeks, forecast.closed_days) == (2, [date(2024, 4, 1)])
 
 
-def test_the_help_lists_every_job():
-    text = build_parser().format_help()
-    assert all(name in text for name in all_jobs())
+def test_the_help_and_the_readme_list_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for text in (build_parser().format_help(), readme):
+        assert [name for name in all_jobs() if name not in text] == []
 
 
 def test_a_report_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):

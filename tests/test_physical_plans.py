@@ -6,7 +6,7 @@ import pytest
 
 from martwright.cli import all_jobs
 from martwright.plans import epidemic, patients, sales
-from martwright.plans.warehouse.orders import current_facts
+from martwright.plans.warehouse.facts import current_facts
 from martwright.sources.published import PublishedTable
 from tests.tables import add_file, records, write_sources
 
@@ -77,8 +77,9 @@ def test_a_published_table_is_pruned_by_partition(spark, tmp_path, plan_of):
 @pytest.mark.parametrize(
     ("hot_table", "its_joins"), [("epidemic_deaths", 2), ("epidemic_vaccinations", 1)]
 )
+@pytest.mark.parametrize(("join", "hash_limit"), [("SortMerge", "0"), ("ShuffledHash", "64m")])
 def test_a_moment_with_most_of_the_rows_is_split_in_every_join_it_enters(
-    spark, tmp_path, configure, plan_of, hot_table, its_joins
+    spark, tmp_path, configure, plan_of, hot_table, its_joins, join, hash_limit
 ):
     days = [datetime(2021, 1, 1) + timedelta(n) for n in range(40)]
     row_of = {
@@ -94,10 +95,11 @@ def test_a_moment_with_most_of_the_rows_is_split_in_every_join_it_enters(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_limit,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     view = epidemic.vaccination_view(spark, source_dir)
     assert len(view.collect()) == 16_040
-    assert plan_of(view).count("SortMergeJoin(skew=true)") == its_joins
+    assert plan_of(view).count(f"{join}Join(skew=true)") == its_joins

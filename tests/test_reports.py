@@ -169,3 +169,16 @@ def test_stored_customer_keys_survive_a_later_run(spark, tmp_path):
     add_file(source_dir, "partner_snapshots", snapshot(2, "a", "c"))
     keys = maintenance.assign_surrogate_keys(spark, source_dir, str(tmp_path))
     assert rows_of(keys.select("customer_name", "customer_key")) == [("a", 3), ("b", 1), ("c", 2)]
+
+
+@pytest.mark.parametrize(("newest_names", "month"), [("ab", 2), ("aa", 1), (["a", None], 1)])
+def test_the_newest_product_list_is_published_only_if_sound(
+    spark, tmp_path, caplog, newest_names, month
+):
+    items = [(0, date(2024, 1, 1), "a")]
+    items += [(n, date(2024, 2, 1), name) for n, name in enumerate(newest_names)]
+    table = "stock_item_snapshots"
+    source_dir = write_sources(tmp_path, **{table: records(table, *items)})
+    published = maintenance.publish_snapshot(spark, source_dir)
+    assert {row.snapshot_date.month for row in published.collect()} == {month}
+    assert ("was not published" in caplog.text) == (month == 1)

@@ -4,6 +4,7 @@ import pytest
 
 from martwright.cli import all_jobs
 from martwright.errors import EmptyExtractError
+from martwright.sources.schemas import SOURCE_SCHEMAS
 from tests.comparing import assert_matches_sql, sql_statements
 
 JOBS = all_jobs()
@@ -55,3 +56,29 @@ def test_an_empty_extract_is_an_error(spark, empty_dir, name):
     message = "50001.*No records found. Check with source system."
     with pytest.raises(EmptyExtractError, match=message):
         JOBS[name](spark, empty_dir)
+
+
+def test_sales_reports_can_share_stored_facts(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        JOBS["sales_by_geography"](spark, awkward_dir, str(tmp_path))
+    JOBS["orders_transform"](spark, awkward_dir, str(tmp_path))
+    for name in ("sales_by_category_month", "salesperson_running_sales", "top_products_by_month"):
+        report = JOBS[name](spark, awkward_dir, warehouse_dir=str(tmp_path))
+        assert not any("order_lines" in file for file in report.inputFiles())
+        assert_matches_sql(report, STATEMENTS[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["orders_rejected", "vaccination_view", "stream_peak_infection"])
+def test_sources_can_be_tables_of_a_database(spark, awkward_dir, name):
+    spark.sql("CREATE DATABASE IF NOT EXISTS operations")
+    for table in SOURCE_SCHEMAS:
+        if not spark.catalog.tableExists(f"operations.{table}"):
+            spark.catalog.createTable(f"operations.{table}", f"{awkward_dir}/{table}.parquet")
+    assert_matches_sql(JOBS[name](spark, "catalog:operations"), STATEMENTS[name], awkward_dir)
+
+
+def test_a_source_can_be_any_dataframe(spark, awkward_dir):
+    phones = spark.read.parquet(f"{awkward_dir}/patient_phones.parquet")
+    phones.selectExpr("1 AS unused", "*").createOrReplaceTempView("patient_phones")
+    cleaned = JOBS["phone_cleaning"](spark, "catalog:")
+    assert_matches_sql(cleaned, STATEMENTS["phone_cleaning"], awkward_dir)

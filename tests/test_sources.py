@@ -50,6 +50,11 @@ def test_a_failed_audit_or_write_leaves_nothing_behind(table, frame):
     assert table.unused_folders() == []
 
 
+def test_rows_that_lack_a_column_are_refused(table, frame):
+    with pytest.raises(ValueError, match="value"):
+        table.append(frame((3, "c")).toDF("day", "misspelt"))
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(table, frame):
     untouched = table.read([2]).inputFiles()
     table.append(frame((1, "a"), (3, "c")))

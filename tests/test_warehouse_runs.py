@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.errors import AuditError, BackdatedLoadError, EmptyExtractError
@@ -119,6 +120,12 @@ def test_the_daily_load_replaces_only_its_day_and_can_be_repeated(spark, source_
     assert warehouse.dimensions[PRODUCTS].last_load_date() == date.today()
 
 
+def test_a_day_without_a_snapshot_loads_against_a_named_one(spark, source_dir, warehouse):
+    add_order(source_dir, 3, SATURDAY)
+    jobs.warehouse_load_day(spark, source_dir, warehouse.folder, SATURDAY, snapshot_date=FRIDAY)
+    assert facts(warehouse) == [(20240106, 1)]
+
+
 def test_a_refused_daily_load_changes_nothing(spark, source_dir, warehouse):
     jobs.warehouse_load_day(spark, source_dir, warehouse.folder, FRIDAY, FRIDAY)
     before = versions(warehouse)
@@ -134,25 +141,50 @@ def test_a_refused_daily_load_changes_nothing(spark, source_dir, warehouse):
 
 def test_a_rebuild_forgets_history_and_restarts_the_keys(spark, source_dir, warehouse):
     jobs.warehouse_load_day(spark, source_dir, warehouse.folder, TUESDAY, TUESDAY)
+    jobs.products_extract(spark, source_dir, warehouse.folder)
     jobs.warehouse_rebuild(spark, source_dir, warehouse.folder)
+    for work_table in ("products_stage", "orders_stage", "cities_preload", "orders_preload"):
+        assert published_rows(spark, f"{warehouse.folder}/{work_table}").isEmpty()
     products = warehouse.dimensions[PRODUCTS].read()
     assert rows_of(products.select("product_key", "product_brand")) == [(1, "Boil")]
     assert facts(warehouse) == [(20240102, 1), (20240105, 1)]
 
 
-def test_late_orders_reload_only_their_days(spark, source_dir, warehouse):
-    jobs.warehouse_rebuild(spark, source_dir, warehouse.folder)
+def test_late_orders_reload_only_their_days_and_none_yet_to_load(spark, source_dir, warehouse):
+    refresh(warehouse, source_dir)
     friday_files = warehouse.facts.read([20240105]).inputFiles()
-    add_order(source_dir, 3, TUESDAY, entered_at=datetime(2024, 2, 1))
-    add_file(source_dir, "order_lines", records("order_lines", (4, 3, 404)))
+    for order_id, day in [(3, TUESDAY), (4, MONDAY), (5, SATURDAY)]:
+        add_order(source_dir, order_id, day, entered_at=datetime(2024, 2, 1))
+    add_file(source_dir, "order_lines", records("order_lines", (6, 3, 404)))
 
     reloaded = jobs.warehouse_reload_late(spark, source_dir, warehouse.folder, datetime(2024, 2, 1))
-    assert rows_of(reloaded) == [(20240102, 2)]
-    assert rows_of(warehouse.rejects.read()) == [(3, 4, "product", 20240102)]
-    assert facts(warehouse) == [(20240102, 1), (20240102, 1), (20240105, 1)]
+    assert rows_of(reloaded) == [(20240101, 1), (20240102, 2)]
+    assert rows_of(warehouse.rejects.read()) == [(3, 6, "product", 20240102)]
+    assert facts(warehouse) == [(20240101, 2), (20240102, 2), (20240102, 2), (20240105, 2)]
     assert warehouse.facts.read([20240105]).inputFiles() == friday_files
 
 
+def test_a_missing_warehouse_does_not_pass_its_audit(spark, warehouse):
+    with pytest.raises(FileNotFoundError):
+        jobs.warehouse_audit(spark, warehouse.folder)
+
+
+def test_an_overflowing_total_fails_the_load_only_if_its_line_is_a_fact(
+    spark, source_dir, warehouse
+):
+    def add_huge_line(line_id, item):
+        line = (line_id, 1, item, 1000, Decimal("9999999999999999"), TAX)
+        add_file(source_dir, "order_lines", records("order_lines", line))
+
+    add_huge_line(3, item=404)
+    jobs.warehouse_load_day(spark, source_dir, warehouse.folder, TUESDAY)
+    before = versions(warehouse)
+    add_huge_line(4, item=1)
+    with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        jobs.warehouse_load_day(spark, source_dir, warehouse.folder, TUESDAY)
+    assert versions(warehouse) == before
+
+
 def test_damage_is_refused_by_loads_and_found_by_the_audit(spark, source_dir, warehouse):
     jobs.warehouse_load_day(spark, source_dir, warehouse.folder, TUESDAY, TUESDAY)
     orphan = warehouse.facts.read().withColumn("city_key", F.lit(404))
