@@ -23,10 +23,12 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
     return {name: getattr(package, name) for package in JOB_PACKAGES for name in package.__all__}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="martwright", description="Run a load or a report.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():

@@ -32,6 +32,7 @@ def dangling_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that are null or repeated."""
     return _as_violations(broken_keys(rows, key), "primary_key", key)
 
 
@@ -48,6 +49,7 @@ def required_column_violations(rows: DataFrame, schema: StructType) -> DataFrame
 
 
 def foreign_key_violations(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that ``parent`` lacks."""
     return _as_violations(dangling_keys(rows, parent, key), "foreign_key", key)
 
 

@@ -43,6 +43,7 @@ class DimensionTable(PublishedTable):
         self.prepare_load(members, load_date).publish()
 
     def last_load_date(self) -> date | None:
+        """The date of the last published load; None if there was none."""
         noted = self.note("load_date")
         return date.fromisoformat(noted) if noted else None
 

@@ -11,6 +11,8 @@ from martwright.sources.scratch import Scratch
 
 
 class Keyed(NamedTuple):
+    """Rows that all have a key, and the highest key handed out so far."""
+
     rows: DataFrame
     last_key: int
     is_empty: bool

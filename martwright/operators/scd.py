@@ -35,9 +35,11 @@ class ChangeRule:
     ignore_nulls: bool = False
 
     def canonical(self, text: Column) -> Column:
+        """The form in which texts are compared."""
         return F.lower(F.rtrim(text)) if self.ignore_case else text
 
     def differs(self, old: Column, new: Column) -> Column:
+        """Whether two texts differ; never null."""
         old, new = self.canonical(old), self.canonical(new)
         return (old != new).eqNullSafe(True) if self.ignore_nulls else ~old.eqNullSafe(new)
 
@@ -59,10 +61,12 @@ class Dimension:
 
     @property
     def attributes(self) -> list[str]:
+        """The columns that describe a member without naming it."""
         return [name for name in self.columns if name not in self.natural_key]
 
     @property
     def schema(self) -> str:
+        """The stored table's columns, as DDL."""
         dates = ["start_date date NOT NULL", "end_date date"] if self.keeps_history else []
         texts = [f"{name} string" for name in self.columns]
         return ", ".join([f"{self.key} bigint NOT NULL", *texts, *dates])

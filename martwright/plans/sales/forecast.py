@@ -67,6 +67,7 @@ class Market:
         return cls({day: count for day, count in lines.items() if day <= as_of}, as_of)
 
     def lines_between(self, after: date, through: date) -> int:
+        """The lines of the days after one date, up to and including another."""
         return sum(count for day, count in self.lines.items() if after < day <= through)
 
     def expected_week(self, weeks_ahead: int = 1, closed_days: Collection[date] = ()) -> float:

@@ -22,7 +22,7 @@ def sales_by_category_month(
 ) -> DataFrame:
     """Monthly sales and buying customers for each customer category."""
     master = MasterData.read(spark, source_dir).latest()
-    categories = CUSTOMERS.members(master).select("customer_name", "customer_category_name")
+    categories = CUSTOMERS.members(master, "customer_name", "customer_category_name")
     sums = [_quantity(), _money("total_before_tax"), _money("total_after_tax")]
     # A customer has one row per month here, which both counts customers and bounds the join's keys.
     by_customer = (

@@ -36,6 +36,7 @@ def load_snapshots(table: DimensionTable, feed: Feed, every_day: MasterData) ->
 
 
 def days_after(days: Sequence[date], last_done: date | None) -> list[date]:
+    """The days still to do: those after ``last_done``, or all if nothing is done."""
     return [day for day in days if last_done is None or day > last_done]
 
 

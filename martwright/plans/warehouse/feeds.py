@@ -31,13 +31,18 @@ class Feed:
         """The snapshot dates on which the source has rows for this dimension."""
         return snapshot_days(self.source_rows(every_day))
 
-    def members(self, master: MasterData) -> DataFrame:
-        """One row per day and natural key. A row with a null in its natural key names no member."""
-        dimension = self.dimension
-        identity = dimension.identity()
-        named = self.extract(master).dropna(subset=dimension.natural_key).withColumns(identity)
-        chosen = first_per_key(named, [*master.day_columns, *identity], lowest(*self.precedence))
-        return chosen.select(*master.day_columns, *dimension.columns)
+    def members(self, master: MasterData, *columns: str) -> DataFrame:
+        """One row per day and natural key, with all the dimension's columns or just those named.
+
+        A source row with a null in its natural key names no member.
+        """
+        columns = columns or self.dimension.columns
+        identity = self.dimension.identity()
+        keys = [*master.day_columns, *identity]
+        named = self.extract(master).dropna(subset=self.dimension.natural_key).withColumns(identity)
+        narrow = named.select(*keys, *dict.fromkeys([*columns, *self.precedence]))
+        chosen = first_per_key(narrow, keys, lowest(*self.precedence))
+        return chosen.select(*master.day_columns, *columns)
 
     def stage(self, every_day: MasterData, days: Sequence[date], scratch: Scratch) -> DataFrame:
         """The members of several days, extracted in one pass and stored a partition to a day."""
@@ -124,4 +129,5 @@ FEEDS = (CITIES, CUSTOMERS, SALESPEOPLE, PRODUCTS, SUPPLIERS)
 
 
 def members_of(master: MasterData) -> dict[Feed, DataFrame]:
+    """The members of each of the five dimensions."""
     return {feed: feed.members(master) for feed in FEEDS}

@@ -58,6 +58,7 @@ class MasterData:
         return self._one_day(earliest_snapshot)
 
     def on(self, day: date) -> "MasterData":
+        """Every table as of one day."""
         return self._one_day(partial(snapshot_on, day=day))
 
     @cached_property

@@ -70,6 +70,7 @@ class OrderLookups:
 
     @classmethod
     def latest(cls, spark: SparkSession, source_dir: str) -> "OrderLookups":
+        """The names in the latest snapshot of each table."""
         return cls.of(MasterData.read(spark, source_dir).latest())
 
     def on(self, day: date) -> "OrderLookups":
@@ -215,7 +216,7 @@ def _item_names(master: MasterData) -> DataFrame:
 def _salesperson_names(master: MasterData) -> DataFrame:
     """An order is credited by logon, so a logon that several salespeople share credits nobody."""
     sole_holders = (
-        SALESPEOPLE.members(master)
+        SALESPEOPLE.members(master, "full_name", "logon_name")
         .groupBy(*master.day_columns, "logon_name")
         .agg(F.min("full_name").alias("salesperson_name"), F.count("*").alias("holders"))
         .filter("holders = 1")

@@ -32,6 +32,7 @@ class PreparedRun:
     facts: Candidate
 
     def publish_dimensions(self) -> None:
+        """The first half of `publish`, after which the stored facts are still sound."""
         for candidate in self.dimensions:
             candidate.publish()
 

@@ -11,6 +11,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder or nothing."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
@@ -29,6 +30,7 @@ def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -60,5 +62,6 @@ class FreshFolder:
         self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
+        """Delete the folder and whatever was written into it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)

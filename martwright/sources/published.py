@@ -36,6 +36,7 @@ class Version:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def followed_by(self, folders: Sequence[str]) -> "Version":
+        """The next version, with these folders and the same notes."""
         return Version(self.number + 1, folders, self.notes)
 
 
@@ -124,6 +125,7 @@ class PublishedTable:
         return self.prepare_replace(rows, audit).publish().read()
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> None:
+        """Add rows and publish them."""
         self.prepare_append(rows, audit).publish()
 
     def drop_partitions(self, partitions: Iterable[object]) -> None:

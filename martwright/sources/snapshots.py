@@ -14,10 +14,12 @@ def snapshot_days(snapshots: DataFrame) -> list[date]:
 
 
 def earliest_day(snapshots: DataFrame) -> date | None:
+    """The first snapshot date; None if there are no rows."""
     return snapshots.agg(F.min(SNAPSHOT_DATE)).first()[0]
 
 
 def latest_day(snapshots: DataFrame) -> date | None:
+    """The last snapshot date; None if there are no rows."""
     return snapshots.agg(F.max(SNAPSHOT_DATE)).first()[0]
 
 
@@ -27,8 +29,10 @@ def snapshot_on(snapshots: DataFrame, day: date | None) -> DataFrame:
 
 
 def earliest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The oldest copy, without the date column."""
     return snapshot_on(snapshots, earliest_day(snapshots))
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The newest copy, without the date column."""
     return snapshot_on(snapshots, latest_day(snapshots))

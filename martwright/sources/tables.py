@@ -46,6 +46,7 @@ def sql_name(source_dir: str, name: str) -> str:
 
 
 def quoted(identifier: str) -> str:
+    """An identifier as Spark SQL text, whatever characters it holds."""
     return "`" + identifier.replace("`", "``") + "`"
 
 

@@ -25,6 +25,7 @@ class BucketedTable(PublishedTable):
         self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self._count))
 
     def all_rows(self) -> DataFrame:
+        """The published rows, without the bucket column."""
         return self.read().drop(BUCKET)
 
     def rows_sharing_buckets(self, batch: DataFrame) -> DataFrame:
