@@ -83,6 +83,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .sample(fraction=PROFILE_FRACTION, seed=0)
         .rollup("_hot")
         .count()
+        .filter(F.col("count") >= MIN_SIGHTINGS)
         .orderBy(F.desc("count"))
         .limit(int(tasks / HOT_LOAD) + 1)
         .toArrow()
@@ -91,7 +92,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     load = F.col("count") / total * tasks
     return (
         spark.createDataFrame(total_and_commonest)
-        .filter(F.isnotnull("_hot") & (F.col("count") >= MIN_SIGHTINGS) & (load >= HOT_LOAD))
+        .filter(F.isnotnull("_hot") & (load >= HOT_LOAD))
         .select("_hot", F.ceil(load / PIECE_LOAD).cast("int").alias("_pieces"))
     )
 

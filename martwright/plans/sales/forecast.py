@@ -11,11 +11,11 @@ Spark reduces the history to sums. Only one total per calendar day and the regre
 cross-products leave the cluster.
 """
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
-from statistics import median
+from statistics import NormalDist, median
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from martwright.functions.literals import array_literal
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.orders import Orders
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import cached, materialize
 
-RECENT = timedelta(weeks=4)
+WEEK = timedelta(weeks=1)
+RECENT = 4 * WEEK
 # A weekday's usual level is its median over this many weeks.
 CALENDAR_WEEKS = 8
 # The regression learns from forecasts made this many `RECENT` periods back.
@@ -35,6 +36,8 @@ TRAINING_PERIODS = (1, 2)
 STOP_CHANCE = 0.02
 # The weights that hold when there is too little history to learn better ones.
 PRIOR_WEIGHTS = {"recent_rate": 0.3, "long_run_rate": 0.7, "still_selling": 0.0}
+# The intended chance that demand stays within the upper quantity.
+SERVICE_LEVEL = 0.9
 
 
 def daily_demand(orders: Orders) -> DataFrame:
@@ -84,17 +87,22 @@ class Market:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The fitted weights, and the factor from a geometric mean quantity to a plain mean."""
+    """What is learned from all items together.
+
+    ``quantity_factor`` turns a geometric mean quantity into a plain mean. ``safety_factor`` is the
+    number of standard deviations that would have met past demand at the `SERVICE_LEVEL`.
+    """
 
     market: Market
     weights: Mapping[str, float]
     quantity_factor: float
+    safety_factor: float = NormalDist().inv_cdf(SERVICE_LEVEL)
 
     @classmethod
     def fit(cls, demand: DataFrame, market: Market) -> "DemandModel":
         """Weighted least squares, drawn slightly toward `PRIOR_WEIGHTS`."""
         origins = (market.as_of - RECENT * periods for periods in TRAINING_PERIODS)
-        examples = reduce(DataFrame.union, (_item_history(demand, market, day) for day in origins))
+        histories = (_item_history(demand, market, origin) for origin in origins)
         # A count's variance grows with its rate; this keeps best sellers from deciding alone.
         precision = 1 / (F.col("long_run_rate") + 1)
         columns = [*PRIOR_WEIGHTS, "next_rate"]
@@ -103,19 +111,42 @@ class DemandModel:
             for row in PRIOR_WEIGHTS
         ]
         factor = F.percentile_approx(F.col("mean_quantity") / F.col("typical_quantity"), 0.5)
-        *sums, quantity_factor = examples.agg(*cross_products, factor).first()
+        with cached(reduce(DataFrame.union, histories)) as examples:
+            *sums, quantity_factor = examples.agg(*cross_products, factor).first()
+            return cls(market, _solve_weights(sums), quantity_factor or 1.0)._calibrated(examples)
 
-        equations = np.nan_to_num(np.array(sums, dtype=float))
-        prior = np.array(list(PRIOR_WEIGHTS.values()))
-        weights = np.linalg.solve(equations[:, :-1] + np.eye(len(prior)), equations[:, -1] + prior)
-        return cls(market, dict(zip(PRIOR_WEIGHTS, weights.tolist())), quantity_factor or 1.0)
-
-    def predict(self, demand: DataFrame) -> DataFrame:
-        """The ``weekly_units`` to expect in an ordinary week, for each item that has ever sold."""
-        rate = sum(F.col(feature) * weight for feature, weight in self.weights.items())
-        units = F.greatest(rate, F.lit(0.0)) * F.col("typical_quantity") * self.quantity_factor
+    def predict(self, demand: DataFrame, items: DataFrame) -> DataFrame:
+        """Add an ordinary week's ``weekly_units`` and their variances; 0 if never sold."""
+        outputs = self._ordinary_week()
         history = _item_history(demand, self.market, self.market.as_of)
-        return history.select("stock_item_id", units.alias("weekly_units"))
+        expected = history.withColumns(outputs).select("stock_item_id", *outputs)
+        return items.join(expected, "stock_item_id", "left").fillna(0.0, list(outputs))
+
+    def upper_quantity(self, weeks: Column) -> Column:
+        """From the columns of `predict`, the units that should last so many ordinary weeks."""
+        centre, deviation = _root_of_demand(weeks)
+        return F.round((centre + self.safety_factor * F.zeroifnull(deviation)) ** 2).cast("bigint")
+
+    def _ordinary_week(self) -> dict[str, Column]:
+        """A Poisson number of lines with log-normal quantities, at a level that is an estimate."""
+        blend = sum(F.col(feature) * weight for feature, weight in self.weights.items())
+        lines = F.greatest(blend, F.lit(0.0))
+        quantity = F.col("typical_quantity") * self.quantity_factor
+        lines_seen = (F.col("lines"), max(CALENDAR_WEEKS * self.market.expected_week(), 1))
+        return {
+            "weekly_units": lines * quantity,
+            "weekly_variance": lines * (quantity * self.quantity_factor) ** 2,
+            "level_variance": (lines * quantity) ** 2 * sum(1 / seen for seen in lines_seen),
+        }
+
+    def _calibrated(self, examples: DataFrame) -> "DemandModel":
+        """Past errors may widen the margin but not narrow it: the weights were fitted to them."""
+        weeks = F.lit(RECENT / WEEK)
+        centre, deviation = _root_of_demand(weeks)
+        surprise = F.try_divide(F.sqrt(F.col("next_units") * weeks) - centre, deviation)
+        forecasts = examples.withColumns(self._ordinary_week())
+        (needed,) = forecasts.agg(F.percentile_approx(surprise, SERVICE_LEVEL)).first()
+        return replace(self, safety_factor=max(needed or 0.0, self.safety_factor))
 
 
 def product_demand_forecast(
@@ -123,23 +154,24 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Forecast the units of each current stock item in each week after the last order.
 
-    Known holidays, given as ``closed_days``, lower their week. An item never sold is forecast 0.
+    ``upper_quantity`` should be enough stock in about nine weeks out of ten. Known holidays, given
+    as ``closed_days``, lower their week.
     """
     demand = materialize(daily_demand(Orders.read(spark, source_dir)))
     market = Market.of(demand)
-    expected = DemandModel.fit(demand, market).predict(demand)
+    model = DemandModel.fit(demand, market)
     ordinary_week = market.expected_week() or 1
     week_sizes = [market.expected_week(n + 1, closed_days) / ordinary_week for n in range(weeks)]
     return (
-        MasterData.read(spark, source_dir).latest()
-        .items.join(expected, "stock_item_id", "left")
+        model.predict(demand, MasterData.read(spark, source_dir).latest().items)
         .select("*", F.posexplode(array_literal(week_sizes, "double")).alias("week", "size"))
         .select(
             "stock_item_id",
             "stock_item_name",
             (F.col("week") + 1).alias("weeks_ahead"),
             F.date_add(F.lit(market.as_of), F.col("week") * 7 + 1).alias("week_start"),
-            F.round(F.zeroifnull("weekly_units") * F.col("size"), 2).alias("forecast_quantity"),
+            F.round(F.col("weekly_units") * F.col("size"), 2).alias("forecast_quantity"),
+            model.upper_quantity(F.col("size")).alias("upper_quantity"),
         )
     )
 
@@ -148,40 +180,45 @@ def product_demand_backtest(spark: SparkSession, source_dir: str, weeks: int = 4
     """Score the forecast, and two rules of thumb, on the last weeks of orders held out from them.
 
     ``weighted_error`` is the absolute error of each item's units over those weeks, summed, as a
-    share of all units sold. ``bias`` is the same for the signed error.
+    share of all units sold. ``bias`` is the same for the signed error. ``covered_share`` is the
+    share of items that stayed within the model's upper quantity.
     """
     demand = materialize(daily_demand(Orders.read(spark, source_dir)))
     market = Market.of(demand, held_out=timedelta(weeks=weeks))
-    as_of, week = market.as_of, timedelta(weeks=1)
+    model, as_of = DemandModel.fit(demand, market), market.as_of
     by_item = demand.groupBy("stock_item_id").agg(
-        _sum_between("units", as_of, as_of + week * weeks).alias("actual"),
-        _sum_between("units", as_of - week, as_of).alias("last_week"),
-        (_sum_between("units", as_of - RECENT, as_of) * (week / RECENT)).alias("recent_average"),
+        _sum_between("units", as_of, as_of + WEEK * weeks).alias("actual"),
+        _sum_between("units", as_of - WEEK, as_of).alias("last_week"),
+        (_sum_between("units", as_of - RECENT, as_of) * (WEEK / RECENT)).alias("recent_average"),
     )
+    methods = ["model", "recent_average", "last_week"]
     error = F.col("forecast") * weeks - F.col("actual")
+    covered = F.when(F.col("method") == "model", F.col("is_covered").cast("int"))
     return (
-        by_item.join(DemandModel.fit(demand, market).predict(demand), "stock_item_id", "left")
-        .withColumn("model", F.zeroifnull("weekly_units"))
-        .unpivot("actual", ["model", "recent_average", "last_week"], "method", "forecast")
+        model.predict(demand, by_item)
+        .withColumn("is_covered", F.col("actual") <= model.upper_quantity(F.lit(weeks)))
+        .withColumnRenamed("weekly_units", "model")
+        .unpivot(["actual", "is_covered"], methods, "method", "forecast")
         .groupBy("method")
         .agg(
             F.count("*").alias("item_count"),
             F.sum("actual").alias("actual_quantity"),
             F.round(F.try_divide(F.sum(F.abs(error)), F.sum("actual")), 4).alias("weighted_error"),
             F.round(F.try_divide(F.sum(error), F.sum("actual")), 4).alias("bias"),
+            F.round(F.avg(covered), 4).alias("covered_share"),
         )
     )
 
 
 def _item_history(demand: DataFrame, market: Market, origin: date) -> DataFrame:
-    """What was known of each item on the day ``origin``, and the ``next_rate`` that followed.
+    """What was known of each item on the day ``origin``, and the weekly rates that followed.
 
     A rate is the item's share of all lines in a period, scaled to the lines of an ordinary week.
     """
 
-    def rate(after: date, through: date) -> Column:
+    def rate(after: date, through: date, of: str = "lines") -> Column:
         scale = market.expected_week() / max(market.lines_between(after, through), 1)
-        return _sum_between("lines", after, through) * scale
+        return _sum_between(of, after, through) * scale
 
     start = min(market.lines, default=origin) - timedelta(days=1)
     items = demand.groupBy("stock_item_id").agg(
@@ -190,6 +227,7 @@ def _item_history(demand: DataFrame, market: Market, origin: date) -> DataFrame:
         rate(origin - RECENT, origin).alias("recent"),
         rate(start, origin).alias("long_run"),
         rate(origin, origin + RECENT).alias("next_rate"),
+        rate(origin, origin + RECENT, of="units").alias("next_units"),
     )
     # Bayes' rule: an item that still sells stays quiet so long with chance exp(-missed lines).
     # Only whole weeks count, so that a weekend or a holiday is not taken for silence.
@@ -202,10 +240,27 @@ def _item_history(demand: DataFrame, market: Market, origin: date) -> DataFrame:
         still_selling.alias("still_selling"),
         F.exp(F.col("log_units") / F.col("lines")).alias("typical_quantity"),
         (F.col("units") / F.col("lines")).alias("mean_quantity"),
+        "lines",
         "next_rate",
+        "next_units",
     )
 
 
+def _root_of_demand(weeks: Column) -> tuple[Column, Column]:
+    """The centre and deviation of the square root of demand, which is far less skewed than it."""
+    mean = F.col("weekly_units") * weeks
+    variance = F.col("weekly_variance") * weeks + F.col("level_variance") * weeks**2
+    return F.sqrt(mean), F.sqrt(F.try_divide(variance, 4 * mean))
+
+
+def _solve_weights(cross_products: Sequence[Sequence[float | None]]) -> dict[str, float]:
+    """Solve the normal equations, counting each prior weight as one more observation."""
+    equations = np.nan_to_num(np.array(cross_products, dtype=float))
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    weights = np.linalg.solve(equations[:, :-1] + np.eye(len(prior)), equations[:, -1] + prior)
+    return dict(zip(PRIOR_WEIGHTS, weights.tolist()))
+
+
 def _sum_between(column: str, after: date, through: date) -> Column:
     in_period = (F.col("order_date") > after) & (F.col("order_date") <= through)
     return F.sum(F.when(in_period, F.col(column)).otherwise(0))

@@ -38,6 +38,7 @@ from martwright.plans.warehouse.history import (
     products_same_day_reload,
 )
 from martwright.plans.warehouse.runs import (
+    warehouse_catch_up,
     warehouse_daily_run,
     warehouse_load_day,
     warehouse_rebuild,
@@ -46,6 +47,7 @@ from martwright.plans.warehouse.runs import (
 )
 
 __all__ = [
+    "warehouse_catch_up",
     "warehouse_refresh",
     "warehouse_load_day",
     "warehouse_reload_late",

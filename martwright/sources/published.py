@@ -7,8 +7,8 @@ in ``_published`` lists it::
     dim_products/_published/0000000007.json
 
 A crash or a failed audit therefore leaves the previous content readable, and a table can be
-rewritten from itself. Published data is never deleted here; see `PublishedTable.unused_folders`.
-A table has one writer at a time.
+rewritten from itself. A long run removes its own superseded folders after a grace period; for those
+of earlier runs see `PublishedTable.unused_folders`. A table has one writer at a time.
 """
 
 import json
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from martwright.errors import ConcurrentWriteError
 from martwright.sources import files
+from martwright.sources.retention import OwnFolders
 from martwright.sources.scratch import write_parquet
 
 Audit = Callable[[DataFrame], None]
@@ -35,6 +36,11 @@ class Version:
     folders: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def loads(self) -> set[str]:
+        """The names of the data folders that are in use, whole or in part."""
+        return {folder.split("/")[0] for folder in self.folders}
+
     def followed_by(self, folders: Sequence[str]) -> "Version":
         """The next version, with these folders and the same notes."""
         return Version(self.number + 1, folders, self.notes)
@@ -58,6 +64,7 @@ class PublishedTable:
         self.name = _last_part(path)
         self.partition_by = partition_by
         self._declared = schema
+        self._own_folders = OwnFolders()
 
     @cached_property
     def schema(self) -> StructType:
@@ -143,7 +150,7 @@ class PublishedTable:
 
         They may be deleted once no load is running and no reader is left on an older version.
         """
-        used = {folder.split("/")[0] for folder in self.version().folders}
+        used = self.version().loads
         written = files.names_matching(self.spark, f"{self.path}/data/load=*")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
@@ -168,7 +175,23 @@ class PublishedTable:
         except Exception:
             target.remove()
             raise
-        return Candidate(self, current.followed_by([*keep(current.folders, written), *written]))
+        folders = [*keep(current.folders, written), *written]
+        return Candidate(self, current.followed_by(folders), target)
+
+    def _publish(self, version: Version, new_folder: files.FreshFolder | None) -> None:
+        listing = {
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "version": vars(version),
+        }
+        path = f"{self.path}/_published/{version.number:010d}.json"
+        try:
+            files.create_text(self.spark, path, json.dumps(listing))
+        except FileExistsError:
+            raise ConcurrentWriteError(f"{self.path} changed during this load") from None
+        if new_folder:
+            self._own_folders.add(new_folder)
+        self._own_folders.expire(version.loads)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema.toNullable()
@@ -191,6 +214,7 @@ class Candidate:
 
     table: PublishedTable
     version: Version
+    new_folder: files.FreshFolder | None = None
 
     def read(self) -> DataFrame:
         """The rows that the table will have."""
@@ -198,22 +222,12 @@ class Candidate:
 
     def with_notes(self, **notes: Any) -> "Candidate":
         """Add notes, such as the last key or batch, that become true together with the rows."""
-        return Candidate(self.table, replace(self.version, notes={**self.version.notes, **notes}))
+        return replace(self, version=replace(self.version, notes={**self.version.notes, **notes}))
 
     def publish(self) -> PublishedTable:
         """Show the candidate to readers, all at once."""
-        table = self.table
-        listing = {
-            "schema": table.schema.jsonValue(),
-            "partition_by": table.partition_by,
-            "version": vars(self.version),
-        }
-        path = f"{table.path}/_published/{self.version.number:010d}.json"
-        try:
-            files.create_text(table.spark, path, json.dumps(listing))
-        except FileExistsError:
-            raise ConcurrentWriteError(f"{table.path} changed during this load") from None
-        return table
+        self.table._publish(self.version, self.new_folder)
+        return self.table
 
 
 def store(rows: DataFrame, path: str, audit: Audit | None = None) -> DataFrame:

@@ -101,10 +101,13 @@ def test_the_model_beats_the_rules_of_thumb_on_held_out_weeks(spark, sample_dir,
     noisy_dir = shop(tmp_path, 30, lambda item, weeks_ago: draw.random() < (item + 5) / 100)
     for source_dir in (sample_dir, noisy_dir):
         scores = sales.product_demand_backtest(spark, source_dir).orderBy("weighted_error")
-        assert scores.first().method == "model"
+        best = scores.first()
+        assert best.method == "model"
+        assert best.covered_share == pytest.approx(0.9, abs=0.08)
 
 
 def test_every_current_item_gets_a_forecast_that_is_not_negative(spark, source_dir):
     forecast = sales.product_demand_forecast(spark, source_dir)
     items = duckdb_over(source_dir).sql(f"{sql.CURRENT} SELECT stock_item_id FROM items").fetchall()
     assert forecast.filter("forecast_quantity BETWEEN 0 AND 1e12").count() == 4 * len(items)
+    assert forecast.filter("upper_quantity < floor(forecast_quantity)").isEmpty()

@@ -1,6 +1,6 @@
 """Published tables, scratch space and delimited files."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.errors import AuditError, ConcurrentWriteError
 from martwright.operators.constraints import keyed_table_audit
 from martwright.plans.maintenance import compact_table, published_rows, unused_folders
+from martwright.sources import retention
 from martwright.sources.delimited import read_sheet, write_sheet
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, shared_folder
@@ -82,6 +83,22 @@ def test_a_reset_empties_the_table_and_deletes_no_file(spark, table):
     assert spark.read.parquet(old_folder).count() == 2
 
 
+def test_a_run_removes_only_its_own_superseded_folders_and_only_after_a_while(
+    spark, table, frame, monkeypatch
+):
+    (of_earlier_run,) = table.version().loads
+    later_run = PublishedTable.open(spark, table.path)
+    for value in "xy":
+        later_run.replace(frame((1, value), (2, value)))
+    later_run.prepare_replace_partitions(frame((1, "z"))).publish()
+    assert len(table.unused_folders()) == 2
+
+    monkeypatch.setattr(retention, "GRACE_PERIOD", timedelta(0))
+    later_run.prepare_no_change().publish()
+    assert [Path(folder).name for folder in table.unused_folders()] == [of_earlier_run]
+    assert rows_of(table.read()) == [(1, "z"), (2, "y")]
+
+
 def test_compacting_keeps_rows_and_notes(spark, table, frame):
     table.prepare_append(frame((1, "c"))).with_notes(batch_id=4).publish()
     compacted = compact_table(spark, table.path)
@@ -104,11 +121,24 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark)
     assert set(shared.iterdir()) == others
 
 
+def session_without_shared_folder(master):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    session = session_without_shared_folder("local[2]")
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
 
 
 def test_delimited_files_return_every_value_unchanged(spark, tmp_path):

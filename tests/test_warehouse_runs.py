@@ -97,7 +97,8 @@ def test_a_refresh_that_dies_while_publishing_is_finished_by_the_next(
     products = rows_of(warehouse.dimensions[PRODUCTS].read())
     first_files = warehouse.facts.read().inputFiles()
 
-    refresh(Warehouse(spark, warehouse.folder), source_dir)
+    report = jobs.warehouse_catch_up(spark, source_dir, warehouse.folder)
+    assert ("fact_orders", 1, 2, 0) in rows_of(report)
     assert finished_runs(warehouse) == [TUESDAY, FRIDAY]
     assert facts(warehouse) == [(20240102, 1), (20240105, 2)]
     assert rows_of(warehouse.dimensions[PRODUCTS].read()) == products
