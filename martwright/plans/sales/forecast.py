@@ -7,8 +7,8 @@ Demand is the product of three parts, each learned from the order history:
   over all items learns how to weigh the recent share against the long-run one;
 * the item's usual quantity per line, from a geometric mean that one bulk order hardly moves.
 
-Spark reduces the history to sums. Only one total per calendar day and the regression's dozen
-cross-products leave the cluster.
+Spark reduces the history to sums. Only one total per calendar day and the few numbers that
+make up the model leave the cluster.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -62,10 +62,12 @@ class Market:
     as_of: date
 
     @classmethod
-    def of(cls, demand: DataFrame, held_out: timedelta = timedelta(0)) -> "Market":
-        """The market as of the last past day with demand, or ``held_out`` before it."""
+    def of(
+        cls, demand: DataFrame, held_out: timedelta = timedelta(0), today: date | None = None
+    ) -> "Market":
+        """The market as of the last day with demand up to ``today``, or ``held_out`` before it."""
         lines = dict(demand.groupBy("order_date").sum("lines").collect())
-        today = date.today()
+        today = today or date.today()
         as_of = max((day for day in lines if day <= today), default=today) - held_out
         return cls({day: count for day, count in lines.items() if day <= as_of}, as_of)
 
@@ -150,15 +152,19 @@ class DemandModel:
 
 
 def product_demand_forecast(
-    spark: SparkSession, source_dir: str, weeks: int = 4, closed_days: tuple[date, ...] = ()
+    spark: SparkSession,
+    source_dir: str,
+    weeks: int = 4,
+    closed_days: tuple[date, ...] = (),
+    today: date | None = None,
 ) -> DataFrame:
     """Forecast the units of each current stock item in each week after the last order.
 
     ``upper_quantity`` should be enough stock in about nine weeks out of ten. Known holidays, given
-    as ``closed_days``, lower their week.
+    as ``closed_days``, lower their week. Orders dated after ``today`` are ignored.
     """
     demand = materialize(daily_demand(Orders.read(spark, source_dir)))
-    market = Market.of(demand)
+    market = Market.of(demand, today=today)
     model = DemandModel.fit(demand, market)
     ordinary_week = market.expected_week() or 1
     week_sizes = [market.expected_week(n + 1, closed_days) / ordinary_week for n in range(weeks)]

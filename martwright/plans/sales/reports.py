@@ -31,7 +31,7 @@ def sales_by_category_month(
         .agg(F.count("*").alias("fact_rows"), *sums)
     )
     return (
-        by_customer.join(categories, "customer_name")
+        by_customer.join(categories, "customer_name", "left")
         .groupBy("start_of_month", "customer_category_name")
         .agg(F.sum("fact_rows").alias("fact_rows"), F.count("*").alias("customer_count"), *sums)
     )

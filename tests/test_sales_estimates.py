@@ -90,6 +90,12 @@ def test_one_week_of_history_is_enough_to_forecast(spark, tmp_path):
     assert forecast.agg({"week_start": "min"}).first()[0] == LAST_SATURDAY + timedelta(days=1)
 
 
+def test_orders_after_today_are_ignored(spark, tmp_path):
+    source_dir = shop(tmp_path, 3, lambda item, weeks_ago: 1 if weeks_ago else 4)
+    forecast = sales.product_demand_forecast(spark, source_dir, today=LAST_SATURDAY - timedelta(6))
+    assert rows_of(forecast.select("forecast_quantity").distinct()) == [(30.0,)]
+
+
 def test_the_backtest_does_not_see_the_weeks_it_is_scored_on(spark, tmp_path):
     source_dir = shop(tmp_path, 20, lambda item, weeks_ago: 2 if weeks_ago < 4 else 1)
     biases = [row.bias for row in sales.product_demand_backtest(spark, source_dir).collect()]
