@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.sizing import measured_bytes, source_bytes
+
 # A key is hot if it has this much of a task's fair share of the rows. It is then cut into pieces
 # of a smaller share, so that it does no harm if several of them hash to the same task.
 HOT_LOAD = 1 / 4
@@ -63,10 +65,10 @@ def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    sources = _source_bytes(lookup)
+    sources = source_bytes(lookup)
     if sources <= limit:
         return True
-    return sources <= _source_bytes(rows) * MEASURING_BUDGET and _measured_bytes(lookup) <= limit
+    return sources <= source_bytes(rows) * MEASURING_BUDGET and measured_bytes(lookup) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,17 +99,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _source_bytes(frame: DataFrame) -> int:
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
-
-
-def _measured_bytes(frame: DataFrame) -> int:
-    """Eight bytes a column plus the row as text, which is about what Spark needs to hold it."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(frame.columns) + 1)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _join_salted(
     rows: DataFrame,
     lookup: DataFrame,

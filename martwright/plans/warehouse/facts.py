@@ -92,7 +92,8 @@ def orders_transform(
     """
     warehouse, orders = Warehouse(spark, warehouse_dir), Orders.read(spark, source_dir)
     lookups = load_current_dimensions(warehouse, source_dir, orders)
-    return warehouse.fact_preload.replace(orders.facts(lookups.with_keys(warehouse.read_star())))
+    facts = orders.spread().facts(lookups.with_keys(warehouse.read_star()))
+    return warehouse.fact_preload.replace(facts)
 
 
 def orders_load(spark: SparkSession, source_dir: str) -> DataFrame:

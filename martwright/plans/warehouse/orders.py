@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import date_key
 from martwright.functions.money import line_totals
 from martwright.operators.joins import join_lookup, join_lookups
+from martwright.operators.sizing import spread_if_small
 from martwright.parallel import run_together
 from martwright.plans.warehouse.calendar import day_span
 from martwright.plans.warehouse.feeds import (
@@ -126,6 +127,10 @@ class Orders:
         nearby = Orders(headers, self.lines.filter(within_order_ids(headers)))
         return Orders(headers, scratch.materialize(nearby.lines_with()))
 
+    def spread(self) -> "Orders":
+        """The same orders, with few lines shared among the cores; worth it before writing facts."""
+        return Orders(self.headers, spread_if_small(self.lines, "order_line_id"))
+
     def days(self) -> DataFrame:
         """Every day from the first order date to the last."""
         return day_span(self.headers.select("order_date"))

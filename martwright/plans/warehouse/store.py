@@ -131,7 +131,8 @@ class Warehouse:
         """
         star = self.read_star(**dimensions)
         columns = dict.fromkeys([*self.facts.schema.names, *self.rejects.schema.names])
-        with cached(orders.outcomes(lookups.with_keys(star)).select(*columns)) as outcomes:
+        rows = orders.spread().outcomes(lookups.with_keys(star))
+        with cached(rows.select(*columns)) as outcomes:
             write_facts = partial(
                 self.facts.prepare_replace_partitions,
                 outcomes.filter("reason IS NULL"),

@@ -42,7 +42,7 @@ def stream_fact_load(
     headers = read_table(spark, source_dir, "order_headers")
 
     def store_batch(lookups: OrderLookups, lines: DataFrame, batch_id: int) -> None:
-        orders = Orders(headers.filter(within_order_ids(lines)), lines)
+        orders = Orders(headers.filter(within_order_ids(lines)), lines).spread()
         columns = [*facts.schema.names, "order_id", "reason"]
         with cached(orders.line_outcomes(lookups).select(columns)) as outcomes:
             appends = [

@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql.types import StructType
 
 from martwright.errors import AuditError
@@ -13,6 +14,7 @@ from martwright.operators.changes import conform, update_from, upsert
 from martwright.operators.constraints import enforce, foreign_key_violations, keyed_table_audit
 from martwright.operators.keys import assign_keys
 from martwright.operators.ordering import first_per_key, lowest, newest, sort_rows
+from martwright.operators.sizing import spread_if_small
 from martwright.sources.scratch import Scratch
 from tests.comparing import largest_share, rows_of
 
@@ -45,6 +47,14 @@ def test_keys_are_consecutive_in_order_whatever_the_layout(spark, as_if_large, p
     assert keyed.last_key == 2**40 + 2000
 
 
+def test_only_an_input_too_small_for_the_cores_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    tiny, small, large = (spark.range(0, rows, numPartitions=1) for rows in (9, 400_000, 10**9))
+    assert spread_if_small(tiny, "id") is tiny
+    assert spread_if_small(large, "id") is large
+    assert largest_share(spread_if_small(small, "id")) < 1 / 4
+
+
 def test_inserts_convert_and_leave_unlisted_columns_null(spark):
     schema = StructType.fromDDL("note string, people decimal(18,0), count int")
     rows = spark.createDataFrame([(" 7", 2.5), ("12.0", -2.5), ("", 1e19)], "a string, b double")
