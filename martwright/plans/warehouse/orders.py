@@ -1,7 +1,7 @@
 """From order headers and lines to facts and rejects.
 
 Names and surrogate keys are resolved once per customer, item and person, never once per line. The
-lines, by far the largest table, then meet just two joins, and carry only the columns asked for.
+lines, by far the largest table, are then shuffled for at most two joins, with few columns.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key
 from martwright.functions.money import line_totals
-from martwright.operators.joins import join_lookup, join_lookups
+from martwright.operators.joins import fits_broadcast, join_lookup, join_lookups
 from martwright.operators.sizing import spread_if_small
 from martwright.parallel import run_together
 from martwright.plans.warehouse.calendar import day_span
@@ -74,9 +74,17 @@ class OrderLookups:
         """The names in the latest snapshot of each table."""
         return cls.of(MasterData.read(spark, source_dir).latest())
 
+    def by_id(self) -> dict[str, DataFrame]:
+        """The three lookups by the name of their id column."""
+        return {
+            "customer_id": self.customers,
+            "stock_item_id": self.items,
+            "salesperson_person_id": self.people,
+        }
+
     def on(self, day: date) -> "OrderLookups":
         """One day of lookups that were made for several."""
-        return OrderLookups(*(snapshot_on(rows, day) for rows in vars(self).values()))
+        return OrderLookups(*(snapshot_on(rows, day) for rows in self.by_id().values()))
 
     def with_keys(self, star: Star) -> "OrderLookups":
         """Add the five surrogate keys from the dimensions' current rows, matched by name."""
@@ -99,7 +107,8 @@ class OrderLookups:
 
     def materialized(self, scratch: Scratch, partition_by: str | None = None) -> "OrderLookups":
         """The same lookups computed once, for a job that uses them many times."""
-        steps = (partial(scratch.materialize, rows, partition_by) for rows in vars(self).values())
+        lookups = self.by_id().values()
+        steps = (partial(scratch.materialize, rows, partition_by) for rows in lookups)
         return OrderLookups(*run_together(self.items.sparkSession, steps))
 
 
@@ -145,10 +154,24 @@ class Orders:
         return self.headers.join(self.lines.select("order_id").distinct(), "order_id", "left_anti")
 
     def described_lines(self, lookups: OrderLookups) -> DataFrame:
-        """Every line with all that its ids lead to, and nulls where they lead nowhere."""
-        headers = describe_headers(self.headers, lookups)
-        joins = [(lookups.items, "stock_item_id"), (headers, "order_id")]
-        return join_lookups(self.lines, joins, row_id="order_line_id")
+        """Every line with all that its ids lead to, and nulls where they lead nowhere.
+
+        A lookup that can be broadcast is joined last, so that its columns cross no shuffle. A large
+        one is joined first, to the headers if it can be, since they are fewer than the lines.
+        """
+        by_id = lookups.by_id()
+        small = [key for key, lookup in by_id.items() if fits_broadcast(lookup, self.lines)]
+
+        def large_lookups(rows: DataFrame) -> list[tuple[DataFrame, str]]:
+            return [(by_id[key], key) for key in by_id if key in rows.columns and key not in small]
+
+        headers = join_lookups(self.headers, large_lookups(self.headers), row_id="order_id")
+        headers = headers.withColumn("has_order", F.lit(True))
+        joins = [*large_lookups(self.lines), (headers, "order_id")]
+        lines = join_lookups(self.lines, joins, row_id="order_line_id")
+        for key in small:
+            lines = lines.join(F.broadcast(by_id[key]), key, "left")
+        return lines
 
     def facts(self, lookups: OrderLookups) -> DataFrame:
         """The lines that meet all `REQUIREMENTS`, with their ``date_key`` and totals."""
@@ -172,12 +195,6 @@ class Orders:
         return self.line_outcomes(lookups).unionByName(lineless, allowMissingColumns=True)
 
 
-def describe_headers(headers: DataFrame, lookups: OrderLookups) -> DataFrame:
-    """Headers with their customer, delivery city and salesperson."""
-    joins = [(lookups.customers, "customer_id"), (lookups.people, "salesperson_person_id")]
-    return join_lookups(headers, joins, row_id="order_id").withColumn("has_order", F.lit(True))
-
-
 def within_order_ids(rows: DataFrame) -> Column:
     """A filter for the range of ``order_id`` that ``rows`` span, which a scan can skip files by."""
     least, greatest = rows.agg(F.min("order_id"), F.max("order_id")).first()

@@ -5,9 +5,14 @@ from datetime import datetime, timedelta
 import pytest
 
 from martwright.cli import all_jobs
+from martwright.operators.sizing import source_bytes
 from martwright.plans import epidemic, patients, sales
 from martwright.plans.warehouse.facts import current_facts
+from martwright.plans.warehouse.orders import OrderLookups, Orders
+from martwright.plans.warehouse.sql import CURRENT_FACTS
 from martwright.sources.published import PublishedTable
+from martwright.sources.scratch import Scratch
+from tests.comparing import assert_matches_sql
 from tests.tables import add_file, records, write_sources
 
 LAZY_REPORTS = [
@@ -57,6 +62,22 @@ def test_facts_read_the_lines_once_and_only_the_latest_snapshots(spark, sample_d
     assert all("EqualTo(snapshot_date," in scan for scan in scans(plan, "_snapshots"))
 
 
+def test_with_small_master_data_only_bare_lines_and_headers_are_shuffled(
+    spark, sample_dir, configure, plan_of
+):
+    lookups = OrderLookups.latest(spark, sample_dir).materialized(Scratch(spark))
+    largest_lookup = max(map(source_bytes, lookups.by_id().values()))
+    configure({"spark.sql.autoBroadcastJoinThreshold": largest_lookup})
+    facts = Orders.read(spark, sample_dir).facts(lookups)
+    without_lookups = plan_of(facts).split("BroadcastExchange")[0]
+    above_shuffle, below_shuffle = without_lookups.split("SortMergeJoin")
+    assert above_shuffle.count("BroadcastHashJoin") == 3
+    assert below_shuffle.count("Exchange hashpartitioning(order_id") == 2
+    assert "_name" not in below_shuffle
+    fact_ids = f"{CURRENT_FACTS} SELECT order_line_id FROM facts"
+    assert_matches_sql(facts.select("order_line_id"), fact_ids, sample_dir)
+
+
 def test_the_key_prefix_reaches_every_patient_scan(spark, sample_dir, plan_of):
     found = scans(plan_of(patients.care_gap_call_list(spark, sample_dir)), "parquet")
     assert len(found) == 3
