@@ -1,11 +1,15 @@
 """Lookup joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sizing import measured_bytes, source_bytes
+from martwright.functions.literals import array_literal
+from martwright.operators.sizing import estimated_bytes, measured_bytes, source_bytes
+from martwright.parallel import run_together
 
 # A key is hot if it has this much of a task's fair share of the rows. It is then cut into pieces
 # of a smaller share, so that it does no harm if several of them hash to the same task.
@@ -43,15 +47,18 @@ def join_lookups(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
+    lookups = [(lookup, [on] if isinstance(on, str) else list(on)) for lookup, on in lookups]
+    fitting = which_fit_broadcast([lookup for lookup, _ in lookups], rows)
+    profiles = iter(hot_keys(rows, [keys for (_, keys), fits in zip(lookups, fitting) if not fits]))
+
     joined = rows
-    for lookup, on in lookups:
-        keys = [on] if isinstance(on, str) else list(on)
-        if fits_broadcast(lookup, rows):
+    for (lookup, keys), fits in zip(lookups, fitting):
+        if fits:
             joined = joined.join(F.broadcast(lookup), keys, how)
-        elif (hot := hot_keys(rows, keys)).isEmpty():
-            joined = joined.join(lookup, keys, how)
-        else:
+        elif hot := next(profiles):
             joined = _join_salted(joined, lookup, keys, how, hot, row_id)
+        else:
+            joined = joined.join(lookup, keys, how)
     return joined
 
 
@@ -59,44 +66,51 @@ def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
     """Whether ``lookup`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark multiplies the sizes of joined tables, and would shuffle ``rows`` before finding out that
-    a derived lookup is small. But a lookup has no more rows than the tables it is made from, so it
-    fits if they do. If they do not, yet are slight next to ``rows``, the lookup is measured.
+    a derived lookup is small. So a lookup that Spark cannot vouch for is measured, provided that
+    what it reads is small, or slight next to ``rows``.
     """
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    sources = source_bytes(lookup)
-    if sources <= limit:
+    if estimated_bytes(lookup) <= limit:
         return True
-    return sources <= source_bytes(rows) * MEASURING_BUDGET and measured_bytes(lookup) <= limit
+    affordable = max(limit, source_bytes(rows) * MEASURING_BUDGET)
+    return source_bytes(lookup) <= affordable and measured_bytes(lookup) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key that would overload a task, as a struct ``_hot``, and the ``_pieces`` it needs.
+def which_fit_broadcast(lookups: Iterable[DataFrame], rows: DataFrame) -> list[bool]:
+    """`fits_broadcast` for several lookups, measured side by side."""
+    checks = [partial(fits_broadcast, lookup, rows) for lookup in lookups]
+    return run_together(rows.sparkSession, checks)
 
-    There can be only ``1 / HOT_LOAD`` such keys per shuffle partition, whatever the data. They are
-    found on a sample, since missing one costs time but never a row, and then fixed as a constant
-    table, so that both sides of a join see the same ones.
+
+def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each set of columns, the pieces that its overloaded keys need, by their ``xxhash64``.
+
+    All sets are profiled in one pass. Each can have only ``1 / HOT_LOAD`` hot keys per shuffle
+    partition, whatever the data. They are found on a sample, since missing one costs time but
+    never a row, and then fixed as constants, so that both sides of a join see the same ones.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total_and_commonest = (
-        rows.select(F.struct(*keys).alias("_hot"))
-        .sample(fraction=PROFILE_FRACTION, seed=0)
-        .rollup("_hot")
+    hot: list[dict[int, int]] = [{} for _ in key_sets]
+    if not key_sets:
+        return hot
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The last entry is the same for all rows, so its count is the size of the sample.
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets), F.lit(0))
+    commonest = (
+        rows.sample(fraction=PROFILE_FRACTION, seed=0)
+        .select(F.posexplode(hashes).alias("key_set", "key_hash"))
+        .groupBy("key_set", "key_hash")
         .count()
         .filter(F.col("count") >= MIN_SIGHTINGS)
         .orderBy(F.desc("count"))
-        .limit(int(tasks / HOT_LOAD) + 1)
-        .toArrow()
-    )
-    total = max(total_and_commonest["count"].to_pylist(), default=1)
-    load = F.col("count") / total * tasks
-    return (
-        spark.createDataFrame(total_and_commonest)
-        .filter(F.isnotnull("_hot") & (load >= HOT_LOAD))
-        .select("_hot", F.ceil(load / PIECE_LOAD).cast("int").alias("_pieces"))
+        .take(len(key_sets) * int(tasks / HOT_LOAD) + 1)
     )
+    for key_set, key_hash, sightings in commonest:
+        load = sightings / commonest[0]["count"] * tasks
+        if key_set < len(key_sets) and load >= HOT_LOAD:
+            hot[key_set][key_hash] = math.ceil(load / PIECE_LOAD)
+    return hot
 
 
 def _join_salted(
@@ -104,16 +118,19 @@ def _join_salted(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot: DataFrame,
+    hot: Mapping[int, int],
     row_id: str | None,
 ) -> DataFrame:
-    def marked(side: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
-        return side.join(F.broadcast(hot), same_key, "left")
+    listed = F.arrays_zip(array_literal([*hot], "bigint"), array_literal([*hot.values()], "int"))
+    hot_table = rows.sparkSession.range(1).select(F.inline(listed)).toDF("_hot", "_pieces")
+    # Equal values of different types hash differently, so both sides hash the types of the rows.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_table), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_pieces")
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    one_piece = F.pmod(F.hash(row_id) if row_id else F.spark_partition_id(), pieces)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    spread = marked(rows).select(*rows.columns, one_piece.alias("_salt"))
-    copied = marked(lookup).select(*lookup.columns, every_piece.alias("_salt"))
+    spread = salted(rows, F.pmod(F.hash(row_id) if row_id else F.spark_partition_id(), pieces))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -14,6 +14,11 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of the size, which takes a join for the product of its sides."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """Eight bytes a column plus each row as text, which is about what Spark needs to hold them."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(frame.columns) + 1)

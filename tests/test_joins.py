@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import PIECE_LOAD, fits_broadcast, hot_keys, join_lookup
 from martwright.sources.scratch import materialize
-from tests.comparing import largest_share, rows_of
+from tests.comparing import count_jobs, largest_share, rows_of
 
 
 @pytest.fixture
@@ -26,14 +26,19 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, row_id):
     assert rows_of(salted) == rows_of(rows.join(lookup, ["a", "b"], how))
 
 
-def test_hot_keys_include_null_and_are_cut_to_suit_the_number_of_tasks(skewed, configure):
+def test_hot_keys_include_null_and_are_cut_to_suit_the_number_of_tasks(spark, skewed, configure):
+    null, seven = spark.sql("SELECT xxhash64(bigint(NULL)), xxhash64(7L)").first()
     for tasks in (8, 3000):
         configure({"spark.sql.shuffle.partitions": tasks})
         pieces = pytest.approx(tasks / 3 / PIECE_LOAD, rel=0.2)
-        assert rows_of(hot_keys(skewed, ["key"]).select("_hot.key", "_pieces")) == [
-            (None, pieces),
-            (7, pieces),
-        ]
+        assert hot_keys(skewed, [["id"], ["key"]]) == [{}, {null: pieces, seven: pieces}]
+
+
+def test_all_keys_of_a_table_are_profiled_in_one_pass(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    lookups = [(spark.range(10).toDF(key), key) for key in ("key", "id", "key")]
+    one = count_jobs(spark, lambda: join_lookups(skewed, lookups[:1]))
+    assert count_jobs(spark, lambda: join_lookups(skewed, lookups)) == one
 
 
 @pytest.mark.parametrize("row_id", ["id", None])
@@ -61,6 +66,13 @@ def test_a_lookup_is_broadcast_only_if_its_size_allows(spark, configure):
     assert not fits_broadcast(few, few_rows)
 
 
+def test_a_join_that_outgrows_its_small_inputs_is_not_broadcast(spark, configure):
+    table = materialize(spark.range(1000).selectExpr("id % 2 AS parity", "id"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert fits_broadcast(table, spark.range(100))
+    assert not fits_broadcast(table.join(table.toDF("parity", "other"), "parity"), spark.range(100))
+
+
 def test_joins_that_keep_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), "id", "full")
