@@ -39,13 +39,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a file appear with all of its text at once; raise `FileExistsError` if it is there."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a file appear with all its content at once; raise `FileExistsError` if it is there."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
@@ -61,6 +61,12 @@ class FreshFolder:
         self.name = f"{prefix}{uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have the file system delete it when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
     def remove(self) -> None:
         """Delete the folder and whatever was written into it."""
         system, location = _locate(self._spark, self.path)

@@ -186,7 +186,7 @@ class PublishedTable:
         }
         path = f"{self.path}/_published/{version.number:010d}.json"
         try:
-            files.create_text(self.spark, path, json.dumps(listing))
+            files.create_file(self.spark, path, json.dumps(listing).encode())
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.path} changed during this load") from None
         if new_folder:

@@ -7,7 +7,9 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import FreshFolder
@@ -15,7 +17,8 @@ from martwright.sources.files import FreshFolder
 # Rows that repeat compress so well that a file's size alone would not divide them among readers.
 ROWS_PER_FILE = 2_000_000
 
-_choosing_folder = threading.Lock()
+_choosing_folder = threading.RLock()
+_session_folders: WeakKeyDictionary[SparkContext, FreshFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +39,19 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def session_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder. It is removed when the application ends."""
+    with _choosing_folder:
+        if spark.sparkContext not in _session_folders:
+            folder = FreshFolder(spark, shared_folder(spark), "session-")
+            folder.remove_at_exit()
+            _session_folders[spark.sparkContext] = folder
+        return _session_folders[spark.sparkContext].path
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job stores its tables: the chosen folder, or a new one in the shared folder."""
-    return chosen or FreshFolder(spark, shared_folder(spark), "output-").path
+    """Where a job stores its tables: the chosen folder, or one that lasts for the session."""
+    return chosen or FreshFolder(spark, session_folder(spark), "output-").path
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -62,7 +75,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = FreshFolder(spark, shared_folder(spark), "scratch-")
+        self._folder = FreshFolder(spark, session_folder(spark), "scratch-")
 
     def __enter__(self) -> "Scratch":
         return self
@@ -78,7 +91,7 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """`Scratch.materialize` for rows that a returned DataFrame still needs; the files stay."""
+    """`Scratch.materialize` for rows that a returned DataFrame needs until the session ends."""
     return Scratch(rows.sparkSession).materialize(rows)
 
 
