@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,16 @@ JOB_PACKAGES = (warehouse, quality, sales, epidemic, patients, workforce, mainte
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
-    return {name: getattr(package, name) for package in JOB_PACKAGES for name in package.__all__}
+def all_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job that the packages export, by its name."""
+    return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one command for each job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="martwright", description="Run a load or a report.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -42,9 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> int:
     """Run one job. The exit status is 1 if a load is refused or a stored table is missing."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, rows_to_show, save_to = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
