@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import or_empty
-from martwright.llm.log_bilinear import Learner, LogBilinear
+from martwright.llm.log_bilinear import PRIOR_SQUARES, Learner, LogBilinear
 from martwright.llm.workers import apply_model, chunks, list_array, ship_library
 from martwright.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ class Training:
     context: int = 3
     dimensions: int = 16
     shares: int = 3
-    rate: float = 0.6
+    rate: float = 0.4
     seed: int = 0
 
 
@@ -125,7 +125,7 @@ def train_language_model(
     smoothed[RARE] = _rare_mass(own_counts, n_tokens, n_distinct)
 
     predictor = LogBilinear(smoothed, training.context, training.dimensions, training.seed)
-    squares = np.ones(len(predictor.weights))
+    squares = np.full(len(predictor.weights), PRIOR_SQUARES)
     for share in range(training.shares):
         dealt = texts.filter(F.pmod(F.xxhash64("text"), training.shares) == share)
         predictor, squares = _train_share(dealt, vocabulary, predictor, squares, training, share)

@@ -21,6 +21,9 @@ NOISE_GROUP = 64
 NOISE_WORDS = 8
 # A position's matrix is in every prediction, so it learns more slowly than a word's vectors.
 POSITION_RATE = 0.1
+REPEAT_DAMPING = 0.08
+# AdaGrad starts as if it had seen this much, so that one sighting does not decide a rare word.
+PRIOR_SQUARES = 50.0
 
 Gradient = tuple[np.ndarray, np.ndarray, float]
 
@@ -145,7 +148,9 @@ class Learner:
         cells, width = self.model.weights.view(np.complex64).ravel(), self.model.weights.shape[1]
         for rows, gradient, rate in gradients:
             np.add.at(self.squares, rows, _row_sums(gradient * gradient))
-            sizes = rate * self._rate / np.sqrt(self.squares[rows])
+            # The steps of a row that is in a batch many times add up, and would overshoot.
+            damping = np.bincount(rows)[rows].astype(np.float32) * REPEAT_DAMPING
+            sizes = rate * self._rate / (np.sqrt(self.squares[rows]) + damping)
             steps = gradient.ravel() * sizes.repeat(width)
             np.add.at(cells, self._cells.take(rows, 0).ravel(), steps.view(np.complex64))
 
