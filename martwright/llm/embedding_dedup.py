@@ -123,7 +123,7 @@ def near_duplicate_vectors(
         )
         # Vectors join their buckets once, as a list, and are copied only on the way to the tiles.
         places = F.collect_list(F.struct("bucket", "blocks")).alias("places")
-        placed = shared_buckets(members).groupBy("node").agg(places).join(nodes, "node")
+        placed = shared_buckets(members, scratch).groupBy("node").agg(places).join(nodes, "node")
         tiled = deal_to_tiles(placed.select("node", "copies", "vector", F.inline("places")))
         summaries = scan_tiles(tiled, partial(_link_tile, hashing, threshold), LINK_SUMMARY)
         classes = duplicate_classes(rows, nodes, summaries, scratch)

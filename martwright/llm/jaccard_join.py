@@ -175,7 +175,7 @@ def _final_buckets(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -
         members = frontier.withColumn("bucket", F.explode("open"))
         for _ in range(SPLITS_PER_LEVEL):
             members = _split(members, similarity.threshold)
-        shared = scratch.materialize(shared_buckets(members))
+        shared = scratch.materialize(shared_buckets(members, scratch))
         crowded = shared.filter("blocks > 1")
         if level == levels or crowded.isEmpty():
             return reduce(DataFrame.union, final, shared)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.workers import ship_library
+from martwright.sources.scratch import Scratch
 
 # Small results are sent back in batches of about this many rows.
 RESULT_ROWS = 5000
@@ -41,18 +42,25 @@ class Tile:
         return first, second + self.right.start
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
+def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``node`` and ``bucket`` of members that are not alone, and that bucket's ``blocks``.
 
     A member's ``load`` is the share of a block that it fills. Loads are summed before the shuffle,
-    and the join back is one that adaptive execution splits where a bucket is hot.
+    and the sums are written down, so that adaptive execution is free to split a hot bucket in the
+    join back. Of one-block buckets with the same members, only the lowest-numbered is needed.
     """
     # Whole millionths add up to the same sum in any order, and so in a rerun task.
-    millionths = F.sum(F.floor(F.col("load") * 1e6))
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.ceil(millionths / 1e6).alias("blocks")
+    blocks = F.ceil(F.sum(F.floor(F.col("load") * 1e6)) / 1e6)
+    roster = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in (1, 2)))
+    sizes = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), blocks.alias("blocks"), roster.alias("roster"))
+        .filter("size > 1")
+        .groupBy("roster", "blocks", F.when(F.col("blocks") > 1, F.col("bucket")))
+        .agg(F.min("bucket").alias("bucket"))
     )
-    return members.join(sizes.filter("size > 1"), "bucket").select("node", "bucket", "blocks")
+    needed = scratch.materialize(sizes.select("bucket", "blocks"))
+    return members.join(needed, "bucket").select("node", "bucket", "blocks")
 
 
 def deal_to_tiles(members: DataFrame) -> DataFrame:
