@@ -27,57 +27,94 @@ TYPED_TOTALS_SCHEMA = """
     new_vaccinations decimal(18,0), rolling_people_vaccinated decimal(18,0)
 """
 
-# Totals never need the pairs themselves: each side is reduced to one row per moment, and the doses
-# are multiplied by the number of case reports. They are then summed within each week, on top of
-# what earlier weeks carry over, so that a location with very many moments is shared among tasks.
+# The reports of a moment are paired in cells that hold about this many of each sheet.
+CELL_REPORTS = 200
+
+# Totals never need the pairs themselves: both sheets are reduced to one row per moment, and the
+# doses are multiplied by the number of case reports. They are then summed within each week, on top
+# of what earlier weeks carry over, so that a location with very many moments is shared among tasks.
 _TOTALS = f"""
-WITH case_reports AS (
-    SELECT continent, location_name, report_date, population,
-           trunc(date(report_date), 'week') AS week
-    FROM {{deaths}} WHERE continent IS NOT NULL
-), dose_reports AS (
-    SELECT location_name, report_date, new_vaccinations
-    FROM {{vaccinations}} WHERE new_vaccinations IS NOT NULL
-), case_moments AS (
-    SELECT location_name, report_date, min(week) AS week, count(*) AS reports,
+WITH reports AS (
+    SELECT *, continent IS NOT NULL AS is_case, count(*) AS copies
+    FROM (
+        SELECT location_name, report_date, continent, population, NULL AS new_vaccinations
+        FROM {{deaths}} WHERE continent IS NOT NULL
+        UNION ALL
+        SELECT location_name, report_date, NULL, NULL, new_vaccinations
+        FROM {{vaccinations}} WHERE new_vaccinations IS NOT NULL
+    )
+    GROUP BY location_name, report_date, continent, population, new_vaccinations
+), all_moments AS (
+    SELECT location_name, report_date, min(trunc(date(report_date), 'week')) AS week,
+           sum(copies) FILTER (WHERE is_case) AS case_reports,
+           sum(copies) FILTER (WHERE NOT is_case) AS dose_reports,
+           sum(copies * {parse_count_sql("new_vaccinations")}) AS reported,
            max(population) AS greatest_population,
            min(population) FILTER (WHERE population > 0) AS least_population
-    FROM case_reports GROUP BY location_name, report_date
-), dose_moments AS (
-    SELECT location_name, report_date, sum({parse_count_sql("new_vaccinations")}) AS reported
-    FROM dose_reports GROUP BY location_name, report_date
+    FROM reports GROUP BY location_name, report_date
 ), moments AS (
-    SELECT *, reports * reported AS doses
-    FROM case_moments JOIN dose_moments USING (location_name, report_date)
+    SELECT *, case_reports * reported AS doses
+    FROM all_moments WHERE case_reports > 0 AND dose_reports > 0
+        AND location_name IS NOT NULL AND week IS NOT NULL AND report_date IS NOT NULL
 ), weeks AS (
     SELECT location_name, week,
            min(min(report_date)) OVER (PARTITION BY location_name ORDER BY week) AS first_report,
            sum(sum(doses)) OVER (PARTITION BY location_name ORDER BY week
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried
     FROM moments GROUP BY location_name, week
-), within_weeks AS (
-    SELECT *, sum(doses) OVER (PARTITION BY location_name, week ORDER BY report_date) AS so_far
-    FROM moments
 ), totals AS (
-    SELECT *, coalesce(carried + so_far, carried, so_far) AS rolling_people_vaccinated
-    FROM within_weeks JOIN weeks USING (location_name, week)
+    SELECT *, sum(doses) OVER (PARTITION BY location_name, week ORDER BY report_date) AS so_far
+    FROM moments JOIN weeks USING (location_name, week)
+), rolling AS (
+    SELECT *, coalesce(carried + so_far, carried, so_far) AS rolling_people_vaccinated FROM totals
 )
 """
 
-# The join that multiplies rows comes last. The week in the other's key gives each its own shuffle,
-# which is what lets adaptive execution split a moment that holds very many rows.
-_ROLLING_PAIRS = f"""{_TOTALS}
+# The pairs of a moment form a grid, with case reports along one side and dose reports along the
+# other. Each side is cut into as many pieces as its count needs, and a report's copies are dealt
+# over them. A report goes to every cell of its pieces, and the cells are spread over a fixed number
+# of tasks, since Spark would size tasks by the few bytes going in and not by the pairs coming out.
+# An ordinary moment is a single cell.
+_ROLLING_PAIRS = f"""{_TOTALS}, sized AS (
+    SELECT *, ceil(IF(is_case, case_reports, dose_reports) / {CELL_REPORTS}) AS pieces,
+           ceil(IF(is_case, dose_reports, case_reports) / {CELL_REPORTS}) AS other_pieces
+    FROM reports JOIN rolling USING (location_name, report_date)
+), dealt AS (
+    SELECT *, pmod(hash(continent, population, new_vaccinations) + turn, pieces) AS piece,
+           int((copies - turn) div pieces + 1) AS share
+    FROM sized
+    LATERAL VIEW explode(sequence(1, least(copies, pieces))) AS turn
+    LATERAL VIEW explode(sequence(0, other_pieces - 1)) AS other_piece
+), spread AS (
+    SELECT /*+ REPARTITION({{tasks}}, location_name, report_date, case_piece, dose_piece) */ *,
+           IF(is_case, piece, other_piece) AS case_piece,
+           IF(is_case, other_piece, piece) AS dose_piece
+    FROM dealt
+), cells AS (
+    SELECT location_name, report_date, min(rolling_people_vaccinated) AS rolling_people_vaccinated,
+           collect_list(array_repeat((continent, population), share))
+               FILTER (WHERE is_case) AS cases,
+           collect_list(array_repeat(new_vaccinations, share)) FILTER (WHERE NOT is_case) AS doses
+    FROM spread GROUP BY location_name, report_date, case_piece, dose_piece
+)
 SELECT continent, location_name, report_date, population, new_vaccinations,
        rolling_people_vaccinated
-FROM case_reports
-JOIN totals USING (location_name, week, report_date)
-JOIN dose_reports USING (location_name, report_date)
+FROM cells
+LATERAL VIEW inline(flatten(cases)) case_report AS continent, population
+LATERAL VIEW explode(flatten(doses)) AS new_vaccinations
 """
 
 
 def rolling_doses(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Every pair of reports with its country's running total, for some locations or for all."""
-    return _query(spark, source_dir, _ROLLING_PAIRS, location)
+    text = rolling_doses_sql(spark, "{deaths}", "{vaccinations}")
+    return _query(spark, source_dir, text, location)
+
+
+def rolling_doses_sql(spark: SparkSession, deaths: str, vaccinations: str) -> str:
+    """`rolling_doses` as the text of a view over two tables."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _ROLLING_PAIRS.format(deaths=deaths, vaccinations=vaccinations, tasks=tasks)
 
 
 def with_percentage(rolling: DataFrame) -> DataFrame:
@@ -113,10 +150,8 @@ def vaccination_view(
     spark: SparkSession, source_dir: str, view_name: str = "vaccination_view"
 ) -> DataFrame:
     """Name every country's running doses as a view that reflects its sources at each read."""
-    query = _ROLLING_PAIRS.format(
-        deaths=sql_name(source_dir, "epidemic_deaths"),
-        vaccinations=sql_name(source_dir, "epidemic_vaccinations"),
-    )
+    sheets = (sql_name(source_dir, name) for name in ("epidemic_deaths", "epidemic_vaccinations"))
+    query = rolling_doses_sql(spark, *sheets)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view_name)} AS {query}")
     return spark.table(quoted(view_name))
 
@@ -139,7 +174,7 @@ def vaccination_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each country's doses first reached 10, 50 and 100 per hundred people."""
     total = "rolling_people_vaccinated"
     return (
-        _query(spark, source_dir, f"{_TOTALS} SELECT * FROM totals")
+        _query(spark, source_dir, f"{_TOTALS} SELECT * FROM rolling")
         .withColumn("milestone", F.explode(F.lit(list(MILESTONES))))
         .filter(f"100 * {total} >= milestone * least_population")
         .groupBy("location_name", "milestone")
@@ -156,7 +191,9 @@ def unpaired_vaccinations(spark: SparkSession, source_dir: str) -> DataFrame:
     unpaired = f"""{_TOTALS}
         SELECT location_name, count(*) AS report_dates, min(report_date) AS first_report,
                max(report_date) AS last_report, sum(reported) AS doses
-        FROM dose_moments LEFT ANTI JOIN case_moments USING (location_name, report_date)
+        FROM all_moments
+        WHERE dose_reports > 0
+          AND (case_reports IS NULL OR location_name IS NULL OR report_date IS NULL)
         GROUP BY location_name
     """
     return _query(spark, source_dir, unpaired)
