@@ -10,7 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import ModuleType
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +66,8 @@ def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = (*get_args(parameter.annotation), parameter.annotation)[0]
     options = {"type": _READERS.get(value_type, value_type)}
+    if get_origin(parameter.annotation) is Literal:
+        options = {"choices": get_args(parameter.annotation)}
     if get_origin(parameter.annotation) is tuple:
         options["nargs"] = "+"
     if parameter.default is parameter.empty:

@@ -9,6 +9,9 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, S
 from martwright.functions.numbers import parse_count
 from martwright.operators.joins import join_lookup
 
+# Copies of a row are counted off in arrays no longer than this.
+COPIES_AT_ONCE = 100_000
+
 
 def conform(rows: DataFrame, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
     """Shape ``rows`` for insertion into a table of ``schema``.
@@ -68,6 +71,14 @@ def update_from(
     return joined.withColumns(updates).drop("_new")
 
 
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as many times as its column ``count``, at least 1, says; for undoing a count."""
+    n_rows = F.col(count)
+    starts = F.explode(F.sequence(F.lit(1), n_rows, F.lit(COPIES_AT_ONCE)))
+    copies = F.sequence("_copy", F.least(F.col("_copy") + COPIES_AT_ONCE - 1, n_rows))
+    return rows.withColumn("_copy", starts).withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
 def _is_whole(data_type: DataType) -> bool:
     if isinstance(data_type, DecimalType):
         return data_type.scale == 0

@@ -4,7 +4,7 @@ Each ``*_violations`` function returns rows of ``rule``, ``detail`` and ``row_co
 data is sound. `enforce` runs any number of them as one query.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,24 +33,46 @@ def dangling_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` that are null or repeated."""
-    return _as_violations(broken_keys(rows, key), "primary_key", key)
+    detail = F.format_string(f"{key}=%s", key).alias("detail")
+    return broken_keys(rows, key).select(F.lit("primary_key").alias("rule"), detail, "row_count")
 
 
-def required_column_violations(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Nulls in the columns that ``schema`` declares ``NOT NULL``."""
-    required = [field.name for field in schema if not field.nullable]
-    null_names = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in required)
-    return (
-        rows.selectExpr("'not_null' AS rule", f"concat_ws(', ', array({null_names})) AS detail")
-        .filter("detail <> ''")
-        .groupBy("rule", "detail")
+def broken_references(
+    rows: DataFrame, required: Sequence[str], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The nulls in ``required`` columns, and the values of integer keys that their parent lacks.
+
+    ``parents`` holds a table with a column of the same name for each key. The result counts rows by
+    ``column_name`` and ``key_value``, which is null for a null. All columns are stacked, so that it
+    takes one pass over the rows, one aggregation and one join, however many there are.
+    """
+    checked = list(dict.fromkeys([*parents, *required]))
+    values = (f"bigint(`{n}`)" if n in parents else f"IF(`{n}` IS NULL, NULL, 0L)" for n in checked)
+    stacked = ", ".join(f"'{name}', {value}" for name, value in zip(checked, values))
+    name, value = F.col("column_name"), F.col("key_value")
+    counted = (
+        rows.selectExpr(f"stack({len(checked)}, {stacked}) AS (column_name, key_value)")
+        .filter(F.when(value.isNull(), name.isin([*required])).otherwise(name.isin([*parents])))
+        .groupBy(name, value)
         .agg(F.count("*").alias("row_count"))
     )
+    if not parents:
+        return counted
+    keys = (parent.selectExpr(f"'{key}'", f"bigint(`{key}`)") for key, parent in parents.items())
+    known = reduce(DataFrame.union, keys).toDF("column_name", "key_value")
+    return counted.join(known, known.columns, "left_anti")
 
 
-def foreign_key_violations(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` that ``parent`` lacks."""
-    return _as_violations(dangling_keys(rows, parent, key), "foreign_key", key)
+def reference_violations(
+    rows: DataFrame, schema: StructType, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Nulls in the columns that ``schema`` declares ``NOT NULL``, and keys that lead nowhere."""
+    required = [field.name for field in schema if not field.nullable]
+    return broken_references(rows, required, parents).selectExpr(
+        "IF(key_value IS NULL, 'not_null', 'foreign_key') AS rule",
+        "concat_ws('=', column_name, key_value) AS detail",
+        "row_count",
+    )
 
 
 def enforce(*violations: DataFrame) -> None:
@@ -63,7 +85,7 @@ def enforce(*violations: DataFrame) -> None:
 def keyed_table_audit(schema: StructType, key: str) -> Callable[[DataFrame], None]:
     """An audit of a table's primary key and required columns."""
     return lambda rows: enforce(
-        primary_key_violations(rows, key), required_column_violations(rows, schema)
+        primary_key_violations(rows, key), reference_violations(rows, schema, {})
     )
 
 
@@ -71,8 +93,3 @@ def require_rows(rows: DataFrame, extract: str) -> None:
     """Raise `EmptyExtractError` if there are no rows."""
     if rows.isEmpty():
         raise EmptyExtractError(extract)
-
-
-def _as_violations(keys: DataFrame, rule: str, key: str) -> DataFrame:
-    detail = F.format_string(f"{key}=%s", key)
-    return keys.select(F.lit(rule).alias("rule"), detail.alias("detail"), "row_count")

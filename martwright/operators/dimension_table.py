@@ -1,51 +1,119 @@
 """A stored dimension, and the steps that take it from one load to the next."""
 
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import BackdatedLoadError
+from martwright.functions.literals import array_literal
 from martwright.operators.changes import upsert
 from martwright.operators.constraints import keyed_table_audit
+from martwright.operators.history import FIRST_LOAD, replay_changes
 from martwright.operators.keys import Keyed, assign_keys
 from martwright.operators.scd import KEPT, ROW_ACTION, Dimension, compare_members, compare_versions
-from martwright.sources.published import Candidate, PublishedTable
+from martwright.sources.published import Candidate, PublishedTable, Version
 from martwright.sources.scratch import Scratch
+from martwright.sources.snapshots import SNAPSHOT_DATE
 
 
 class DimensionTable(PublishedTable):
-    """A published dimension. Its last key and load date are published along with its rows."""
+    """A published dimension. Ended versions are written once; a load rewrites only current ones.
+
+    Published along with the rows are the last key and load date, and for each snapshot loaded, the
+    load date and last key that it left, which tell its versions from later ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension):
         super().__init__(spark, f"{folder}/dim_{dimension.name}", dimension.schema)
         self.dimension = dimension
         self.audit = keyed_table_audit(self.schema, dimension.key)
 
+    def last_load_date(self) -> date | None:
+        """The date of the last published load; None if there was none."""
+        noted = self.note("load_date")
+        return date.fromisoformat(noted) if noted else None
+
+    def snapshots(self) -> list[date]:
+        """The dates of the snapshots that have been loaded, oldest first."""
+        return sorted(map(date.fromisoformat, self.note("snapshots", {})))
+
     def preload(self, members: DataFrame, load_date: date, scratch: Scratch) -> DataFrame:
         """The rows a load would leave, with keys and ``row_action``. Nothing is stored."""
         return self._with_keys(self._compare(members, load_date), scratch).rows
 
-    def prepare_load(self, members: DataFrame, load_date: date) -> Candidate:
-        """Upsert what differs by surrogate key, and audit the result. A repeat rewrites nothing."""
+    def prepare_load(
+        self, members: DataFrame, load_date: date, snapshot: date | None = None
+    ) -> Candidate:
+        """Merge one full extract and audit the result. A repeat rewrites nothing."""
         differences = self._compare(members, load_date).filter(F.col(ROW_ACTION) != KEPT)
-        with Scratch(self.spark) as scratch:
-            changes = self._with_keys(differences.drop(ROW_ACTION), scratch)
-            if changes.is_empty:
-                candidate = self.prepare_no_change()
-            else:
-                merged = upsert(self.read(), changes.rows, [self.dimension.key])
-                candidate = self.prepare_replace(merged, self.audit)
-        return candidate.with_notes(last_key=changes.last_key, load_date=load_date.isoformat())
+        return self._prepare_changes(differences, {snapshot or load_date: load_date})
 
     def load(self, members: DataFrame, load_date: date) -> None:
         """Merge one full extract, whole or not at all."""
         self.prepare_load(members, load_date).publish()
 
-    def last_load_date(self) -> date | None:
-        """The date of the last published load; None if there was none."""
-        noted = self.note("load_date")
-        return date.fromisoformat(noted) if noted else None
+    def prepare_loads(self, members: DataFrame, days: Sequence[date]) -> Candidate:
+        """Merge the snapshots of several days in one pass, as if each were loaded in turn.
+
+        Each load is dated by its snapshot, or by the last load if that is later.
+        """
+        earliest = self.last_load_date() or date.min
+        loads = {day: max(day, earliest) for day in days}
+        changes = replay_changes(self.dimension, self.read(), members, loads)
+        return self._prepare_changes(changes, loads, FIRST_LOAD)
+
+    def prepare_reloads(
+        self, members: DataFrame, days: Sequence[date], last_is_whole: bool = True
+    ) -> Candidate:
+        """Take back the history from the first of ``days``, and merge those snapshots afresh.
+
+        Versions that come about again keep their keys. Unless ``last_is_whole``, being absent from
+        the last snapshot ends no version.
+        """
+        key, name = self.dimension.key, self.dimension.natural_key
+        start, end, stored = F.col("start_date"), F.col("end_date"), self.read()
+        ended_earlier = F.when(end < days[0] - timedelta(days=1), end)
+        before = stored.filter(start < days[0]).withColumn("end_date", ended_earlier)
+        given = stored.filter(start >= days[0]).select(*name, start, F.col(key).alias("_given"))
+
+        loads = {day: day for day in days}
+        changes = replay_changes(self.dimension, before, members, loads, last_is_whole)
+        if days[0] > (self.last_load_date() or date.min):
+            return self._prepare_changes(changes, loads, FIRST_LOAD)
+        matched = changes.join(given, [*name, "start_date"], "left")
+        with Scratch(self.spark) as scratch:
+            rekeyed = matched.withColumn(key, F.coalesce(key, "_given"))
+            keyed = self._with_keys(rekeyed, scratch, FIRST_LOAD)
+            merged = upsert(before, keyed.rows.select(before.columns), [key])
+            return _noting(self.prepare_replace(merged, self.audit), loads, keyed.last_key)
+
+    def prepare_preloaded(self, rows: DataFrame, load_date: date, snapshot: date) -> Candidate:
+        """Upsert rows that have their keys already, exactly as they are, and audit the result."""
+        key = self.dimension.key
+        merged = upsert(self.read(), rows.select(self.schema.names), [key])
+        last_key = max(rows.agg(F.max(key)).first()[0] or 0, self.note("last_key", 0))
+        return _noting(self.prepare_replace(merged, self.audit), {snapshot: load_date}, last_key)
+
+    def keys_on(self, days: Sequence[date], version: Version) -> DataFrame:
+        """For each ``snapshot_date`` in ``days``, the key that each of its members had then."""
+        key, name = self.dimension.key, self.dimension.natural_key
+        marks = [version.notes["snapshots"][day.isoformat()] for day in days]
+        loads = F.arrays_zip(
+            array_literal(days, "date").alias(SNAPSHOT_DATE),
+            array_literal([load_date for load_date, _ in marks], "date").alias("load_date"),
+            array_literal([last_key for _, last_key in marks], "bigint").alias("last_key"),
+        )
+        # A version that a second load of the same date replaced ends the day before that date.
+        in_force = "start_date <= load_date AND coalesce(end_date + 1 >= load_date, true)"
+        return (
+            self.read_folders(version.folders)
+            .select("*", F.inline(loads))
+            .filter(f"{key} <= last_key AND {in_force}")
+            .groupBy(SNAPSHOT_DATE, *name)
+            .agg(F.max(key).alias(key))
+        )
 
     def _compare(self, members: DataFrame, load_date: date) -> DataFrame:
         if load_date < (last := self.last_load_date() or load_date):
@@ -54,6 +122,33 @@ class DimensionTable(PublishedTable):
             return compare_versions(self.dimension, self.read(), members, load_date)
         return compare_members(self.dimension, self.read(), members)
 
-    def _with_keys(self, rows: DataFrame, scratch: Scratch) -> Keyed:
-        last_key = self.note("last_key", 0)
-        return assign_keys(rows, self.dimension.key, self.dimension.natural_key, last_key, scratch)
+    def _with_keys(self, rows: DataFrame, scratch: Scratch, *first_by: str) -> Keyed:
+        order = [*first_by, *self.dimension.natural_key]
+        return assign_keys(rows, self.dimension.key, order, self.note("last_key", 0), scratch)
+
+    def _prepare_changes(
+        self, changes: DataFrame, loads: Mapping[date, date], *first_by: str
+    ) -> Candidate:
+        version = self.version()
+        history = [name for name in version.folders if name in version.notes.get("history", ())]
+        with Scratch(self.spark) as scratch:
+            keyed = self._with_keys(changes, scratch, *first_by)
+            if keyed.is_empty:
+                return _noting(self.prepare_no_change(), loads, keyed.last_key)
+            live = self.read_folders([name for name in version.folders if name not in history])
+            merged = upsert(live, keyed.rows.select(live.columns), [self.dimension.key])
+            parts = [merged]
+            if self.dimension.keeps_history:
+                parts = [merged.filter("end_date IS NOT NULL"), merged.filter("end_date IS NULL")]
+            candidate = self._prepare(parts, self.audit, keep=lambda old, new: history)
+        candidate = candidate.with_notes(history=candidate.version.folders[:-1])
+        return _noting(candidate, loads, keyed.last_key)
+
+
+def _noting(candidate: Candidate, loads: Mapping[date, date], last_key: int) -> Candidate:
+    marks = {day.isoformat(): [loaded.isoformat(), last_key] for day, loaded in loads.items()}
+    return candidate.with_notes(
+        last_key=last_key,
+        load_date=max(loads.values()).isoformat(),
+        snapshots={**candidate.version.notes.get("snapshots", {}), **marks},
+    )

@@ -4,7 +4,7 @@
 first. A member's group is thus never larger than the number of loads.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,8 @@ from martwright.operators.scd import Dimension
 from martwright.sources.snapshots import SNAPSHOT_DATE
 
 MOVEMENTS = ("new", "returned", "changed", "unchanged", "dropped")
+# The number of the load that brings a row about; 0 for one that was stored before.
+FIRST_LOAD = "first"
 
 
 def load_number(days: Sequence[date]) -> Column:
@@ -23,7 +25,47 @@ def load_number(days: Sequence[date]) -> Column:
 
 
 def replay_versions(dimension: Dimension, members: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The versions that loading each day in turn would give, without surrogate keys.
+    """The versions that loading each day in turn would give, without surrogate keys."""
+    loads = members.withColumns({FIRST_LOAD: load_number(days), "start_date": F.lit(None)})
+    return _fold_versions(dimension, loads.drop(SNAPSHOT_DATE), days, True).drop(FIRST_LOAD)
+
+
+def replay_changes(
+    dimension: Dimension,
+    stored: DataFrame,
+    members: DataFrame,
+    load_dates: Mapping[date, date],
+    last_is_whole: bool = True,
+) -> DataFrame:
+    """The rows that loading each snapshot in turn, on its load date, adds to or alters in a table.
+
+    Added rows have a null key and their `FIRST_LOAD`. Unless ``last_is_whole``, being absent from
+    the last snapshot ends no version.
+    """
+    staged = members.select(load_number([*load_dates]).alias(FIRST_LOAD), *dimension.columns)
+    current = stored.filter("end_date IS NULL") if dimension.keeps_history else stored
+    before = current.withColumn(FIRST_LOAD, F.lit(0)).drop("end_date")
+    loads = before.unionByName(staged, allowMissingColumns=True)
+    is_added = F.col(FIRST_LOAD) > 0
+    if dimension.keeps_history:
+        versions = _fold_versions(dimension, loads, [*load_dates.values()], last_is_whole)
+        return versions.filter(is_added | F.isnotnull("end_date"))
+
+    values = F.struct(*dimension.columns)
+    ends = loads.groupBy(*dimension.identity().values()).agg(
+        F.min(FIRST_LOAD).alias(FIRST_LOAD),
+        F.max(dimension.key).alias(dimension.key),
+        F.min_by(values, FIRST_LOAD).alias("old"),
+        F.max_by(values, FIRST_LOAD).alias("new"),
+    )
+    changed = ends.filter(is_added | dimension.has_changed(F.col("old"), F.col("new")))
+    return changed.select(FIRST_LOAD, dimension.key, "new.*")
+
+
+def _fold_versions(
+    dimension: Dimension, loads: DataFrame, load_dates: Sequence[date], last_is_whole: bool
+) -> DataFrame:
+    """Join each member's consecutive loads with equal values into one dated version.
 
     Each load is compared with the values its member's version started with, not with the load
     before. That matters under a rule that ignores nulls, and is why this folds rather than lags.
@@ -31,23 +73,24 @@ def replay_versions(dimension: Dimension, members: DataFrame, days: Sequence[dat
 
     def add_load(versions: Column, load: Column) -> Column:
         current = F.element_at(versions, -1)
-        continues = (load["first"] == current["last"] + 1) & ~dimension.has_changed(current, load)
+        continues = (load["last"] == current["last"] + 1) & ~dimension.has_changed(current, load)
         earlier = F.slice(versions, 1, F.size(versions) - 1)
         extended = F.array_append(earlier, current.withField("last", load["last"]))
         return F.when(continues, extended).otherwise(F.array_append(versions, load))
 
-    number = load_number(days)
-    one_load = F.struct(number.alias("first"), number.alias("last"), *dimension.columns)
-    by_member = members.groupBy(*dimension.identity().values()).agg(
-        F.sort_array(F.collect_list(one_load)).alias("loads")
+    one_load = F.struct(F.col(FIRST_LOAD).alias("last"), *loads.columns)
+    by_member = loads.groupBy(*dimension.identity().values()).agg(
+        F.sort_array(F.collect_list(one_load)).alias("loads"), F.max(FIRST_LOAD).alias("last_seen")
     )
     versions = F.aggregate(F.slice("loads", 2, F.size("loads")), F.slice("loads", 1, 1), add_load)
-    calendar = array_literal(days, "date")
-    return by_member.select(F.inline(versions)).select(
-        *dimension.columns,
-        F.try_element_at(calendar, "first").alias("start_date"),
-        F.date_sub(F.try_element_at(calendar, F.col("last") + 1), 1).alias("end_date"),
-    )
+    calendar, last = array_literal(load_dates, "date"), F.col("last")
+    just_left = (last == F.col("last_seen")) & (last == len(load_dates) - 1)
+    dates = {
+        "start_date": F.coalesce("start_date", F.get(calendar, F.col(FIRST_LOAD) - 1)),
+        "end_date": F.when(~just_left | last_is_whole, F.date_sub(F.get(calendar, last), 1)),
+    }
+    dated = by_member.select("last_seen", F.inline(versions)).withColumns(dates)
+    return dated.drop("last_seen", "last")
 
 
 def count_movements(dimension: Dimension, members: DataFrame, days: Sequence[date]) -> DataFrame:

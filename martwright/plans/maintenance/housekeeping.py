@@ -2,19 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.change_log import as_change_log
 from martwright.sources.published import PublishedTable
 
 
 def published_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows of a published table."""
-    return PublishedTable.open(spark, table_dir).read()
+    """The current rows of a published table."""
+    table = PublishedTable.open(spark, table_dir)
+    return log.current_rows() if (log := as_change_log(table)) else table.read()
 
 
 def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rewrite a table that many small appends have built into few files, and return its rows."""
     table = PublishedTable.open(spark, table_dir)
-    rows = table.read()
-    return table.replace(rows if table.partition_by else rows.hint("rebalance"))
+    if log := as_change_log(table):
+        log.compact()
+    else:
+        table.replace(table.read() if table.partition_by else table.read().hint("rebalance"))
+    return published_rows(spark, table_dir)
 
 
 def unused_folders(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from martwright.plans.warehouse.audit import warehouse_audit
 from martwright.plans.warehouse.calendar import dim_date_load
+from martwright.plans.warehouse.catalog import (
+    reporting_catalog,
+    warehouse_register,
+    warehouse_store_sheets,
+)
 from martwright.plans.warehouse.dimensions import (
     cities_load,
     cities_transform,
@@ -27,7 +32,6 @@ from martwright.plans.warehouse.facts import (
     orders_reconciliation,
     orders_rejected,
     orders_transform,
-    warehouse_reload_late,
 )
 from martwright.plans.warehouse.history import (
     dimension_churn,
@@ -37,14 +41,24 @@ from martwright.plans.warehouse.history import (
     products_history_null_blind,
     products_same_day_reload,
 )
+from martwright.plans.warehouse.legacy import orders_append_day
+from martwright.plans.warehouse.repair import warehouse_repair
 from martwright.plans.warehouse.runs import (
     warehouse_catch_up,
     warehouse_daily_run,
+    warehouse_late_arrivals,
     warehouse_load_day,
     warehouse_rebuild,
     warehouse_refresh,
+    warehouse_reload_late,
     warehouse_restart,
 )
+from martwright.plans.warehouse.steps import (
+    warehouse_extract,
+    warehouse_load,
+    warehouse_stepwise_load,
+    warehouse_transform,
+)
 
 __all__ = [
     "warehouse_catch_up",
@@ -52,9 +66,19 @@ __all__ = [
     "warehouse_load_day",
     "warehouse_reload_late",
     "warehouse_rebuild",
+    "warehouse_extract",
+    "warehouse_transform",
+    "warehouse_load",
+    "warehouse_register",
+    "warehouse_store_sheets",
     "warehouse_audit",
+    "warehouse_repair",
+    "orders_append_day",
     "warehouse_daily_run",
     "warehouse_restart",
+    "warehouse_late_arrivals",
+    "warehouse_stepwise_load",
+    "reporting_catalog",
     "dim_date_load",
     "customers_extract",
     "suppliers_extract",

@@ -1,51 +1,110 @@
-"""An audit of a stored warehouse as a whole, for use after a restore or a manual repair."""
+"""An audit of a stored warehouse as a whole, for one inherited, restored or mended by hand.
+
+Every rule counts equal rows together before it compares any, so a key or a name that fills much of
+a table costs no more than another.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.constraints import (
-    foreign_key_violations,
-    primary_key_violations,
-    required_column_violations,
-)
-from martwright.operators.scd import Dimension
+from martwright.operators.constraints import broken_references
+from martwright.operators.joins import join_lookup
+from martwright.plans.warehouse.legacy import MEMBER_KINDS, VERSIONED_KINDS, LegacyStar
+from martwright.plans.warehouse.orders import CITY
 from martwright.plans.warehouse.store import Warehouse
+from martwright.sources.tables import CATALOG
+
+# What the dimensions and facts are called in one of this library's own warehouses.
+OWN_TABLE_NAMES = {
+    "stored_dates": "dim_date",
+    "stored_cities": "dim_cities",
+    "customer": "dim_customers",
+    "product": "dim_products",
+    "supplier": "dim_suppliers",
+    "salesperson": "dim_salespeople",
+    "stored_facts": "fact_orders",
+}
+# A version that starts on no date, or after its end, is in force on no day.
+COVERS_DAYS = "start_date <= coalesce(end_date, start_date)"
+
+
+def warehouse_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List a warehouse's broken keys, missing values, overlapping versions and orphan facts.
+
+    The warehouse is one of this library's or has the four ``stored_*`` tables; it is only read.
+    """
+    if warehouse_dir.startswith(CATALOG) or LegacyStar.is_in(spark, warehouse_dir):
+        return faults(LegacyStar.read(spark, warehouse_dir))
+    own = LegacyStar.of(Warehouse.open(spark, warehouse_dir))
+    return faults(own).replace(OWN_TABLE_NAMES, subset="table_name")
 
 
-def overlap_violations(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """Rows in force on the same day as an earlier row of their member, which would double facts."""
-    earlier = Window.partitionBy(*dimension.identity().values()).orderBy(dimension.key)
-    overlaps = F.lag(dimension.key).over(earlier).isNotNull()
-    if dimension.keeps_history:
-        overlaps &= F.coalesce(F.lag("end_date").over(earlier) >= F.col("start_date"), F.lit(True))
-    return (
-        rows.withColumn("is_overlap", overlaps)
-        .filter("is_overlap")
-        .groupBy(F.concat_ws(", ", *dimension.natural_key).alias("detail"))
-        .agg(F.count("*").alias("row_count"))
-        .selectExpr("'overlap' AS rule", "*")
+def faults(stored: LegacyStar) -> DataFrame:
+    """The number of offending rows for each table, rule, column and key value."""
+    rows, dates, facts = _dimension_rows(stored), stored.stored_dates, stored.stored_facts
+    versions = rows.filter(F.col("table_name").isin(*VERSIONED_KINDS))
+    by_key = rows.groupBy("table_name", "column_name", "key_value").agg(F.sum("row_count"))
+    by_key = by_key.toDF("table_name", "column_name", "key_value", "row_count")
+    undated = versions.filter("start_date IS NULL").withColumns(
+        {"column_name": F.lit("start_date"), "key_value": F.lit(None)}
     )
+    in_dates = broken_references(dates, dates.columns[1:], {})
+    in_facts = broken_references(facts, facts.columns, stored.star())
 
+    missing = F.lit("missing_value")
+    null_or = F.when(F.isnull("key_value"), missing).otherwise
+    found = [
+        (null_or("repeated_key"), by_key.filter("key_value IS NULL OR row_count > 1")),
+        (missing, undated),
+        (missing, in_dates.withColumn("table_name", F.lit("stored_dates"))),
+        (null_or("orphan_fact"), in_facts.withColumn("table_name", F.lit("stored_facts"))),
+        (F.lit("repeated_member"), _repeated_members(rows)),
+        (F.lit("overlapping_version"), _overlapping_versions(versions)),
+    ]
+    described = ["table_name", "rule_name", "column_name", "key_value"]
+    listed = (r.withColumn("rule_name", rule).select(*described, "row_count") for rule, r in found)
+    total = F.sum("row_count").alias("row_count")
+    return reduce(DataFrame.union, listed).groupBy(described).agg(total)
 
-def warehouse_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List a warehouse's broken keys, missing values, overlapping versions and orphan facts."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    star, facts = warehouse.read_star(), warehouse.facts.read()
-    found = {
-        warehouse.calendar: [primary_key_violations(star["date_key"], "date_key")],
-        warehouse.facts: [foreign_key_violations(facts, rows, key) for key, rows in star.items()],
-    }
-    for table in warehouse.dimensions.values():
-        key = table.dimension.key
-        found[table] = [
-            primary_key_violations(star[key], key),
-            overlap_violations(table.dimension, star[key]),
-        ]
-    labelled = (
-        violations.selectExpr(f"'{table.name}' AS table_name", "*")
-        for table, checks in found.items()
-        for violations in (*checks, required_column_violations(table.read(), table.schema))
+
+def _dimension_rows(stored: LegacyStar) -> DataFrame:
+    """All six dimensions in one shape. ``name`` lists a member's names if none of them is null."""
+    members = stored.stored_members.filter(F.col("member_kind").isin(*MEMBER_KINDS)).selectExpr(
+        "member_kind", "'member_key'", "member_key", "array(member_name)", "start_date", "end_date"
+    )
+    cities = stored.stored_cities.selectExpr(
+        "'stored_cities'", "'city_key'", "city_key", f"array({', '.join(CITY)})", "NULL", "NULL"
+    )
+    dates = stored.stored_dates.selectExpr(
+        "'stored_dates'", "'date_key'", "date_key", "NULL", "NULL", "NULL"
+    )
+    columns = ("table_name", "column_name", "key_value", "name", "start_date", "end_date")
+    complete_name = F.when(F.forall("name", F.isnotnull), F.col("name"))
+    rows = members.union(cities).union(dates).toDF(*columns).withColumn("name", complete_name)
+    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
+def _repeated_members(rows: DataFrame) -> DataFrame:
+    member = ["table_name", "name"]
+    named = rows.filter(~F.col("table_name").isin(*VERSIONED_KINDS) & F.isnotnull("name"))
+    repeated = named.groupBy(member).agg(F.sum("row_count").alias("rows")).filter("rows > 1")
+    return join_lookup(named, repeated, member, "left_semi", row_id="key_value")
+
+
+def _overlapping_versions(versions: DataFrame) -> DataFrame:
+    """A name has one row here for each start date, so the calendar bounds what a window holds."""
+    start = ["table_name", "name", "start_date"]
+    covering = versions.filter(f"name IS NOT NULL AND {COVERS_DAYS}").withColumn(
+        "last_day", F.coalesce(F.unix_date("end_date"), F.lit(2**31 - 1))
+    )
+    in_order = Window.partitionBy("table_name", "name").orderBy("start_date")
+    earlier_end = F.max(F.max("last_day")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    first_day = F.unix_date("start_date")
+    starts = covering.groupBy(start).agg(
+        ((F.sum("row_count") > 1) | (earlier_end >= first_day)).alias("shares_first_day"),
+        F.lead(first_day).over(in_order).alias("next_start"),
     )
-    return reduce(DataFrame.union, labelled)
+    placed = join_lookup(covering, starts, start, "inner", row_id="key_value")
+    return placed.filter("shares_first_day OR last_day >= next_start")

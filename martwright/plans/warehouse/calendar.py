@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, start_of_month
@@ -27,6 +27,17 @@ def listed_days(spark: SparkSession, *days: date) -> DataFrame:
     return one_row.select(F.explode(array_literal(days, "date")).alias("date_value"))
 
 
+def valid_day(key: str) -> Column:
+    """The day that a ``yyyymmdd`` number stands for; null if it stands for none."""
+    digits = F.when(F.col(key).between(10000101, 99991231), F.col(key)).cast("string")
+    return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+
+
+def days_of_keys(rows: DataFrame) -> DataFrame:
+    """The `valid_day` of each distinct ``date_key`` of the rows."""
+    return rows.select("date_key").distinct().select(valid_day("date_key"))
+
+
 def day_span(days: DataFrame) -> DataFrame:
     """Every ``date_value`` from the least to the greatest of a single column of dates."""
     bounds = days.toDF("day").agg(F.min("day").alias("first"), F.max("day").alias("last"))

@@ -1,6 +1,6 @@
 """Jobs that maintain one dimension at a time.
 
-A ``*_load`` job brings the stored dimension up to date, one snapshot after another. A
+A ``*_load`` job brings the stored dimension up to date, with all new snapshots in one pass. A
 ``*_transform`` job shows what loading the latest snapshot would do, in a preload table.
 """
 
@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.dimension_table import DimensionTable
 from martwright.operators.scd import NEW, ROW_ACTION
 from martwright.plans.warehouse.feeds import (
     CITIES,
@@ -22,54 +21,56 @@ from martwright.plans.warehouse.feeds import (
 )
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.store import Warehouse
+from martwright.sources.published import Candidate
 from martwright.sources.scratch import Scratch
-from martwright.sources.snapshots import snapshot_on
 
 
-def load_snapshots(table: DimensionTable, feed: Feed, every_day: MasterData) -> None:
-    """Load, oldest first, each snapshot that is later than the dimension's last load."""
-    days = days_after(feed.load_days(every_day), table.last_load_date())
-    with Scratch(table.spark) as scratch:
-        staged = feed.stage(every_day, days, scratch)
-        for day in days:
-            table.load(snapshot_on(staged, day), day)
-
-
-def days_after(days: Sequence[date], last_done: date | None) -> list[date]:
-    """The days still to do: those after ``last_done``, or all if nothing is done."""
-    return [day for day in days if last_done is None or day > last_done]
+def days_after(days: Sequence[date], done: Sequence[date]) -> list[date]:
+    """The days still to do: those later than all that are done."""
+    return [day for day in days if day > max(done, default=date.min)]
 
 
 def load_dimension(
     feed: Feed, spark: SparkSession, source_dir: str, warehouse_dir: str | None
 ) -> DataFrame:
-    """Bring the feed's dimension up to date, and return its stored rows."""
+    """Merge the snapshots later than the dimension's last, and return its stored rows."""
     table = Warehouse(spark, warehouse_dir).dimensions[feed]
-    load_snapshots(table, feed, MasterData.read(spark, source_dir))
+    every_day = MasterData.read(spark, source_dir)
+    if days := days_after(feed.load_days(every_day), table.snapshots()):
+        table.prepare_loads(feed.members(every_day.during(days)), days).publish()
     return table.read()
 
 
+def prepare_preload(
+    warehouse: Warehouse, feed: Feed, members: DataFrame, load_date: date
+) -> Candidate:
+    """Get ready to replace a preload table with what loading ``members`` would leave."""
+    table = warehouse.dimensions[feed]
+    based_on = table.version().number
+    with Scratch(warehouse.spark) as scratch:
+        preload = table.preload(members, load_date, scratch)
+        flagged = preload.withColumn("is_new", F.col(ROW_ACTION) == NEW)
+        candidate = warehouse.preloads[feed].prepare_replace(flagged)
+    return candidate.with_notes(based_on=based_on, transform=None)
+
+
 def transform_dimension(
     feed: Feed, spark: SparkSession, source_dir: str, warehouse_dir: str | None
 ) -> DataFrame:
     """Compare the latest snapshot with the dimension, and replace the preload table.
 
-    A dimension that was never loaded is first given the earliest snapshot to compare with. Apart
-    from that it is not touched, and no key is used up.
+    The dimension is not touched, and no key is used up. Without a warehouse the job makes its own,
+    and gives it the earliest snapshot to compare with.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.dimensions[feed]
     every_day = MasterData.read(spark, source_dir)
     days = feed.load_days(every_day)
-    if days and table.last_load_date() is None:
-        table.load(feed.members(every_day.on(days[0])), days[0])
+    if days and warehouse_dir is None:
+        warehouse.dimensions[feed].load(feed.members(every_day.on(days[0])), days[0])
 
     latest = max(days, default=date.today())
-    members = feed.members(every_day.on(latest))
-    with Scratch(spark) as scratch:
-        preload = table.preload(members, latest, scratch)
-        flagged = preload.withColumn("is_new", F.col(ROW_ACTION) == NEW)
-        return warehouse.preloads[feed].replace(flagged)
+    members, load_date = feed.members(every_day.on(latest)), warehouse.earliest_load_date(latest)
+    return prepare_preload(warehouse, feed, members, load_date).publish().read()
 
 
 def cities_transform(

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,11 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import day_of_key, local_time
 from martwright.functions.money import MONEY_SUM, exact_amount
 from martwright.parallel import run_together
-from martwright.plans.warehouse.calendar import listed_days
+from martwright.plans.warehouse.dimensions import prepare_preload
+from martwright.plans.warehouse.feeds import FEEDS
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.plans.warehouse.orders import OrderLookups, Orders
-from martwright.plans.warehouse.store import Warehouse
+from martwright.plans.warehouse.orders import OrderLookups, Orders, current_keys
+from martwright.plans.warehouse.store import Mode, Warehouse, prepare_days
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch
 
@@ -39,48 +39,10 @@ def load_current_dimensions(warehouse: Warehouse, source_dir: str, orders: Order
     return OrderLookups.of(master)
 
 
-def load_facts(
-    warehouse: Warehouse, facts: DataFrame, mode: Literal["replace", "append"] = "replace"
-) -> None:
+def load_facts(warehouse: Warehouse, facts: DataFrame, mode: Mode = "replace") -> None:
     """Audit and store facts. ``replace`` swaps the days they fall on, and so is safe to repeat."""
-    table = warehouse.facts
-    prepare = {"replace": table.prepare_replace_partitions, "append": table.prepare_append}[mode]
-    prepare(facts, partial(warehouse.audit_facts, star=warehouse.read_star())).publish()
-
-
-def reload_late_days(
-    warehouse: Warehouse, orders: Orders, lookups: OrderLookups, entered_since: datetime
-) -> list[int]:
-    """Reload whole each day that has a fact entered since then, and return those days' keys.
-
-    Days after the end of the stored calendar are not late; they are left to their own load.
-    """
-    (loaded_through,) = warehouse.calendar.read().agg(F.max("date_value")).first()
-    is_late = _entered_since(entered_since) & (F.col("order_date") <= loaded_through)
-    late = Orders(orders.headers.filter(is_late), orders.lines)
-    days = dict(late.facts(lookups).select("order_date", "date_key").distinct().collect())
-    with Scratch(warehouse.spark) as scratch:
-        steps = [
-            partial(warehouse.calendar.prepare_load, listed_days(warehouse.spark, *days)),
-            partial(orders.extract, F.col("order_date").isin(list(days)), scratch),
-        ]
-        calendar, affected = run_together(warehouse.spark, steps)
-        date_keys = sorted(days.values())
-        warehouse.prepare_run({"date_key": calendar}, affected, lookups, date_keys).publish()
-    return date_keys
-
-
-def warehouse_reload_late(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, entered_since: datetime
-) -> DataFrame:
-    """Catch a warehouse up on orders entered late, and count the facts of each day reloaded.
-
-    Those days take the keys of the current versions, so the latest master data must be loaded.
-    """
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    orders, lookups = Orders.read(spark, source_dir), OrderLookups.latest(spark, source_dir)
-    reloaded = warehouse.facts.read(reload_late_days(warehouse, orders, lookups, entered_since))
-    return reloaded.groupBy("date_key").agg(F.count("*").alias("fact_rows"))
+    audit = partial(warehouse.audit_facts, star=warehouse.read_star())
+    prepare_days(warehouse.facts, facts, mode, audit=audit).publish()
 
 
 def orders_transform(
@@ -88,12 +50,19 @@ def orders_transform(
 ) -> DataFrame:
     """Turn all order lines into facts with current surrogate keys, in the fact preload table.
 
-    The dimensions are first brought up to the latest master data.
+    The keys are those that loading the latest master data would leave current, as the dimensions'
+    preload tables then show. No dimension is changed.
     """
-    warehouse, orders = Warehouse(spark, warehouse_dir), Orders.read(spark, source_dir)
-    lookups = load_current_dimensions(warehouse, source_dir, orders)
-    facts = orders.spread().facts(lookups.with_keys(warehouse.read_star()))
-    return warehouse.fact_preload.replace(facts)
+    warehouse, every_day = Warehouse(spark, warehouse_dir), MasterData.read(spark, source_dir)
+    master, load_date = every_day.latest(), warehouse.earliest_load_date(every_day.current_date())
+    steps = [partial(prepare_preload, warehouse, f, f.members(master), load_date) for f in FEEDS]
+    preloads = (candidate.publish().read() for candidate in run_together(spark, steps))
+    star = {feed.dimension.key: rows for feed, rows in zip(FEEDS, preloads)}
+    with Scratch(spark) as scratch:
+        lookups = OrderLookups.of(master).with_keys(current_keys(star)).materialized(scratch)
+        facts = Orders.read(spark, source_dir).spread().facts(lookups)
+        preload = warehouse.fact_preload.prepare_replace(facts)
+    return preload.with_notes(transform=None).publish().read()
 
 
 def orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +73,7 @@ def orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     warehouse, orders = Warehouse(spark), Orders.read(spark, source_dir)
     lookups = load_current_dimensions(warehouse, source_dir, orders)
-    load_facts(warehouse, orders.facts(lookups.with_keys(warehouse.read_star())))
+    load_facts(warehouse, orders.facts(lookups.with_keys(current_keys(warehouse.read_star()))))
 
     loaded = warehouse.facts.read()
     earliest, latest = loaded.agg(F.min("date_key"), F.max("date_key")).first()
@@ -125,9 +94,9 @@ def orders_late_reload(
     warehouse, orders = Warehouse(spark), Orders.read(spark, source_dir)
     lookups = load_current_dimensions(warehouse, source_dir, orders)
     known = Orders(orders.headers.filter(~_entered_since(cut_off).eqNullSafe(True)), orders.lines)
-    load_facts(warehouse, known.facts(lookups.with_keys(warehouse.read_star())))
+    load_facts(warehouse, known.facts(lookups.with_keys(current_keys(warehouse.read_star()))))
     first = warehouse.facts.read().selectExpr("date_key", "false AS is_final", "NULL AS total")
-    reloaded = reload_late_days(warehouse, orders, lookups, cut_off)
+    reloaded = _reload_late_days(warehouse, orders, lookups, cut_off)
     final = warehouse.facts.read().selectExpr("date_key", "true", "total_before_tax")
     return (
         first.union(final)
@@ -182,5 +151,18 @@ def orders_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _reload_late_days(
+    warehouse: Warehouse, orders: Orders, lookups: OrderLookups, entered_since: datetime
+) -> list[int]:
+    """Reload whole each day that has a fact entered since then, and return those days' keys."""
+    late = Orders(orders.headers.filter(_entered_since(entered_since)), orders.lines)
+    days = dict(late.facts(lookups).select("order_date", "date_key").distinct().collect())
+    date_keys = sorted(days.values())
+    with Scratch(warehouse.spark) as scratch:
+        affected = orders.extract(F.col("order_date").isin(list(days)), scratch)
+        warehouse.prepare_current({}, affected, lookups, date_keys).publish()
+    return date_keys
+
+
 def _entered_since(moment: datetime) -> Column:
     return F.col("entered_at") >= local_time(moment)

@@ -32,17 +32,18 @@ class Feed:
         return snapshot_days(self.source_rows(every_day))
 
     def members(self, master: MasterData, *columns: str) -> DataFrame:
-        """One row per day and natural key, with all the dimension's columns or just those named.
+        """One row per day and natural key, with all the dimension's columns or just those named."""
+        return self.members_in(self.extract(master), *columns)
 
-        A source row with a null in its natural key names no member.
-        """
+    def members_in(self, extracted: DataFrame, *columns: str) -> DataFrame:
+        """`members` from the rows of an extract. One with a null in its natural key names none."""
         columns = columns or self.dimension.columns
+        days = [SNAPSHOT_DATE] if SNAPSHOT_DATE in extracted.columns else []
         identity = self.dimension.identity()
-        keys = [*master.day_columns, *identity]
-        named = self.extract(master).dropna(subset=self.dimension.natural_key).withColumns(identity)
-        narrow = named.select(*keys, *dict.fromkeys([*columns, *self.precedence]))
-        chosen = first_per_key(narrow, keys, lowest(*self.precedence))
-        return chosen.select(*master.day_columns, *columns)
+        named = extracted.dropna(subset=self.dimension.natural_key).withColumns(identity)
+        narrow = named.select(*days, *identity, *dict.fromkeys([*columns, *self.precedence]))
+        chosen = first_per_key(narrow, [*days, *identity], lowest(*self.precedence))
+        return chosen.select(*days, *columns)
 
     def stage(self, every_day: MasterData, days: Sequence[date], scratch: Scratch) -> DataFrame:
         """The members of several days, extracted in one pass and stored a partition to a day."""

@@ -6,21 +6,23 @@ lines, by far the largest table, are then shuffled for at most two joins, with f
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key
 from martwright.functions.money import line_totals
-from martwright.operators.joins import fits_broadcast, join_lookup, join_lookups
+from martwright.operators.joins import join_lookup, join_lookups, which_fit_broadcast
+from martwright.operators.scd import Dimension
 from martwright.operators.sizing import spread_if_small
 from martwright.parallel import run_together
 from martwright.plans.warehouse.calendar import day_span
 from martwright.plans.warehouse.feeds import (
     CITIES,
     CUSTOMERS,
+    FEEDS,
     PRODUCTS,
     SALESPEOPLE,
     SUPPLIERS,
@@ -28,7 +30,7 @@ from martwright.plans.warehouse.feeds import (
 )
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.sources.scratch import Scratch
-from martwright.sources.snapshots import snapshot_on
+from martwright.sources.snapshots import SNAPSHOT_DATE
 from martwright.sources.tables import read_table
 
 CITY = CITIES.dimension.natural_key
@@ -82,19 +84,12 @@ class OrderLookups:
             "salesperson_person_id": self.people,
         }
 
-    def on(self, day: date) -> "OrderLookups":
-        """One day of lookups that were made for several."""
-        return OrderLookups(*(snapshot_on(rows, day) for rows in self.by_id().values()))
+    def with_keys(self, keys: Mapping[Feed, DataFrame]) -> "OrderLookups":
+        """Add the five surrogate keys, matched by name and by any ``snapshot_date``."""
 
-    def with_keys(self, star: Star) -> "OrderLookups":
-        """Add the five surrogate keys from the dimensions' current rows, matched by name."""
-
-        def keys_of(feed: Feed, *names: str) -> tuple[DataFrame, tuple[str, ...]]:
-            dimension = feed.dimension
-            rows = star[dimension.key]
-            current = rows.filter("end_date IS NULL") if dimension.keeps_history else rows
-            keys = current.select(dimension.key, *dimension.natural_key)
-            return keys.toDF(dimension.key, *names), names
+        def keys_of(feed: Feed, *names: str) -> tuple[DataFrame, list[str]]:
+            renamed = keys[feed].withColumnsRenamed(dict(zip(feed.dimension.natural_key, names)))
+            return renamed, [name for name in renamed.columns if name != feed.dimension.key]
 
         by_customer = [keys_of(CUSTOMERS, "customer_name"), keys_of(CITIES, *CITY)]
         by_item = [keys_of(PRODUCTS, "product_name"), keys_of(SUPPLIERS, "supplier_name")]
@@ -105,12 +100,24 @@ class OrderLookups:
             join_lookups(self.people, by_person, row_id="salesperson_person_id"),
         )
 
-    def materialized(self, scratch: Scratch, partition_by: str | None = None) -> "OrderLookups":
+    def materialized(self, scratch: Scratch) -> "OrderLookups":
         """The same lookups computed once, for a job that uses them many times."""
-        lookups = self.by_id().values()
-        steps = (partial(scratch.materialize, rows, partition_by) for rows in lookups)
+        steps = (partial(scratch.materialize, rows) for rows in self.by_id().values())
         return OrderLookups(*run_together(self.items.sparkSession, steps))
 
+    def describe_by_day(self, lines: DataFrame) -> DataFrame:
+        """Add to lines, which have their header's ids, what those led to on their snapshot date."""
+        joins = [(lookup, [SNAPSHOT_DATE, key]) for key, lookup in self.by_id().items()]
+        return join_lookups(lines, joins, row_id="order_line_id")
+
+    def without_names(self) -> "OrderLookups":
+        """Only the ids, flags and keys, which is all that storing facts takes."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows.drop(*(name for name in rows.columns if name.endswith("_name")))
+
+        return OrderLookups(*map(narrowed, self.by_id().values()))
+
 
 @dataclass(frozen=True)
 class Orders:
@@ -160,7 +167,7 @@ class Orders:
         one is joined first, to the headers if it can be, since they are fewer than the lines.
         """
         by_id = lookups.by_id()
-        small = [key for key, lookup in by_id.items() if fits_broadcast(lookup, self.lines)]
+        small = list(compress(by_id, which_fit_broadcast(by_id.values(), self.lines)))
 
         def large_lookups(rows: DataFrame) -> list[tuple[DataFrame, str]]:
             return [(by_id[key], key) for key in by_id if key in rows.columns and key not in small]
@@ -181,27 +188,51 @@ class Orders:
 
     def line_outcomes(self, lookups: OrderLookups) -> DataFrame:
         """Every line with the ``reason`` it is rejected for; without one it is as in `facts`."""
-        failures = (f"WHEN ({test}) IS NOT TRUE THEN '{why}'" for why, test in REQUIREMENTS.items())
-        reason = F.expr(f"CASE {' '.join(failures)} END")
-        totals = {name: F.when(F.isnull("reason"), total) for name, total in line_totals().items()}
-        lines = self.described_lines(lookups).withColumn("reason", reason)
-        return lines.withColumns({"date_key": _date_key_or_undated(), **totals})
+        return with_outcome(self.described_lines(lookups))
 
     def outcomes(self, lookups: OrderLookups) -> DataFrame:
         """`line_outcomes`, and one rejected row for each order without lines."""
         lineless = self.without_lines().select(
-            "order_id", _date_key_or_undated().alias("date_key"), F.lit(NO_LINES).alias("reason")
+            "order_id", date_key_or_undated().alias("date_key"), F.lit(NO_LINES).alias("reason")
         )
         return self.line_outcomes(lookups).unionByName(lineless, allowMissingColumns=True)
 
 
+def current_keys(star: Star) -> dict[Feed, DataFrame]:
+    """The key and natural key of each dimension's current rows."""
+
+    def keys_of(dimension: Dimension) -> DataFrame:
+        rows = star[dimension.key]
+        current = rows.filter("end_date IS NULL") if dimension.keeps_history else rows
+        return current.select(dimension.key, *dimension.natural_key)
+
+    return {feed: keys_of(feed.dimension) for feed in FEEDS}
+
+
+def flagged_by_keys(lines: DataFrame) -> DataFrame:
+    """Staged lines with the flags of `REQUIREMENTS`, by which surrogate keys they have found."""
+    keys = (feed.dimension.key for feed in FEEDS)
+    found = {f"has_{key.removesuffix('_key')}": F.isnotnull(key) for key in keys}
+    return lines.withColumns({"has_order": F.lit(True), **found})
+
+
+def with_outcome(described: DataFrame) -> DataFrame:
+    """Add each line's ``date_key``, and the ``reason`` it is rejected for or else its totals."""
+    tests = {NO_LINES: "order_line_id IS NOT NULL", **REQUIREMENTS}
+    failures = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{why}'" for why, test in tests.items())
+    totals = {name: F.when(F.isnull("reason"), total) for name, total in line_totals().items()}
+    judged = described.withColumn("reason", F.expr(f"CASE {failures} END"))
+    return judged.withColumns({"date_key": date_key_or_undated(), **totals})
+
+
 def within_order_ids(rows: DataFrame) -> Column:
     """A filter for the range of ``order_id`` that ``rows`` span, which a scan can skip files by."""
     least, greatest = rows.agg(F.min("order_id"), F.max("order_id")).first()
     return F.col("order_id").between(least, greatest)
 
 
-def _date_key_or_undated() -> Column:
+def date_key_or_undated() -> Column:
+    """The key of ``order_date``, or `UNDATED`."""
     return F.coalesce(date_key("order_date"), F.lit(UNDATED))
 
 

@@ -21,8 +21,9 @@ STREAMED_FACT_SCHEMA = f"order_line_id bigint, date_key int, {_FACT_NAMES}, {_ME
 
 QUARANTINE_SCHEMA = "order_id bigint, order_line_id bigint, reason string"
 REJECT_SCHEMA = f"{QUARANTINE_SCHEMA}, date_key int"
+LEDGER_SCHEMA = "order_id bigint, order_line_id bigint, date_key int"
 
-STAGE_SCHEMAS = {
+EXTRACT_SCHEMAS = {
     "customers": """
         customer_name string, customer_category_name string,
         delivery_city_name string, delivery_state_code string, delivery_state_name string,
@@ -47,6 +48,15 @@ STAGE_SCHEMAS = {
         stock_item_name string, supplier_name string, logon_name string
     """,
 }
+# A stage table also has the source's ids, which settle repeated names and identify rejects.
+STAGE_IDS = {
+    name: ("order_id", "order_line_id") if name == "orders" else ("source_id",)
+    for name in EXTRACT_SCHEMAS
+}
+STAGE_SCHEMAS = {
+    name: ", ".join([schema, *(f"{column} bigint" for column in STAGE_IDS[name])])
+    for name, schema in EXTRACT_SCHEMAS.items()
+}
 
 
 def preload_schema(dimension: Dimension) -> str:

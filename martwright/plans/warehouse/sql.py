@@ -1,5 +1,7 @@
 """The warehouse jobs' results restated in DuckDB SQL, for the tests to compare them with."""
 
+from martwright.plans.epidemic.sql import VACCINATION_VIEW
+
 SNAPSHOT_TABLES = {
     "lookups": "lookup_snapshots",
     "partners": "partner_snapshots",
@@ -101,6 +103,13 @@ NAMES = {
     "salesperson": "full_name",
     "supplier": "supplier_name",
 }
+TABLES = {
+    "city": "dim_cities",
+    "customer": "dim_customers",
+    "product": "dim_products",
+    "salesperson": "dim_salespeople",
+    "supplier": "dim_suppliers",
+}
 TRACKED = {
     "customer": """[customer_category_name, delivery_city_name, delivery_state_code,
                     delivery_country_name, postal_city_name, postal_state_code,
@@ -181,6 +190,19 @@ def _overwritten(kind: str, days: str = "true") -> str:
     )"""
 
 
+def _loaded_by(kind: str, day: str) -> str:
+    """The rows that a dimension holds after the run of a day."""
+    if kind in TRACKED:
+        return f"{kind}_versions WHERE start_date <= {day}"
+    return f"{kind}_current WHERE first_seen <= {day}"
+
+
+def _move_of(key: str) -> str:
+    """The join that finds where a repair moves one of a stored fact's keys."""
+    return f"""LEFT JOIN moves to_{key}
+               ON to_{key}.fact_column = '{key}' AND to_{key}.key_value = {key}"""
+
+
 def _first_and_last(kind: str) -> tuple[str, str]:
     return f"(SELECT min(day) FROM {kind}_rows)", f"(SELECT max(day) FROM {kind}_rows)"
 
@@ -292,19 +314,78 @@ FROM (SELECT *, quantity * unit_price::DECIMAL(28, 2) AS amount FROM described)
 WHERE reason IS DISTINCT FROM 'no_order' GROUP BY order_date
 """
 
-WAREHOUSE_REFRESH = f"""{ALL_SNAPSHOTS},
+ALL_RUNS = f"""{ALL_SNAPSHOTS},
 {_order_lines("(SELECT min(day) FROM load_days WHERE day >= order_date)")},
-{", ".join(_versions(kind, "day IN (FROM load_days)") for kind in TRACKED)}
-SELECT date_key, f.customer_name, c.start_date AS customer_start_date, city_name, state_name,
-       country_name, f.product_name, p.start_date AS product_start_date, f.supplier_name,
-       s.start_date AS supplier_start_date, salesperson_name, quantity, unit_price, tax_rate,
-       total_before_tax, total_after_tax
-FROM facts f
-ASOF JOIN customer_versions c ON c.customer_name = f.customer_name AND c.start_date <= f.day
-ASOF JOIN product_versions p ON p.product_name = f.product_name AND p.start_date <= f.day
-ASOF JOIN supplier_versions s ON s.supplier_name = f.supplier_name AND s.start_date <= f.day
+{", ".join(_versions(kind, "day IN (FROM load_days)") for kind in TRACKED)},
+versioned_facts AS (
+    SELECT f.*, c.start_date AS customer_start_date, p.start_date AS product_start_date,
+           s.start_date AS supplier_start_date
+    FROM facts f
+    ASOF JOIN customer_versions c ON c.customer_name = f.customer_name AND c.start_date <= f.day
+    ASOF JOIN product_versions p ON p.product_name = f.product_name AND p.start_date <= f.day
+    ASOF JOIN supplier_versions s ON s.supplier_name = f.supplier_name AND s.start_date <= f.day
+)"""
+
+WAREHOUSE_REFRESH = f"""{ALL_RUNS}
+SELECT date_key, customer_name, customer_start_date, city_name, state_name, country_name,
+       product_name, product_start_date, supplier_name, supplier_start_date, salesperson_name,
+       quantity, unit_price, tax_rate, total_before_tax, total_after_tax
+FROM versioned_facts
+"""
+
+WAREHOUSE_LATE_ARRIVALS = f"""{ALL_RUNS}
+SELECT (SELECT min(run.day) FROM load_days run
+        WHERE run.day >= greatest(line.day, line.entered_at::DATE)) AS loaded_on,
+       {DATE_KEY} AS date_key, customer_start_date, product_start_date, supplier_start_date,
+       count(*) AS line_count, sum(total_after_tax)::DECIMAL(28, 2) AS total_after_tax
+FROM (FROM versioned_facts
+      UNION ALL BY NAME FROM described WHERE reason <> 'no_lines' AND day IS NOT NULL) line
+GROUP BY 1, 2, 3, 4, 5
 """
 
+WAREHOUSE_STEPWISE_LOAD = f"""{ALL_RUNS},
+{", ".join(_overwritten(kind, "day IN (FROM load_days)") for kind in ("city", "salesperson"))}
+SELECT run.day AS load_date, 'fact_orders' AS table_name,
+       (SELECT count(*) FROM described WHERE day = run.day) AS stage_rows,
+       (SELECT count(*) FROM facts WHERE day = run.day AND quantity <> 0) AS preload_rows,
+       (SELECT count(*) FROM facts WHERE day <= run.day AND quantity > 0) AS stored_rows,
+       (SELECT coalesce(sum(total_after_tax), 0)::DECIMAL(28, 2) FROM facts
+        WHERE day <= run.day AND quantity > 0) AS total_after_tax
+FROM load_days run
+""" + "".join(
+    f"""UNION ALL
+    SELECT run.day, '{table}', (SELECT count(*) FROM {kind}_rows WHERE day = run.day),
+           (SELECT count(*) FROM {_loaded_by(kind, "run.day") if kind in TRACKED else staged}),
+           (SELECT count(*) FROM {_loaded_by(kind, "run.day")}), NULL
+    FROM load_days run
+    """
+    for kind, table in TABLES.items()
+    for staged in [f"{kind}_members WHERE day = run.day"]
+)
+
+REPORTING_CATALOG = f"""{ALL_RUNS},
+{", ".join(_overwritten(kind, "day IN (FROM load_days)") for kind in ("city", "salesperson"))},
+publications (publication_number, last_run, cut_off) AS (
+    SELECT 1, max(day), TIMESTAMP '2021-07-01' FROM load_days WHERE day < ANY (FROM load_days)
+    UNION ALL SELECT 2, max(day), TIMESTAMP 'infinity' FROM load_days
+)
+SELECT publication_number, 'fact_orders' AS object_name, count(date_key) AS row_count,
+       sum(total_after_tax) AS total_value
+FROM publications LEFT JOIN facts ON day <= last_run GROUP BY ALL
+UNION ALL SELECT publication_number, 'dim_date', count(DISTINCT date_key), NULL
+FROM publications LEFT JOIN facts ON day <= last_run GROUP BY ALL
+UNION ALL SELECT publication_number, 'percent_population_vaccinated', count(report_date),
+       sum(rolling_people_vaccinated)::DECIMAL(38, 2)
+FROM publications LEFT JOIN ({VACCINATION_VIEW}) ON report_date < cut_off GROUP BY ALL
+""" + "".join(
+    f"""UNION ALL
+    SELECT publication_number, '{table}',
+           (SELECT count(*) FROM {_loaded_by(kind, "last_run")}), NULL
+    FROM publications
+    """
+    for kind, table in TABLES.items()
+)
+
 WAREHOUSE_RESTART = f"""
 SELECT date_key, count(*) AS fact_rows,
        count(DISTINCT (customer_name, customer_start_date)) AS customer_versions,
@@ -427,3 +508,134 @@ DIMENSION_CHURN = f"{ALL_SNAPSHOTS}, {', '.join(map(_versions, TRACKED))}" + " U
     ) USING (n) GROUP BY day"""
     for kind in TRACKED
 )
+
+# The older loader's warehouse, with its cities and members in one shape.
+STORED = """
+WITH named AS (
+    SELECT member_kind AS table_name, 'member_key' AS column_name, member_key AS key_value,
+           if(member_name IS NULL, NULL, [member_name]) AS name,
+           member_kind <> 'salesperson' AS versioned, start_date, end_date,
+           to_json(struct_pack(*COLUMNS(* EXCLUDE (end_date)))) AS content
+    FROM stored_members WHERE member_kind IN ('customer', 'product', 'supplier', 'salesperson')
+    UNION ALL
+    SELECT 'stored_cities', 'city_key', city_key,
+           if(city_name || state_name || country_name IS NULL, NULL,
+              [city_name, state_name, country_name]),
+           false, NULL, NULL, to_json(struct_pack(*COLUMNS(*)))
+    FROM stored_cities
+), numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS n, coalesce(end_date, DATE 'infinity') AS last_day,
+           replace(table_name, 'stored_cities', 'city') || '_key' AS fact_column
+    FROM named
+)"""
+FACT_KEYS = [f"{kind}_key" for kind in NAMES]
+
+WAREHOUSE_AUDIT = f"""{STORED},
+cells AS (
+    SELECT 'stored_facts' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_facts)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
+    UNION ALL
+    SELECT 'stored_dates', * FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_dates)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
+), faults (table_name, rule_name, column_name, key_value) AS (
+    SELECT table_name, 'missing_value', column_name, NULL::BIGINT FROM cells WHERE cell IS NULL
+    UNION ALL
+    SELECT table_name, 'missing_value', column_name, NULL FROM named WHERE key_value IS NULL
+    UNION ALL
+    SELECT table_name, 'missing_value', 'start_date', NULL FROM named
+    WHERE versioned AND start_date IS NULL
+    UNION ALL
+    SELECT table_name, 'orphan_fact', column_name, try_cast(cell AS BIGINT) FROM cells
+    ANTI JOIN (SELECT fact_column, key_value FROM numbered
+               UNION SELECT 'date_key', date_key FROM stored_dates)
+           ON fact_column = column_name AND key_value::VARCHAR = cell
+    WHERE table_name = 'stored_facts' AND column_name LIKE '%key' AND cell IS NOT NULL
+    UNION ALL
+    SELECT 'stored_dates', 'repeated_key', 'date_key', date_key FROM stored_dates
+    QUALIFY count(date_key) OVER (PARTITION BY date_key) > 1
+    UNION ALL
+    SELECT table_name, 'repeated_key', column_name, key_value FROM named
+    QUALIFY count(key_value) OVER (PARTITION BY table_name, key_value) > 1
+    UNION ALL
+    SELECT table_name, if(versioned, 'overlapping_version', 'repeated_member'), column_name,
+           key_value
+    FROM numbered a
+    WHERE EXISTS (
+        FROM numbered b WHERE b.table_name = a.table_name AND b.name = a.name AND b.n <> a.n
+        AND (NOT a.versioned OR (a.start_date <= least(a.last_day, b.last_day)
+                                 AND b.start_date <= least(a.last_day, b.last_day)))
+    )
+)
+SELECT *, count(*) AS row_count FROM faults GROUP BY ALL
+"""
+
+WAREHOUSE_REPAIR = f"""{STORED},
+complete AS (
+    SELECT *, key_value IS NOT NULL AND (start_date IS NOT NULL OR NOT versioned) AS is_complete
+    FROM numbered
+), sorted_out AS MATERIALIZED (
+    SELECT *, CASE WHEN NOT is_complete OR count(DISTINCT content) OVER by_key > 1
+                        THEN 'quarantined'
+                   WHEN row_number() OVER (by_key ORDER BY last_day) > 1 THEN 'dropped'
+              END AS action_name
+    FROM complete WINDOW by_key AS (PARTITION BY table_name, key_value, is_complete)
+), compared AS (
+    SELECT *, min(key_value) OVER (PARTITION BY table_name, name, if(versioned, start_date, NULL))
+                  AS lowest_key
+    FROM sorted_out
+    WHERE action_name IS NULL AND name IS NOT NULL AND (NOT versioned OR start_date <= last_day)
+), moves AS (
+    SELECT a.fact_column, a.key_value, coalesce(lowest_key, a.key_value) AS new_key
+    FROM sorted_out a LEFT JOIN compared USING (n) WHERE a.action_name IS NULL
+), followed AS (
+    SELECT date_key, [{", ".join(FACT_KEYS)}] AS old_keys,
+           [{", ".join(f"to_{key}.new_key" for key in FACT_KEYS)}] AS new_keys,
+           length(date_key::VARCHAR) = 8 AND try_strptime(date_key::VARCHAR, '%Y%m%d') IS NOT NULL
+           AND quantity::DOUBLE + unit_price + tax_rate + total_before_tax + total_after_tax
+               IS NOT NULL AS is_complete
+    FROM stored_facts
+    {" ".join(_move_of(key) for key in FACT_KEYS)}
+), changes (table_name, action_name, key_value, new_key, new_end_date) AS (
+    SELECT table_name, action_name, key_value, NULL::BIGINT, NULL::DATE FROM sorted_out
+    UNION ALL
+    SELECT table_name, 'merged', key_value, lowest_key, NULL FROM compared
+    WHERE key_value > lowest_key
+    UNION ALL
+    SELECT table_name, 'shortened', a.key_value, NULL, min(b.start_date) - 1
+    FROM compared a JOIN compared b USING (table_name, name)
+    WHERE a.versioned AND a.key_value = a.lowest_key
+      AND b.start_date > a.start_date AND b.start_date <= a.last_day
+    GROUP BY table_name, a.key_value
+    UNION ALL
+    SELECT 'stored_facts',
+           CASE WHEN is_complete IS NOT TRUE OR list_count(new_keys) < 5 THEN 'quarantined'
+                WHEN new_keys <> old_keys THEN 'repointed' END,
+           date_key, NULL, NULL
+    FROM followed
+)
+SELECT table_name, action_name, key_value, count(*) AS row_count, new_key, new_end_date
+FROM changes WHERE action_name IS NOT NULL GROUP BY ALL
+"""
+
+ORDERS_APPEND_DAY = f"""
+WITH members AS (
+    SELECT member_kind AS kind, if(kind = 'salesperson', logon_name, member_name) AS name,
+           min(member_key) AS member_key
+    FROM stored_members WHERE end_date IS NULL OR member_kind = 'salesperson'
+    GROUP BY ALL HAVING count(DISTINCT member_key) = 1
+), cities AS (
+    SELECT city_name, state_name, country_name, min(city_key) AS city_key
+    FROM stored_cities GROUP BY ALL HAVING count(DISTINCT city_key) = 1
+)
+FROM stored_facts
+UNION ALL
+SELECT c.member_key, city_key, p.member_key, e.member_key, s.member_key, {DATE_KEY}, quantity,
+       unit_price, tax_rate, {LINE_TOTALS}
+FROM ({ORDERS_EXTRACT})
+JOIN cities USING (city_name, state_name, country_name)
+JOIN members c ON c.kind = 'customer' AND c.name = customer_name
+JOIN members p ON p.kind = 'product' AND p.name = stock_item_name
+JOIN members s ON s.kind = 'supplier' AND s.name = supplier_name
+JOIN members e ON e.kind = 'salesperson' AND e.name = logon_name
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND tax_rate IS NOT NULL
+"""

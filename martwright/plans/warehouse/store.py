@@ -4,24 +4,40 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.constraints import (
-    enforce,
-    foreign_key_violations,
-    required_column_violations,
-)
+from martwright.errors import LoadError
+from martwright.operators.constraints import enforce, reference_violations
 from martwright.operators.dimension_table import DimensionTable
 from martwright.parallel import run_together
 from martwright.plans.warehouse import schemas
 from martwright.plans.warehouse.calendar import CalendarTable
 from martwright.plans.warehouse.feeds import FEEDS, Feed, members_of
+from martwright.plans.warehouse.ledger import OrderLedger, ledger_entries
 from martwright.plans.warehouse.master_data import MasterData
-from martwright.plans.warehouse.orders import OrderLookups, Orders, Star
-from martwright.sources.published import Candidate, PublishedTable
+from martwright.plans.warehouse.orders import OrderLookups, Orders, Star, current_keys
+from martwright.sources.published import Audit, Candidate, PublishedTable
 from martwright.sources.scratch import cached, output_folder
 
+Mode = Literal["append", "replace"]
+
+
+def prepare_days(
+    table: PublishedTable,
+    rows: DataFrame,
+    mode: Mode,
+    date_keys: Sequence[int] = (),
+    audit: Audit | None = None,
+) -> Candidate:
+    """Get ready to append rows, or to replace the days they fall on and those in ``date_keys``."""
+    if mode == "append":
+        return table.prepare_append(rows, audit)
+    if mode == "replace":
+        return table.prepare_replace_partitions(rows, audit, emptied=date_keys)
+    raise ValueError(f"The mode must be append or replace, not {mode!r}")
+
 
 @dataclass(frozen=True)
 class PreparedRun:
@@ -29,6 +45,7 @@ class PreparedRun:
 
     dimensions: Sequence[Candidate]
     rejects: Candidate
+    ledger: Candidate
     facts: Candidate
 
     def publish_dimensions(self) -> None:
@@ -36,18 +53,26 @@ class PreparedRun:
         for candidate in self.dimensions:
             candidate.publish()
 
-    def publish(self, **notes: object) -> None:
-        """Facts go last, so a stop at any point leaves none without its dimension rows."""
+    def publish(self, snapshots: Sequence[date] = (), **notes: object) -> None:
+        """Publish everything, and record the runs of ``snapshots`` as finished.
+
+        Facts go last, so a stop at any point leaves none without its dimension rows. Rejects and
+        ledger carry the same serial number, and count only once the facts have it too.
+        """
+        earlier = self.facts.version.notes
+        serial = earlier.get("serial", 0) + 1
+        finished = sorted({*earlier.get("finished_runs", ()), *map(date.isoformat, snapshots)})
         self.publish_dimensions()
-        self.rejects.publish()
-        self.facts.with_notes(**notes).publish()
+        self.rejects.with_notes(serial=serial).publish()
+        self.ledger.with_notes(serial=serial).publish()
+        self.facts.with_notes(serial=serial, finished_runs=finished, **notes).publish()
 
 
 class Warehouse:
     """The tables in ``folder``; without one, a new warehouse in the session's shared folder.
 
-    Whole runs write the calendar, dimensions, facts and rejects. The stage, preload and quarantine
-    tables are filled by the jobs that run one step alone, so that its output can be inspected.
+    Whole runs write the calendar, dimensions, facts, rejects and ledger. The stage, preload and
+    quarantine tables are filled by the jobs that run one step alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -61,15 +86,19 @@ class Warehouse:
         self.dimensions = {feed: DimensionTable(spark, folder, feed.dimension) for feed in FEEDS}
         self.facts = table("fact_orders", schemas.FACT_SCHEMA, "date_key")
         self.rejects = table("rejected_orders", schemas.REJECT_SCHEMA, "date_key")
+        self.ledger = OrderLedger(spark, folder)
 
         self.stages = {
             name: table(f"{name}_stage", schema) for name, schema in schemas.STAGE_SCHEMAS.items()
         }
+        self.entry_stage = table("ledger_stage", schemas.LEDGER_SCHEMA)
         self.preloads = {
             feed: table(f"{feed.dimension.name}_preload", schemas.preload_schema(feed.dimension))
             for feed in FEEDS
         }
         self.fact_preload = table("orders_preload", schemas.FACT_PRELOAD_SCHEMA)
+        self.reject_preload = table("rejects_preload", schemas.REJECT_SCHEMA)
+        self.entry_preload = table("ledger_preload", schemas.LEDGER_SCHEMA)
         self.quarantine = table("orders_quarantine", schemas.QUARANTINE_SCHEMA)
 
     @classmethod
@@ -92,24 +121,49 @@ class Warehouse:
         """The dimensions as stored or, for those with a ``pending`` version, as they will be."""
         return {key: pending.get(key, table).read() for key, table in self.keyed_tables().items()}
 
+    def preload_tables(self) -> list[PublishedTable]:
+        """All that a transform hands on to a load."""
+        return [*self.preloads.values(), self.fact_preload, self.reject_preload, self.entry_preload]
+
+    def finished_runs(self) -> list[date]:
+        """The snapshot dates whose run is done. They are published in one step with its facts."""
+        return [date.fromisoformat(day) for day in self.facts.note("finished_runs", [])]
+
+    def earliest_load_date(self, day: date) -> date:
+        """The day itself, or the date of a dimension's last load if that is later."""
+        return max(day, *(table.last_load_date() or day for table in self.dimensions.values()))
+
     def reset(self) -> None:
         """Make every table exist and be empty, facts first. Keys start again from 1."""
-        work_tables = [*self.stages.values(), *self.preloads.values(), self.fact_preload]
-        for table in [*self.star_tables(), self.rejects, self.quarantine, *work_tables]:
+        work = [*self.stages.values(), self.entry_stage, *self.preload_tables(), self.quarantine]
+        for table in [*self.star_tables(), self.rejects, self.ledger, *work]:
             table.reset()
 
+    def recover(self) -> None:
+        """Take back the rejects and ledger entries of a run that stopped before its facts."""
+        serial = self.facts.note("serial", 0)
+        for table in (self.rejects, self.ledger):
+            if table.note("serial", 0) == serial + 1:
+                table.take_back()
+        if self.ledger.note("serial", 0) != serial or (self.facts.partitions() and not serial):
+            raise LoadError(f"The ledger in {self.folder} does not match the facts; rebuild them")
+
     def audit_facts(self, rows: DataFrame, star: Star) -> None:
         """Raise `AuditError` if a fact has a null, or a key that its dimension lacks."""
-        orphans = (foreign_key_violations(rows, parent, key) for key, parent in star.items())
-        enforce(required_column_violations(rows, self.facts.schema), *orphans)
+        enforce(reference_violations(rows, self.facts.schema, star))
 
     def prepare_dimensions(
-        self, members: Mapping[Feed, DataFrame], days: DataFrame, load_date: date
+        self,
+        members: Mapping[Feed, DataFrame],
+        days: DataFrame,
+        load_date: date,
+        snapshot: date | None = None,
     ) -> dict[str, Candidate]:
-        """Merge and audit the calendar and the five dimensions, side by side."""
+        """Merge and audit the calendar and the dimensions of ``members``, side by side."""
         steps = {"date_key": partial(self.calendar.prepare_load, days)}
-        for feed, table in self.dimensions.items():
-            steps[feed.dimension.key] = partial(table.prepare_load, members[feed], load_date)
+        for feed, rows in members.items():
+            load = self.dimensions[feed].prepare_load
+            steps[feed.dimension.key] = partial(load, rows, load_date, snapshot)
         return dict(zip(steps, run_together(self.spark, steps.values())))
 
     def load_dimensions(self, master: MasterData, days: DataFrame, load_date: date) -> None:
@@ -117,32 +171,59 @@ class Warehouse:
         for candidate in self.prepare_dimensions(members_of(master), days, load_date).values():
             candidate.publish()
 
-    def prepare_run(
+    def keys_on(self, days: Sequence[date], **pending: Candidate) -> dict[Feed, DataFrame]:
+        """Each member's key; in the dimensions with history, on each of the snapshot dates."""
+        keys = current_keys(self.read_star(**pending))
+        for feed, table in self.dimensions.items():
+            if feed.dimension.keeps_history:
+                candidate = pending.get(feed.dimension.key) or table.prepare_no_change()
+                keys[feed] = table.keys_on(days, candidate.version)
+        return keys
+
+    def prepare_current(
         self,
         dimensions: Mapping[str, Candidate],
         orders: Orders,
         lookups: OrderLookups,
         date_keys: Sequence[int] = (),
     ) -> PreparedRun:
-        """Sort ``orders`` into facts and rejects in one pass, write both, and audit the facts.
+        """`prepare_run` to replace the days of ``orders``, with the keys that will be current."""
+        keyed = lookups.with_keys(current_keys(self.read_star(**dimensions))).without_names()
+        outcomes = orders.spread().outcomes(keyed)
+        return self.prepare_run(dimensions, orders.headers, outcomes, "replace", date_keys)
 
-        Keys come from the ``dimensions`` about to be published, and from the others as stored.
-        The rows replace the days that they fall on, and the days ``date_keys`` in any case.
-        """
-        star = self.read_star(**dimensions)
+    def prepare_run(
+        self,
+        dimensions: Mapping[str, Candidate],
+        headers: DataFrame,
+        outcomes: DataFrame,
+        mode: Mode,
+        date_keys: Sequence[int] = (),
+    ) -> PreparedRun:
+        """`prepare_tables` for lines with their ``reason``, which are worked out only once."""
         columns = dict.fromkeys([*self.facts.schema.names, *self.rejects.schema.names])
-        rows = orders.spread().outcomes(lookups.with_keys(star))
-        with cached(rows.select(*columns)) as outcomes:
-            write_facts = partial(
-                self.facts.prepare_replace_partitions,
-                outcomes.filter("reason IS NULL"),
-                partial(self.audit_facts, star=star),
-                emptied=date_keys,
-            )
-            write_rejects = partial(
-                self.rejects.prepare_replace_partitions,
-                outcomes.filter("reason IS NOT NULL"),
-                emptied=date_keys,
-            )
-            facts, rejects = run_together(self.spark, [write_facts, write_rejects])
-        return PreparedRun(list(dimensions.values()), rejects, facts)
+        with cached(outcomes.select(*columns)) as rows:
+            facts, rejects = rows.filter("reason IS NULL"), rows.filter("reason IS NOT NULL")
+            entries = ledger_entries(headers, rows)
+            return self.prepare_tables(dimensions, facts, rejects, entries, mode, date_keys)
+
+    def prepare_tables(
+        self,
+        dimensions: Mapping[str, Candidate],
+        facts: DataFrame,
+        rejects: DataFrame,
+        entries: DataFrame,
+        mode: Mode,
+        date_keys: Sequence[int],
+    ) -> PreparedRun:
+        """Write the three tables by `prepare_days`, and audit the facts.
+
+        Their keys must be in the ``dimensions`` about to be published, or in the others as stored.
+        """
+        audit = partial(self.audit_facts, star=self.read_star(**dimensions))
+        steps = [
+            partial(prepare_days, self.rejects, rejects, mode, date_keys),
+            partial(prepare_days, self.ledger, entries, mode, date_keys),
+            partial(prepare_days, self.facts, facts, mode, date_keys, audit),
+        ]
+        return PreparedRun(list(dimensions.values()), *run_together(self.spark, steps))

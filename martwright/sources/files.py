@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same to any session."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder or nothing."""
     system, location = _locate(spark, path)

@@ -14,19 +14,26 @@ of earlier runs see `PublishedTable.unused_folders`. A table has one writer at a
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from martwright.errors import ConcurrentWriteError
+from martwright.parallel import run_together
 from martwright.sources import files
 from martwright.sources.retention import OwnFolders
 from martwright.sources.scratch import write_parquet
+from martwright.sources.tables import quoted
+from martwright.sources.views import define_view
 
 Audit = Callable[[DataFrame], None]
 
+# What Spark calls the folder of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -47,7 +54,7 @@ class Version:
 
 
 class PublishedTable:
-    """A typed table in ``path``, optionally partitioned by a non-null integer or date column.
+    """A typed table in ``path``, optionally partitioned by an integer or date column.
 
     Rows are written by column name. They need all of the table's columns, and others are left out.
     """
@@ -98,15 +105,29 @@ class PublishedTable:
         if partitions is not None:
             names = self._partition_names(partitions)
             folders = [folder for folder in folders if _last_part(folder) in names]
-        return self._read_folders(folders)
+        return self.read_folders(folders)
+
+    def read_since(self, earlier: Version) -> DataFrame:
+        """The published rows that were written after an earlier version."""
+        return self.read_folders(sorted({*self.version().folders} - {*earlier.folders}))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that a version lists."""
+        schema = self.schema.toNullable()
+        if not folders:
+            # Unlike createDataFrame, Spark knows this is empty, and so skips joins with it.
+            return self.spark.sql("SELECT NULL").limit(0).to(schema)
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).to(schema)
 
     def prepare_replace(self, rows: DataFrame, audit: Audit | None = None) -> "Candidate":
         """Get ready to replace the whole content."""
-        return self._prepare(rows, audit, keep=lambda old, new: [])
+        return self._prepare([rows], audit, keep=lambda old, new: [])
 
     def prepare_append(self, rows: DataFrame, audit: Audit | None = None) -> "Candidate":
         """Get ready to add rows. Stored files are not rewritten."""
-        return self._prepare(rows, audit, keep=lambda old, new: old)
+        return self._prepare([rows], audit, keep=lambda old, new: old)
 
     def prepare_replace_partitions(
         self, rows: DataFrame, audit: Audit | None = None, emptied: Iterable[object] = ()
@@ -120,7 +141,7 @@ class PublishedTable:
             replaced = self._partition_names(emptied) | set(map(_last_part, new))
             return [folder for folder in old if _last_part(folder) not in replaced]
 
-        return self._prepare(rows, audit, keep=other_partitions)
+        return self._prepare([rows], audit, keep=other_partitions)
 
     def prepare_no_change(self) -> "Candidate":
         """A candidate with the same rows, to publish notes with."""
@@ -135,15 +156,30 @@ class PublishedTable:
         """Add rows and publish them."""
         self.prepare_append(rows, audit).publish()
 
-    def drop_partitions(self, partitions: Iterable[object]) -> None:
-        """Publish the table without some of its partitions."""
-        current, dropped = self.version(), self._partition_names(partitions)
-        kept = [folder for folder in current.folders if _last_part(folder) not in dropped]
-        Candidate(self, current.followed_by(kept)).publish()
+    def delete(self, unwanted: Column) -> None:
+        """Publish the table without the rows for which the condition is true."""
+        self.replace(self.read().filter(~unwanted.eqNullSafe(True)))
 
     def reset(self) -> None:
-        """Create the table empty, whether or not it exists, and forget its notes."""
-        Candidate(self, Version(self.version().number + 1)).publish()
+        """Create the table empty, whether or not it exists, and forget all but its views."""
+        current = self.version()
+        kept = {name: note for name, note in current.notes.items() if name == "databases"}
+        Candidate(self, Version(current.number + 1, notes=kept)).publish()
+
+    def take_back(self) -> None:
+        """Publish the version before the last again, with its notes."""
+        number = self.version().number
+        earlier = Version()
+        if number > 1:
+            earlier = Version(**_read_listing(self.spark, self._listing(number - 1))["version"])
+        Candidate(self, replace(earlier, number=number + 1)).publish()
+
+    def expose(self, database: str) -> None:
+        """Give the table a view of its name in a database, which follows every later version."""
+        if database in (databases := self.note("databases", [])):
+            self._define_views(self.version())
+        else:
+            self.prepare_no_change().with_notes(databases=[*databases, database]).publish()
 
     def unused_folders(self) -> list[str]:
         """Data folders that the published version does not use.
@@ -156,51 +192,73 @@ class PublishedTable:
 
     def _prepare(
         self,
-        rows: DataFrame,
+        parts: Sequence[DataFrame],
         audit: Audit | None,
         keep: Callable[[Sequence[str], Sequence[str]], Sequence[str]],
     ) -> "Candidate":
-        if missing := set(self.schema.names) - set(rows.columns):
+        """Write each part to a folder of its own, and audit them together."""
+        if missing := set(self.schema.names) - set(parts[0].columns):
             raise ValueError(f"The rows for {self.path} lack the columns {sorted(missing)}")
         current = self.version()
-        target = files.FreshFolder(self.spark, f"{self.path}/data", "load=v")
+        targets = [files.FreshFolder(self.spark, f"{self.path}/data", "load=v") for _ in parts]
         try:
-            write_parquet(rows.to(self.schema.toNullable()), target.path, self.partition_by)
-            written = [target.name]
-            if self.partition_by:
-                names = files.names_matching(self.spark, f"{target.path}/{self.partition_by}=*")
-                written = [f"{target.name}/{name}" for name in names]
+            writes = [partial(self._write, *part) for part in zip(parts, targets)]
+            written = list(chain.from_iterable(run_together(self.spark, writes)))
             if audit:
-                audit(self._read_folders(written))
+                audit(self.read_folders(written))
         except Exception:
-            target.remove()
+            for target in targets:
+                target.remove()
             raise
         folders = [*keep(current.folders, written), *written]
-        return Candidate(self, current.followed_by(folders), target)
+        return Candidate(self, current.followed_by(folders), targets)
+
+    def _write(self, rows: DataFrame, target: files.FreshFolder) -> list[str]:
+        write_parquet(rows.to(self.schema.toNullable()), target.path, self.partition_by)
+        if not self.partition_by:
+            return [target.name]
+        names = files.names_matching(self.spark, f"{target.path}/{self.partition_by}=*")
+        return [f"{target.name}/{name}" for name in names]
 
-    def _publish(self, version: Version, new_folder: files.FreshFolder | None) -> None:
+    def _publish(self, version: Version, new_folders: Sequence[files.FreshFolder]) -> None:
         listing = {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
             "version": vars(version),
         }
-        path = f"{self.path}/_published/{version.number:010d}.json"
         try:
-            files.create_file(self.spark, path, json.dumps(listing).encode())
+            content = json.dumps(listing).encode()
+            files.create_file(self.spark, self._listing(version.number), content)
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.path} changed during this load") from None
-        if new_folder:
-            self._own_folders.add(new_folder)
+        self._define_views(version)
+        for folder in new_folders:
+            self._own_folders.add(folder)
         self._own_folders.expire(version.loads)
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = self.schema.toNullable()
+    def _listing(self, number: int) -> str:
+        return f"{self.path}/_published/{number:010d}.json"
+
+    def _define_views(self, version: Version) -> None:
+        for database in version.notes.get("databases", ()):
+            define_view(self.spark, database, self.name, self._as_sql(version.folders))
+
+    def _as_sql(self, folders: Sequence[str]) -> str:
+        """A query for the rows in these folders. Spark prunes all others by their paths."""
+
+        def column(field: StructField) -> str:
+            value = quoted(field.name) if folders else "NULL"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+        columns = ", ".join(map(column, self.schema))
         if not folders:
-            # Unlike createDataFrame, Spark knows this is empty, and so skips joins with it.
-            return self.spark.sql("SELECT NULL").limit(0).to(schema)
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).to(schema)
+            return f"SELECT {columns} WHERE false"
+        data = quoted(files.full_path(self.spark, f"{self.path}/data"))
+        folder = "'load=' || load"
+        if by := self.partition_by:
+            folder += f" || '/{by}=' || coalesce(string({quoted(by)}), '{NULL_PARTITION}')"
+        listed = ", ".join(map(repr, folders))
+        return f"SELECT {columns} FROM parquet.{data} WHERE {folder} IN ({listed})"
 
     def _partition_names(self, values: Iterable[object]) -> set[str]:
         if not self.partition_by:
@@ -214,11 +272,11 @@ class Candidate:
 
     table: PublishedTable
     version: Version
-    new_folder: files.FreshFolder | None = None
+    new_folders: Sequence[files.FreshFolder] = ()
 
     def read(self) -> DataFrame:
         """The rows that the table will have."""
-        return self.table._read_folders(self.version.folders)
+        return self.table.read_folders(self.version.folders)
 
     def with_notes(self, **notes: Any) -> "Candidate":
         """Add notes, such as the last key or batch, that become true together with the rows."""
@@ -226,7 +284,7 @@ class Candidate:
 
     def publish(self) -> PublishedTable:
         """Show the candidate to readers, all at once."""
-        self.table._publish(self.version, self.new_folder)
+        self.table._publish(self.version, self.new_folders)
         return self.table
 
 
@@ -237,7 +295,11 @@ def store(rows: DataFrame, path: str, audit: Audit | None = None) -> DataFrame:
 
 def _latest_listing(spark: SparkSession, path: str) -> dict[str, Any] | None:
     name = files.last_name_matching(spark, f"{path}/_published/*.json")
-    return json.loads(files.read_text(spark, f"{path}/_published/{name}")) if name else None
+    return _read_listing(spark, f"{path}/_published/{name}") if name else None
+
+
+def _read_listing(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(files.read_text(spark, path))
 
 
 def _last_part(folder: str) -> str:

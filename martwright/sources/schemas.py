@@ -2,7 +2,8 @@
 
 A ``*_snapshots`` table holds a full copy of its source for each ``snapshot_date``, with each id
 once per copy. ``order_id`` is unique in the headers and ``order_line_id`` in the lines. Nothing
-else is assumed: any other column may be null, repeat, or refer to nothing.
+else is assumed: any other column may be null, repeat, or refer to nothing. The ``stored_*`` tables
+are a star schema that an older loader left, in which even the keys may be null or repeated.
 """
 
 SOURCE_SCHEMAS = {
@@ -54,4 +55,26 @@ SOURCE_SCHEMAS = {
     "employee_salaries": """
         employee_id bigint, job_title string, salary int
     """,
+    "stored_dates": """
+        date_key bigint, date_value date, year_number int, month_number int, day_number int,
+        quarter_number int, start_of_month date, end_of_month date, month_name string,
+        day_of_week_name string
+    """,
+    "stored_cities": """
+        city_key bigint, city_name string, state_code string, state_name string,
+        country_name string, country_formal_name string
+    """,
+    "stored_members": """
+        member_key bigint, member_kind string, member_name string, start_date date, end_date date,
+        category_name string, delivery_city_name string, delivery_state_code string,
+        delivery_country_name string, postal_city_name string, postal_state_code string,
+        postal_country_name string, product_colour string, product_brand string,
+        product_size string, phone_number string, fax_number string, website_url string,
+        preferred_name string, logon_name string, email_address string
+    """,
+    "stored_facts": """
+        customer_key bigint, city_key bigint, product_key bigint, salesperson_key bigint,
+        supplier_key bigint, date_key bigint, quantity int, unit_price decimal(18,2),
+        tax_rate decimal(18,3), total_before_tax decimal(18,2), total_after_tax decimal(18,2)
+    """,
 }

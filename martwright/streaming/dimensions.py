@@ -1,24 +1,25 @@
 """Dimensions kept from streams of master data."""
 
-from collections.abc import Sequence
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.operators.changes import upsert
 from martwright.operators.constraints import keyed_table_audit
 from martwright.operators.dimension_table import DimensionTable
+from martwright.operators.joins import join_lookup
 from martwright.operators.keys import assign_keys
 from martwright.operators.ordering import first_per_key, lowest, newest
-from martwright.plans.warehouse.dimensions import load_snapshots
 from martwright.plans.warehouse.feeds import PRODUCTS, SALESPEOPLE
 from martwright.plans.warehouse.master_data import MasterData
+from martwright.sources.change_log import ChangeLog
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, output_folder
 from martwright.sources.snapshots import SNAPSHOT_DATE
 from martwright.sources.tables import stream_table
 from martwright.streaming.runner import run_stream
-from martwright.streaming.sinks import BucketedTable, append_once
+from martwright.streaming.sinks import append_once
 
 
 def stream_product_history(
@@ -30,28 +31,37 @@ def stream_product_history(
 ) -> DataFrame:
     """Maintain the product dimension's history from full extracts as they land, oldest first.
 
-    Absence from an extract ends a version, so rows wait in an inbox until their extract is whole:
-    that is when a later one begins to arrive or, in a catch-up run, when every file has been read.
-    Start a catch-up only after an extract has landed. A date already loaded is passed over.
+    New and changed products show at once. Absence ends a version only once the extract counts as
+    whole: when a later one begins to arrive or, in a catch-up run, when every file has been read.
+    If more rows come for a date after all, the history is redone from that date, and the versions
+    that still hold keep their keys. For that the rows received stay in ``product_inbox``.
     """
     folder = output_folder(spark, output_dir)
     table = DimensionTable(spark, folder, PRODUCTS.dimension)
     items = stream_table(spark, source_dir, "stock_item_snapshots", max_files)
     inbox = PublishedTable(spark, f"{folder}/product_inbox", items.schema, SNAPSHOT_DATE)
 
-    def load_extracts(days: Sequence[str]) -> None:
-        if days:
-            whole = MasterData.read(spark, source_dir, stock_item_snapshots=inbox.read(days))
-            load_snapshots(table, PRODUCTS, whole)
-            inbox.drop_partitions(days)
+    def merge_extracts(newest_is_whole: bool) -> None:
+        deliveries = Counter(name.rpartition("=")[2] for name in inbox.version().folders)
+        newest, merged = max(deliveries, default=None), table.note("extracts", {})
+        # Each date's number of deliveries, and whether they count as its whole extract.
+        state = {
+            day: [count, newest_is_whole or day < newest or merged.get(day) == [count, True]]
+            for day, count in deliveries.items()
+        }
+        if stale := [day for day in state if state[day] != merged.get(day)]:
+            days = sorted(date.fromisoformat(day) for day in state if day >= min(stale))
+            master = MasterData.read(spark, source_dir, stock_item_snapshots=inbox.read(days))
+            candidate = table.prepare_reloads(PRODUCTS.members(master), days, state[newest][1])
+            candidate.with_notes(extracts=state).publish()
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         append_once(inbox, rows, batch_id)
-        load_extracts(inbox.partitions()[:-1])
+        if every:
+            merge_extracts(newest_is_whole=False)
 
     run_stream(items, store_batch, inbox, every)
-    if every is None:
-        load_extracts(inbox.partitions())
+    merge_extracts(newest_is_whole=every is None)
     return table.read()
 
 
@@ -67,7 +77,7 @@ def stream_salespeople_upsert(
     key, name = dimension.key, list(dimension.natural_key)
     path = f"{output_folder(spark, output_dir)}/current_salespeople"
     schema = StructType.fromDDL(f"{dimension.schema}, last_seen date NOT NULL")
-    table = BucketedTable(spark, path, schema, bucket_by="full_name")
+    table = ChangeLog(spark, path, schema, name)
 
     people = stream_table(spark, source_dir, "people_snapshots", max_files)
     candidates = people.filter("is_salesperson AND full_name IS NOT NULL").selectExpr(
@@ -76,14 +86,12 @@ def stream_salespeople_upsert(
     winners = first_per_key(candidates, name, newest("last_seen"), lowest("person_id"))
 
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        stored = table.rows_sharing_buckets(changed)
-        matched = changed.join(stored.select(key, *name), name, "left")
-        last_key = table.note("last_key", 0)
+        given = join_lookup(table.read(), changed.select(name), name, "left_semi")
+        matched = changed.join(given.select(key, *name).distinct(), name, "left")
         with Scratch(spark) as scratch:
-            keyed = assign_keys(matched, key, name, last_key, scratch)
-            merged = upsert(stored, keyed.rows, [key])
-            candidate = table.prepare_buckets(merged, keyed_table_audit(schema, key))
+            keyed = assign_keys(matched, key, name, table.note("last_key", 0), scratch)
+            candidate = table.prepare_changes(keyed.rows, keyed_table_audit(schema, key))
         candidate.with_notes(last_key=keyed.last_key).publish()
 
     run_stream(winners.drop("person_id"), store_batch, table, every)
-    return table.all_rows()
+    return table.current_rows()

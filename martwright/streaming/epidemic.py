@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.numbers import parse_count, percent
-from martwright.operators.changes import upsert
+from martwright.operators.joins import join_lookup
 from martwright.operators.ordering import first_per_key, lowest
-from martwright.sources.scratch import output_folder
+from martwright.sources.change_log import ChangeLog
+from martwright.sources.scratch import Scratch, output_folder
 from martwright.sources.tables import stream_table
 from martwright.streaming.runner import run_stream
-from martwright.streaming.sinks import BucketedTable, keep_current
+from martwright.streaming.sinks import keep_current
 
 ROLLING_DOSES_SCHEMA = "location_name string, report_day date, doses bigint, rolling_doses bigint"
 
@@ -33,16 +34,25 @@ def stream_rolling_vaccinations(
         .agg(F.sum("doses").alias("doses"))
     )
     path = f"{output_folder(spark, output_dir)}/rolling_doses"
-    table = BucketedTable(spark, path, StructType.fromDDL(ROLLING_DOSES_SCHEMA), "location_name")
-    # A bucket holds whole locations, each with at most one row per calendar day.
+    table = ChangeLog(spark, path, StructType.fromDDL(ROLLING_DOSES_SCHEMA), keys)
+    # A location has at most one row per calendar day.
     running = F.sum("doses").over(Window.partitionBy("location_name").orderBy("report_day"))
+    figures = F.struct("doses", "rolling_doses")
 
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        days = upsert(table.rows_sharing_buckets(changed).drop("rolling_doses"), changed, keys)
-        table.prepare_buckets(days.withColumn("rolling_doses", running)).publish()
+        locations = changed.select("location_name").distinct()
+        touched = table.current_rows(join_lookup(table.read(), locations, keys[0], "left_semi"))
+        revised = (
+            changed.join(touched.select(*keys, figures.alias("old")), keys, "full")
+            .withColumn("doses", F.coalesce("doses", "old.doses"))
+            .withColumn("rolling_doses", running)
+            .filter(~figures.eqNullSafe(F.col("old")))
+        )
+        with Scratch(spark) as scratch:
+            table.prepare_changes(scratch.materialize(revised.drop("old"))).publish()
 
     run_stream(daily, store_batch, table, every)
-    return table.all_rows()
+    return table.current_rows()
 
 
 def stream_peak_infection(

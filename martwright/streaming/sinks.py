@@ -2,44 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
-from martwright.operators.changes import upsert
-from martwright.sources.published import Audit, Candidate, PublishedTable
+from martwright.sources.change_log import ChangeLog
+from martwright.sources.published import PublishedTable
 from martwright.streaming.runner import run_stream
 
-BUCKET = "bucket"
-
-
-class BucketedTable(PublishedTable):
-    """A table split by a hash of one column, so that a batch rewrites only the parts it touches.
-
-    It has as many buckets as the stream's state has partitions; the first batch settles both.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket_by: str):
-        super().__init__(spark, path, schema.toNullable().add(BUCKET, "integer"), BUCKET)
-        self._count = self.note("buckets", int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self._count))
-
-    def all_rows(self) -> DataFrame:
-        """The published rows, without the bucket column."""
-        return self.read().drop(BUCKET)
-
-    def rows_sharing_buckets(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that ``batch`` has rows in."""
-        return self.read(touched_partitions(batch, self._bucket)).drop(BUCKET)
-
-    def prepare_buckets(self, rows: DataFrame, audit: Audit | None = None) -> Candidate:
-        """Get ready to make ``rows`` the whole content of the buckets that they fall in."""
-        candidate = self.prepare_replace_partitions(rows.withColumn(BUCKET, self._bucket), audit)
-        return candidate.with_notes(buckets=self._count)
-
 
 def touched_partitions(batch: DataFrame, partition: Column | str) -> list:
-    """The days or buckets that a batch has rows in."""
+    """The days that a batch has rows in."""
     return [value for (value,) in batch.select(partition).distinct().collect()]
 
 
@@ -54,13 +25,8 @@ def keep_current(
 ) -> DataFrame:
     """Keep the result of a streaming aggregation by ``keys`` in a table, and return its rows.
 
-    Spark emits only the keys that a batch changed, and they replace the stored ones.
+    Spark emits only the keys that a batch changed, and only those rows are written.
     """
-    table = BucketedTable(aggregated.sparkSession, path, aggregated.schema, bucket_by=keys[0])
-
-    def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        stored = table.rows_sharing_buckets(changed)
-        table.prepare_buckets(upsert(stored, changed, keys, nulls_match=True)).publish()
-
-    run_stream(aggregated, store_batch, table, every)
-    return table.all_rows()
+    table = ChangeLog(aggregated.sparkSession, path, aggregated.schema, keys)
+    run_stream(aggregated, lambda rows, _: table.prepare_changes(rows).publish(), table, every)
+    return table.current_rows()

@@ -43,7 +43,7 @@ def add_file(source_dir: Path | str, table: str, rows: Rows) -> None:
 
 
 def write_sources(source_dir: Path, **tables: Rows) -> str:
-    """Write all twelve tables, empty unless given."""
+    """Write all the source tables, empty unless given."""
     for table in SOURCE_SCHEMAS:
         add_file(source_dir, table, tables.get(table, ()))
     return str(source_dir)
@@ -91,6 +91,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         **_awkward_orders(draw, pick, skewed),
         **_awkward_series(draw, pick, skewed),
         **_awkward_people(draw, pick, skewed),
+        **_awkward_stored_star(draw, pick, skewed),
     }
 
 
@@ -251,3 +252,43 @@ def _awkward_people(draw, pick, skewed) -> dict[str, list[dict]]:
         "care_recommendations": records("care_recommendations", *findings),
         "employee_salaries": records("employee_salaries", *salaries),
     }
+
+
+def _awkward_stored_star(draw, pick, skewed) -> dict[str, list[dict]]:
+    days = [date(2023, 1, day) for day in (1, 2, 3, 9, 10)]
+    stems = {"customer": "customer", "product": "item", "supplier": "supplier"}
+    members = [
+        {
+            "member_key": pick(*[number] * 8, number % 5, 2**40, null=0.04),
+            "member_kind": kind,
+            "member_name": pick(*[f"{stem} {number % 18}"] * 9, "", null=0.04),
+            "start_date": pick(*days, null=0.05),
+            "end_date": pick(*days, null=0.9 if number < 18 else 0.2),
+            "logon_name": pick(f"logon {number}", null=0.04),
+        }
+        for kind, stem in {**stems, "salesperson": "person", "visitor": "person"}.items()
+        for number in range(36)
+    ]
+    reopened = [{**row, "end_date": pick(*days, null=0.5)} for row in draw.sample(members, 30)]
+    towns = ["Ayr", "Bree", "ayr"]
+    places = [(a, None, b, c) for a in towns for b in towns for c in (*towns, None)]
+    cities = [(pick(*[n] * 9, 3, null=0.03), *places[n % len(places)]) for n in range(42)]
+
+    date_keys = [20230101, 20230102, 20240304, 20230229, 0, 230101, 2**40]
+    dates = [(key, days[0], pick(2023), 1, 1, 1, days[0], days[0], "") for key in date_keys[1::2]]
+    money = [Decimal("1.00"), Decimal("-2.50")]
+    facts = [
+        (
+            *(skewed(*range(38), null=0.02) for _ in range(5)),
+            skewed(*date_keys[:3] * 4, *date_keys),
+            pick(1, -1, null=0.02),
+            *(pick(*money, null=0.01) for _ in range(4)),
+        )
+        for _ in range(600)
+    ]
+    return {
+        "stored_dates": records("stored_dates", *dates, dates[0], (None,)),
+        "stored_cities": records("stored_cities", *cities, *cities[:2]),
+        "stored_members": [*members, *reopened, *draw.sample(members, 9)],
+        "stored_facts": records("stored_facts", *facts, *facts[:9]),
+    }

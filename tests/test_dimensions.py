@@ -53,6 +53,25 @@ def test_history_through_changes_absence_and_return(table, paints):
     assert table.version().folders == folders
 
 
+def test_a_load_does_not_rewrite_versions_that_ended_earlier(table, paints):
+    for day in (JANUARY, FEBRUARY):
+        table.load(paints(SNAPSHOTS[day]), day)
+    before = table.version()
+    table.load(paints(SNAPSHOTS[MARCH]), MARCH)
+    assert rows_of(table.read_since(before).select("key")) == [(1,), (5,), (6,), (7,), (8,)]
+
+
+def test_merging_snapshots_together_equals_loading_them_in_turn(spark, tmp_path, table, paints):
+    for day, colours in SNAPSHOTS.items():
+        table.load(paints(colours), day)
+    later = [(day, *paint) for day in (FEBRUARY, MARCH) for paint in SNAPSHOTS[day].items()]
+    members = spark.createDataFrame(later, "snapshot_date date, name string, colour string")
+    together = DimensionTable(spark, str(tmp_path / "together"), PAINTS)
+    together.load(paints(SNAPSHOTS[JANUARY]), JANUARY)
+    together.prepare_loads(members, [FEBRUARY, MARCH]).publish()
+    assert rows_of(together.read()) == rows_of(table.read())
+
+
 def test_a_preload_shows_each_action_and_leaves_the_dimension_alone(spark, table, paints):
     table.load(paints(SNAPSHOTS[JANUARY]), JANUARY)
     version = table.version()

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from martwright.errors import AuditError
 from martwright.operators import components
 from martwright.operators.changes import conform, update_from, upsert
-from martwright.operators.constraints import enforce, foreign_key_violations, keyed_table_audit
+from martwright.operators.constraints import enforce, keyed_table_audit, reference_violations
 from martwright.operators.keys import assign_keys
 from martwright.operators.ordering import first_per_key, lowest, newest, sort_rows
 from martwright.operators.sizing import spread_if_small
@@ -92,7 +92,7 @@ def test_an_audit_names_what_is_wrong(spark):
         keyed_table_audit(schema, "id")(rows)
     assert failure.value.violations == [("primary_key", "id=1", 2), ("not_null", "name", 1)]
     with pytest.raises(AuditError, match=r"foreign_key id=1 \(2 rows\)"):
-        enforce(foreign_key_violations(rows, spark.range(1), "id"))
+        enforce(reference_violations(rows, schema, {"id": spark.range(1)}))
 
 
 def groups_by_search(holdings):

@@ -1,19 +1,26 @@
 """Properties of the plans that decide whether a job still works on far more data."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.cli import all_jobs
+from martwright.operators.constraints import reference_violations
 from martwright.operators.sizing import source_bytes
 from martwright.plans import epidemic, patients, sales
+from martwright.plans.epidemic.sql import VACCINATION_VIEW
 from martwright.plans.warehouse.facts import current_facts
+from martwright.plans.warehouse.ledger import OrderLedger
+from martwright.plans.warehouse.legacy import LegacyStar
 from martwright.plans.warehouse.orders import OrderLookups, Orders
+from martwright.plans.warehouse.schemas import FACT_SCHEMA
 from martwright.plans.warehouse.sql import CURRENT_FACTS
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch
-from tests.comparing import assert_matches_sql
-from tests.tables import add_file, records, write_sources
+from tests.comparing import assert_matches_sql, largest_share
+from tests.tables import records, write_sources
 
 LAZY_REPORTS = [
     "orders_reconciliation",
@@ -96,31 +103,50 @@ def test_a_published_table_is_pruned_by_partition(spark, tmp_path, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("hot_table", "its_joins"), [("epidemic_deaths", 2), ("epidemic_vaccinations", 1)]
+    ("n_cases", "n_doses", "values"),
+    [(2000, 2000, 1), (2000, 2000, 2000), (16_000, 1, 2000), (1, 16_000, 2000)],
 )
-@pytest.mark.parametrize(("join", "hash_limit"), [("SortMerge", "0"), ("ShuffledHash", "64m")])
-def test_a_moment_with_most_of_the_rows_is_split_in_every_join_it_enters(
-    spark, tmp_path, configure, plan_of, hot_table, its_joins, join, hash_limit
-):
+def test_a_crowded_moment_is_paired_by_many_tasks(spark, tmp_path, n_cases, n_doses, values):
     days = [datetime(2021, 1, 1) + timedelta(n) for n in range(40)]
-    row_of = {
-        "epidemic_deaths": lambda day, n: ("X", "North", "Ayr", day, float(n)),
-        "epidemic_vaccinations": lambda day, n: ("Ayr", day, str(n)),
-    }
-    tables = {name: records(name, *(row(day, 1) for day in days)) for name, row in row_of.items()}
-    source_dir = write_sources(tmp_path, **tables)
-    crowd = records(hot_table, *(row_of[hot_table](days[0], n) for n in range(2000)))
-    for _ in range(8):
-        add_file(source_dir, hot_table, crowd)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_limit,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
+    cases = enumerate(days[:1] * n_cases + days[1:])
+    doses = enumerate(days[:1] * n_doses + days[1:])
+    source_dir = write_sources(
+        tmp_path,
+        epidemic_deaths=records(
+            "epidemic_deaths", *(("X", "North", "Ayr", day, n % values) for n, day in cases)
+        ),
+        epidemic_vaccinations=records(
+            "epidemic_vaccinations", *(("Ayr", day, str(n % values)) for n, day in doses)
+        ),
     )
     view = epidemic.vaccination_view(spark, source_dir)
-    assert len(view.collect()) == 16_040
-    assert plan_of(view).count(f"{join}Join(skew=true)") == its_joins
+    assert largest_share(view) < 1 / 3
+    summary = ["count(*) AS pairs", "sum(population * cast(new_vaccinations AS int)) AS products"]
+    expected = f"SELECT {', '.join(summary)} FROM ({VACCINATION_VIEW})"
+    assert_matches_sql(view.selectExpr(*summary), expected, source_dir)
+
+
+def test_a_catch_up_prunes_the_orders_and_joins_full_lines_once(
+    spark, sample_dir, tmp_path, plan_of, monkeypatch
+):
+    scratch, written = Scratch(spark), []
+    write = scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda rows: written.append(rows) or write(rows))
+    ledger, orders = OrderLedger(spark, str(tmp_path)), Orders.read(spark, sample_dir)
+    waiting = ledger.waiting(orders, [date(2023, 11, 30)], F.lit(True), scratch)
+
+    comparing_ids, taking_headers = map(plan_of, written)
+    assert "quantity" not in comparing_ids and "customer_id" not in comparing_ids
+    (headers,) = scans(taking_headers, "order_headers")
+    assert "LessThanOrEqual(order_date," in headers and "GreaterThanOrEqual(order_id," in headers
+    taking_lines = plan_of(waiting.lines)
+    (lines,) = scans(taking_lines, "order_lines")
+    assert "GreaterThanOrEqual(order_id," in lines
+    assert not scans(taking_lines, "order_headers")
+
+
+def test_the_fact_audit_is_one_pass(spark, sample_dir, plan_of):
+    stored, schema = LegacyStar.read(spark, sample_dir), StructType.fromDDL(FACT_SCHEMA)
+    plan = plan_of(reference_violations(stored.stored_facts, schema, stored.star()))
+    assert len(scans(plan, "stored_facts")) == 1
+    assert plan.count("LeftAnti") == 1

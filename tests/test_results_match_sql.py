@@ -9,10 +9,12 @@ from tests.comparing import assert_matches_sql, sql_statements
 
 JOBS = all_jobs()
 STATEMENTS = sql_statements()
-EXTRACTS = [name for name in STATEMENTS if name.endswith("_extract")]
+EXTRACTS = [name for name in STATEMENTS if name.endswith(("_extract", "_append_day"))]
 # Between them these reach every lookup join and every use of surrogate keys.
 JOINING_JOBS = [
+    "warehouse_restart",
     "warehouse_daily_run",
+    "warehouse_repair",
     "orders_transform",
     "orders_rejected",
     "orders_extract",

@@ -1,5 +1,7 @@
 """Published tables, scratch space and delimited files."""
 
+import subprocess
+import sys
 from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.errors import AuditError, ConcurrentWriteError
 from martwright.operators.constraints import keyed_table_audit
 from martwright.plans.maintenance import compact_table, published_rows, unused_folders
-from martwright.sources import retention
+from martwright.sources import change_log, retention
 from martwright.sources.delimited import read_sheet, write_sheet
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, shared_folder
@@ -152,3 +154,38 @@ def test_delimited_files_return_every_value_unchanged(spark, tmp_path):
     sheet = spark.createDataFrame(rows, schema)
     write_sheet(sheet, str(tmp_path / "sheet"))
     assert rows_of(read_sheet(spark, str(tmp_path / "sheet"), schema)) == rows_of(sheet)
+
+
+def test_a_session_leaves_nothing_of_its_own_in_the_shared_folder(tmp_path):
+    (tmp_path / "not_ours").mkdir()
+    script = f"""
+import os
+from martwright.session import build_session
+from martwright.sources.scratch import materialize
+spark = build_session({{"spark.master": "local[1]", "spark.checkpoint.dir": "{tmp_path}"}})
+materialize(spark.range(3))
+assert any(name.startswith("session-") for name in os.listdir("{tmp_path}"))
+spark.stop()
+"""
+    # Reading the output to its end also waits for the JVM, which does the removing.
+    folder = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=folder, check=True, capture_output=True)
+    assert (tmp_path / "not_ours").exists()
+    assert not list(tmp_path.glob("session-*"))
+
+
+def test_a_change_log_merges_its_changes_before_it_rewrites_its_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MAX_CHANGE_FOLDERS", 2)
+
+    def rows(count, value):
+        return spark.range(count).selectExpr("nullif(id, 0) AS key", f"{value} AS value")
+
+    log = change_log.ChangeLog(spark, str(tmp_path), rows(0, 0).schema, ["key"])
+    history = []
+    for value, count in enumerate([10, 3, 2, 1, 4]):
+        history.append(log.prepare_changes(rows(count, value)).publish().version().folders)
+        if count == 1:
+            assert rows_of(log.current_rows())[:4] == [(None, 3), (1, 2), (2, 1), (3, 0)]
+    assert [len(folders) for folders in history] == [1, 2, 3, 2, 1]
+    assert [folders[0] == history[0][0] for folders in history] == [True] * 4 + [False]
+    assert rows_of(compact_table(spark, log.path).groupBy("value").count()) == [(0, 6), (4, 4)]

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,7 +15,7 @@ from martwright.plans.maintenance import published_rows
 from martwright.sources.published import Candidate
 from martwright.streaming import sql
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import add_file, awkward_tables, write_sources
+from tests.tables import add_file, awkward_tables, records, write_sources
 
 STREAMED_TABLES = {
     "stream_fact_load": ["order_lines"],
@@ -141,13 +142,46 @@ def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     assert_matches_sql(job.result(), sql.STREAM_QUALITY_SCORECARD, arrivals.source_dir)
 
 
-def test_a_batch_rewrites_only_the_bucket_it_touches(spark, tmp_path):
-    arrivals = Arrivals(tmp_path, [])
+def test_the_rest_of_a_half_arrived_extract_revives_its_versions(spark, tmp_path):
+    table, day_of = "stock_item_snapshots", itemgetter("snapshot_date")
+    arrivals = Arrivals(tmp_path, [table])
     arguments = (spark, arrivals.source_dir, arrivals.output_dir)
-    files = set(streaming.stream_latest_phone(*arguments).inputFiles())
-    # A made-up number.
-    update = {"master_key": "new", "phone": "202-555-0100", "phone_type": "CELL"}
-    add_file(arrivals.source_dir, "patient_phones", [update])
-    later_files = set(streaming.stream_latest_phone(*arguments).inputFiles())
-    assert len(files) > 4
-    assert len(later_files - files) == 1
+    oldest_first = sorted(arrivals.parts[table], key=day_of)
+    version = ["product_name", "start_date"]
+    expected = f"SELECT * EXCLUDE (product_key) FROM ({sql.STREAM_PRODUCT_HISTORY})"
+
+    add_file(arrivals.source_dir, table, oldest_first[:20] + oldest_first[24:-7])
+    earlier = streaming.stream_product_history(*arguments)
+    for late_rows in (oldest_first[-7:], oldest_first[20:24]):
+        add_file(arrivals.source_dir, table, late_rows)
+        result = streaming.stream_product_history(*arguments)
+        assert_matches_sql(result.drop("product_key"), expected, arrivals.source_dir)
+        lasting = result.join(earlier, version, "left_semi")
+        assert lasting.join(earlier, [*version, "product_key"], "left_anti").isEmpty()
+
+
+def test_the_rows_written_follow_the_batch_and_not_the_table(spark, tmp_path):
+    source_dir, output_dir = write_sources(tmp_path / "sources"), str(tmp_path / "output")
+
+    def update(patients, year):
+        # A made-up number.
+        rows = [(str(n), f"202-555-{year}", "CELL", datetime(year, 1, 1)) for n in range(patients)]
+        add_file(source_dir, "patient_phones", records("patient_phones", *rows))
+        return streaming.stream_latest_phone(spark, source_dir, output_dir)
+
+    first_files = set(update(5000, 2023).inputFiles())
+    result = update(300, 2024)
+    assert spark.read.parquet(*set(result.inputFiles()) - first_files).count() == 300
+    stored = published_rows(spark, f"{output_dir}/current_phones").groupBy("phone_number").count()
+    assert rows_of(stored) == [("202-555-2023", 4700), ("202-555-2024", 300)]
+
+
+def test_a_late_dose_report_rewrites_only_the_totals_it_changes(spark, tmp_path):
+    table, days = "epidemic_vaccinations", [datetime(2021, 1, day) for day in range(1, 11)]
+    reports = records(table, *((place, day, "1") for place in ("Ayr", "Bree") for day in days))
+    arguments = (spark, write_sources(tmp_path / "in", **{table: reports}), str(tmp_path / "out"))
+    first_files = set(streaming.stream_rolling_vaccinations(*arguments).inputFiles())
+    add_file(arguments[1], table, records(table, ("Ayr", days[7], "100")))
+    new_files = set(streaming.stream_rolling_vaccinations(*arguments).inputFiles()) - first_files
+    written = spark.read.parquet(*new_files).select("doses", "rolling_doses")
+    assert rows_of(written) == [(1, 109), (1, 110), (101, 108)]

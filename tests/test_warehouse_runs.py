@@ -7,19 +7,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martwright.errors import AuditError, BackdatedLoadError, EmptyExtractError
+from martwright.errors import AuditError, BackdatedLoadError, EmptyExtractError, LoadError
 from martwright.plans import warehouse as jobs
 from martwright.plans.maintenance import published_rows
 from martwright.plans.warehouse.facts import load_facts
 from martwright.plans.warehouse.feeds import PRODUCTS
 from martwright.plans.warehouse.orders import UNDATED
-from martwright.plans.warehouse.runs import finished_runs, refresh
+from martwright.plans.warehouse.runs import refresh
 from martwright.plans.warehouse.store import Warehouse
 from martwright.sources.published import Candidate
-from tests.comparing import rows_of
+from tests.comparing import count_jobs, rows_of
 from tests.tables import add_file, records, tidy_master_data, write_sources
 
-MONDAY, TUESDAY, FRIDAY, SATURDAY = (date(2024, 1, day) for day in (1, 2, 5, 6))
+MONDAY, TUESDAY, THURSDAY, FRIDAY, SATURDAY = (date(2024, 1, day) for day in (1, 2, 4, 5, 6))
 PRICE, TAX = Decimal("2.00"), Decimal("10")
 
 
@@ -77,7 +77,7 @@ def test_after_a_refresh_each_line_is_a_fact_a_reject_or_waiting(source_dir, war
     assert rows_of(warehouse.rejects.read()) == rejects
 
 
-@pytest.mark.parametrize("failing_table", ["dim_suppliers", "fact_orders"])
+@pytest.mark.parametrize("failing_table", ["dim_suppliers", "order_ledger", "fact_orders"])
 def test_a_refresh_that_dies_while_publishing_is_finished_by_the_next(
     spark, source_dir, warehouse, monkeypatch, failing_table
 ):
@@ -88,10 +88,12 @@ def test_a_refresh_that_dies_while_publishing_is_finished_by_the_next(
             raise ConnectionError("simulated loss of storage")
         return publish(candidate)
 
+    add_file(source_dir, "order_lines", records("order_lines", (3, 2, 404)))
+    refresh(warehouse, source_dir, [TUESDAY])
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(Candidate, "publish", die_in_second_run)
         refresh(warehouse, source_dir)
-    assert finished_runs(warehouse) == [TUESDAY]
+    assert warehouse.finished_runs() == [TUESDAY]
     assert facts(warehouse) == [(20240102, 1)]
     assert jobs.warehouse_audit(spark, warehouse.folder).isEmpty()
     products = rows_of(warehouse.dimensions[PRODUCTS].read())
@@ -99,10 +101,11 @@ def test_a_refresh_that_dies_while_publishing_is_finished_by_the_next(
 
     report = jobs.warehouse_catch_up(spark, source_dir, warehouse.folder)
     assert ("fact_orders", 1, 2, 0) in rows_of(report)
-    assert finished_runs(warehouse) == [TUESDAY, FRIDAY]
+    assert warehouse.finished_runs() == [TUESDAY, FRIDAY]
     assert facts(warehouse) == [(20240102, 1), (20240105, 2)]
     assert rows_of(warehouse.dimensions[PRODUCTS].read()) == products
     assert warehouse.facts.read([20240102]).inputFiles() == first_files
+    assert rows_of(warehouse.rejects.read()) == [(2, 3, "product", 20240105)]
 
     finished = versions(warehouse)
     refresh(warehouse, source_dir)
@@ -151,18 +154,123 @@ def test_a_rebuild_forgets_history_and_restarts_the_keys(spark, source_dir, ware
     assert facts(warehouse) == [(20240102, 1), (20240105, 1)]
 
 
-def test_late_orders_reload_only_their_days_and_none_yet_to_load(spark, source_dir, warehouse):
+def test_late_orders_take_the_versions_of_their_own_run_and_move_no_fact(
+    spark, source_dir, warehouse
+):
     refresh(warehouse, source_dir)
-    friday_files = warehouse.facts.read([20240105]).inputFiles()
+    stored_files, before = warehouse.facts.read().inputFiles(), versions(warehouse)
+    assert jobs.warehouse_reload_late(spark, source_dir, warehouse.folder).isEmpty()
+    assert versions(warehouse) == before
+
     for order_id, day in [(3, TUESDAY), (4, MONDAY), (5, SATURDAY)]:
         add_order(source_dir, order_id, day, entered_at=datetime(2024, 2, 1))
     add_file(source_dir, "order_lines", records("order_lines", (6, 3, 404)))
-
     reloaded = jobs.warehouse_reload_late(spark, source_dir, warehouse.folder, datetime(2024, 2, 1))
     assert rows_of(reloaded) == [(20240101, 1), (20240102, 2)]
     assert rows_of(warehouse.rejects.read()) == [(3, 6, "product", 20240102)]
-    assert facts(warehouse) == [(20240101, 2), (20240102, 2), (20240102, 2), (20240105, 2)]
-    assert warehouse.facts.read([20240105]).inputFiles() == friday_files
+    assert facts(warehouse) == [(20240101, 1), (20240102, 1), (20240102, 1), (20240105, 2)]
+    assert set(stored_files) < set(warehouse.facts.read().inputFiles())
+
+
+def test_a_refresh_takes_whatever_came_late_exactly_once(spark, tmp_path, warehouse):
+    master = tidy_master_data(TUESDAY, FRIDAY)
+    vanished = (9, TUESDAY, "customer", "Closed Shop", None, 3, 3)
+    master["partner_snapshots"] += records("partner_snapshots", vanished)
+    source_dir = write_sources(tmp_path / "sources", **master)
+    add_order(source_dir, 1, TUESDAY)
+    add_file(source_dir, "order_lines", records("order_lines", (2, 2, 1, 20, PRICE, TAX), (3,)))
+    refresh(warehouse, source_dir)
+    assert warehouse.rejects.read().count() == 2
+
+    # The header of a line that was rejected without it, and one more line of a loaded order.
+    add_file(source_dir, "order_headers", records("order_headers", (2, 9, 1, MONDAY)))
+    add_file(source_dir, "order_lines", records("order_lines", (4, 1, 1, 40, PRICE, TAX)))
+    stored = jobs.warehouse_refresh(spark, source_dir, warehouse.folder)
+    assert rows_of(stored.select("date_key", "customer_name", "quantity")) == [
+        (20240101, "Closed Shop", 20),
+        (20240102, "Corner Shop", 1),
+        (20240102, "Corner Shop", 40),
+    ]
+    assert rows_of(warehouse.rejects.read()) == [(None, 3, "no_order", UNDATED)]
+
+
+def test_a_backlog_takes_few_jobs_and_a_reload_without_news_changes_nothing(
+    spark, sample_dir, warehouse
+):
+    assert count_jobs(spark, lambda: refresh(warehouse, sample_dir)) < 250
+    before = versions(warehouse)
+    jobs.warehouse_reload_late(spark, sample_dir, warehouse.folder, datetime(2024, 3, 1))
+    assert versions(warehouse) == before
+
+
+@pytest.mark.parametrize("load_dates", [(TUESDAY, FRIDAY), (date(2024, 6, 1),) * 2])
+def test_a_catch_up_after_daily_loads_skips_no_date(spark, source_dir, warehouse, load_dates):
+    for order_id, day in [(3, MONDAY), (4, THURSDAY), (5, SATURDAY)]:
+        add_order(source_dir, order_id, day)
+    for day, load_date in zip((TUESDAY, FRIDAY), load_dates):
+        jobs.warehouse_load_day(spark, source_dir, warehouse.folder, day, load_date)
+    for table, rows in tidy_master_data(SATURDAY).items():
+        add_file(source_dir, table, rows)
+
+    expected = [(20240101, 1), (20240102, 1), (20240104, 2), (20240105, 2), (20240106, 3)]
+    jobs.warehouse_catch_up(spark, source_dir, warehouse.folder)
+    assert facts(warehouse) == expected
+    jobs.warehouse_load_day(spark, source_dir, warehouse.folder, TUESDAY)
+    assert facts(warehouse) == expected
+
+
+def test_a_transform_publishes_no_dimension(spark, source_dir, warehouse):
+    assert jobs.orders_transform(spark, source_dir, warehouse.folder).count() == 2
+    assert jobs.products_transform(spark, source_dir, warehouse.folder).first().row_action == "new"
+    assert all(version.number == 0 for version in versions(warehouse))
+    with pytest.raises(LoadError, match="one run of warehouse_transform"):
+        jobs.warehouse_load(spark, warehouse.folder)
+
+
+def test_separate_steps_load_exactly_what_a_user_leaves_in_the_tables(spark, source_dir, warehouse):
+    jobs.warehouse_extract(spark, source_dir, warehouse.folder)
+    jobs.warehouse_transform(spark, warehouse.folder)
+    assert all(version.number == 0 for version in versions(warehouse))
+    preload = warehouse.preloads[PRODUCTS]
+    preload.replace(preload.read().withColumn("product_size", F.lit("XL")))
+    jobs.warehouse_load(spark, warehouse.folder)
+    assert warehouse.dimensions[PRODUCTS].read().first().product_size == "XL"
+
+    loaded = versions(warehouse)
+    jobs.warehouse_load(spark, warehouse.folder)
+    jobs.warehouse_transform(spark, warehouse.folder)
+    with pytest.raises(LoadError, match="stored already"):
+        jobs.warehouse_load(spark, warehouse.folder)
+    assert versions(warehouse) == loaded
+    jobs.warehouse_load(spark, warehouse.folder, "replace")
+    assert facts(warehouse) == [(20240102, 2)]
+
+
+def test_single_extracts_feed_a_transform_that_a_later_load_outdates(spark, source_dir, warehouse):
+    for name in ("customers", "suppliers", "products", "salespeople", "orders"):
+        getattr(jobs, f"{name}_extract")(spark, source_dir, warehouse.folder)
+    assert ("orders_preload", 1) in rows_of(jobs.warehouse_transform(spark, warehouse.folder))
+    jobs.products_load(spark, source_dir, warehouse.folder)
+    with pytest.raises(LoadError, match="changed since the transform"):
+        jobs.warehouse_load(spark, warehouse.folder)
+
+
+def test_names_show_what_is_published_and_nothing_else(spark, source_dir, warehouse):
+    reader, query = spark.newSession(), "SELECT date_key, product_key FROM mart.fact_orders"
+    jobs.warehouse_register(spark, warehouse.folder, "mart")
+    assert reader.sql(query).isEmpty()
+    refresh(warehouse, source_dir)
+    warehouse.facts.prepare_append(warehouse.facts.read())
+    assert rows_of(reader.sql(query)) == [(20240102, 1), (20240105, 2)]
+
+    friday = warehouse.facts.read([20240105]).withColumn("product_key", F.lit(1))
+    load_facts(warehouse, friday, "replace")
+    before = versions(warehouse)
+    assert jobs.warehouse_register(spark, warehouse.folder, "mart").count() == 10
+    assert versions(warehouse) == before
+    assert rows_of(reader.sql(query)) == [(20240102, 1), (20240105, 1)]
+    warehouse.reset()
+    assert reader.sql(query).isEmpty()
 
 
 def test_a_missing_warehouse_does_not_pass_its_audit(spark, warehouse):
@@ -196,8 +304,9 @@ def test_damage_is_refused_by_loads_and_found_by_the_audit(spark, source_dir, wa
     products = warehouse.dimensions[PRODUCTS]
     products.append(products.read().withColumn("product_key", F.lit(2)))
     assert rows_of(jobs.warehouse_audit(spark, warehouse.folder)) == [
-        ("dim_products", "overlap", "Kettle", 1),
-        ("fact_orders", "foreign_key", "city_key=404", 1),
+        ("dim_products", "overlapping_version", "member_key", 1, 1),
+        ("dim_products", "overlapping_version", "member_key", 2, 1),
+        ("fact_orders", "orphan_fact", "city_key", 404, 1),
     ]
 
 
@@ -208,7 +317,7 @@ def test_a_dimension_load_carries_on_from_what_is_stored(spark, source_dir, ware
     products = jobs.products_load(spark, source_dir, warehouse.folder)
     starts = [(1, TUESDAY), (2, FRIDAY), (3, SATURDAY)]
     assert rows_of(products.select("product_key", "start_date")) == starts
-    assert warehouse.dimensions[PRODUCTS].version().number == 3
+    assert warehouse.dimensions[PRODUCTS].snapshots() == [TUESDAY, FRIDAY, SATURDAY]
 
 
 def test_an_extract_replaces_its_stage_unless_it_is_empty(spark, source_dir, warehouse):
