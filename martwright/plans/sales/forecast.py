@@ -2,7 +2,7 @@
 
 Demand is the product of three parts, each learned from the order history:
 
-* the lines that the whole business takes in a week, from the usual level of each weekday;
+* the lines that the whole business takes in a week, from each weekday's level and the trend;
 * the item's share of all lines, which holidays and seasonal peaks do not distort. One regression
   over all items learns how to weigh the recent share against the long-run one;
 * the item's usual quantity per line, from a geometric mean that one bulk order hardly moves.
@@ -11,27 +11,28 @@ Spark reduces the history to sums. Only one total per calendar day and the few n
 make up the model leave the cluster.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import reduce
-from statistics import NormalDist, median
+from functools import partial, reduce
+from itertools import accumulate
+from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.literals import array_literal
+from martwright.parallel import run_together
+from martwright.plans.sales.market import CALENDAR_WEEKS, Market
 from martwright.plans.warehouse.master_data import MasterData
 from martwright.plans.warehouse.orders import Orders
 from martwright.sources.scratch import cached, materialize
 
 WEEK = timedelta(weeks=1)
 RECENT = 4 * WEEK
-# A weekday's usual level is its median over this many weeks.
-CALENDAR_WEEKS = 8
-# The regression learns from forecasts made this many `RECENT` periods back.
-TRAINING_PERIODS = (1, 2)
+# The regression learns from every past `RECENT` period, each worth this much of the next.
+AGE_DISCOUNT = 0.8
 # The chance that an item has stopped selling, before looking at how long it has been quiet.
 STOP_CHANCE = 0.02
 # The weights that hold when there is too little history to learn better ones.
@@ -54,37 +55,9 @@ def daily_demand(orders: Orders) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Market:
-    """The lines of all items together on each day, as known on the day ``as_of``."""
-
-    lines: Mapping[date, int]
-    as_of: date
-
-    @classmethod
-    def of(
-        cls, demand: DataFrame, held_out: timedelta = timedelta(0), today: date | None = None
-    ) -> "Market":
-        """The market as of the last day with demand up to ``today``, or ``held_out`` before it."""
-        lines = dict(demand.groupBy("order_date").sum("lines").collect())
-        today = today or date.today()
-        as_of = max((day for day in lines if day <= today), default=today) - held_out
-        return cls({day: count for day, count in lines.items() if day <= as_of}, as_of)
-
-    def lines_between(self, after: date, through: date) -> int:
-        """The lines of the days after one date, up to and including another."""
-        return sum(count for day, count in self.lines.items() if after < day <= through)
-
-    def expected_week(self, weeks_ahead: int = 1, closed_days: Collection[date] = ()) -> float:
-        """The lines expected in a coming week: the usual level of each day that is not closed."""
-        first_day = min(self.lines, default=self.as_of)
-
-        def usual_level(days_back: int) -> float:
-            alike = (self.as_of - timedelta(days_back, weeks=w) for w in range(CALENDAR_WEEKS))
-            return median([self.lines.get(day, 0) for day in alike if day >= first_day] or [0])
-
-        last_day = self.as_of + timedelta(weeks=weeks_ahead)
-        return sum(usual_level(n) for n in range(7) if last_day - timedelta(n) not in closed_days)
+def market_of(demand: DataFrame, as_of: date | None) -> Market:
+    """The `Market` behind the daily demand."""
+    return Market.of(dict(demand.groupBy("order_date").sum("lines").collect()), as_of)
 
 
 @dataclass(frozen=True)
@@ -102,25 +75,23 @@ class DemandModel:
 
     @classmethod
     def fit(cls, demand: DataFrame, market: Market) -> "DemandModel":
-        """Weighted least squares, drawn slightly toward `PRIOR_WEIGHTS`."""
-        origins = (market.as_of - RECENT * periods for periods in TRAINING_PERIODS)
-        histories = (_item_history(demand, market, origin) for origin in origins)
+        """Weighted least squares over the whole history, drawn slightly toward `PRIOR_WEIGHTS`."""
         # A count's variance grows with its rate; this keeps best sellers from deciding alone.
-        precision = 1 / (F.col("long_run_rate") + 1)
+        precision = AGE_DISCOUNT ** (F.col("origin") - 1) / (F.col("long_run_rate") + 1)
         columns = [*PRIOR_WEIGHTS, "next_rate"]
         cross_products = [
             F.array(*(F.sum(precision * F.col(row) * F.col(column)) for column in columns))
             for row in PRIOR_WEIGHTS
         ]
         factor = F.percentile_approx(F.col("mean_quantity") / F.col("typical_quantity"), 0.5)
-        with cached(reduce(DataFrame.union, histories)) as examples:
+        with cached(_item_histories(demand, market).filter("origin > 0")) as examples:
             *sums, quantity_factor = examples.agg(*cross_products, factor).first()
             return cls(market, _solve_weights(sums), quantity_factor or 1.0)._calibrated(examples)
 
     def predict(self, demand: DataFrame, items: DataFrame) -> DataFrame:
         """Add an ordinary week's ``weekly_units`` and their variances; 0 if never sold."""
         outputs = self._ordinary_week()
-        history = _item_history(demand, self.market, self.market.as_of)
+        history = _item_histories(demand, self.market).filter("origin = 0")
         expected = history.withColumns(outputs).select("stock_item_id", *outputs)
         return items.join(expected, "stock_item_id", "left").fillna(0.0, list(outputs))
 
@@ -134,7 +105,7 @@ class DemandModel:
         blend = sum(F.col(feature) * weight for feature, weight in self.weights.items())
         lines = F.greatest(blend, F.lit(0.0))
         quantity = F.col("typical_quantity") * self.quantity_factor
-        lines_seen = (F.col("lines"), max(CALENDAR_WEEKS * self.market.expected_week(), 1))
+        lines_seen = (F.col("lines"), max(CALENDAR_WEEKS * self.market.usual_week(), 1))
         return {
             "weekly_units": lines * quantity,
             "weekly_variance": lines * (quantity * self.quantity_factor) ** 2,
@@ -156,18 +127,18 @@ def product_demand_forecast(
     source_dir: str,
     weeks: int = 4,
     closed_days: tuple[date, ...] = (),
-    today: date | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Forecast the units of each current stock item in each week after the last order.
+    """Forecast the units of each current stock item in each week after the last day of business.
 
     ``upper_quantity`` should be enough stock in about nine weeks out of ten. Known holidays, given
-    as ``closed_days``, lower their week. Orders dated after ``today`` are ignored.
+    as ``closed_days``, lower their week. Orders dated after ``as_of`` are ignored, and so are stray
+    ones after the last day of sustained business.
     """
     demand = materialize(daily_demand(Orders.read(spark, source_dir)))
-    market = Market.of(demand, today=today)
+    market = market_of(demand, as_of)
     model = DemandModel.fit(demand, market)
-    ordinary_week = market.expected_week() or 1
-    week_sizes = [market.expected_week(n + 1, closed_days) / ordinary_week for n in range(weeks)]
+    week_sizes = [market.week_size(week + 1, closed_days) for week in range(weeks)]
     return (
         model.predict(demand, MasterData.read(spark, source_dir).latest().items)
         .select("*", F.posexplode(array_literal(week_sizes, "double")).alias("week", "size"))
@@ -182,16 +153,30 @@ def product_demand_forecast(
     )
 
 
-def product_demand_backtest(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
-    """Score the forecast, and two rules of thumb, on the last weeks of orders held out from them.
+def product_demand_backtest(
+    spark: SparkSession,
+    source_dir: str,
+    weeks: int = 4,
+    origins: int = 3,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Score the forecast, and two rules of thumb, on several past stretches held out from them.
 
-    ``weighted_error`` is the absolute error of each item's units over those weeks, summed, as a
-    share of all units sold. ``bias`` is the same for the signed error. ``covered_share`` is the
-    share of items that stayed within the model's upper quantity.
+    The last ``origins`` stretches of ``weeks`` are each forecast from their ``origin``, by a model
+    that knows nothing later. ``weighted_error`` is the absolute error of each item's units, summed,
+    as a share of all units sold. ``bias`` is the same for the signed error. ``covered_share`` is
+    the share of items that stayed within the model's upper quantity.
     """
     demand = materialize(daily_demand(Orders.read(spark, source_dir)))
-    market = Market.of(demand, held_out=timedelta(weeks=weeks))
+    market = market_of(demand, as_of)
+    earlier = (market.until(market.as_of - WEEK * weeks * (n + 1)) for n in range(origins))
+    scores = run_together(spark, [partial(_score_from, demand, then, weeks) for then in earlier])
+    return reduce(DataFrame.union, scores)
+
+
+def _score_from(demand: DataFrame, market: Market, weeks: int) -> DataFrame:
     model, as_of = DemandModel.fit(demand, market), market.as_of
+    usual_weeks = sum(market.week_size(week + 1) for week in range(weeks))
     by_item = demand.groupBy("stock_item_id").agg(
         _sum_between("units", as_of, as_of + WEEK * weeks).alias("actual"),
         _sum_between("units", as_of - WEEK, as_of).alias("last_week"),
@@ -202,10 +187,10 @@ def product_demand_backtest(spark: SparkSession, source_dir: str, weeks: int = 4
     covered = F.when(F.col("method") == "model", F.col("is_covered").cast("int"))
     return (
         model.predict(demand, by_item)
-        .withColumn("is_covered", F.col("actual") <= model.upper_quantity(F.lit(weeks)))
-        .withColumnRenamed("weekly_units", "model")
+        .withColumn("is_covered", F.col("actual") <= model.upper_quantity(F.lit(usual_weeks)))
+        .withColumn("model", F.col("weekly_units") * usual_weeks / weeks)
         .unpivot(["actual", "is_covered"], methods, "method", "forecast")
-        .groupBy("method")
+        .groupBy(F.lit(as_of).alias("origin"), "method")
         .agg(
             F.count("*").alias("item_count"),
             F.sum("actual").alias("actual_quantity"),
@@ -216,39 +201,61 @@ def product_demand_backtest(spark: SparkSession, source_dir: str, weeks: int = 4
     )
 
 
-def _item_history(demand: DataFrame, market: Market, origin: date) -> DataFrame:
-    """What was known of each item on the day ``origin``, and the weekly rates that followed.
+def _item_histories(demand: DataFrame, market: Market) -> DataFrame:
+    """What was known of each item ``origin`` `RECENT` periods ago, and the rates that followed.
 
-    A rate is the item's share of all lines in a period, scaled to the lines of an ordinary week.
+    A rate is the item's share of all lines in a stretch, scaled to the lines of an ordinary week.
+    All origins come from one aggregation, and a window that holds a row per period of one item.
     """
-
-    def rate(after: date, through: date, of: str = "lines") -> Column:
-        scale = market.expected_week() / max(market.lines_between(after, through), 1)
-        return _sum_between(of, after, through) * scale
-
-    start = min(market.lines, default=origin) - timedelta(days=1)
-    items = demand.groupBy("stock_item_id").agg(
-        *(_sum_between(n, start, origin).alias(n) for n in ("lines", "units", "log_units")),
-        F.max(F.when(F.col("order_date") <= origin, F.col("order_date"))).alias("last_sold_on"),
-        rate(origin - RECENT, origin).alias("recent"),
-        rate(start, origin).alias("long_run"),
-        rate(origin, origin + RECENT).alias("next_rate"),
-        rate(origin, origin + RECENT, of="units").alias("next_units"),
+    in_period = market.lines_by_period(RECENT.days)
+    up_to_period = list(accumulate(reversed(in_period)))[::-1]
+    origin, period = F.col("origin"), F.col("period")
+
+    def rate(amount: Column, all_lines: Sequence[int], at: Column) -> Column:
+        lines = F.greatest(F.get(array_literal(all_lines, "bigint"), at), F.lit(1))
+        return F.zeroifnull(amount) * market.usual_week() / lines
+
+    measures = ("lines", "units", "log_units")
+    age = F.floor(F.datediff(F.lit(market.as_of), "order_date") / RECENT.days).cast("int")
+    oldest_first = Window.partitionBy("stock_item_id").orderBy(period.desc())
+    sold = F.struct(period, *(F.sum(name).alias(name) for name in measures))
+    periods = (
+        demand.filter(F.col("order_date") <= market.as_of)
+        .withColumn("period", age)
+        .groupBy("stock_item_id", "period")
+        .agg(
+            *(F.sum(F.sum(name)).over(oldest_first).alias(name) for name in measures),
+            F.max("order_date").alias("last_sold_on"),
+            sold.alias("own"),
+            F.lead(sold).over(oldest_first).alias("later"),
+        )
     )
+    # What a period's end knew holds until the item's next period with sales.
+    origins = F.sequence(period, F.coalesce(F.col("later.period") + 1, F.lit(0)))
+    has_outcome = F.get(array_literal([1, *in_period], "bigint"), origin) > 0
+    following = F.when(F.col("later.period") == origin - 1, F.col("later"))
+    recent = rate(F.when(period == origin, F.col("own.lines")), in_period, origin)
+    long_run = rate(F.col("lines"), up_to_period, origin)
+
     # Bayes' rule: an item that still sells stays quiet so long with chance exp(-missed lines).
     # Only whole weeks count, so that a weekend or a holiday is not taken for silence.
-    missed = F.col("long_run") * F.floor(F.datediff(F.lit(origin), "last_sold_on") / 7)
-    still_selling = 1 / (1 + STOP_CHANCE * F.expm1(missed))
-    return items.filter("lines > 0").select(
-        "stock_item_id",
-        (F.col("recent") * still_selling).alias("recent_rate"),
-        (F.col("long_run") * still_selling).alias("long_run_rate"),
-        still_selling.alias("still_selling"),
-        F.exp(F.col("log_units") / F.col("lines")).alias("typical_quantity"),
-        (F.col("units") / F.col("lines")).alias("mean_quantity"),
-        "lines",
-        "next_rate",
-        "next_units",
+    quiet_days = F.datediff(F.lit(market.as_of), "last_sold_on") - origin * RECENT.days
+    still_selling = 1 / (1 + STOP_CHANCE * F.expm1(long_run * F.floor(quiet_days / 7)))
+    return (
+        periods.withColumn("origin", F.explode(origins))
+        .filter(has_outcome)
+        .select(
+            "stock_item_id",
+            origin,
+            (recent * still_selling).alias("recent_rate"),
+            (long_run * still_selling).alias("long_run_rate"),
+            still_selling.alias("still_selling"),
+            F.exp(F.col("log_units") / F.col("lines")).alias("typical_quantity"),
+            (F.col("units") / F.col("lines")).alias("mean_quantity"),
+            "lines",
+            rate(following["lines"], in_period, origin - 1).alias("next_rate"),
+            rate(following["units"], in_period, origin - 1).alias("next_units"),
+        )
     )
 
 

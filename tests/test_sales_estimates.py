@@ -1,6 +1,5 @@
 """Sketches against exact figures, and forecasts against weeks they have not seen."""
 
-import os
 import random
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
@@ -9,8 +8,12 @@ import pytest
 
 from martwright.plans import sales
 from martwright.plans.sales import sql
+from martwright.plans.sales.forecast import DemandModel, daily_demand, market_of
+from martwright.plans.sales.market import Market
+from martwright.plans.warehouse.orders import Orders
 from tests.comparing import duckdb_over, rows_of
-from tests.tables import records, write_sources
+from tests.conftest import sample_tables
+from tests.tables import add_file, records, write_sources
 
 LAST_SATURDAY = date(2024, 5, 25)
 
@@ -18,7 +21,7 @@ LAST_SATURDAY = date(2024, 5, 25)
 @pytest.fixture(params=["large", "awkward", "empty"])
 def source_dir(request):
     if request.param == "large":
-        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+        return sample_tables("sf0.1")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -90,26 +93,59 @@ def test_one_week_of_history_is_enough_to_forecast(spark, tmp_path):
     assert forecast.agg({"week_start": "min"}).first()[0] == LAST_SATURDAY + timedelta(days=1)
 
 
-def test_orders_after_today_are_ignored(spark, tmp_path):
+def test_orders_after_a_chosen_day_are_ignored(spark, tmp_path):
     source_dir = shop(tmp_path, 3, lambda item, weeks_ago: 1 if weeks_ago else 4)
-    forecast = sales.product_demand_forecast(spark, source_dir, today=LAST_SATURDAY - timedelta(6))
+    forecast = sales.product_demand_forecast(spark, source_dir, as_of=LAST_SATURDAY - timedelta(6))
     assert rows_of(forecast.select("forecast_quantity").distinct()) == [(30.0,)]
 
 
-def test_the_backtest_does_not_see_the_weeks_it_is_scored_on(spark, tmp_path):
+@pytest.mark.parametrize("day", [date(2025, 5, 25), date(9999, 1, 1), date(1924, 5, 25)])
+def test_an_order_with_a_mistyped_year_hardly_moves_the_forecast(spark, tmp_path, day):
+    source_dir = shop(tmp_path, 12, lambda item, weeks_ago: 1)
+    add_file(source_dir, "order_headers", records("order_headers", (9000, 1, 1, day)))
+    add_file(source_dir, "order_lines", records("order_lines", (9000, 9000, 1, 5)))
+    forecast = sales.product_demand_forecast(spark, source_dir, weeks=1).collect()
+    assert {row.week_start for row in forecast} == {LAST_SATURDAY + timedelta(days=1)}
+    assert sum(row.forecast_quantity for row in forecast) == pytest.approx(40 * 30, rel=0.01)
+
+
+def test_the_market_follows_a_trend_and_not_the_clock():
+    last_day = date(2999, 1, 1)
+    market = Market.of({last_day - timedelta(n): round(1e6 / 1.02 ** (n // 7)) for n in range(140)})
+    assert market.as_of == last_day
+    weeks = [market.usual_week() * market.week_size(ahead) for ahead in (1, 2)]
+    assert weeks == pytest.approx([7e6 * 1.02, 7e6 * 1.02**2], rel=0.001)
+
+
+def test_the_regression_learns_from_the_whole_history(spark, tmp_path):
+    def recent_weight(name, lines_long_ago):
+        def lines_per_day(item, weeks_ago):
+            return 1 if weeks_ago < 12 else lines_long_ago(item, weeks_ago // 4)
+
+        demand = daily_demand(Orders.read(spark, shop(tmp_path / name, 44, lines_per_day)))
+        return DemandModel.fit(demand, market_of(demand, None)).weights["recent_rate"]
+
+    # The shops have the same totals and the same last twelve weeks, and differ only before them.
+    lasting = recent_weight("lasting", lambda item, period: 2 * ((item + (period - 3) // 4) % 2))
+    swinging = recent_weight("swinging", lambda item, period: 2 * ((item + period) % 2))
+    assert swinging < 0 < lasting
+
+
+def test_the_backtest_scores_several_origins_and_sees_nothing_after_each(spark, tmp_path):
     source_dir = shop(tmp_path, 20, lambda item, weeks_ago: 2 if weeks_ago < 4 else 1)
-    biases = [row.bias for row in sales.product_demand_backtest(spark, source_dir).collect()]
-    assert biases == pytest.approx([-0.5] * 3, abs=0.01)
+    scores = rows_of(sales.product_demand_backtest(spark, source_dir).select("origin", "bias"))
+    assert [day for day, _ in scores[::3]] == [LAST_SATURDAY - timedelta(n) for n in (84, 56, 28)]
+    assert [bias for _, bias in scores] == pytest.approx([0] * 6 + [-0.5] * 3, abs=0.01)
 
 
 def test_the_model_beats_the_rules_of_thumb_on_held_out_weeks(spark, sample_dir, tmp_path):
     draw = random.Random(1)
     noisy_dir = shop(tmp_path, 30, lambda item, weeks_ago: draw.random() < (item + 5) / 100)
     for source_dir in (sample_dir, noisy_dir):
-        scores = sales.product_demand_backtest(spark, source_dir).orderBy("weighted_error")
-        best = scores.first()
-        assert best.method == "model"
-        assert best.covered_share == pytest.approx(0.9, abs=0.08)
+        scores = sales.product_demand_backtest(spark, source_dir).groupBy("method")
+        method, _, covered_share = scores.avg("weighted_error", "covered_share").sort(2).first()
+        assert method == "model"
+        assert covered_share == pytest.approx(0.9, abs=0.08)
 
 
 def test_every_current_item_gets_a_forecast_that_is_not_negative(spark, source_dir):
