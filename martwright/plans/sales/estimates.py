@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import start_of_month
 from martwright.plans.sales.activity import order_values
 from martwright.plans.warehouse.orders import Orders
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import read_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets are kept compact and exact.
@@ -28,19 +29,28 @@ def approx_buyers_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each month's median and upper percentiles of order value, each the value of a real order."""
+    """Each month's median and upper percentiles of order value, each the value of a real order.
+
+    The sketch works on doubles, so a second pass finds the exact value behind each estimate.
+    """
     orders = Orders.read(spark, source_dir)
-    quantiles = F.percentile_approx("order_value", [p / 100 for p in PERCENTILES], RANK_ACCURACY)
-    return (
-        order_values(orders.lines)
-        .join(orders.headers.filter("order_date IS NOT NULL"), "order_id")
-        .groupBy(start_of_month("order_date"))
+    dated = order_values(orders.lines).join(orders.headers.dropna(subset="order_date"), "order_id")
+    values = materialize(dated.select(start_of_month("order_date"), "order_value"))
+    values = values.withColumn("rounded", F.col("order_value").cast("double"))
+    quantiles = F.percentile_approx("rounded", [p / 100 for p in PERCENTILES], RANK_ACCURACY)
+    estimates = (
+        values.groupBy("start_of_month")
         .agg(
             F.count("*").alias("order_count"),
             F.map_from_arrays(F.lit(list(PERCENTILES)), quantiles).alias("quantiles"),
         )
-        .select("*", F.explode("quantiles").alias("percentile_rank", "order_value"))
-        .select("start_of_month", "percentile_rank", "order_count", "order_value")
+        .select("*", F.explode("quantiles").alias("percentile_rank", "rounded"))
+    )
+    # There are three estimates a month to broadcast.
+    return (
+        values.join(F.broadcast(estimates), ["start_of_month", "rounded"])
+        .groupBy("start_of_month", "percentile_rank", "order_count")
+        .agg(F.min("order_value").alias("order_value"))
     )
 
 

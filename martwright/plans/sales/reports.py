@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import start_of_month
-from martwright.functions.money import MONEY_SUM
+from martwright.functions.money import MONEY_SUM, exact_amount
 from martwright.functions.numbers import percent
 from martwright.plans.warehouse.facts import current_facts
 from martwright.plans.warehouse.feeds import CUSTOMERS
@@ -26,7 +26,7 @@ def sales_by_category_month(
     sums = [_quantity(), _money("total_before_tax"), _money("total_after_tax")]
     # A customer has one row per month here, which both counts customers and bounds the join's keys.
     by_customer = (
-        current_facts(spark, source_dir, warehouse_dir)
+        _sales(spark, source_dir, warehouse_dir)
         .groupBy(start_of_month("order_date"), "customer_name")
         .agg(F.count("*").alias("fact_rows"), *sums)
     )
@@ -50,7 +50,7 @@ def sales_by_geography(
     )
     sales = _money("total_before_tax")
     return (
-        current_facts(spark, source_dir, warehouse_dir)
+        _sales(spark, source_dir, warehouse_dir)
         .groupBy(*levels)
         .agg(F.count("*").alias("fact_rows"), sales)
         .rollup(*levels)
@@ -67,7 +67,7 @@ def top_products_by_month(
     ranking = Window.partitionBy("start_of_month").orderBy(*best_first)
     # Spark applies the limit on the rank within each task, before it shuffles by month.
     return (
-        current_facts(spark, source_dir, warehouse_dir)
+        _sales(spark, source_dir, warehouse_dir)
         .groupBy(start_of_month("order_date"), "product_name")
         .agg(_quantity(), _money("total_before_tax"))
         .withColumn("sales_rank", F.row_number().over(ranking))
@@ -86,9 +86,9 @@ def salesperson_running_sales(
         return F.sum("day_sales").over(days).cast(MONEY_SUM)
 
     return (
-        current_facts(spark, source_dir, warehouse_dir)
+        _sales(spark, source_dir, warehouse_dir)
         .groupBy("salesperson_name", "order_date")
-        .agg(F.sum("total_before_tax").alias("day_sales"))
+        .agg(_money("total_before_tax").alias("day_sales"))
         .withColumn("running_sales", running())
         .withColumn("month_to_date", running(F.trunc("order_date", "month")))
         .select("salesperson_name", "order_date", "day_sales", "month_to_date", "running_sales")
@@ -103,7 +103,7 @@ def supplier_quarterly_sales(
     tax = F.sum("total_after_tax") - F.sum("total_before_tax")
     # Stored because it is read twice, and the facts should be built only once.
     by_supplier = materialize(
-        current_facts(spark, source_dir, warehouse_dir)
+        _sales(spark, source_dir, warehouse_dir)
         .withColumn("year_number", F.year("order_date"))
         .withColumn("quarter_number", F.quarter("order_date"))
         .groupBy("supplier_name", *quarter)
@@ -120,6 +120,12 @@ def supplier_quarterly_sales(
     return with_totals.select(*by_supplier.columns, share.alias("share_percentage"))
 
 
+def _sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The facts, with a total before tax that need not fit the fact table's narrower type."""
+    facts = current_facts(spark, source_dir, warehouse_dir)
+    return facts.withColumn("total_before_tax", exact_amount())
+
+
 def _quantity() -> Column:
     return F.sum("quantity").alias("quantity")
 

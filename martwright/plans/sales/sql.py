@@ -3,13 +3,12 @@
 from martwright.plans.warehouse.sql import CURRENT, CURRENT_FACTS
 
 MONTH = "date_trunc('month', order_date)::DATE"
-SALES = "sum(total_before_tax)::DECIMAL(28, 2)"
 AMOUNT = "sum(quantity * unit_price::DECIMAL(28, 2))::DECIMAL(28, 2)"
 
 SALES_BY_CATEGORY_MONTH = f"""{CURRENT_FACTS}
 SELECT {MONTH} AS start_of_month, customer_category_name, count(*) AS fact_rows,
        count(DISTINCT customer_name) AS customer_count, sum(quantity)::BIGINT AS quantity,
-       {SALES} AS total_before_tax, sum(total_after_tax)::DECIMAL(28, 2) AS total_after_tax
+       {AMOUNT} AS total_before_tax, sum(total_after_tax)::DECIMAL(28, 2) AS total_after_tax
 FROM facts JOIN customer_members USING (customer_name) GROUP BY ALL
 """
 
@@ -17,7 +16,7 @@ SALES_BY_GEOGRAPHY = f"""{CURRENT_FACTS}
 SELECT CASE grouping(country_name, state_name, city_name)
             WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'all'
        END AS geo_level,
-       country_name, state_name, city_name, count(*) AS fact_rows, {SALES} AS total_before_tax
+       country_name, state_name, city_name, count(*) AS fact_rows, {AMOUNT} AS total_before_tax
 FROM facts GROUP BY ROLLUP (country_name, state_name, city_name) HAVING count(*) > 0
 """
 
@@ -27,7 +26,7 @@ SELECT start_of_month,
                           ORDER BY total_before_tax DESC, product_name)::INTEGER AS sales_rank,
        product_name, quantity, total_before_tax
 FROM (SELECT {MONTH} AS start_of_month, product_name, sum(quantity)::BIGINT AS quantity,
-             {SALES} AS total_before_tax
+             {AMOUNT} AS total_before_tax
       FROM facts GROUP BY ALL)
 QUALIFY sales_rank <= 10
 """
@@ -38,7 +37,7 @@ SELECT *,
                             ORDER BY order_date)::DECIMAL(28, 2) AS month_to_date,
        sum(day_sales) OVER (PARTITION BY salesperson_name
                             ORDER BY order_date)::DECIMAL(28, 2) AS running_sales
-FROM (SELECT salesperson_name, order_date, {SALES} AS day_sales FROM facts GROUP BY ALL)
+FROM (SELECT salesperson_name, order_date, {AMOUNT} AS day_sales FROM facts GROUP BY ALL)
 """
 
 SUPPLIER_QUARTERLY_SALES = f"""{CURRENT_FACTS}
@@ -47,7 +46,7 @@ SELECT *, 100 * total_before_tax::DOUBLE
           AS share_percentage
 FROM (SELECT supplier_name, year(order_date)::INTEGER AS year_number,
              quarter(order_date)::INTEGER AS quarter_number,
-             count(DISTINCT product_name) AS product_count, {SALES} AS total_before_tax,
+             count(DISTINCT product_name) AS product_count, {AMOUNT} AS total_before_tax,
              sum(total_after_tax - total_before_tax)::DECIMAL(28, 2) AS tax_amount
       FROM facts GROUP BY ALL)
 """
