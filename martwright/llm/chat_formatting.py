@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +37,10 @@ TURN_CHARS = 100
 # This many cost matrices meet in one row.
 FAN_IN = 1000
 
-_RENDERED = """text string, roles array<string>, assistant_spans array<struct<start: int, end: int>>,
-    n_turns int, merges int, relabels int, insertions int, cost double"""
+_RENDERED = """
+    text string, roles array<string>, assistant_spans array<struct<start: int, end: int>>,
+    n_turns int, merges int, relabels int, insertions int, cost double
+"""
 
 
 @dataclass(frozen=True)

@@ -143,8 +143,9 @@ def _is_usable(vector: Column) -> Column:
 def _link_tile(hashing: StableHash, threshold: float, tile: Tile) -> pa.RecordBatch | None:
     vectors = tile.rows.column("vector")
     matrix, norms = _as_matrix(vectors)
-    products = matrix[tile.left] @ matrix[tile.right].T
-    first, second = tile.pairs(products / np.outer(norms[tile.left], norms[tile.right]) >= threshold)
+    cosines = matrix[tile.left] @ matrix[tile.right].T
+    cosines /= np.outer(norms[tile.left], norms[tile.right])
+    first, second = tile.pairs(cosines >= threshold)
     if not len(first):
         return None
 

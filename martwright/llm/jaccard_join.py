@@ -1,7 +1,7 @@
 """A self-join of texts on the Jaccard similarity of their word shingles, by chosen paths.
 
 The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
-(2018). Each set is represented by `SAMPLES` of its tokens. A run starts with all sets in one
+(2018). Each set is represented by samples of its tokens. A run starts with all sets in one
 bucket. A bucket that is too large for brute force draws ``1 / threshold`` sample positions on
 average, and for each, splits its sets by the token they have there. Similar sets tend to stay
 together on some path, while others part, and runs repeat until the target recall is reached.
@@ -32,7 +32,6 @@ from martwright.llm.tiles import Tile, deal_to_tiles, scan_tiles, shared_buckets
 from martwright.llm.workers import apply_model
 from martwright.sources.scratch import Scratch
 
-SAMPLES = 128
 # Buckets are split this many times between two counts of their sizes.
 SPLITS_PER_LEVEL = 2
 # Paths grow long enough to break up a corpus whose texts all have this share in common.
@@ -51,12 +50,14 @@ class Similarity:
 
     A pair just at the ``threshold`` is found with probability ``recall``, a more similar one more
     surely, and equal sets always. Buckets of up to ``bucket_limit`` sets are not split further.
+    More ``samples`` cost hashing but save runs, which pays on corpora of billions of texts.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.9999
     bucket_limit: int = 250
+    samples: int = 128
     seed: int = 0
 
     def __post_init__(self):
@@ -66,7 +67,7 @@ class Similarity:
     @property
     def shingling(self) -> Shingling:
         """How texts become sets and samples."""
-        return Shingling(self.shingle_words, SAMPLES, self.seed)
+        return Shingling(self.shingle_words, self.samples, self.seed)
 
     @property
     def min_agreement(self) -> int:
@@ -82,7 +83,7 @@ class Similarity:
     def runs(self, levels: int) -> int:
         """The runs that reach the recall even for a pair whose buckets are split to the end."""
         always, sometimes = divmod(1 / self.threshold, 1)
-        agreement = np.arange(self.min_agreement, SAMPLES + 1) / SAMPLES
+        agreement = np.arange(self.min_agreement, self.samples + 1) / self.samples
         survives = np.ones(len(agreement))
         for _ in range(levels * SPLITS_PER_LEVEL):
             dies = 1 - agreement * survives
@@ -95,9 +96,8 @@ class Similarity:
 
     def _agreement_odds(self) -> np.ndarray:
         """The chance that a pair at the threshold agrees on 0, 1, ... samples."""
-        agreeing = np.arange(SAMPLES + 1)
-        ways = np.array([float(math.comb(SAMPLES, count)) for count in agreeing])
-        return ways * self.threshold**agreeing * (1.0 - self.threshold) ** (SAMPLES - agreeing)
+        one_sample = [1 - self.threshold, self.threshold]
+        return reduce(np.convolve, [one_sample] * self.samples, np.ones(1))
 
 
 def jaccard_classes(
@@ -174,7 +174,7 @@ def _final_buckets(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -
     for level in range(1, levels + 1):
         members = frontier.withColumn("bucket", F.explode("open"))
         for _ in range(SPLITS_PER_LEVEL):
-            members = _split(members, similarity.threshold)
+            members = _split(members, similarity.threshold, similarity.samples)
         shared = scratch.materialize(shared_buckets(members, scratch))
         crowded = shared.filter("blocks > 1")
         if level == levels or crowded.isEmpty():
@@ -184,11 +184,11 @@ def _final_buckets(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -
         frontier = scratch.materialize(frontier.drop("open").join(still_open, "node"))
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
+def _split(members: DataFrame, threshold: float, samples: int) -> DataFrame:
     """Move each member to a child bucket for each sample position that its bucket draws."""
     chance = F.pmod(F.hash("bucket"), 1024) / 1024
-    n_drawn = F.least(F.floor(chance + 1 / threshold), F.lit(SAMPLES))
-    position = F.pmod(F.shiftright(F.xxhash64("bucket"), 1) + F.col("draw"), SAMPLES).cast("int")
+    n_drawn = F.least(F.floor(chance + 1 / threshold), F.lit(samples))
+    position = F.pmod(F.shiftright(F.xxhash64("bucket"), 1) + F.col("draw"), samples).cast("int")
     return (
         members.withColumn("draw", F.explode(F.sequence(F.lit(1), n_drawn)))
         .withColumn("bucket", F.xxhash64("bucket", "draw", F.get("tokens", position)))
@@ -228,8 +228,8 @@ def _shortlist_tile(min_agreement: int, tile: Tile) -> pa.RecordBatch | None:
     first, second = _own_pairs(tile)
     if not len(first):
         return None
-    sketches = tile.rows.column("sketch").flatten().to_numpy().reshape(-1, SAMPLES)
-    hopeful = (sketches[first] == sketches[second]).sum(axis=1, dtype=np.uint8) >= min_agreement
+    sketches = tile.rows.column("sketch").flatten().to_numpy().reshape(len(tile.rows), -1)
+    hopeful = (sketches[first] == sketches[second]).sum(axis=1, dtype=np.uint16) >= min_agreement
     listed = tile.rows.select(["node", "bucket", "tile", "side", "earlier"])
     return listed.take(np.union1d(first[hopeful], second[hopeful]))
 

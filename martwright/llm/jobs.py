@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on the tables ``documents``, ``embeddings`` and ``conversations``."""
+"""The corpus operators as jobs on ``documents``, ``embeddings`` and ``conversations``."""
 
 import logging
 

@@ -122,10 +122,12 @@ def train_language_profiles(
 
     order, padded = F.col("order"), F.concat(F.lit(" "), "word", F.lit(" "))
     ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{longest_ngram}}}))"))
+    feature = F.when(order == WORDS, F.col("word")).otherwise(F.left("ahead", order))
+    # Each offset gives the n-grams that start there, and the first also gives the word itself.
     features = (
         word_counts.select("*", F.posexplode(ngrams).alias("offset", "ahead"))
         .withColumn("order", F.explode(F.sequence(F.sign("offset").cast("int"), F.length("ahead"))))
-        .withColumn("feature", F.when(order == WORDS, F.col("word")).otherwise(F.left("ahead", order)))
+        .withColumn("feature", feature)
         .filter("feature <> ' '")
     )
     with Scratch(docs.sparkSession) as scratch:
@@ -133,7 +135,9 @@ def train_language_profiles(
         counts = scratch.materialize(counted)
         totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
         frequency = F.col("count") / F.col("total")
-        kept = counts.join(F.broadcast(totals), ["lang", "order"]).filter(frequency >= min_frequency)
+        # There is one total for each order of at most `MAX_LANGUAGES` languages.
+        with_totals = counts.join(F.broadcast(totals), ["lang", "order"])
+        kept = with_totals.filter(frequency >= min_frequency)
         cells = kept.agg(F.count_distinct("order", "feature") * F.count_distinct("lang")).first()[0]
         if cells > MAX_MODEL_CELLS:
             raise ValueError(f"The model would have {cells} costs; raise min_frequency")
@@ -178,7 +182,8 @@ def keep_identified(
         return docs.filter(F.col(text).rlike(LETTER))
     lang, score = unused_name(docs, "_lang"), unused_name(docs, "_score")
     accepted = (F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)
-    return identify_languages(docs, profiles, text, (lang, score)).filter(accepted).drop(lang, score)
+    identified = identify_languages(docs, profiles, text, (lang, score))
+    return identified.filter(accepted).drop(lang, score)
 
 
 def _sample(labelled: DataFrame, chars_per_language: int) -> DataFrame:

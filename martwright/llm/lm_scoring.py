@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from martwright.llm.columns import or_empty
 from martwright.llm.log_bilinear import PRIOR_SQUARES, Learner, LogBilinear
 from martwright.llm.workers import apply_model, chunks, list_array, ship_library
+from martwright.operators.changes import repeated
 from martwright.sources.scratch import materialize
 
 # No word equals this, since words have no capitals.
@@ -176,7 +177,7 @@ def score_texts(
     log_rare_mass = math.log10(_rare_mass(network.counts, model.n_tokens, model.n_distinct))
     n_tokens, rare_log_counts = F.col("n_tokens"), F.col("rare_log_counts")
     among_rare = rare_log_counts - (n_tokens - F.col("n_known")) * log_rare_mass
-    return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return repeated(totals, "copies").select(
         F.col("id").alias(row_id),
         n_tokens,
         (F.col("n_known") + F.col("rare_known")).alias("n_known"),

@@ -33,7 +33,7 @@ class Mix(NamedTuple):
     queue: DataFrame
 
     def report(self, row_id: str = "doc_id") -> DataFrame:
-        """For each row: id, ``size``, ``source_size``, ``target``, the words ``taken`` and source."""
+        """Each row's id, ``size``, ``source_size``, ``target``, words ``taken`` and source."""
         taken = F.sum(F.when(F.isnotnull("end"), F.col("size")).otherwise(0)).alias("taken")
         described = ["size", "source_size", "target"]
         totals = self.queue.groupBy("row", "key", *described).agg(taken)
@@ -47,7 +47,7 @@ class Mix(NamedTuple):
         key, ends = unused_name(self.docs, "_key"), unused_name(self.docs, "_ends")
         taken = self.queue.filter(F.isnotnull("end")).select("key", "end").toDF(key, ends)
         distinct = self.docs.withColumn(key, self.key).dropDuplicates([key])
-        return distinct.join(taken, key).orderBy(ends).drop(key, ends)
+        return join_lookup(taken, distinct, key, "inner", ends).orderBy(ends).drop(key, ends)
 
 
 def listed_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -127,7 +127,7 @@ def _targets(
     budget = corpus["words"] * budget_share
 
     # Sources reach their caps in order of cap per weight. If those before some source are capped,
-    # the rest share what is left at one level per weight, and the highest such level is the true one.
+    # the rest share what is left at one level per weight, and the highest such level is right.
     own_weight, cap = F.col("weight"), F.col("source_size") * max_epochs
     weighed = ranked.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     last_capped_first = [(cap / own_weight).desc(), "source_rank"]

@@ -48,7 +48,7 @@ SHAPES = (
     Shape(
         "ipv6",
         "",
-        f"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}}){_END}",
+        f"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}){_END}",
     ),
     Shape("phone", r"(?:\+?1[ .-]?)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_END}"),
     Shape("phone", r"\+(?:\d{1,3}[ .-]|\d)", r"\(?\d(?:[ .()-]{0,2}\d){6,12}(?!\d)"),
@@ -61,7 +61,8 @@ _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?(?!\p{L})"
 _GIVEN = "|".join(names_of(FEMALE) + names_of(MALE))
 _TITLE = "|".join(" ".join(TITLES.values()).split())
 # A person is a title and a name, or a known given name and a family name.
-_PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE})\.? (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}){_NAME}"
+_BEFORE_FAMILY_NAME = rf"(?:{_TITLE})\.? (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}"
+_PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_BEFORE_FAMILY_NAME}){_NAME}"
 # Every shape has one of these characters early on, which spares plain words all further tests.
 _NO_PLAIN_WORD = r"""(?<![A-Za-z0-9])(?=\p{L}{0,64}+(?:[\d@%+_:="'(-]|\.[\p{L}\p{N}@.]| [=:]))"""
 _ANY_SHAPE = f"{_NO_PLAIN_WORD}(?:{'|'.join(f'(?:{s.lead}){s.written}' for s in SHAPES)})"
@@ -94,7 +95,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     return (
         named.select("key", "names", F.posexplode(found).alias("index", "mention"))
         .withColumn("fields", fields)
-        .selectExpr("key", "index", "fields[0] AS kind", "fields[1] AS lead", "fields[2] AS written")
+        .selectExpr("key", "index", "fields[0] kind", "fields[1] lead", "fields[2] written")
         .withColumn("value", value)
     )
 

@@ -52,7 +52,8 @@ def replace_personal_data(
         name = F.when(F.col("kind").isin(FEMALE, MALE, FAMILY), F.col("written")).alias("name")
         edit = F.struct("index", "kind", "lead", name, _as_written().alias("surrogate"))
         edited = join_lookup(mentions, surrogates, ["kind", "value"], "inner", row_id="key")
-        by_text = materialize(edited.groupBy("key").agg(F.sort_array(F.collect_list(edit)).alias("edits")))
+        in_order = F.sort_array(F.collect_list(edit)).alias("edits")
+        by_text = materialize(edited.groupBy("key").agg(in_order))
 
     key, edits = unused_name(docs, "_key"), unused_name(docs, "_edits")
     listed = F.transform(edits, lambda one: one.dropFields("index", "lead", "name"))
@@ -75,15 +76,19 @@ def assign_surrogates(entities: DataFrame, secret: str, scratch: Scratch) -> Dat
     seed = keyed_hash(secret, F.concat_ws(" ", attempt, kind, value))
     drawn = surrogate_value(kind, value, F.col("seed"), attempt)
 
-    waiting = scratch.materialize(entities.withColumn("attempt", F.lit(0)).withColumn("seed", seed))
+    def seeded(rows: DataFrame, number: int) -> DataFrame:
+        numbered = rows.withColumn("attempt", F.lit(number))
+        return scratch.materialize(numbered.withColumn("seed", seed))
+
+    waiting = seeded(entities, 0)
     taken, settled = waiting.select(value.alias("surrogate")), []
     while len(settled) < ATTEMPTS and not waiting.isEmpty():
         free = waiting.withColumn("surrogate", drawn).join(taken, "surrogate", "left_anti")
         claims = free.groupBy("surrogate").agg(F.min(F.struct(kind, value)).alias("lowest"))
         settled.append(won := scratch.materialize(claims.select("lowest.*", "surrogate")))
         taken = taken.union(won.select("surrogate"))
-        refused = waiting.join(won, ["kind", "value"], "left_anti").withColumn("attempt", attempt + 1)
-        waiting = scratch.materialize(refused.withColumn("seed", seed))
+        refused = waiting.join(won, ["kind", "value"], "left_anti")
+        waiting = seeded(refused, len(settled))
 
     tag = F.format_string("<%s-%s>", kind, F.substring("seed", 1, 32))
     return reduce(DataFrame.union, settled, waiting.select(kind, value, tag.alias("surrogate")))

@@ -61,7 +61,8 @@ def surrogate_value(kind: Column, value: Column, seed: Column, attempt: Column)
     mailbox = _scrambled(F.regexp_replace(value, r"\.[^.]+$", ""), seed)
     return (
         F.when(kind == "email", F.concat(mailbox, F.lit(MAIL_DOMAIN)))
-        .when(kind.isin("secret", "ipv6"), F.when(is_hex, digits).otherwise(_scrambled(value, seed)))
+        .when(kind.isin("secret", "ipv6") & is_hex, digits)
+        .when(kind == "secret", _scrambled(value, seed))
         .when(kind == "phone", number)
         .when(kind == "card", _with_luhn_digit(F.left(number, F.length(value) - 1)))
         # No social security number starts with 9.
@@ -119,7 +120,7 @@ def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     script = F.lit("Latin")
     for name in sorted({name for name, _ in NAMES}):
         script = F.when(value.rlike(rf"^\p{{Is{name}}}"), name).otherwise(script)
-    lists = F.create_map(*(F.lit(x) for key, names in NAMES.items() for x in (" ".join(key), names)))
+    lists = F.map_from_arrays(F.lit([*map(" ".join, NAMES)]), F.lit([*NAMES.values()]))
     choices = F.split(lists[F.concat_ws(" ", script, kind)], " ")
     listed = F.get(choices, _draw(seed, F.lit(-1), F.size(choices)))
 
@@ -127,5 +128,5 @@ def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     syllables = _scrambled(F.repeat(F.lower(F.left(listed, F.lit(2))), attempt), seed)
     made_up = F.concat(F.initcap(syllables), F.lower(F.right(listed, F.lit(3))))
     name = F.when(attempt < LISTED_NAME_ATTEMPTS, listed).otherwise(made_up)
-    feminine = reduce(lambda so_far, form: F.regexp_replace(so_far, *form), FEMININE_FORMS.items(), name)
+    feminine = reduce(lambda n, form: F.regexp_replace(n, *form), FEMININE_FORMS.items(), name)
     return F.when((kind == FAMILY) & value.rlike(FEMININE_ENDING), feminine).otherwise(name)
