@@ -47,20 +47,13 @@ def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
 
     A member's ``load`` is the share of a block that it fills. Loads are summed before the shuffle,
     and the sums are written down, so that adaptive execution is free to split a hot bucket in the
-    join back. Of one-block buckets with the same members, only the lowest-numbered is needed.
+    join back.
     """
     # Whole millionths add up to the same sum in any order, and so in a rerun task.
     blocks = F.ceil(F.sum(F.floor(F.col("load") * 1e6)) / 1e6)
-    roster = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in (1, 2)))
-    sizes = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), blocks.alias("blocks"), roster.alias("roster"))
-        .filter("size > 1")
-        .groupBy("roster", "blocks", F.when(F.col("blocks") > 1, F.col("bucket")))
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    needed = scratch.materialize(sizes.select("bucket", "blocks"))
-    return members.join(needed, "bucket").select("node", "bucket", "blocks")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), blocks.alias("blocks"))
+    shared = scratch.materialize(sizes.filter("size > 1").drop("size"))
+    return members.join(shared, "bucket").select("node", "bucket", "blocks")
 
 
 def deal_to_tiles(members: DataFrame) -> DataFrame:
