@@ -120,14 +120,18 @@ def decode_ids(
     A null list is the empty text. Null and unknown ids are skipped, special tokens are written
     out, and bytes that are no UTF-8, as at a cut inside a character, become U+FFFD.
     """
+    return docs.withColumn(output, decoded_text(docs.sparkSession, tokenizer, F.col(ids)))
+
+
+def decoded_text(spark: SparkSession, tokenizer: BpeTokenizer, ids: Column) -> Column:
+    """The text of `decode_ids` as a column."""
     present = F.coalesce(ids, F.array().cast("array<int>"))
-    text = apply_model(docs.sparkSession, tokenizer.labels, _emit_labels, present, "string")
-    return docs.withColumn(output, text)
+    return apply_model(spark, tokenizer.labels, _emit_labels, present, "string", share_worker=True)
 
 
 def ids_sha256(spark: SparkSession, ids: Column) -> Column:
     """The SHA-256, in hex, of a list of ids written as little-endian 32-bit integers."""
-    return apply_model(spark, np.dtype("<u4"), _hash_ids, ids, "string")
+    return apply_model(spark, np.dtype("<u4"), _hash_ids, ids, "string", share_worker=True)
 
 
 def _emit_labels(labels: pa.Array, lists: pa.ListArray) -> pa.Array:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.bpe import decode_ids, encode_texts, ids_sha256, load_tokenizer
+from martwright.llm.bpe import decoded_text, encode_texts, ids_sha256, load_tokenizer
 from martwright.llm.chat_formatting import format_chats
 from martwright.llm.columns import in_fold, or_empty
 from martwright.llm.embedding_dedup import near_duplicate_vectors
@@ -50,12 +50,12 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of both results."""
     compiled = load_tokenizer(tokenizer_file(tokenizer))
-    encoded = encode_texts(_documents(spark, source_dir), compiled).select("doc_id", "token_ids")
-    return decode_ids(encoded, compiled).select(
+    ids = F.col("token_ids")
+    return encode_texts(_documents(spark, source_dir), compiled).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256(spark, F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        ids_sha256(spark, ids).alias("ids_sha256"),
+        F.sha2(decoded_text(spark, compiled, ids), 256).alias("decoded_sha256"),
     )
 
 
