@@ -46,7 +46,7 @@ def broken_references(
     ``column_name`` and ``key_value``, which is null for a null. All columns are stacked, so that it
     takes one pass over the rows, one aggregation and one join, however many there are.
     """
-    checked = list(dict.fromkeys([*parents, *required]))
+    checked = list(dict.fromkeys([*parents, *required])) or rows.columns[:1]
     values = (f"bigint(`{n}`)" if n in parents else f"IF(`{n}` IS NULL, NULL, 0L)" for n in checked)
     stacked = ", ".join(f"'{name}', {value}" for name, value in zip(checked, values))
     name, value = F.col("column_name"), F.col("key_value")

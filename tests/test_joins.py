@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import PIECE_LOAD, fits_broadcast, hot_keys, join_lookup
+from martwright.operators.joins import (
+    PIECE_LOAD,
+    fits_broadcast,
+    hot_keys,
+    join_lookup,
+    join_lookups,
+)
 from martwright.sources.scratch import materialize
 from tests.comparing import count_jobs, largest_share, rows_of
 
