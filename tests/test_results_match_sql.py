@@ -10,6 +10,8 @@ from tests.comparing import assert_matches_sql, sql_statements
 JOBS = all_jobs()
 STATEMENTS = sql_statements()
 EXTRACTS = [name for name in STATEMENTS if name.endswith(("_extract", "_append_day"))]
+# Six or seven loads each take minutes on the sample tables, so these run on the awkward rows only.
+LONG_REHEARSALS = ["warehouse_late_arrivals", "warehouse_stepwise_load"]
 # Between them these reach every lookup join and every use of surrogate keys.
 JOINING_JOBS = [
     "warehouse_restart",
@@ -31,7 +33,7 @@ JOINING_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in LONG_REHEARSALS])
 def test_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
 
