@@ -60,7 +60,7 @@ def replace_personal_data(
     rewritten = F.when(F.isnull(edits), F.col(text)).otherwise(_edited(F.col(text), F.col(edits)))
     return (
         docs.withColumn(key, identity)
-        .join(by_text.toDF(key, edits), key, "left")
+        .join(by_text.toDF(key, edits).hint("shuffle_hash"), key, "left")
         .withColumns({text: rewritten, output: F.coalesce(listed, F.array())})
         .drop(key, edits)
     )
