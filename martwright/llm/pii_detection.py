@@ -68,14 +68,18 @@ _NO_PLAIN_WORD = r"""(?<![A-Za-z0-9])(?=\p{L}{0,64}+(?:[\d@%+_:="'(-]|\.[\p{L}\p
 _ANY_SHAPE = f"{_NO_PLAIN_WORD}(?:{'|'.join(f'(?:{s.lead}){s.written}' for s in SHAPES)})"
 
 
+def has_mentions(text: Column) -> Column:
+    """Whether `find_mentions` finds anything in a text; false for null."""
+    return text.rlike(f"{_ANY_SHAPE}|{_PERSON}").eqNullSafe(True)
+
+
 def find_mentions(texts: DataFrame) -> DataFrame:
     """Each mention in a table of ``key`` and ``text``, numbered by ``index`` within its text.
 
     Besides those two it has ``kind``, ``lead``, ``written`` and ``value``. Once a text names a
     person, each part of that name is a mention wherever it stands in the text.
     """
-    suspects = texts.filter(F.col("text").rlike(f"{_ANY_SHAPE}|{_PERSON}"))
-    named = suspects.withColumn("names", _name_parts(F.col("text")))
+    named = texts.withColumn("names", _name_parts(F.col("text")))
     found = F.regexp_extract_all("text", mention_pattern(F.col("names.part")), 0)
     mention = F.col("mention")
     name_kind = F.get("names.kind", F.expr("int(array_position(names.part, mention)) - 1"))

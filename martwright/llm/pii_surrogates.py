@@ -4,6 +4,9 @@ Mentions are reduced to their distinct entities before anything is drawn, so an
 of all texts is one row. Each entity draws a surrogate from a keyed hash. A draw is refused if it
 equals a real value of the corpus or another entity's surrogate, and that entity draws again. So
 equal entities stay equal and different ones different, across the whole corpus.
+
+Only the rows that hold personal data are stored and shuffled. All others go from the scan straight
+to the result, at the price of being searched a second time.
 """
 
 from functools import reduce
@@ -11,12 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.columns import row_key, unused_name
+from martwright.llm.columns import unused_name
 from martwright.llm.person_names import FAMILY, FEMALE, MALE
 from martwright.llm.pii_detection import (
     CASELESS_KINDS,
     GROUPED_KINDS,
     find_mentions,
+    has_mentions,
     mention_pattern,
 )
 from martwright.llm.surrogate_values import keyed_hash, surrogate_value
@@ -27,11 +31,7 @@ ATTEMPTS = 10
 
 
 def replace_personal_data(
-    docs: DataFrame,
-    secret: str,
-    row_id: str = "doc_id",
-    text: str = "text",
-    output: str = "entities",
+    docs: DataFrame, secret: str, text: str = "text", output: str = "entities"
 ) -> DataFrame:
     """Rewrite ``text``, and list its surrogates in order, with their kinds, as ``output``.
 
@@ -44,26 +44,20 @@ def replace_personal_data(
     row stays, whether its id is null or it repeats. Other columns pass through, except one named
     ``output``, and an empty table stays empty.
     """
-    identity = row_key(F.col(row_id), F.col(text))
-    texts = docs.select(identity.alias("key"), F.col(text).alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.materialize(find_mentions(texts).distinct())
-        surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), secret, scratch)
-        name = F.when(F.col("kind").isin(FEMALE, MALE, FAMILY), F.col("written")).alias("name")
-        edit = F.struct("index", "kind", "lead", name, _as_written().alias("surrogate"))
-        edited = join_lookup(mentions, surrogates, ["kind", "value"], "inner", row_id="key")
-        in_order = F.sort_array(F.collect_list(edit)).alias("edits")
-        by_text = materialize(edited.groupBy("key").agg(in_order))
-
     key, edits = unused_name(docs, "_key"), unused_name(docs, "_edits")
+    is_affected = has_mentions(F.col(text))
+    # Once written, the numbers are fixed, and they tell apart even rows that are equal throughout.
+    numbered = docs.filter(is_affected).withColumn(key, F.monotonically_increasing_id())
+    affected = materialize(numbered)
+    by_row = _edits(affected.select(key, text).toDF("key", "text"), secret).toDF(key, edits)
+
     listed = F.transform(edits, lambda one: one.dropFields("index", "lead", "name"))
-    rewritten = F.when(F.isnull(edits), F.col(text)).otherwise(_edited(F.col(text), F.col(edits)))
-    return (
-        docs.withColumn(key, identity)
-        .join(by_text.toDF(key, edits).hint("shuffle_hash"), key, "left")
-        .withColumns({text: rewritten, output: F.coalesce(listed, F.array())})
+    rewritten = (
+        affected.join(by_row, key)
+        .withColumns({text: _edited(F.col(text), F.col(edits)), output: listed})
         .drop(key, edits)
     )
+    return docs.filter(~is_affected).withColumn(output, F.array()).union(rewritten)
 
 
 def assign_surrogates(entities: DataFrame, secret: str, scratch: Scratch) -> DataFrame:
@@ -94,6 +88,18 @@ def assign_surrogates(entities: DataFrame, secret: str, scratch: Scratch) -> Dat
     return reduce(DataFrame.union, settled, waiting.select(kind, value, tag.alias("surrogate")))
 
 
+def _edits(texts: DataFrame, secret: str) -> DataFrame:
+    """For each ``key``, the ``edits`` that replace the mentions in its ``text``, in their order."""
+    with Scratch(texts.sparkSession) as scratch:
+        mentions = scratch.materialize(find_mentions(texts))
+        surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), secret, scratch)
+        name = F.when(F.col("kind").isin(FEMALE, MALE, FAMILY), F.col("written")).alias("name")
+        edit = F.struct("index", "kind", "lead", name, _as_written().alias("surrogate"))
+        edited = join_lookup(mentions, surrogates, ["kind", "value"], "inner", row_id="key")
+        in_order = F.sort_array(F.collect_list(edit)).alias("edits")
+        return materialize(edited.groupBy("key").agg(in_order))
+
+
 def _as_written() -> Column:
     """A mention's surrogate in the mention's own grouping or case."""
     kind, written, surrogate = F.col("kind"), F.col("written"), F.col("surrogate")
