@@ -26,6 +26,8 @@ TITLES = {
     MALE: "Mr Herr Herrn Monsieur Señor Sr Господин Κύριος",
     FAMILY: "Dr Prof",
 }
+# Only these take a full stop. After any other title it ends a sentence, and no name follows.
+ABBREVIATED_TITLES = "Mrs Ms Mme Mlle Sra Srta Mr Sr Dr Prof"
 
 # The endings of women's family names, and how those of `NAMES` get them.
 FEMININE_ENDING = "(?:ова|ева|ина|ая|ου|η|α)$"

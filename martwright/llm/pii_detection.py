@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.person_names import FAMILY, FEMALE, MALE, TITLES, names_of
+from martwright.llm.person_names import ABBREVIATED_TITLES, FAMILY, FEMALE, MALE, TITLES, names_of
 
 
 class Shape(NamedTuple):
@@ -60,8 +60,9 @@ CASELESS_KINDS = ("email", "ipv6")
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?(?!\p{L})"
 _GIVEN = "|".join(names_of(FEMALE) + names_of(MALE))
 _TITLE = "|".join(" ".join(TITLES.values()).split())
+_ABBREVIATED = "|".join(ABBREVIATED_TITLES.split())
 # A person is a title and a name, or a known given name and a family name.
-_BEFORE_FAMILY_NAME = rf"(?:{_TITLE})\.? (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}"
+_BEFORE_FAMILY_NAME = rf"(?:(?:{_ABBREVIATED})\.|{_TITLE}) (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}"
 _PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_BEFORE_FAMILY_NAME}){_NAME}"
 # Every shape has one of these characters early on, which spares plain words all further tests.
 _NO_PLAIN_WORD = r"""(?<![A-Za-z0-9])(?=\p{L}{0,64}+(?:[\d@%+_:="'(-]|\.[\p{L}\p{N}@.]| [=:]))"""
