@@ -145,7 +145,7 @@ def score_texts(
     """
     spark, network = docs.sparkSession, model.network
     texts = docs.select(F.col(row_id).alias("id"), or_empty(text).alias("text"))
-    key = ["id", F.hash("text").alias("check")]
+    key = ["id", F.xxhash64("text").alias("check")]
 
     sums_type = "n_tokens bigint, n_known bigint, log_counts double, log_probability double"
     sums = apply_model(spark, network, Network.score, F.col("text"), sums_type)
