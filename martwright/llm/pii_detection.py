@@ -25,6 +25,19 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_LABEL = "(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _END = "(?![A-Za-z0-9])"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?(?!\p{L})"
+_STREET_NAME = f"{_NAME}(?: {_NAME}){{0,2}}"
+_PARTICLE = "(?:(?:de la|de los|de las|del|des|du|de) )?"
+# The first group of a phone number or an IP address is no house number.
+_HOUSE = r"\d{1,5}+(?![.-]\d| \d{3,4}[ .-]\d)[a-zA-Z]?"
+
+# The words for a street, by language. In German they end the street's name.
+STREET_WORDS = {
+    "en": "Street|Avenue|Road|Lane|Drive|Boulevard|Ave|Rd|Blvd",
+    "fr": "[Rr]ue|avenue|boulevard|chemin|impasse|allée",
+    "es": "Calle|Avenida|Plaza|Paseo",
+    "de": "straße|strasse|gasse|allee|platz",
+}
 
 # Where two shapes match at one place, the first counts. Numbers are taken by their layout alone,
 # since one with a wrong check digit is still somebody's number, mistyped.
@@ -41,6 +54,12 @@ SHAPES = (
     ),
     Shape("secret", "AKIA", f"[A-Z0-9]{{16}}{_END}"),
     Shape("secret", "AIza|gh[opsu]_|xox[abp]-|sk-|sk_live_", r"[\w-]{20,}"),
+    Shape("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    Shape(
+        "secret",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++",
+        r"[A-Za-z0-9+/\r\n]{15,}[A-Za-z0-9+/]",
+    ),
     Shape("iban", "", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}"),
     Shape("card", "", rf"(?<!\d\.)\d{{4}}(?:(?:[ -]?\d{{4}}){{3}}|[ -]?\d{{6}}[ -]?\d{{5}}){_END}"),
     Shape("ssn", "", rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
@@ -50,14 +69,18 @@ SHAPES = (
         "",
         f"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}){_END}",
     ),
+    Shape("mac", "", f"(?:[0-9A-Fa-f]{{2}}[:-]){{5}}[0-9A-Fa-f]{{2}}{_END}"),
     Shape("phone", r"(?:\+?1[ .-]?)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_END}"),
     Shape("phone", r"\+(?:\d{1,3}[ .-]|\d)", r"\(?\d(?:[ .()-]{0,2}\d){6,12}(?!\d)"),
+    Shape("street", "", rf"{_HOUSE} {_STREET_NAME} (?:{STREET_WORDS['en']})(?!\p{{L}})"),
+    Shape("street", "", f"{_HOUSE},? (?:{STREET_WORDS['fr']}) {_PARTICLE}{_STREET_NAME}"),
+    Shape("street", "", f"(?:{STREET_WORDS['es']}) {_PARTICLE}{_STREET_NAME},? {_HOUSE}{_END}"),
+    Shape("street", "", rf"\p{{Lu}}\p{{Ll}}{{2,30}}(?:{STREET_WORDS['de']}) {_HOUSE}{_END}"),
 )
 # The values of these kinds are their letters and digits, whatever separates them.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
-CASELESS_KINDS = ("email", "ipv6")
+CASELESS_KINDS = ("email", "ipv6", "mac")
 
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?(?!\p{L})"
 _GIVEN = "|".join(names_of(FEMALE) + names_of(MALE))
 _TITLE = "|".join(" ".join(TITLES.values()).split())
 _ABBREVIATED = "|".join(ABBREVIATED_TITLES.split())
@@ -65,7 +88,8 @@ _ABBREVIATED = "|".join(ABBREVIATED_TITLES.split())
 _BEFORE_FAMILY_NAME = rf"(?:(?:{_ABBREVIATED})\.|{_TITLE}) (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}"
 _PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_BEFORE_FAMILY_NAME}){_NAME}"
 # Every shape has one of these characters early on, which spares plain words all further tests.
-_NO_PLAIN_WORD = r"""(?<![A-Za-z0-9])(?=\p{L}{0,64}+(?:[\d@%+_:="'(-]|\.[\p{L}\p{N}@.]| [=:]))"""
+_TELLTALE = r"""[\d@%+_:="'(-]|\.[\p{L}\p{N}@.]| (?:[=:\d\p{Lu}]|del? )"""
+_NO_PLAIN_WORD = rf"(?<![A-Za-z0-9])(?=\p{{L}}{{0,64}}+(?:{_TELLTALE}))"
 _ANY_SHAPE = f"{_NO_PLAIN_WORD}(?:{'|'.join(f'(?:{s.lead}){s.written}' for s in SHAPES)})"
 
 

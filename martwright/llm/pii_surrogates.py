@@ -35,10 +35,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and list its surrogates in order, with their kinds, as ``output``.
 
-    Covered are mail addresses, phone, card, bank account and social security numbers, IP addresses,
-    credentials, and names that have a title or a known given name. A surrogate keeps the layout,
-    case and script of what it replaces, a name's gender, and valid check digits. The same
-    ``secret`` and corpus give the same result; the secret shows in query plans, so guard the logs.
+    Covered are mail, street, IP and hardware addresses, phone, card, bank account and social
+    security numbers, credentials, private keys, and names that have a title or a known given name.
+    A surrogate keeps the layout, case and script of what it replaces, a name's gender, and valid
+    check digits. The same ``secret`` and corpus give the same result; the secret shows in query
+    plans, so guard the logs.
 
     A text without personal data, also a null or empty one, is unchanged and lists nothing. Every
     row stays, whether its id is null or it repeats. Other columns pass through, except one named

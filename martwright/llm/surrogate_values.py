@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.llm.person_names import FAMILY, FEMININE_ENDING, FEMININE_FORMS, NAMES
+from martwright.llm.pii_detection import STREET_WORDS
 
 
 def _between(first: str, last: str) -> str:
@@ -61,7 +62,7 @@ def surrogate_value(kind: Column, value: Column, seed: Column, attempt: Column)
     mailbox = _scrambled(F.regexp_replace(value, r"\.[^.]+$", ""), seed)
     return (
         F.when(kind == "email", F.concat(mailbox, F.lit(MAIL_DOMAIN)))
-        .when(kind.isin("secret", "ipv6") & is_hex, digits)
+        .when(kind.isin("secret", "ipv6", "mac") & is_hex, digits)
         .when(kind == "secret", _scrambled(value, seed))
         .when(kind == "phone", number)
         .when(kind == "card", _with_luhn_digit(F.left(number, F.length(value) - 1)))
@@ -69,6 +70,7 @@ def surrogate_value(kind: Column, value: Column, seed: Column, attempt: Column)
         .when(kind == "ssn", F.concat(F.lit("9"), F.substr(digits, F.lit(2))))
         .when(kind == "iban", _iban(value, seed))
         .when(kind == "ipv4", _ipv4(value, seed))
+        .when(kind == "street", _street(value, seed))
         .otherwise(_name(kind, value, seed, attempt))
     )
 
@@ -116,6 +118,13 @@ def _ipv4(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), of_same_length), ".")
 
 
+def _street(value: Column, seed: Column) -> Column:
+    """Another name and house number, around the same word for a street."""
+    word = F.lit(rf"(?:{'|'.join(STREET_WORDS.values())})(?!\p{{L}})")
+    scrambled = F.regexp_replace(_scrambled(value, seed), r"(?<!\d)0", "1")
+    return F.overlay(scrambled, F.regexp_substr(value, word), F.regexp_instr(value, word))
+
+
 def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     script = F.lit("Latin")
     for name in sorted({name for name, _ in NAMES}):
