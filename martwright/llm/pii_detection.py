@@ -87,9 +87,10 @@ _ABBREVIATED = "|".join(ABBREVIATED_TITLES.split())
 # A person is a title and a name, or a known given name and a family name.
 _BEFORE_FAMILY_NAME = rf"(?:(?:{_ABBREVIATED})\.|{_TITLE}) (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}"
 _PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_BEFORE_FAMILY_NAME}){_NAME}"
-# Every shape has one of these characters early on, which spares plain words all further tests.
+# Every shape has one of these early on, which spares plain words all further tests. Only keys can
+# be letters throughout, and are told by their prefixes.
 _TELLTALE = r"""[\d@%+_:="'(-]|\.[\p{L}\p{N}@.]| (?:[=:\d\p{Lu}]|del? )"""
-_NO_PLAIN_WORD = rf"(?<![A-Za-z0-9])(?=\p{{L}}{{0,64}}+(?:{_TELLTALE}))"
+_NO_PLAIN_WORD = rf"(?<![A-Za-z0-9])(?=\p{{L}}{{0,64}}+(?:{_TELLTALE})|AKIA|AIza|eyJ)"
 _ANY_SHAPE = f"{_NO_PLAIN_WORD}(?:{'|'.join(f'(?:{s.lead}){s.written}' for s in SHAPES)})"
 
 
