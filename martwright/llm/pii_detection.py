@@ -86,17 +86,22 @@ _TITLE = "|".join(" ".join(TITLES.values()).split())
 _ABBREVIATED = "|".join(ABBREVIATED_TITLES.split())
 # A person is a title and a name, or a known given name and a family name.
 _BEFORE_FAMILY_NAME = rf"(?:(?:{_ABBREVIATED})\.|{_TITLE}) (?:{_NAME} )?|(?:(?:{_GIVEN}) ){{1,2}}"
-_PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_BEFORE_FAMILY_NAME}){_NAME}"
+_TWO_CAPITALS = r"(?=\p{Lu}\p{Ll}{1,30}+\.?+ \p{Lu})"
+_PERSON = rf"{_TWO_CAPITALS}(?<!\p{{L}})(?:{_BEFORE_FAMILY_NAME}){_NAME}"
 # Every shape has one of these early on, which spares plain words all further tests. Only keys can
 # be letters throughout, and are told by their prefixes.
 _TELLTALE = r"""[\d@%+_:="'(-]|\.[\p{L}\p{N}@.]| (?:[=:\d\p{Lu}]|del? )"""
 _NO_PLAIN_WORD = rf"(?<![A-Za-z0-9])(?=\p{{L}}{{0,64}}+(?:{_TELLTALE})|AKIA|AIza|eyJ)"
 _ANY_SHAPE = f"{_NO_PLAIN_WORD}(?:{'|'.join(f'(?:{s.lead}){s.written}' for s in SHAPES)})"
+# No mention starts among the small letters that end a word, unless they label a secret.
+_WORD_ENDING = r"(?:\p{Ll}++[.,]?+\s(?![=:]))"
+# Group 1 is the text since the last match. Stepping over those endings is what makes a search fast.
+_UP_TO = rf"\G((?>{_WORD_ENDING}++|(?s:.))*?)"
 
 
 def has_mentions(text: Column) -> Column:
     """Whether `find_mentions` finds anything in a text; false for null."""
-    return text.rlike(f"{_ANY_SHAPE}|{_PERSON}").eqNullSafe(True)
+    return text.rlike(f"{_UP_TO}(?:{_ANY_SHAPE}|{_PERSON})").eqNullSafe(True)
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
@@ -106,7 +111,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     person, each part of that name is a mention wherever it stands in the text.
     """
     named = texts.withColumn("names", _name_parts(F.col("text")))
-    found = F.regexp_extract_all("text", mention_pattern(F.col("names.part")), 0)
+    next_mention = F.concat(F.lit(f"{_UP_TO}("), mention_pattern(F.col("names.part")), F.lit(")"))
+    found = F.regexp_extract_all("text", next_mention, 2)
     mention = F.col("mention")
     name_kind = F.get("names.kind", F.expr("int(array_position(names.part, mention)) - 1"))
 
@@ -130,6 +136,12 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     )
 
 
+def between_mentions(text: Column, name_parts: Column) -> Column:
+    """The stretch of text before each mention, then the rest. An empty one may follow."""
+    next_stop = F.concat(F.lit(f"{_UP_TO}(?:"), mention_pattern(name_parts), F.lit(r"|\z)"))
+    return F.regexp_extract_all(text, next_stop, 1)
+
+
 def mention_pattern(name_parts: Column) -> Column:
     """The pattern of all mentions in a text whose persons have the given name parts."""
     # In descending order a double name comes before its first half.
@@ -157,5 +169,5 @@ def _name_parts(text: Column) -> Column:
 
         return F.transform(words, described)
 
-    persons = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
+    persons = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_UP_TO}({_PERSON})"), 2))
     return F.flatten(F.transform(persons, parts_of))

@@ -19,9 +19,9 @@ from martwright.llm.person_names import FAMILY, FEMALE, MALE
 from martwright.llm.pii_detection import (
     CASELESS_KINDS,
     GROUPED_KINDS,
+    between_mentions,
     find_mentions,
     has_mentions,
-    mention_pattern,
 )
 from martwright.llm.surrogate_values import keyed_hash, surrogate_value
 from martwright.operators.joins import join_lookup
@@ -115,7 +115,7 @@ def _as_written() -> Column:
 
 
 def _edited(text: Column, edits: Column) -> Column:
-    between = F.split(text, mention_pattern(F.array_compact(edits["name"])))
+    between = between_mentions(text, F.array_compact(edits["name"]))
     return _interleaved(between, F.transform(edits, lambda e: F.concat(e["lead"], e["surrogate"])))
 
 
