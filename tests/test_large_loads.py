@@ -1,13 +1,33 @@
 """What keeps the warehouse loads within the memory and disk of a cluster. All rows are made up."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import joins
 from martwright.operators.constraints import broken_references
 from martwright.operators.sizing import estimated_bytes
+from martwright.plans.warehouse import runs
+from martwright.plans.warehouse.store import Warehouse
 from martwright.sources.scratch import materialize
 from tests.comparing import rows_of
+from tests.tables import records, tidy_master_data, write_sources
+
+DAY = date(2024, 1, 2)
+
+
+@pytest.fixture
+def source_dir(tmp_path):
+    """One whole order, and a line each of the orders 2 and 3, which have no header."""
+    lines = ((n, n, 1, 1, Decimal("2.00"), Decimal("10")) for n in (1, 2, 3))
+    return write_sources(
+        tmp_path / "sources",
+        order_headers=records("order_headers", (1, 1, 1, DAY)),
+        order_lines=records("order_lines", *lines),
+        **tidy_master_data(DAY),
+    )
 
 
 @pytest.fixture
@@ -37,3 +57,19 @@ def test_an_audit_does_not_broadcast_the_keys_of_its_dimensions(spark, compresse
     broken = broken_references(spark.range(59_999, 60_001), [], {"id": parent})
     assert "Broadcast" not in plan_of(broken)
     assert rows_of(broken) == [("id", 60_000, 1)]
+
+
+def test_a_refresh_joins_no_lines_just_to_find_hot_keys(
+    spark, source_dir, as_if_large, monkeypatch, plan_of
+):
+    profiled, hot_keys, warehouse = [], joins.hot_keys, Warehouse(spark)
+
+    def note_lines(rows, key_sets):
+        if key_sets and "quantity" in rows.columns:
+            profiled.append(rows)
+        return hot_keys(rows, key_sets)
+
+    monkeypatch.setattr(joins, "hot_keys", note_lines)
+    runs.refresh(warehouse, source_dir)
+    assert profiled and not any("Join" in plan_of(rows) for rows in profiled)
+    assert (warehouse.facts.read().count(), warehouse.rejects.read().count()) == (1, 2)
