@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import joins
+from martwright.operators import joins, key_sets
 from martwright.operators.constraints import broken_references
 from martwright.operators.sizing import estimated_bytes
 from martwright.plans.warehouse import runs
@@ -73,3 +73,15 @@ def test_a_refresh_joins_no_lines_just_to_find_hot_keys(
     runs.refresh(warehouse, source_dir)
     assert profiled and not any("Join" in plan_of(rows) for rows in profiled)
     assert (warehouse.facts.read().count(), warehouse.rejects.read().count()) == (1, 2)
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_a_key_set_is_compact_and_exact(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert key_sets.key_set(spark.range(6400), "id").count() == 100
+    inside, outside = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [None, -64, 1, 62, 127, 128]
+    members = spark.createDataFrame([(key,) for key in [None, *inside, *inside]], "id bigint")
+    rows = spark.createDataFrame([(key,) for key in inside + outside], "id bigint")
+    flagged = rows_of(key_sets.flag_members(rows, {"id": key_sets.key_set(members, "id")}))
+    assert len(flagged) == len(inside + outside)
+    assert dict(flagged) == {key: key in inside for key in inside + outside}
