@@ -11,9 +11,10 @@ from martwright.operators.constraints import broken_references
 from martwright.operators.sizing import estimated_bytes
 from martwright.plans.warehouse import runs
 from martwright.plans.warehouse.store import Warehouse
+from martwright.sources import published
 from martwright.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.tables import records, tidy_master_data, write_sources
+from tests.tables import add_file, records, tidy_master_data, write_sources
 
 DAY = date(2024, 1, 2)
 
@@ -85,3 +86,32 @@ def test_a_key_set_is_compact_and_exact(spark, configure, threshold):
     flagged = rows_of(key_sets.flag_members(rows, {"id": key_sets.key_set(members, "id")}))
     assert len(flagged) == len(inside + outside)
     assert dict(flagged) == {key: key in inside for key in inside + outside}
+
+
+def test_key_labels_tell_apart_the_keys_of_one_word(spark):
+    versions = spark.range(1, 130).selectExpr("id", "IF(id % 5 = 0, NULL, id div 50) AS load")
+    labels = key_sets.key_labels(versions, "id", "load")
+    rows = spark.range(-2, 200).selectExpr("nullif(id, 7) AS id")
+    assert labels.count() == 3
+    labelled = key_sets.label_members(rows, {"id": labels})
+    assert rows_of(labelled) == rows_of(rows.join(versions, "id", "left"))
+
+
+def test_a_late_header_shuffles_none_of_the_lines_that_go_on_waiting(
+    spark, source_dir, monkeypatch, plan_of
+):
+    warehouse, rewritten, write = Warehouse(spark), [], published.write_parquet
+
+    def note_undated(rows, path, *layout):
+        if path.endswith("date_key=0"):
+            rewritten.append(rows)
+        write(rows, path, *layout)
+
+    runs.refresh(warehouse, source_dir)
+    add_file(source_dir, "order_headers", records("order_headers", (2, 1, 1, DAY)))
+    monkeypatch.setattr(published, "write_parquet", note_undated)
+    runs.refresh(warehouse, source_dir)
+    assert len(rewritten) == 2
+    assert not any("Exchange hashpartitioning" in plan_of(rows) for rows in rewritten)
+    assert rows_of(warehouse.rejects.read()) == [(3, 3, "no_order", 0)]
+    assert warehouse.facts.read().count() == 2
