@@ -115,3 +115,20 @@ def test_a_late_header_shuffles_none_of_the_lines_that_go_on_waiting(
     assert not any("Exchange hashpartitioning" in plan_of(rows) for rows in rewritten)
     assert rows_of(warehouse.rejects.read()) == [(3, 3, "no_order", 0)]
     assert warehouse.facts.read().count() == 2
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_large_join_gets_more_tasks_rather_than_larger_ones(
+    spark, as_if_large, monkeypatch, plan_of, how
+):
+    monkeypatch.setattr(joins, "JOIN_TASK_BYTES", 200_000)
+    cores = spark.sparkContext.defaultParallelism
+    lookup = spark.range(20_000).selectExpr("nullif(id div 2, 9) AS key", "id AS value")
+    for tasks in (2 * cores, 4 * cores):
+        rows = spark.range(25_000 * tasks).selectExpr("id", "nullif(id % 12000, 5) AS key")
+        joined = joins.join_lookup(rows, lookup, "key", how, "id")
+        assert "Sort" not in plan_of(joined)
+        assert joined.rdd.getNumPartitions() == tasks
+    digest = ("count(*)", "sum(hash(*))")
+    plain = rows.join(lookup, "key", how)
+    assert joined.selectExpr(*digest).first() == plain.selectExpr(*digest).first()
