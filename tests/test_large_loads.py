@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import joins, key_sets
 from martwright.operators.constraints import broken_references
+from martwright.operators.scd import Dimension, compare_members
 from martwright.operators.sizing import estimated_bytes
 from martwright.plans.warehouse import runs
 from martwright.plans.warehouse.store import Warehouse
@@ -132,3 +133,12 @@ def test_a_large_join_gets_more_tasks_rather_than_larger_ones(
     digest = ("count(*)", "sum(hash(*))")
     plain = rows.join(lookup, "key", how)
     assert joined.selectExpr(*digest).first() == plain.selectExpr(*digest).first()
+
+
+def test_a_load_does_not_broadcast_the_stored_dimension(spark, compressed, plan_of):
+    dimension = Dimension("people", "id", ("name",), ("name", "text"), keeps_history=False)
+    stored = materialize(compressed.withColumn("name", F.col("id").cast("string")))
+    members = spark.createDataFrame([("7", "y"), ("new", "y")], "name string, text string")
+    compared = compare_members(dimension, stored, members)
+    assert "Broadcast" not in plan_of(compared)
+    assert set(rows_of(compared)) == {(7, "7", "y", "changed"), (None, "new", "y", "new")}
