@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import MONEY_SUM, line_totals
 from martwright.operators.changes import upsert
 from martwright.parallel import run_together
-from martwright.plans.warehouse.orders import OrderLookups, Orders, within_order_ids
+from martwright.plans.warehouse.orders import OrderLookups, Orders, with_outcome, within_order_ids
 from martwright.plans.warehouse.schemas import REJECT_SCHEMA, STREAMED_FACT_SCHEMA
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import Scratch, cached, output_folder
@@ -44,9 +44,11 @@ def stream_fact_load(
     def store_batch(lookups: OrderLookups, lines: DataFrame, batch_id: int) -> None:
         orders = Orders(headers.filter(within_order_ids(lines)), lines).spread()
         columns = [*facts.schema.names, "order_id", "reason"]
-        with cached(orders.line_outcomes(lookups).select(columns)) as outcomes:
+        described = orders.described_lines(lookups, by_day=True)
+        with cached(with_outcome(described).select(columns)) as outcomes:
+            accepted = outcomes.filter("reason IS NULL")
             appends = [
-                partial(append_once, facts, outcomes.filter("reason IS NULL"), batch_id),
+                partial(append_once, facts, accepted, batch_id, is_sorted=True),
                 partial(append_once, rejects, outcomes.filter("reason IS NOT NULL"), batch_id),
             ]
             run_together(spark, appends)

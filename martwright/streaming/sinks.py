@@ -14,10 +14,12 @@ def touched_partitions(batch: DataFrame, partition: Column | str) -> list:
     return [value for (value,) in batch.select(partition).distinct().collect()]
 
 
-def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
+def append_once(
+    table: PublishedTable, rows: DataFrame, batch_id: int, is_sorted: bool = False
+) -> None:
     """Append a batch unless the table has it. Its number is published in one step with its rows."""
     if table.note("batch_id", -1) < batch_id:
-        table.prepare_append(rows).with_notes(batch_id=batch_id).publish()
+        table.prepare_append(rows, is_sorted=is_sorted).with_notes(batch_id=batch_id).publish()
 
 
 def keep_current(

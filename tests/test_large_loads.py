@@ -11,10 +11,11 @@ from martwright.operators.constraints import broken_references
 from martwright.operators.scd import Dimension, compare_members
 from martwright.operators.sizing import estimated_bytes
 from martwright.plans.warehouse import runs
+from martwright.plans.warehouse.orders import OrderLookups, Orders, with_outcome
 from martwright.plans.warehouse.store import Warehouse
 from martwright.sources import published
 from martwright.sources.scratch import materialize
-from tests.comparing import rows_of
+from tests.comparing import largest_share, rows_of
 from tests.tables import add_file, records, tidy_master_data, write_sources
 
 DAY = date(2024, 1, 2)
@@ -142,3 +143,23 @@ def test_a_load_does_not_broadcast_the_stored_dimension(spark, compressed, plan_
     compared = compare_members(dimension, stored, members)
     assert "Broadcast" not in plan_of(compared)
     assert set(rows_of(compared)) == {(7, "7", "y", "changed"), (None, "new", "y", "new")}
+
+
+def test_lines_described_by_day_are_the_same_lines_in_order(spark, awkward_dir, as_if_large):
+    orders, lookups = Orders.read(spark, awkward_dir), OrderLookups.latest(spark, awkward_dir)
+    lookups = OrderLookups(*map(materialize, lookups.by_id().values()))
+    by_day = with_outcome(orders.described_lines(lookups, by_day=True))
+    assert rows_of(by_day) == rows_of(orders.line_outcomes(lookups).select(by_day.columns))
+    date_keys = [line.date_key for line in by_day.collect()]
+    assert date_keys == sorted(date_keys)
+
+
+def test_a_join_in_ranges_equals_a_plain_one_and_spreads_a_hot_key(spark, as_if_large):
+    key = "IF(id < 600, 7, nullif(id % 9, 0)) AS key"
+    rows = spark.range(900).selectExpr("id", "1 AS day", key)
+    values = [(1, 7, "a"), (1, 2, "b"), (1, 2, None), (2, 3, "c"), (1, None, "d")]
+    lookup = spark.createDataFrame(values, "day int, key bigint, value string")
+    joined = joins.join_in_ranges(rows, lookup, "day", "key", "id", origin=rows)
+    plain = rows.join(lookup, ["day", "key"], "left")
+    assert rows_of(joined) == rows_of(plain.select(joined.columns))
+    assert largest_share(joined) < 1 / 3
