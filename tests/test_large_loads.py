@@ -163,3 +163,11 @@ def test_a_join_in_ranges_equals_a_plain_one_and_spreads_a_hot_key(spark, as_if_
     plain = rows.join(lookup, ["day", "key"], "left")
     assert rows_of(joined) == rows_of(plain.select(joined.columns))
     assert largest_share(joined) < 1 / 3
+
+
+def test_an_audit_counts_by_column_number_and_reports_by_name(spark, plan_of):
+    rows = spark.createDataFrame([(1, None), (9, "a"), (9, "b"), (None, "c")], "id int, a string")
+    broken = broken_references(rows, ["a"], {"id": spark.range(3)})
+    counting = [line for line in plan_of(broken).splitlines() if "HashAggregate" in line]
+    assert counting and not any("column_name" in line.split("functions")[0] for line in counting)
+    assert rows_of(broken) == [("a", None, 1), ("id", 9, 2)]
