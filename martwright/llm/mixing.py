@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.columns import row_key, unused_name, word_count
 from martwright.llm.running_totals import running_totals
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import join_distinct, join_lookup
 from martwright.sources.scratch import Scratch, materialize
 
 
@@ -42,12 +42,13 @@ class Mix(NamedTuple):
     def stream(self) -> DataFrame:
         """The rows with all their columns, in the order of the mix, once for each time taken.
 
-        Of rows that repeat id, source and text, one supplies the other columns for all.
+        Of rows that repeat id, source and text, one supplies the other columns for all. Texts are
+        shuffled twice: to learn their places in the mix, and to go there.
         """
         key, ends = unused_name(self.docs, "_key"), unused_name(self.docs, "_ends")
         taken = self.queue.filter(F.isnotnull("end")).select("key", "end").toDF(key, ends)
-        distinct = self.docs.withColumn(key, self.key).dropDuplicates([key])
-        return join_lookup(taken, distinct, key, "inner", ends).orderBy(ends).drop(key, ends)
+        keyed = self.docs.withColumn(key, self.key)
+        return join_distinct(taken, keyed, key, ends).orderBy(ends).drop(key, ends)
 
 
 def listed_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:

@@ -70,6 +70,17 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """The uncompressed size of all shuffles of a frame collected without adaptive execution."""
+
+    def from_node(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(from_node(children.apply(i)) for i in range(children.size()))
+
+    return from_node(frame._jdf.queryExecution().executedPlan())
+
+
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs an action submits."""
     context, group = spark.sparkContext, uuid4().hex

@@ -10,8 +10,9 @@ from martwright.llm.jobs import source_mix
 from martwright.llm.mixing import cycling_weights, listed_weights, plan_mix
 from martwright.llm.running_totals import running_totals
 from martwright.llm.sql import SOURCE_TARGETS
-from martwright.sources.scratch import Scratch
-from tests.comparing import largest_share, rows_of
+from martwright.operators import joins
+from martwright.sources.scratch import Scratch, materialize
+from tests.comparing import largest_share, rows_of, shuffled_bytes
 from tests.llm.corpora import plan_of, table, with_clashes
 
 
@@ -51,6 +52,21 @@ def test_every_stretch_of_the_stream_has_the_mix_however_the_rows_were_laid_out(
         assert abs(lead) < 20
 
 
+@pytest.mark.parametrize("repeats", [0, 300])
+def test_the_stream_shuffles_each_text_only_twice(
+    spark, as_if_large, configure, monkeypatch, repeats
+):
+    configure({"spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr(joins, "JOIN_TASK_BYTES", 128 << 10)
+    draw = random.Random(0)
+    rows = [(n, draw.randbytes(10_000).hex()) for n in range(100)] + [(None, "again")] * repeats
+    docs = materialize(with_clashes(table(spark, rows)))
+
+    stream = plan_mix(docs, cycling_weights(1)).stream()
+    assert rows_of(stream) == rows_of(docs)
+    assert shuffled_bytes(stream) == approx(2 * sum(len(text) for _, text in rows), rel=0.2)
+
+
 def test_odd_rows_are_documents_of_their_own(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (2, None), (3, " "), (4, "w " * 500_000)]
     docs = with_clashes(table(spark, rows))

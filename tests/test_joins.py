@@ -5,6 +5,7 @@ from martwright.operators.joins import (
     PIECE_LOAD,
     fits_broadcast,
     hot_keys,
+    join_distinct,
     join_lookup,
     join_lookups,
 )
@@ -60,6 +61,13 @@ def test_hot_keys_are_spread_over_the_tasks(spark, configure, skewed, row_id):
     assert largest_share(join_lookup(skewed, lookup, "key", row_id=row_id)) < 1 / 4
 
 
+def test_a_lookup_with_repeats_matches_once_and_hot_keys_are_spread(spark, as_if_large, skewed):
+    lookup = spark.range(60_000).selectExpr("id DIV 2 AS key", "-(id DIV 2) AS value")
+    joined = join_distinct(skewed, lookup, "key", "id")
+    assert rows_of(joined) == rows_of(skewed.join(lookup.distinct(), "key"))
+    assert largest_share(joined) < 1 / 4
+
+
 def test_a_lookup_is_broadcast_only_if_its_size_allows(spark, configure):
     table = materialize(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS text"))
     few = table.filter("id < 10")
