@@ -7,18 +7,19 @@ import hashlib
 import json
 import re
 import sys
-from collections.abc import Mapping, Sequence
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from martwright.llm.bpe_automaton import TokenAutomaton
-from martwright.llm.columns import or_empty
+from martwright.llm.columns import or_empty, unused_name
 from martwright.llm.word_batches import WordCache
 from martwright.llm.workers import apply_model, list_array
 
@@ -52,7 +53,8 @@ class BpeTokenizer:
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._basic_words, self._any_words = map(_word_pattern, (0xFFFF, sys.maxunicode))
-        self._cache = WordCache(self._encode_words)
+        # A bound method would make a cycle, and workers would keep the cache into their next job.
+        self._cache = WordCache(partial(_encode_words, self.automaton))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -70,8 +72,12 @@ class BpeTokenizer:
         # Both patterns give the same words, but classes within the basic plane match far faster.
         return (self._any_words if BEYOND_BASIC.search(text) else self._basic_words).findall(text)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.automaton.encode([word.encode() for word in words])
+
+class FromIds(NamedTuple):
+    """A conversion of lists of token ids to one value each, of the Spark type ``returns``."""
+
+    convert: Callable[[BpeTokenizer, pa.ListArray], pa.Array]
+    returns: str
 
 
 @cache
@@ -99,17 +105,38 @@ def load_tokenizer(path: str) -> BpeTokenizer:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text", output: str = "token_ids"
+    docs: DataFrame,
+    tokenizer: BpeTokenizer,
+    text: str = "text",
+    output: str = "token_ids",
+    derived: Mapping[str, FromIds] | None = None,
 ) -> DataFrame:
     """Add the token ids of each whole text as ``output``, replacing a column of that name.
 
     A null or empty text has no tokens. A special token's string in a text becomes that token, and
     none is added. Rows are independent, so repeated rows repeat and an empty table stays empty.
+
+    ``derived`` names more columns to compute from the ids, such as `decoded_text`. The worker that
+    encodes a chunk converts it too, where a later step would take a second worker for each task.
     """
-    ids = apply_model(
-        docs.sparkSession, tokenizer, BpeTokenizer.encode, or_empty(text), "array<int>"
-    )
-    return docs.withColumn(output, ids)
+    spark, texts = docs.sparkSession, or_empty(text)
+    if not derived:
+        ids = apply_model(spark, tokenizer, BpeTokenizer.encode, texts, "array<int>")
+        return docs.withColumn(output, ids)
+
+    conversions, types = zip(*derived.values())
+    fields = [f"_{place}" for place in range(1 + len(derived))]
+    returns = ", ".join(f"{field} {kind}" for field, kind in zip(fields, ["array<int>", *types]))
+
+    def encode_and_convert(model: BpeTokenizer, chunk: pa.Array) -> pa.StructArray:
+        lists = model.encode(chunk)
+        converted = [convert(model, lists) for convert in conversions]
+        return pa.StructArray.from_arrays([lists, *converted], fields)
+
+    held = unused_name(docs, "_encoded")
+    results = apply_model(spark, tokenizer, encode_and_convert, texts, returns)
+    columns = {name: F.col(held)[field] for name, field in zip([output, *derived], fields)}
+    return docs.withColumn(held, results).withColumns(columns).drop(held)
 
 
 def decode_ids(
@@ -120,29 +147,34 @@ def decode_ids(
     A null list is the empty text. Null and unknown ids are skipped, special tokens are written
     out, and bytes that are no UTF-8, as at a cut inside a character, become U+FFFD.
     """
-    return docs.withColumn(output, decoded_text(docs.sparkSession, tokenizer, F.col(ids)))
+    decoding, present = decoded_text(), F.coalesce(ids, F.array().cast("array<int>"))
+    texts = apply_model(docs.sparkSession, tokenizer, decoding.convert, present, decoding.returns)
+    return docs.withColumn(output, texts)
 
 
-def decoded_text(spark: SparkSession, tokenizer: BpeTokenizer, ids: Column) -> Column:
-    """The text of `decode_ids` as a column."""
-    present = F.coalesce(ids, F.array().cast("array<int>"))
-    return apply_model(spark, tokenizer.labels, _emit_labels, present, "string", share_worker=True)
+def decoded_text() -> FromIds:
+    """The text that a list of ids spells, by the rules of `decode_ids`."""
+    return FromIds(_emit_labels, "string")
 
 
-def ids_sha256(spark: SparkSession, ids: Column) -> Column:
+def ids_sha256() -> FromIds:
     """The SHA-256, in hex, of a list of ids written as little-endian 32-bit integers."""
-    return apply_model(spark, np.dtype("<u4"), _hash_ids, ids, "string", share_worker=True)
+    return FromIds(_hash_ids, "string")
+
+
+def _encode_words(automaton: TokenAutomaton, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return automaton.encode([word.encode() for word in words])
 
 
-def _emit_labels(labels: pa.Array, lists: pa.ListArray) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
+def _emit_labels(tokenizer: BpeTokenizer, lists: pa.ListArray) -> pa.Array:
+    labels, ids = tokenizer.labels, lists.flatten().fill_null(-1).to_numpy()
     emitted = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels)))).fill_null(b"")
     spelled = pc.binary_join(list_array(emitted, lists.value_lengths().to_numpy()), b"")
     return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
 
 
-def _hash_ids(layout: np.dtype, lists: pa.ListArray) -> pa.Array:
-    written = (ids.values.to_numpy().astype(layout) for ids in lists)
+def _hash_ids(_: BpeTokenizer, lists: pa.ListArray) -> pa.Array:
+    written = (ids.values.to_numpy().astype("<u4") for ids in lists)
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in written], pa.string())
 
 

@@ -63,12 +63,10 @@ def apply_model(
     convert: Callable[[Model, pa.Array], pa.Array],
     values: Column,
     returns: str,
-    share_worker: bool = False,
 ) -> Column:
     """The column ``convert(model, values)``, computed chunk by chunk with the model broadcast.
 
-    Each chunk's result is sent at once, which takes a Python worker for this column alone. Columns
-    of one ``select`` that ``share_worker`` need only one between them, but return whole batches.
+    Each chunk's result is sent at once, which takes a Python worker for this column alone.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -77,13 +75,9 @@ def apply_model(
         for chunk in chunks(batches):
             yield convert(shared.value, chunk)
 
-    def whole(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(streamed([batch])))
-
-    apply = whole if share_worker else streamed
-    apply.__name__ = convert.__name__.lstrip("_")
+    streamed.__name__ = convert.__name__.lstrip("_")
     # Spark may repeat a deterministic function wherever its result is used, as in a filter.
-    return F.arrow_udf(apply, returns).asNondeterministic()(values)
+    return F.arrow_udf(streamed, returns).asNondeterministic()(values)
 
 
 def apply_to_rows(

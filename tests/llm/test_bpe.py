@@ -1,4 +1,5 @@
 import random
+import weakref
 from itertools import product
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from martwright.llm.bpe import BpeTokenizer, decode_ids, encode_texts, load_tokenizer
+from martwright.llm.bpe import BpeTokenizer, decode_ids, decoded_text, encode_texts, load_tokenizer
 from martwright.llm.jobs import BYTE_TOKENIZER, bpe_round_trip
 from martwright.llm.tables import tokenizer_file
 from tests.comparing import rows_of
@@ -93,3 +94,36 @@ def test_the_job_agrees_with_the_library(spark, tiny_dir, library):
         ids = np.array(library.encode(row["text"], add_special_tokens=False).ids, "<u4")
         expected.append((row["doc_id"], len(ids), sha256(ids), sha256(row["text"].encode())))
     assert rows_of(bpe_round_trip(spark, tiny_dir)) == sorted(expected)
+
+
+def test_the_job_takes_one_python_worker_for_each_task(spark, tmp_path, library):
+    texts = [None, "", "twice", "twice", "many words " * 250_000, *odd_texts(50)]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), sha256(np.array(ids, "<u4")), sha256(decoded.encode())))
+
+    result = bpe_round_trip(spark, str(tmp_path))
+    assert rows_of(result) == expected
+    assert plan_of(result).count("EvalPython") == 1
+
+
+def test_decoding_while_encoding_gives_what_the_two_steps_give(spark, tokenizer):
+    texts = [None, "", "twice", "twice", *odd_texts(50)]
+    docs = documents(spark, texts).withColumnRenamed("key", "_encoded")
+    derived = {"text": decoded_text()}
+    together = encode_texts(docs, tokenizer, derived=derived)
+    in_turn = decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    assert together.schema == in_turn.schema
+    assert sorted(together.collect()) == sorted(in_turn.collect())
+    assert encode_texts(docs.limit(0), tokenizer, derived=derived).isEmpty()
+
+
+def test_a_dropped_tokenizer_is_freed_at_once():
+    dropped = BpeTokenizer({bytes([byte]): byte for byte in range(256)}, [], {})
+    dropped.encode(pa.array(["words to remember"]))
+    still_held = weakref.ref(dropped)
+    del dropped
+    assert still_held() is None
